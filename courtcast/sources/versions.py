@@ -1,0 +1,82 @@
+"""Outputs that are replaced all at once or not at all.
+
+An output folder holds numbered versions. A writer fills a new one and marks it complete last, and
+readers take only complete ones. A job that stops half-way therefore leaves the previous output
+readable, which overwriting in place would not. Versions of earlier runs are never deleted here.
+"""
+
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from courtcast.sources import files
+
+_COMPLETE_MARK = "_COMPLETE"
+_VERSION_NAME = re.compile(r"v(\d{6,})(?:-(.+))?")
+
+
+@dataclass(frozen=True, order=True)
+class Version:
+    """One numbered subfolder of an output."""
+
+    number: int
+    label: str
+    path: str
+
+
+class VersionedFolder:
+    """The versions of one output. It supports one writer at a time and any number of readers."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._root = root
+        self._written: list[Version] = []
+
+    def complete(self) -> list[Version]:
+        """The versions that were written to the end, oldest first."""
+        return [version for version in self._started() if self._is_complete(version)]
+
+    def current(self) -> str | None:
+        """Where to read: the newest complete version, or the root itself if it is a plain file
+        or folder. None if nothing complete is there."""
+        started = self._started()
+        if not started:
+            return self._root if files.holds_data(self._spark, self._root) else None
+        return next((item.path for item in reversed(started) if self._is_complete(item)), None)
+
+    def publish(self, write: Callable[[str], None], label: str = "") -> Version:
+        """Have ``write`` fill a new version's path, then make it visible."""
+        number = max((version.number for version in self._started()), default=0) + 1
+        name = f"v{number:06d}-{label}" if label else f"v{number:06d}"
+        version = Version(number, label, f"{self._root}/{name}")
+        write(version.path)
+        files.touch(self._spark, f"{version.path}/{_COMPLETE_MARK}")
+        self._written.append(version)
+        return version
+
+    def discard_own(self, before: Version) -> None:
+        """Remove the versions older than ``before`` that this very object has published."""
+        while self._written and self._written[0] < before:
+            file_system, location = files.locate(self._spark, self._written.pop(0).path)
+            file_system.delete(location, True)
+
+    def _started(self) -> list[Version]:
+        matches = map(_VERSION_NAME.fullmatch, files.subfolders(self._spark, self._root, "v*"))
+        return sorted(
+            Version(int(match[1]), match[2] or "", f"{self._root}/{match[0]}")
+            for match in matches
+            if match
+        )
+
+    def _is_complete(self, version: Version) -> bool:
+        return files.exists(self._spark, f"{version.path}/{_COMPLETE_MARK}")
+
+
+def current_path(spark: SparkSession, root: str) -> str:
+    """Where to read the output at ``root``; raises ``FileNotFoundError`` if none is complete."""
+    path = VersionedFolder(spark, root).current()
+    if path is None:
+        raise FileNotFoundError(f"Nothing complete is stored at {root}")
+    return path
