@@ -7,19 +7,20 @@ from courtcast.features.differences import HISTORY_FEATURES
 from courtcast.features.form import MODEL_MEANS, MODEL_MEASURES, WEEK, form_inputs, measure_column
 from courtcast.features.table import RATED_GAME_COLUMNS, filled_features
 from courtcast.features.team_form import own_means
-from courtcast.history.games import APPEARANCE_ORDER, GAME_COLUMNS, SIDES, appearances, load_games
+from courtcast.history.games import APPEARANCE_ORDER, GAME_COLUMNS, SIDES, appearances
 from courtcast.history.logs import attach_ratings
 from courtcast.operators.timeline import RunningCount, Timeline, days_since_previous
 from courtcast.sources.scratch import materialize
 
 
-def point_in_time_features(logs: DataFrame, ratings: DataFrame) -> DataFrame:
+def point_in_time_features(games: DataFrame, ratings: DataFrame) -> DataFrame:
     """The columns of ``game_features``, free of anything learned on or after a game's day.
 
-    Ratings are the previous season's. Form, rest and workload cover the team's own games of
-    earlier days, at home and away.
+    ``games`` come without ratings and get the previous season's. Form, rest and workload cover the
+    team's own games of earlier days, at home and away.
     """
-    games = load_games(attach_ratings(logs, ratings, season_lag=1))
+    for side in SIDES:
+        games = attach_ratings(games, ratings, season_lag=1, suffix=f"_{side}")
     games = materialize(form_inputs(games, MODEL_MEANS, RATED_GAME_COLUMNS))
     mornings = _morning_form(games)
     for side in SIDES:

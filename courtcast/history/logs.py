@@ -33,28 +33,30 @@ def select_logs(logs: DataFrame, seasons: Sequence[str] = SEASONS) -> DataFrame:
     return _empty_text_as_null(logs.where(chosen), "game_date", "team_name", "matchup")
 
 
-def attach_ratings(logs: DataFrame, ratings: DataFrame, season_lag: int = 0) -> DataFrame:
+def attach_ratings(
+    rows: DataFrame, ratings: DataFrame, season_lag: int = 0, suffix: str = ""
+) -> DataFrame:
     """Add each team's ratings, which are one row per team and season; unusable ones are null.
 
     A season's ratings describe all of it, so they reveal games that a row has yet to see.
-    ``season_lag=1`` takes the previous season's instead.
+    ``season_lag=1`` takes the previous season's instead. A ``suffix`` such as ``_home`` applies to
+    the ``team_id`` column and to the added ones.
     """
     usable = ratings.select(
         F.col("team_id").alias("_rated_team"),
         F.col("season").alias("_rated_season"),
-        F.nullif("team_name", F.lit("")).alias("rating_team_name"),
-        *(finite_or_null(F.col(name)).alias(name) for name in RATINGS),
+        F.nullif("team_name", F.lit("")).alias(f"rating_team_name{suffix}"),
+        *(finite_or_null(F.col(name)).alias(name + suffix) for name in RATINGS),
     )
+    team = F.col(f"team_id{suffix}")
     season = earlier_season(F.col("season"), season_lag) if season_lag else F.col("season")
-    matches = (F.col("team_id") == F.col("_rated_team")) & (season == F.col("_rated_season"))
-    return logs.join(usable, matches, "left").drop("_rated_team", "_rated_season")
+    matches = (team == F.col("_rated_team")) & (season == F.col("_rated_season"))
+    return rows.join(usable, matches, "left").drop("_rated_team", "_rated_season")
 
 
-def absent_seasons(rows: DataFrame, seasons: Sequence[str]) -> list[str]:
-    """Those of ``seasons`` that have no row."""
-    requested = rows.where(F.col("season").isin(*seasons))
-    present = requested.agg(F.collect_set("season")).first()[0]
-    return [season for season in seasons if season not in present]
+def rows_per_season(rows: DataFrame, seasons: Sequence[str]) -> dict[str, int]:
+    """The number of rows for each of ``seasons`` that has any."""
+    return dict(rows.where(F.col("season").isin(*seasons)).groupBy("season").count().collect())
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.defaults import SEASONS
@@ -12,7 +12,7 @@ from courtcast.features.form import FormOptions
 from courtcast.features.table import full_feature_table
 from courtcast.functions.dates import utc_day
 from courtcast.history.games import load_games, undated_rows, wide_games
-from courtcast.history.logs import absent_seasons, attach_ratings, read_history, select_logs
+from courtcast.history.logs import attach_ratings, read_history, rows_per_season, select_logs
 from courtcast.sources import schemas
 from courtcast.sources.csv import overwrite_csv
 from courtcast.sources.keyed import KeyedTable
@@ -53,12 +53,13 @@ def collect_history(
     """
     logs = select_logs(tables.read("team_game_logs"), seasons)
     ratings = tables.read_or_empty("season_ratings")
-    written = Observation()
-    history = attach_ratings(logs, ratings, season_lag)
-    overwrite_csv(history.observe(written, F.count("*").alias("rows")), history_path)
+    overwrite_csv(attach_ratings(logs, ratings, season_lag), history_path)
 
+    logged, rated = rows_per_season(logs, seasons), rows_per_season(ratings, seasons)
     report = Collected(
-        written.get["rows"], absent_seasons(logs, seasons), absent_seasons(ratings, seasons)
+        rows=sum(logged.values()),
+        seasons_without_logs=[season for season in seasons if season not in logged],
+        seasons_without_ratings=[season for season in seasons if season not in rated],
     )
     for season in report.seasons_without_logs:
         logger.warning("Season %s has no logs", season)

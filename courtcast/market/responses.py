@@ -13,11 +13,11 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     """Add ``events``: the decoded payload, or null unless it is one whole array of events."""
     # As a bare array type, Spark would take a lone object for a list of one, ignore text after the
     # array and keep half-decoded rows. Inside an object all of these mark the record as broken.
-    wrapped = F.concat(F.lit('{"events":'), "payload", F.lit("}"))
-    layout = f"events array<{schemas.FEED_EVENT}>, broken string"
+    wrapped = F.concat(F.lit('{"events":'), "payload", F.lit(',"ended":true}'))
+    layout = f"events array<{schemas.FEED_EVENT}>, ended boolean, broken string"
     decoded = responses.select("*", F.inline(F.array(F.from_json(wrapped, layout, _STRICT_JSON))))
-    events = F.when(F.col("broken").isNull(), F.col("events"))
-    return decoded.withColumn("events", events).drop("broken")
+    events = F.when(F.col("ended") & F.col("broken").isNull(), F.col("events"))
+    return decoded.withColumn("events", events).drop("ended", "broken")
 
 
 def rejected_responses(decoded: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def flat_prices(decoded: DataFrame) -> DataFrame:
         ("market.outcomes", "outcome"),
     ]:
         rows = rows.select("*", F.posexplode(items).alias(f"{item}_index", item))
-    return rows.select(
+    return rows.where(F.col("outcome").isNotNull()).select(
         "response_id",
         *(
             (F.col(f"{item}_index") + 1).alias(f"{item}_pos")

@@ -41,7 +41,7 @@ def feature_table_refresh(spark: SparkSession, data_dir: str, day: date = REFRES
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 history features from only what was known before each game's day."""
     inputs = Inputs(spark, data_dir)
-    features = point_in_time.point_in_time_features(inputs.logs(), inputs.read("season_ratings"))
+    features = point_in_time.point_in_time_features(inputs.games(), inputs.read("season_ratings"))
     return features.select(*FEATURE_COLUMNS)
 
 

@@ -139,7 +139,7 @@ def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's held-out quality with the standard and the point-in-time features."""
     inputs = Inputs(spark, data_dir)
     standard = inputs.stored_training_set()
-    features = point_in_time_features(inputs.logs(), inputs.read("season_ratings"))
+    features = point_in_time_features(inputs.games(), inputs.read("season_ratings"))
     leak_free = dataset.training_set(inputs.with_odds(features)).select(*standard.columns)
     return diagnostics.compare_feature_sets(
         {"standard": standard, "point_in_time": materialize(leak_free)}

@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.sources import files
 
@@ -74,6 +74,11 @@ class VersionedFolder:
         return files.exists(self._spark, f"{version.path}/{_COMPLETE_MARK}")
 
 
+def overwrite_parquet(rows: DataFrame, root: str) -> None:
+    """Replace the Parquet table at ``root``."""
+    VersionedFolder(rows.sparkSession, root).publish(rows.write.parquet)
+
+
 def current_path(spark: SparkSession, root: str) -> str:
     """Where to read the output at ``root``; raises ``FileNotFoundError`` if none is complete."""
     path = VersionedFolder(spark, root).current()
