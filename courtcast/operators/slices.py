@@ -10,18 +10,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from courtcast.functions.dates import MICROSECOND_FORMAT
 
 # Columns that `Slices.assign` adds.
 SLICE = "_slice"
-CONTINUES = "_continues"
+IS_COPY = "_is_copy"
 
 MIN_SLICE_ROWS_SETTING = "spark.courtcast.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 150_000
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
-_LARGEST_INT = 2**31 - 1
+# About one row in this many is copied to make slices overlap.
+_ROWS_PER_COPY = 16
+_EXACT_JSON = {"timestampFormat": MICROSECOND_FORMAT}
 
 
 def rows_per_slice(spark: SparkSession, table_rows: int) -> int:
@@ -37,71 +40,75 @@ def rows_per_slice(spark: SparkSession, table_rows: int) -> int:
 
 @dataclass(frozen=True)
 class Slices:
-    """Cut points as a sorted constant array, so a retried task assigns every row as before."""
+    """Where the hot keys are cut. Being constants, the cuts hold for a retried task as well.
+
+    Attributes:
+        marks: as JSON, each sorted ``place`` from which on a key's rows go to other ``targets``:
+            their own slice and, in an overlap, also the next.
+        is_hot: whether a row's key has any mark.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
-    cuts: Column
-    cut_count: int
+    marks: Sequence[str]
+    marks_type: DataType
+    is_hot: Column
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``SLICE``, counted from 0 within a key, and whether the key ``CONTINUES`` after it."""
-        rows = rows.withColumn("_cuts_passed", self._cuts_passed())
-        passed = F.col("_cuts_passed")
-        opening, closing = F.get(self.cuts, passed - 1), F.get(self.cuts, passed)
-        return rows.withColumns(
-            {
-                SLICE: F.when(self._cuts_own_key(opening), opening[SLICE]).otherwise(0),
-                CONTINUES: self._cuts_own_key(closing),
-            }
-        ).drop("_cuts_passed")
-
-    def _cuts_passed(self) -> Column:
-        """The number of cuts at or before a row, by binary search."""
-        place = F.struct(*self.keys, *self.order, F.lit(_LARGEST_INT).alias(SLICE))
-        strides = [2**power for power in reversed(range(self.cut_count.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.cuts, passed + stride - 1) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-    def _cuts_own_key(self, cut: Column) -> Column:
-        same = cut.isNotNull()
+        """Add ``SLICE``, counted from 0 within a key. A row in an overlap appears a second time,
+        in the next slice and with ``IS_COPY`` true."""
+        passed = F.col("_marks_passed")
+        searched = rows.withColumns(
+            {"_place": F.struct(*self.keys, *self.order), "_marks_passed": F.lit(0)}
+        )
+        # A binary search with one projection per level, so that it is compiled. A loop within one
+        # expression would be interpreted, at many times the cost.
+        for level in reversed(range(len(self.marks).bit_length())):
+            midpoints = self._constant(self.marks[2**level - 1 :: 2 ** (level + 1)])
+            is_past = F.get(midpoints, passed)["place"] <= F.col("_place")
+            turn = F.when(is_past, 1).otherwise(0)
+            searched = searched.withColumn("_marks_passed", 2 * passed + turn)
+
+        mark, is_own = F.col("_mark"), F.lit(True)
         for key in self.keys:
-            same &= cut[key].eqNullSafe(F.col(key))
-        return same
+            is_own &= mark["place"][key].eqNullSafe(F.col(key))
+        targets = F.coalesce(F.when(is_own, mark["targets"]), F.lit([0]))
+        return (
+            searched.withColumn("_mark", F.get(self._constant(self.marks), passed - 1))
+            .select(*rows.columns, F.posexplode(targets).alias(IS_COPY, SLICE))
+            .withColumn(IS_COPY, F.col(IS_COPY) > 0)
+        )
 
-
-def is_sliced() -> Column:
-    """Whether an assigned row belongs to a key with more than one slice."""
-    return (F.col(SLICE) > 0) | F.col(CONTINUES)
+    def _constant(self, marks: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(marks)}]"), self.marks_type, _EXACT_JSON)
 
 
 def find_slices(
-    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str], min_rows: int = 1
+    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str], overlap: int = 0
 ) -> Slices | None:
     """Find cuts for the keys that are too large for one task; None if no key is.
 
-    ``order`` must be unique within a key. Each slice between two cuts then holds at least
-    ``min_rows`` rows, because that many sampled rows lie in it.
+    Every slice also gets copies of at least the ``overlap`` rows before it. That is certain because
+    the overlap spans so many sampled rows, provided that ``order`` is unique within a key.
     """
-    slice_rows = max(rows_per_slice(rows.sparkSession, row_count), min_rows)
+    slice_rows = max(rows_per_slice(rows.sparkSession, row_count), overlap + 1)
     if row_count <= slice_rows:
         return None
-    samples = max(min(_SAMPLES_PER_SLICE, slice_rows), min_rows)
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    cut = F.struct(*keys, *order, (F.col("_rank") / samples).cast("int").alias(SLICE))
-    cuts = (
+    samples = min(max(_SAMPLES_PER_SLICE, _ROWS_PER_COPY * overlap), slice_rows)
+
+    rank = F.col("_rank")
+    targets = F.sequence((rank / samples).cast("int"), ((rank + overlap) / samples).cast("int"))
+    mark = F.struct(F.struct(*keys, *order).alias("place"), targets.alias("targets"))
+    key_hash = F.xxhash64(F.lit(0), *keys)
+    found = (
         rows.select(*keys, *order)
         .sample(fraction=samples / slice_rows, seed=0)
-        .withColumn("_rank", rank)
-        .where((F.col("_rank") > 0) & (F.col("_rank") % samples == 0))
-        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+        .where((rank > 0) & (rank % samples).isin(0, samples - overlap))
+        .agg(F.sort_array(F.collect_list(mark)).alias("all"), F.collect_set(key_hash).alias("hot"))
     )
-    exact = {"timestampFormat": MICROSECOND_FORMAT}
-    text, cut_count = cuts.select(F.to_json("cuts", exact), F.size("cuts")).first()
-    if cut_count == 0:
+    as_json = F.transform("all", lambda item: F.to_json(item, _EXACT_JSON))
+    marks, hot_hashes = found.select(as_json, "hot").first()
+    if not marks:
         return None
-    return Slices(keys, order, F.from_json(F.lit(text), cuts.schema[0].dataType, exact), cut_count)
+    return Slices(keys, order, marks, found.schema["all"].dataType, key_hash.isin(hot_hashes))

@@ -17,10 +17,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtcast.operators.slices import CONTINUES, SLICE, find_slices, is_sliced
+from courtcast.operators.slices import IS_COPY, SLICE, Slices, find_slices
 
 _DAY = "_day"
-_BORROWED = "_borrowed"
 
 
 @dataclass(frozen=True)
@@ -66,8 +65,8 @@ def trailing_mean(column: str, rows: int, min_values: int = 1) -> Lookback:
 
     def over(window: WindowSpec) -> Column:
         frame = window.rowsBetween(-rows, -1)
-        mean = F.avg(column).over(frame)
-        return F.when(F.count(column).over(frame) >= min_values, mean) if min_values > 1 else mean
+        values = F.count(column).over(frame)
+        return F.when(values >= min_values, F.sum(column).over(frame) / values)
 
     return Lookback(rows, over)
 
@@ -78,7 +77,7 @@ class Timeline:
 
     Attributes:
         rows: the table with the measures added so far.
-        source: the table as it was given. Cuts and whatever crosses them are read from here, so
+        source: the table as it was given. Cuts and subtotals are read from here, so that
             chained orderings do not compute each other's windows again.
         size: the number of rows.
     """
@@ -97,92 +96,81 @@ class Timeline:
     ) -> Timeline:
         """Add a column per measure with one shuffle.
 
-        ``order`` is ascending and must be unique within a key. Measures may read only columns of
-        the source.
+        ``order`` is ascending and must be unique within a key. Keys, order and weights must be
+        columns of the source.
         """
-        lookbacks = {name: item for name, item in measures.items() if isinstance(item, Lookback)}
         counts = {name: item for name, item in measures.items() if isinstance(item, RunningCount)}
+        lookbacks = {name: item for name, item in measures.items() if name not in counts}
         depth = max((item.depth for item in lookbacks.values()), default=0)
-        slices = find_slices(self.source, self.size, keys, order, min_rows=max(depth, 1))
+        slices = find_slices(self.source, self.size, keys, order, overlap=depth)
 
-        rows, source, groups = self.rows, self.source, list(keys)
+        rows, source, groups = self.rows.withColumn(IS_COPY, F.lit(False)), self.source, keys
         if slices:
-            rows, source, groups = slices.assign(rows), slices.assign(source), [*keys, SLICE]
+            rows, groups = slices.assign(self.rows), [*keys, SLICE]
         if any(item.days for item in counts.values()):
             rows, source = (item.withColumn(_DAY, F.unix_date(order[0])) for item in (rows, source))
             order = [_DAY, *order[1:]]
 
         window = Window.partitionBy(*groups).orderBy(*order)
-        looking_back = {name: item.over(window) for name, item in lookbacks.items()}
-        if slices and depth:
-            borrowed = _borrowed_rows(source, keys, order, depth)
-            rows = rows.unionByName(borrowed, allowMissingColumns=True)
-            rows = rows.withColumns(looking_back).where(F.col(_BORROWED).isNull())
-        else:
-            rows = rows.withColumns(looking_back)
-
-        rows = rows.withColumns(
-            {name: _running_count(item, groups, order) for name, item in counts.items()}
-        )
-        if slices:
-            for name, item in counts.items():
-                rows = _add_earlier_slices(rows, source, keys, name, item)
-        return replace(self, rows=rows.drop(SLICE, CONTINUES, _DAY, _BORROWED))
+        columns = {name: item.over(window) for name, item in lookbacks.items()}
+        for name, item in counts.items():
+            own_weight = F.when(~F.col(IS_COPY), _weight(item))
+            columns[name] = _running_total(own_weight, item.days, groups, order)
+        rows = rows.withColumns(columns).where(~F.col(IS_COPY))
+        if slices and counts:
+            rows = _add_earlier_slices(rows, source, slices, counts)
+        return replace(self, rows=rows.drop(SLICE, IS_COPY, _DAY))
 
     def derive(self, columns: Mapping[str, Column], drop: Sequence[str] = ()) -> Timeline:
         """Combine measures into further columns, and ``drop`` those that only served for that."""
         return replace(self, rows=self.rows.withColumns(dict(columns)).drop(*drop))
 
 
-def _borrowed_rows(
-    source: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int
-) -> DataFrame:
-    """Each slice's last rows, addressed to the next slice.
+def _weight(count: RunningCount) -> Column:
+    return F.col(count.weight) if count.weight else F.lit(1)
 
-    Spark applies a limit on ``row_number`` within each input partition before it shuffles.
-    """
-    from_end = Window.partitionBy(*keys, SLICE).orderBy(*map(F.desc, order))
-    return (
-        source.where(F.col(CONTINUES))
-        .withColumn(_BORROWED, F.row_number().over(from_end))
-        .where(F.col(_BORROWED) <= depth)
-        .withColumn(SLICE, F.col(SLICE) + 1)
-    )
 
-
-def _running_count(count: RunningCount, groups: Sequence[str], order: Sequence[str]) -> Column:
-    """The count within a group. Growing frames buffer no rows, however busy a day is."""
-    total = F.sum(count.weight or F.lit(1))
-    group = Window.partitionBy(*groups)
+def _running_total(
+    amount: Column, days: int | None, groups: Sequence[str], order: Sequence[str]
+) -> Column:
+    """The total so far within a group. Growing frames buffer no rows, however busy a day is."""
+    total, group = F.sum(amount), Window.partitionBy(*groups)
     so_far = total.over(group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    if not count.days:
+    if not days:
         return so_far
-    expired = total.over(group.orderBy(_DAY).rangeBetween(Window.unboundedPreceding, -count.days))
+    expired = total.over(group.orderBy(_DAY).rangeBetween(Window.unboundedPreceding, -days))
     return so_far - F.coalesce(expired, F.lit(0))
 
 
 def _add_earlier_slices(
-    rows: DataFrame, source: DataFrame, keys: Sequence[str], name: str, count: RunningCount
+    rows: DataFrame, source: DataFrame, slices: Slices, counts: Mapping[str, RunningCount]
 ) -> DataFrame:
-    """Complete a per-slice count with the share that lies in the key's earlier slices.
+    """Complete each per-slice count with the share that lies in the key's earlier slices.
 
     That share is the count over the key minus the count over the slice, both taken on subtotals.
-    It is non-zero on at most ``count.days`` days per cut, which bounds the broadcast.
+    It is non-zero on at most ``days`` days per cut, which bounds the broadcast.
     """
-    steps = [_DAY, SLICE] if count.days else [SLICE]
-    of_subtotals = replace(count, weight="_subtotal")
-    over_key = _running_count(of_subtotals, keys, steps)
-    over_slice = _running_count(of_subtotals, [*keys, SLICE], steps)
-    place = F.struct(*keys, *steps)
-    shares = (
-        source.where(is_sliced())
-        .groupBy(*keys, *steps)
-        .agg(F.sum(count.weight or F.lit(1)).alias("_subtotal"))
-        .select(place.alias("_place"), (over_key - over_slice).alias("_share"))
-        .where(F.col("_share") != 0)
-    )
-    return (
-        rows.join(F.broadcast(shares), place == F.col("_place"), "left")
-        .withColumn(name, F.col(name) + F.coalesce("_share", F.lit(0)))
-        .drop("_place", "_share")
+    keys = slices.keys
+    subtotals = (
+        slices.assign(source.where(slices.is_hot))
+        .where(~F.col(IS_COPY))
+        .groupBy(*keys, SLICE, *([_DAY] if _DAY in source.columns else []))
+        .agg(*(F.sum(_weight(count)).alias(name) for name, count in counts.items()))
     )
+    for name, count in counts.items():
+        steps = [_DAY, SLICE] if count.days else [SLICE]
+        over_key = _running_total(F.col(name), count.days, keys, steps)
+        over_slice = _running_total(F.col(name), count.days, [*keys, SLICE], steps)
+        place = F.struct(*keys, *steps)
+        shares = (
+            subtotals.groupBy(*keys, *steps)
+            .agg(F.sum(name).alias(name))
+            .select(place.alias("_place"), (over_key - over_slice).alias("_share"))
+            .where(F.col("_share") != 0)
+        )
+        rows = (
+            rows.join(F.broadcast(shares), place == F.col("_place"), "left")
+            .withColumn(name, F.col(name) + F.coalesce("_share", F.lit(0)))
+            .drop("_place", "_share")
+        )
+    return rows

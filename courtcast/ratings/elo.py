@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtcast.history.games import FIXTURE, GAME_ORDER, SIDES, appearances
-from courtcast.operators.slices import SLICE, find_slices, is_sliced
+from courtcast.operators.slices import IS_COPY, SLICE, find_slices
 from courtcast.sources.scratch import materialize
 
 _LEAGUE_SLICE = ["league_id", SLICE]
@@ -44,12 +44,12 @@ def elo_ratings(games: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     """
     games = materialize(games.select(*FIXTURE, "league_id", "margin_home"))
     slices = find_slices(games, games.count(), ["league_id"], GAME_ORDER)
+    unsliced = _from_initial(games.withColumn(SLICE, F.lit(0)), rules)
     if slices is None:
-        rated = _replay(_from_initial(games.withColumn(SLICE, F.lit(0)), rules), rules)
+        rated = _replay(unsliced, rules)
     else:
-        sliced = slices.assign(games)
-        whole_leagues = _replay(_from_initial(sliced.where(~is_sliced()), rules), rules)
-        rated = whole_leagues.unionByName(_settle(sliced.where(is_sliced()), rules))
+        sliced = slices.assign(games.where(slices.is_hot)).drop(IS_COPY)
+        rated = _replay(unsliced.where(~slices.is_hot), rules).unionByName(_settle(sliced, rules))
     return rated.select(*FIXTURE, "league_id", "elo_home", "elo_away", "elo_prob")
 
 
