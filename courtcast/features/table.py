@@ -5,7 +5,6 @@ they see later games. ``point_in_time`` builds the same features without that le
 """
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from courtcast.features.box_score import four_factors, rating_differences
 from courtcast.features.differences import HISTORY_FEATURES, differences, history_features
@@ -43,8 +42,8 @@ def full_feature_table(games: DataFrame, options: FormOptions = FormOptions()) -
             **rating_differences(),
             **four_factors(),
             **differences(["win_last10"], measured),
-            **history_features(measured),
+            **filled_features(),
         }
     )
     numbers = [name for name in table.columns if name not in GAME_COLUMNS]
-    return table.select(*GAME_COLUMNS, *(finite_or_zero(F.col(n)).alias(n) for n in numbers))
+    return table.select(*GAME_COLUMNS, *numbers).fillna(0, numbers)

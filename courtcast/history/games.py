@@ -58,8 +58,8 @@ def pair_games(history: DataFrame) -> DataFrame:
     dated = dated_rows(history)
     stats = ["team_id", *(name for name in (*BOX_SCORE, *RATINGS) if name in history.columns)]
     shared = ["game_id", "game_date", "season", "league_id"]
-    home = dated.where(is_home()).select(*shared, *_suffixed(["log_id", *stats], "home"))
-    away = dated.where(is_away()).select("game_id", *_suffixed(["log_id", *stats], "away"))
+    home = dated.where(is_home()).selectExpr(*shared, *_suffixed(["log_id", *stats], "home"))
+    away = dated.where(is_away()).selectExpr("game_id", *_suffixed(["log_id", *stats], "away"))
     sided = [f"{name}_{side}" for side in SIDES for name in stats]
     return home.join(away, "game_id").select(*GAME_KEY, *shared, *sided).withColumns(outcomes())
 
@@ -76,8 +76,8 @@ def wide_games(history: DataFrame) -> DataFrame:
     home mark counts as away.
     """
     columns = [name for name in history.columns if name != "game_id"]
-    home = history.where(is_home()).select("game_id", *_suffixed(columns, "home"))
-    away = history.where(~is_home()).select("game_id", *_suffixed(columns, "away"))
+    home = history.where(is_home()).selectExpr("game_id", *_suffixed(columns, "home"))
+    away = history.where(~is_home()).selectExpr("game_id", *_suffixed(columns, "away"))
     return home.join(away, "game_id").withColumns(outcomes()).drop("margin_home")
 
 
@@ -122,5 +122,5 @@ def appearances(
     return games.select("*", F.inline(F.array(view(0), view(1))))
 
 
-def _suffixed(columns: Sequence[str], side: str) -> list[Column]:
-    return [F.col(name).alias(stat_column(name, side)) for name in columns]
+def _suffixed(columns: Sequence[str], side: str) -> list[str]:
+    return [f"{name} AS {stat_column(name, side)}" for name in columns]

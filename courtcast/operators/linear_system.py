@@ -1,39 +1,98 @@
-"""Sparse symmetric positive definite linear systems whose matrix and vectors are tables."""
+"""Sparse symmetric positive definite linear systems whose equations are a table.
+
+Equations have the columns ``system, unknown, other, value``: in the equation of ``unknown``, the
+factor of the unknown ``other`` or, where that is null, the right-hand side. Entries at the same
+place add up. Systems and unknowns are named by text; there may be any number of unknowns but only
+a few systems. Solutions have the columns ``system, unknown, value``.
+"""
 
 from collections.abc import Mapping
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.sources.scratch import materialize
 
 _PLACE = ["system", "unknown"]
+_MAX_ITERATIONS = 1000
+
+
+def solve_systems(equations: DataFrame, blocks: DataFrame, tolerance: float) -> DataFrame:
+    """Eliminate the unknowns of small blocks exactly, then solve for the rest iteratively.
+
+    ``blocks`` has the columns ``system, unknown, block`` and need not cover all unknowns. Unknowns
+    of different blocks must not occur in each other's equations, and a block's equations must fit
+    in a task. The more unknowns it covers, the fewer and smaller the iterations.
+    """
+    blocks = materialize(blocks)
+    tagged = equations.join(blocks, _PLACE, "left")
+    eliminated = materialize(
+        tagged.where(F.col("block").isNotNull())
+        .groupBy("system", "block")
+        .applyInPandas(_eliminate(), equations.withColumn("in_block", F.lit(True)).schema)
+    )
+    remaining = (
+        tagged.where(F.col("block").isNull())
+        .join(blocks.withColumnRenamed("unknown", "other"), ["system", "other"], "left_anti")
+        .unionByName(eliminated.where(~F.col("in_block")), allowMissingColumns=True)
+    )
+    shared = conjugate_gradients(remaining, tolerance)
+
+    known = shared.toDF("system", "other", "known")
+    term = F.col("value") * F.coalesce(-F.col("known"), F.lit(1.0))
+    return (
+        eliminated.where("in_block")
+        .join(known, ["system", "other"], "left")
+        .groupBy(*_PLACE)
+        .agg(F.sum(term).alias("value"))
+        .unionByName(shared)
+    )
+
+
+def _eliminate():
+    """The task for one block, as a closure so that executors need not import this module."""
+
+    def eliminate(entries: pd.DataFrame) -> pd.DataFrame:
+        """Express the block's unknowns by those outside it (``in_block``), and give the entries
+        that substituting them adds to the outside equations: the Schur complement."""
+        dense = entries.groupby(["unknown", "other"], dropna=False)["value"].sum()
+        dense = dense.unstack(fill_value=0.0)
+        outside = dense.drop(columns=dense.index)
+        solved = np.linalg.solve(dense[dense.index].to_numpy(), outside.to_numpy())
+        neighbours = outside.loc[:, outside.columns.notna()]
+        rows = [*dense.index, *neighbours.columns]
+        return pd.DataFrame(
+            {
+                "system": entries["system"].iloc[0],
+                "unknown": np.repeat(rows, outside.shape[1]),
+                "other": np.tile(outside.columns, len(rows)),
+                "value": np.vstack([solved, -neighbours.to_numpy().T @ solved]).ravel(),
+                "in_block": np.arange(len(rows) * outside.shape[1]) < solved.size,
+            }
+        )
 
+    return eliminate
 
-def solve_systems(
-    matrix: DataFrame, right_side: DataFrame, tolerance: float, max_iterations: int = 1000
-) -> DataFrame:
-    """Solve a few independent systems at once by preconditioned conjugate gradients.
 
-    ``matrix`` has the columns ``system, unknown, other, value`` and ``right_side`` and the result
-    have ``system, unknown, value``. Entries at the same place add up. A system is solved when the
-    length of its residual is within ``tolerance``.
+def conjugate_gradients(equations: DataFrame, tolerance: float) -> DataFrame:
+    """Iterate until the length of every system's residual is within ``tolerance``.
 
-    In the form of Chronopoulos and Gear (1989) an iteration is one join and one aggregation, and
-    only three sums per system leave the cluster.
+    The diagonal serves as preconditioner. In the form of Chronopoulos and Gear (1989) an iteration
+    is one product of the matrix with a vector, and only three sums per system leave the cluster.
     """
-    matrix = materialize(matrix.groupBy(*_PLACE, "other").agg(F.sum("value").alias("value")))
-    diagonal = matrix.where(F.col("unknown") == F.col("other"))
-    state = (
-        right_side.groupBy(*_PLACE)
-        .agg(F.sum("value").alias("residual"))
-        .join(diagonal.select(*_PLACE, F.col("value").alias("diagonal")), _PLACE)
-        .withColumns({name: F.lit(0.0) for name in ("solution", "direction", "direction_image")})
+    entries = materialize(equations.groupBy(*_PLACE, "other").agg(F.sum("value").alias("value")))
+    other, value = F.col("other"), F.col("value")
+    state = entries.groupBy(*_PLACE).agg(
+        F.sum(F.when(other.isNull(), value).otherwise(0.0)).alias("residual"),
+        F.sum(F.when(other == F.col("unknown"), value)).alias("diagonal"),
+        *(F.lit(0.0).alias(name) for name in ("solution", "direction", "direction_image")),
     )
     residual, scaled, image = F.col("residual"), F.col("scaled"), F.col("scaled_image")
     last_progress, steps = {}, {}
-    for _ in range(max_iterations):
-        state = materialize(_with_scaled_image(state, matrix))
+    for _ in range(_MAX_ITERATIONS):
+        state = materialize(_with_scaled_image(state, entries))
         sums = state.groupBy("system").agg(
             F.sum(residual * residual), F.sum(residual * scaled), F.sum(image * scaled)
         )
@@ -48,15 +107,15 @@ def solve_systems(
                 curvature -= turns[system] * progress / last_steps[system]
             steps[system], last_progress[system] = progress / curvature, progress
         state = _advance(state, _per_system(turns), _per_system(steps))
-    raise ArithmeticError(f"No convergence within {max_iterations} iterations")
+    raise ArithmeticError(f"No convergence within {_MAX_ITERATIONS} iterations")
 
 
-def _with_scaled_image(state: DataFrame, matrix: DataFrame) -> DataFrame:
+def _with_scaled_image(state: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the residual ``scaled`` by the diagonal, and the product of the matrix with it."""
     state = state.withColumn("scaled", F.col("residual") / F.col("diagonal"))
     vector = state.select("system", F.col("unknown").alias("other"), "scaled")
     product = (
-        matrix.join(vector, ["system", "other"])
+        entries.join(vector, ["system", "other"])
         .groupBy(*_PLACE)
         .agg(F.sum(F.col("value") * F.col("scaled")).alias("scaled_image"))
     )
@@ -76,7 +135,7 @@ def _advance(state: DataFrame, turn: Column, step: Column) -> DataFrame:
     )
 
 
-def _per_system(values: Mapping[object, float]) -> Column:
+def _per_system(values: Mapping[str, float]) -> Column:
     """A row's value by its system; 0, and so no move, for a solved one."""
     cases = (F.when(F.col("system") == system, value) for system, value in values.items())
     return F.coalesce(*cases, F.lit(0.0))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 
 from courtcast.betting.edges import market_edges
 from courtcast.defaults import SPLIT_DATE
-from courtcast.features.form import role_form
-from courtcast.features.table import RATED_GAME_COLUMNS, filled_features, game_features
+from courtcast.features.differences import difference
+from courtcast.features.form import measured, role_form
+from courtcast.features.table import RATED_GAME_COLUMNS, game_features
+from courtcast.functions.numbers import finite_or_zero
 from courtcast.history.games import load_games
 from courtcast.history.logs import attach_ratings, select_logs
 from courtcast.jobs.history import collect_history
@@ -71,7 +73,8 @@ class Inputs(Tables):
 
     def rating_edges(self) -> DataFrame:
         """The edges of the fixed rating forecast, which needs no windowed feature."""
-        games = self.rated_games().withColumn("power_diff", filled_features()["power_diff"])
+        power_diff = finite_or_zero(difference("net_rating", measured))
+        games = self.rated_games().withColumn("power_diff", power_diff)
         return market_edges(with_split(priced(self.with_odds(games))), rating_forecast)
 
     def snapshot_form(self) -> DataFrame:

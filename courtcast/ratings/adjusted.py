@@ -4,24 +4,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.history.games import appearances
+from courtcast.operators.joins import join_summary
 from courtcast.operators.linear_system import solve_systems
 from courtcast.sources.scratch import materialize
 
+_HOME_EDGE = "home_edge"
+_TOTALS = ("games", "home_surplus", "margin", "home_margin")
+
 
 def opponent_adjusted_ratings(
-    games: DataFrame, penalty: float = 1.0, tolerance: float = 1e-5
+    games: DataFrame, penalty: float = 1.0, tolerance: float = 1e-5, max_block_teams: int = 500
 ) -> DataFrame:
     """Per season and team, its ``games``, its ``rating`` and the season's ``home_edge``.
 
     Over all leagues together they minimise the squared errors of
     ``margin_home = home_edge + home rating - away rating`` plus ``penalty`` times the squared
-    ratings. There are too many teams for a dense regression, so the sparse normal equations are
-    built by aggregation and solved as a table. With a penalty of 1, ``tolerance`` is about the
-    largest error of a rating.
+    ratings. With a penalty of 1, ``tolerance`` is about the largest error of a rating.
+
+    There are too many teams for a dense regression, so the sparse normal equations are built by
+    aggregation. Leagues of up to ``max_block_teams`` teams are eliminated in one task each. Larger
+    leagues, teams that link several leagues and the home edge are solved for iteratively.
     """
     meetings = materialize(
         appearances(games)
-        .groupBy("season", "team_id", "opponent_id")
+        .groupBy("season", "league_id", "team_id", "opponent_id")
         .agg(
             F.count("*").alias("games"),
             F.sum(1 - 2 * F.col("side_no")).alias("home_surplus"),
@@ -29,52 +35,56 @@ def opponent_adjusted_ratings(
             F.sum("margin_home").alias("home_margin"),
         )
     )
-    totals = [F.sum(name).alias(name) for name in meetings.columns[3:]]
-    teams = meetings.groupBy("season", "team_id").agg(*totals)
-    solution = solve_systems(*_normal_equations(meetings, teams, penalty), tolerance=tolerance)
+    # As a struct, so that games without a league form a league of their own.
+    league = F.struct("league_id")
+    teams = materialize(
+        meetings.groupBy("season", "team_id").agg(
+            F.when(F.min(league) == F.max(league), F.min("league_id")).alias("league_id"),
+            *(F.sum(name).alias(name) for name in _TOTALS),
+        )
+    )
+    sizes = meetings.groupBy("season", "league_id").agg(F.count_distinct("team_id").alias("size"))
+    small_leagues = sizes.where(F.col("size") <= max_block_teams)
+    blocks = (
+        join_summary(teams, small_leagues, ["season", "league_id"], "left_semi")
+        .select("season", _unknown("team_id"), "league_id")
+        .toDF("system", "unknown", "block")
+    )
 
-    solved = solution.select(F.col("system").alias("season"), "unknown.team_id", "value")
-    is_edge = F.col("team_id").isNull()
-    ratings = solved.where(~is_edge).withColumnRenamed("value", "rating")
-    edges = solved.where(is_edge).select("season", F.col("value").alias("home_edge"))
+    solution = solve_systems(_normal_equations(meetings, teams, penalty), blocks, tolerance)
+    ratings = materialize(solution.toDF("season", "unknown", "rating"))
+    edges = ratings.where(F.col("unknown") == _HOME_EDGE)
     return (
-        teams.join(ratings, ["season", "team_id"])
-        .join(edges, "season")
+        teams.withColumn("unknown", _unknown("team_id"))
+        .join(ratings, ["season", "unknown"])
+        .join(edges.select("season", F.col("rating").alias("home_edge")), "season")
         .select("season", "team_id", "games", "rating", "home_edge")
     )
 
 
-def _normal_equations(
-    meetings: DataFrame, teams: DataFrame, penalty: float
-) -> tuple[DataFrame, DataFrame]:
-    """The matrix and the right-hand side. The home edge is the unknown without a team id.
+def _unknown(team: str) -> Column:
+    return F.col(team).cast("string")
 
-    Every game is two appearances, hence the halves in the home edge's own equation.
-    """
 
-    def unknown(team_id: Column) -> Column:
-        return F.struct(team_id.cast("bigint").alias("team_id"))
+def _normal_equations(meetings: DataFrame, teams: DataFrame, penalty: float) -> DataFrame:
+    """One system per season. A game is two appearances, hence the halves for the home edge."""
 
-    def entries(rows: DataFrame, *terms: tuple[Column, ...]) -> DataFrame:
+    def entries(rows: DataFrame, *terms: tuple[Column, Column, Column]) -> DataFrame:
         listed = [
-            F.struct(
-                *(place.alias(name) for place, name in zip(places, ("unknown", "other"))),
-                value.cast("double").alias("value"),
-            )
-            for *places, value in terms
+            F.struct(unknown.alias("unknown"), other.alias("other"), (1.0 * value).alias("value"))
+            for unknown, other, value in terms
         ]
         return rows.select(F.col("season").alias("system"), F.inline(F.array(*listed)))
 
-    team, opponent = unknown(F.col("team_id")), unknown(F.col("opponent_id"))
-    edge = unknown(F.lit(None))
+    team, edge, right_side = _unknown("team_id"), F.lit(_HOME_EDGE), F.lit(None).cast("string")
     games, surplus = F.col("games"), F.col("home_surplus")
-    matrix = entries(meetings, (team, opponent, -games)).unionByName(
-        entries(
-            teams,
-            (team, team, games + penalty),
-            (team, edge, surplus),
-            (edge, team, surplus),
-            (edge, edge, games / 2),
-        )
+    own = entries(
+        teams,
+        (team, team, games + penalty),
+        (team, edge, surplus),
+        (team, right_side, F.col("margin")),
+        (edge, team, surplus),
+        (edge, edge, games / 2),
+        (edge, right_side, F.col("home_margin") / 2),
     )
-    return matrix, entries(teams, (team, F.col("margin")), (edge, F.col("home_margin") / 2))
+    return own.unionByName(entries(meetings, (team, _unknown("opponent_id"), -games)))

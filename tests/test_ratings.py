@@ -7,6 +7,7 @@ import pytest
 from courtcast.history.games import FIXTURE, GAME_ORDER
 from courtcast.operators.slices import MIN_SLICE_ROWS_SETTING
 from courtcast.plans import ratings as queries
+from courtcast.plans.inputs import Inputs
 from courtcast.ratings.adjusted import opponent_adjusted_ratings
 from courtcast.ratings.elo import EloRules, elo_ratings
 from tests.support import assert_same_rows, games_of, run_sql, settings, values
@@ -57,11 +58,16 @@ def test_elo_on_sample_tables(spark, sample_dir):
     assert_same_rows(queries.elo_ratings(spark, sample_dir), elo_by_brute_force(sample_dir))
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir"])
-def test_adjusted_ratings_equal_a_dense_ridge_regression(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    ratings = queries.opponent_adjusted_ratings(spark, data_dir)
-    assert_same_rows(ratings, ridge_by_brute_force(data_dir), tolerance=1e-5)
+@pytest.mark.parametrize("max_block_teams", [0, 4, 500], ids=["iterated", "mixed", "eliminated"])
+def test_adjusted_ratings_equal_a_dense_ridge_regression(spark, odd_dir, max_block_teams):
+    games = Inputs(spark, odd_dir).games()
+    ratings = opponent_adjusted_ratings(games, max_block_teams=max_block_teams)
+    assert_same_rows(ratings, ridge_by_brute_force(odd_dir), tolerance=1e-5)
+
+
+def test_adjusted_ratings_on_sample_tables(spark, sample_dir):
+    ratings = queries.opponent_adjusted_ratings(spark, sample_dir)
+    assert_same_rows(ratings, ridge_by_brute_force(sample_dir), tolerance=1e-5)
 
 
 def test_no_games_give_no_ratings(spark):
