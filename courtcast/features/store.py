@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courtcast.features.form import MODEL_MEASURES, form_inputs, measure_column, measure_side
 from courtcast.features.table import FEATURE_COLUMNS, RATED_GAME_COLUMNS, filled_features
 from courtcast.history.games import GAME_KEY, SIDES, load_games
+from courtcast.operators.joins import join_summary
 from courtcast.operators.timeline import Timeline
 from courtcast.sources import schemas
 from courtcast.sources.keyed import KeyedTable
@@ -42,7 +43,7 @@ class FeatureStore:
         ``revision`` names the refresh for ``read``.
         """
         stored = self._table.read()
-        candidates = _inputs(history.join(arrived.select("game_id"), "game_id", "left_semi"))
+        candidates = _inputs(_sharing(history, arrived, "game_id"))
         new_games = materialize(candidates.join(stored, list(GAME_KEY), "left_anti"))
         if new_games.isEmpty():
             return
@@ -66,8 +67,7 @@ class FeatureStore:
 
     def _measure_again(self, games: DataFrame, new_games: DataFrame, side: str) -> DataFrame:
         """One side's measures, as a struct, for the teams with a new game in that role."""
-        team = f"team_id_{side}"
-        inputs = games.select(*self._input_columns).join(new_games.select(team), team, "left_semi")
+        inputs = _sharing(games.select(*self._input_columns), new_games, f"team_id_{side}")
         form = measure_side(Timeline.of(materialize(inputs)), side, MODEL_MEASURES).rows
         measures = [measure_column(name, side) for name in MODEL_MEASURES]
         return form.select(*GAME_KEY, F.struct(*measures).alias(f"fresh_{side}"))
@@ -77,6 +77,11 @@ def _inputs(history: DataFrame) -> DataFrame:
     return form_inputs(load_games(history), MODEL_MEASURES, RATED_GAME_COLUMNS)
 
 
+def _sharing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``."""
+    return join_summary(rows, others.select(key).distinct(), [key], "left_semi")
+
+
 def _built(timeline: Timeline) -> DataFrame:
     for side in SIDES:
         timeline = measure_side(timeline, side, MODEL_MEASURES)

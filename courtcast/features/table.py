@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 
 from courtcast.features.box_score import four_factors, rating_differences
 from courtcast.features.differences import HISTORY_FEATURES, differences, history_features
-from courtcast.features.form import MODEL_MEASURES, FormOptions, measured, role_form
+from courtcast.features.form import MODEL_MEASURES, FormOptions, measure_column, measured, role_form
 from courtcast.functions.numbers import finite_or_zero
 from courtcast.history.games import FIXTURE, GAME_COLUMNS, SIDES, stat_column
 from courtcast.history.logs import RATINGS
@@ -36,14 +36,13 @@ def full_feature_table(games: DataFrame, options: FormOptions = FormOptions()) -
 
     Missing numbers become 0 only after the differences are taken.
     """
-    form = role_form(games, [*MODEL_MEASURES, "win_last10"], games.columns, options)
-    table = form.drop("win_home", "win_away").withColumns(
-        {
-            **rating_differences(),
-            **four_factors(),
-            **differences(["win_last10"], measured),
-            **filled_features(),
-        }
-    )
-    numbers = [name for name in table.columns if name not in GAME_COLUMNS]
-    return table.select(*GAME_COLUMNS, *numbers).fillna(0, numbers)
+    measures = [*MODEL_MEASURES, "win_last10"]
+    form = role_form(games, measures, games.columns, options)
+    described = {**rating_differences(), **four_factors(), **differences(["win_last10"], measured)}
+    numbers = [
+        *(name for name in games.columns if name not in GAME_COLUMNS),
+        *(measure_column(name, side) for side in SIDES for name in measures),
+        *(name for name in described if name not in HISTORY_FEATURES),
+    ]
+    table = form.withColumns({**described, **filled_features()})
+    return table.select(*GAME_COLUMNS, *HISTORY_FEATURES, *numbers).fillna(0, numbers)

@@ -17,7 +17,7 @@ from courtcast.sources import schemas
 from courtcast.sources.csv import overwrite_csv
 from courtcast.sources.keyed import KeyedTable
 from courtcast.sources.scratch import materialize
-from courtcast.sources.tables import Tables
+from courtcast.sources.tables import Tables, spread
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def collect_history(
     """
     logs = select_logs(tables.read("team_game_logs"), seasons)
     ratings = tables.read_or_empty("season_ratings")
-    overwrite_csv(attach_ratings(logs, ratings, season_lag), history_path)
+    overwrite_csv(attach_ratings(spread(logs, "log_id"), ratings, season_lag), history_path)
 
     logged, rated = rows_per_season(logs, seasons), rows_per_season(ratings, seasons)
     report = Collected(

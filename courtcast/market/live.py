@@ -120,7 +120,7 @@ def _winner_market(book: Column) -> Column:
 
 
 def _complete_prices(books: Column) -> Column:
-    """Both moneylines of each of ``books`` that has both. A repeated outcome's last price counts."""
+    """Both moneylines of each of ``books`` that has both. Of repeated outcomes the last counts."""
     home, away = F.col("home_team"), F.col("away_team")
 
     def prices(book: Column) -> Column:

@@ -21,7 +21,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
 
 
 def rejected_responses(decoded: DataFrame) -> DataFrame:
-    """The answers that could not be decoded, each ``missing``, ``not_an_array`` or ``malformed``."""
+    """The undecodable answers, each ``missing``, ``not_an_array`` or ``malformed``."""
     reason = (
         F.when(F.col("payload").isNull(), "missing")
         .when(~F.col("payload").rlike(r"\A\s*\["), "not_an_array")

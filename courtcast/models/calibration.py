@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtcast.functions.numbers import clamp, sigmoid
 from courtcast.models.classifiers import fit_ensemble, score
-from courtcast.models.dataset import LABEL
+from courtcast.models.dataset import LABEL, learnable_count
 from courtcast.models.settings import Ensemble
 from courtcast.sources.scratch import materialize
 
@@ -36,8 +36,8 @@ class Calibration:
 def fit_calibration(scored: DataFrame) -> Calibration | None:
     """Learn the map from ``model_prob`` on rows the model has not seen; None with one class."""
     rows = materialize(scored.select(LABEL, _log_odds(F.col("model_prob")).alias("log_odds")))
-    count, wins = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-    if not 0 < wins < count:
+    count = learnable_count(rows)
+    if count == 0:
         return None
     regression = LogisticRegression(
         labelCol=LABEL, regParam=1 / count, lowerBoundsOnCoefficients=Matrices.dense(1, 1, [0.0])

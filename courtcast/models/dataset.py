@@ -1,9 +1,7 @@
 """The rows and features that the models learn from."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +11,7 @@ from courtcast.defaults import SPLIT_DATE
 from courtcast.features.differences import HISTORY_FEATURES
 from courtcast.history.games import GAME_KEY
 from courtcast.market.historical import priced
+from courtcast.sources.scratch import checkpoint_folder
 
 FEATURES = (*HISTORY_FEATURES, "market_prob")
 LABEL = "home_win"
@@ -22,7 +21,7 @@ ROW_KEY = (*GAME_KEY, "odds_id")
 ROW_IDS = (*ROW_KEY, "game_id")
 
 # Boosting runs over a thousand jobs on the same rows, so tiny tasks would be all overhead.
-_MIN_PARTITION_ROWS = 4_000
+_MIN_PARTITION_ROWS = 8_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 
@@ -53,36 +52,21 @@ def split_rows(dataset: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dataset.where(is_train), dataset.where(~is_train)
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Labelled rows laid out for an iterative fit."""
+def learnable_count(rows: DataFrame) -> int:
+    """The number of rows, or 0 if they lack wins or losses and so teach a classifier nothing."""
+    count, wins = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
+    return count if 0 < wins < count else 0
 
-    rows: DataFrame
-    count: int
-    wins: int
 
-    @property
-    def has_both_classes(self) -> bool:
-        """Whether there is anything for a classifier to tell apart."""
-        return 0 < self.wins < self.count
-
-
-@contextmanager
-def examples(train: DataFrame) -> Iterator[Examples]:
-    """Cache the features and labels of stored rows for the duration of a fit.
+def lay_out(train: DataFrame, count: int) -> DataFrame:
+    """Checkpoint the features and labels of ``count`` rows in partitions sized for iterating.
 
     Rows are placed and sorted by their key, so seeded sampling draws the same rows on every run
     and after the loss of an executor.
     """
-    require_features(train)
-    count, wins = train.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(cores, math.ceil(count / _MIN_PARTITION_ROWS)), count // _MAX_PARTITION_ROWS + 1
-    )
+    spark = train.sparkSession
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _MIN_PARTITION_ROWS))
+    partitions = max(busy_cores, math.ceil(count / _MAX_PARTITION_ROWS))
     placed = train.repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
-    rows = placed.select(*FEATURES, LABEL).persist()
-    try:
-        yield Examples(rows, count, wins)
-    finally:
-        rows.unpersist()
+    checkpoint_folder(spark)
+    return placed.select(*FEATURES, LABEL).checkpoint()

@@ -14,7 +14,7 @@ from courtcast.functions.numbers import sigmoid
 from courtcast.models import newton
 from courtcast.models.classifiers import fit_logistic, score
 from courtcast.models.concurrency import side_by_side
-from courtcast.models.dataset import FEATURES, LABEL, examples, split_rows
+from courtcast.models.dataset import FEATURES, LABEL, lay_out, learnable_count, split_rows
 from courtcast.models.scaling import moments, scaled_features
 from courtcast.operators.metrics import forecast_metrics
 from courtcast.sources.tables import empty_table
@@ -27,13 +27,13 @@ def feature_ablation(train: DataFrame, test: DataFrame) -> DataFrame:
 
     All fifteen models are fitted in the same few passes and scored in one.
     """
+    count = learnable_count(train)
+    if count == 0:
+        return empty_table(train.sparkSession, f"dropped_feature string, {_QUALITY}")
     dropped = [*FEATURES, "none"]
-    with examples(train) as data:
-        if not data.has_both_classes:
-            return empty_table(train.sparkSession, f"dropped_feature string, {_QUALITY}")
-        scaled = scaled_features(*map(F.lit, data.rows.agg(*moments()).first()))
-        masks = np.array([[feature != name for feature in FEATURES] + [True] for name in dropped])
-        fitted = _fit_masked(data.rows.withColumns(scaled), masks)
+    scaled = scaled_features(*map(F.lit, train.agg(*moments()).first()))
+    masks = np.array([[feature != name for feature in FEATURES] + [True] for name in dropped])
+    fitted = _fit_masked(lay_out(train.withColumns(scaled), count), masks)
 
     variants = F.map_from_arrays(F.lit(dropped), F.lit([weights.tolist() for weights in fitted]))
     inputs = [*map(F.col, FEATURES), F.lit(1.0)]
@@ -41,7 +41,7 @@ def feature_ablation(train: DataFrame, test: DataFrame) -> DataFrame:
     scored = (
         test.withColumns(scaled)
         .select(*FEATURES, LABEL, F.explode(variants).alias("dropped_feature", "weights"))
-        .withColumns({"model_prob": sigmoid(log_odds), "train_rows": F.lit(data.count)})
+        .withColumns({"model_prob": sigmoid(log_odds), "train_rows": F.lit(count)})
     )
     return _quality(scored, "dropped_feature")
 

@@ -5,16 +5,17 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.numbers import sigmoid
+from courtcast.functions.numbers import sigmoid, strictly_between
 from courtcast.models import newton
 from courtcast.models.classifiers import fit_logistic, score
-from courtcast.models.dataset import FEATURES, LABEL
+from courtcast.models.dataset import FEATURES, LABEL, ROW_KEY
 from courtcast.models.scaling import moments, scaled_features
 from courtcast.operators.slices import rows_per_slice
 from courtcast.sources.scratch import materialize
 
 _SEARCH = (
-    "league_id bigint, weights array<double>, accepted array<double>, loss double, settled boolean"
+    "league_id bigint, shards bigint, weights array<double>, accepted array<double>, "
+    "loss double, settled boolean"
 )
 # A shard is held in a Python worker's memory, at about 130 bytes per row.
 _MAX_SHARD_ROWS = 1_000_000
@@ -52,23 +53,18 @@ def fit_league_models(train: DataFrame) -> DataFrame:
     task. For a league of one shard that is the answer. A larger league starts from the mean of its
     shards' answers and takes Newton steps over all its shards until it reaches the exact optimum.
     """
+    shard_rows = min(rows_per_slice(train.sparkSession, train.count()), _MAX_SHARD_ROWS)
     leagues = materialize(
         train.groupBy("league_id")
         .agg(F.count("*").alias("train_rows"), F.avg(LABEL).alias("win_rate"), *moments())
-        .where((F.col("win_rate") > 0) & (F.col("win_rate") < 1))
-        .drop("win_rate")
+        .where(strictly_between(F.col("win_rate"), (0, 1)))
+        .withColumn("shards", F.ceil(F.col("train_rows") / shard_rows))
     )
-    shard_rows = min(rows_per_slice(train.sparkSession, train.count()), _MAX_SHARD_ROWS)
-    shard_count = F.ceil(F.col("train_rows") / shard_rows)
-    sharded = train.join(leagues, "league_id").select(
-        "league_id",
-        shard_count.alias("shards"),
-        F.pmod(F.xxhash64(*train.columns), shard_count).alias("shard"),
-        LABEL,
-        *(
-            value.alias(name)
-            for name, value in scaled_features(F.col("means"), F.col("deviations")).items()
-        ),
+    shard = F.pmod(F.xxhash64(*ROW_KEY), F.col("shards")).alias("shard")
+    sharded = materialize(
+        train.join(leagues, "league_id")
+        .withColumns(scaled_features(F.col("means"), F.col("deviations")))
+        .select("league_id", "shards", shard, LABEL, *FEATURES)
     )
 
     searches = materialize(_first_guesses(sharded))
@@ -76,43 +72,51 @@ def fit_league_models(train: DataFrame) -> DataFrame:
     for _ in range(newton.MAX_STEPS):
         unsettled = searches.where(~F.col("settled"))
         if unsettled.isEmpty():
-            return leagues.join(solved.select("league_id", "weights"), "league_id")
+            models = leagues.join(solved.select("league_id", "weights"), "league_id")
+            return materialize(models.drop("win_rate", "shards"))
         searches = materialize(_next_guesses(sharded, unsettled))
         solved = solved.unionByName(searches.where("settled"))
     raise ArithmeticError(f"No convergence within {newton.MAX_STEPS} steps")
 
 
 def _first_guesses(sharded: DataFrame) -> DataFrame:
+    """Per league, a search that starts at the mean of its shards' own optima."""
+
     def solve_shard(rows: pd.DataFrame) -> pd.DataFrame:
         inputs = newton.with_intercept(rows[list(FEATURES)].to_numpy())
         weights = newton.solve(inputs, rows[LABEL].to_numpy(), 1 / rows["shards"].iloc[0])
-        return pd.DataFrame({"league_id": rows["league_id"].iloc[:1], "weights": [weights]})
+        return rows[["league_id", "shards"]].iloc[:1].assign(weights=[weights])
 
     def average(shards: pd.DataFrame) -> pd.DataFrame:
+        league = shards.drop(columns="weights").iloc[0].to_dict()
         search = newton.start_search(np.stack(shards["weights"]).mean(axis=0))
-        league = shards["league_id"].iloc[0]
-        return pd.DataFrame([{"league_id": league, **search, "settled": len(shards) == 1}])
+        return pd.DataFrame([{**league, **search, "settled": league["shards"] == 1}])
 
     return (
         sharded.groupBy("league_id", "shard")
-        .applyInPandas(solve_shard, "league_id bigint, weights array<double>")
+        .applyInPandas(solve_shard, "league_id bigint, shards bigint, weights array<double>")
         .groupBy("league_id")
         .applyInPandas(average, _SEARCH)
     )
 
 
 def _next_guesses(sharded: DataFrame, searches: DataFrame) -> DataFrame:
+    """Each of ``searches`` one Newton step further."""
+
     def sum_shard(rows: pd.DataFrame) -> pd.DataFrame:
         inputs = newton.with_intercept(rows[list(FEATURES)].to_numpy())
         terms = newton.loss_terms(inputs, rows[LABEL].to_numpy(), rows["weights"].iloc[0])
-        return pd.DataFrame({"league_id": rows["league_id"].iloc[:1], "terms": [terms]})
+        return rows[["league_id"]].iloc[:1].assign(terms=[terms])
 
     def take_step(shards: pd.DataFrame) -> pd.DataFrame:
         search = shards.drop(columns="terms").iloc[0].to_dict()
         return pd.DataFrame([{**search, **newton.advance(search, shards["terms"].sum())}])
 
+    # Joined by league alone, a large league's shards would all end up in one partition.
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     return (
-        sharded.join(searches.select("league_id", "weights"), "league_id")
+        sharded.where(F.col("shards") > 1)
+        .join(searches.select("league_id", every_shard, "weights"), ["league_id", "shard"])
         .groupBy("league_id", "shard")
         .applyInPandas(sum_shard, "league_id bigint, terms array<double>")
         .join(searches, "league_id")

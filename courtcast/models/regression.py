@@ -30,7 +30,7 @@ def predict_margins(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def predict_totals(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Add ``predicted_total`` and ``total_call``: ``OVER`` or ``UNDER`` the line, if there is one."""
+    """Add ``predicted_total`` and ``total_call``: ``OVER`` or ``UNDER``, null without a line."""
     predicted = _least_squares(train, test, TOTALS_INPUTS, "total_points", "predicted_total")
     is_over = F.col("predicted_total") > F.col("total_line")
     return predicted.withColumn("total_call", F.when(is_over, "OVER").when(~is_over, "UNDER"))
@@ -39,7 +39,7 @@ def predict_totals(train: DataFrame, test: DataFrame) -> DataFrame:
 def _least_squares(
     train: DataFrame, test: DataFrame, inputs: Sequence[str], target: str, prediction: str
 ) -> DataFrame:
-    """Fit in one pass and predict, with missing inputs at their train mean. No rows if untrained."""
+    """Fit in one pass and predict, with missing inputs at their train mean."""
     require_features(train, inputs)
     count, *means = train.agg(F.count("*"), *map(F.avg, inputs)).first()
     if count == 0:

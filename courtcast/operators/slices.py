@@ -27,15 +27,16 @@ _ROWS_PER_COPY = 16
 _EXACT_JSON = {"timestampFormat": MICROSECOND_FORMAT}
 
 
-def rows_per_slice(spark: SparkSession, table_rows: int) -> int:
+def rows_per_slice(spark: SparkSession, table_rows: int, min_factor: int = 1) -> int:
     """How many rows of one key a task should get: a fraction of an average shuffle partition.
 
     Tying the size to the partition count also bounds the number of cuts, at about four per
-    shuffle partition, however large the table is.
+    shuffle partition, however large the table is. ``min_factor`` raises the least size, for work
+    that is costly to split.
     """
     minimum = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(minimum, table_rows // (_SLICES_PER_PARTITION * partitions))
+    return max(min_factor * minimum, table_rows // (_SLICES_PER_PARTITION * partitions))
 
 
 @dataclass(frozen=True)
@@ -84,14 +85,19 @@ class Slices:
 
 
 def find_slices(
-    rows: DataFrame, row_count: int, keys: Sequence[str], order: Sequence[str], overlap: int = 0
+    rows: DataFrame,
+    row_count: int,
+    keys: Sequence[str],
+    order: Sequence[str],
+    overlap: int = 0,
+    min_factor: int = 1,
 ) -> Slices | None:
     """Find cuts for the keys that are too large for one task; None if no key is.
 
     Every slice also gets copies of at least the ``overlap`` rows before it. That is certain because
     the overlap spans so many sampled rows, provided that ``order`` is unique within a key.
     """
-    slice_rows = max(rows_per_slice(rows.sparkSession, row_count), overlap + 1)
+    slice_rows = max(rows_per_slice(rows.sparkSession, row_count, min_factor), overlap + 1)
     if row_count <= slice_rows:
         return None
     samples = min(max(_SAMPLES_PER_SLICE, _ROWS_PER_COPY * overlap), slice_rows)

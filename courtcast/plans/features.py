@@ -24,8 +24,12 @@ REFRESH_DAY = date(2024, 3, 1)
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 pre-game history features of every game, built from the stored history."""
-    stored = load_stored_games(spark, Inputs(spark, data_dir).store_history())
-    return stored.feature_table().select(*FEATURE_COLUMNS)
+    return full_feature_table(spark, data_dir).select(*FEATURE_COLUMNS)
+
+
+def full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features with both sides' box scores, ratings, rest and form, and the four factors."""
+    return load_stored_games(spark, Inputs(spark, data_dir).store_history()).feature_table()
 
 
 def feature_table_refresh(spark: SparkSession, data_dir: str, day: date = REFRESH_DAY) -> DataFrame:

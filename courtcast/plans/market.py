@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from courtcast.defaults import SLATE_DAY
 from courtcast.history.games import FIXTURE, GAME_ORDER
 from courtcast.jobs.odds import decode_archive, merge_landed_odds
-from courtcast.market import historical, live
+from courtcast.market import historical, live, responses
 from courtcast.market.cache import cached_odds
 from courtcast.models import validation
 from courtcast.models.dataset import ROW_IDS
@@ -26,6 +26,14 @@ def merge_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fair_closing_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game exactly once, with its last landed quote and the margin-free home probability."""
+    inputs = Inputs(spark, data_dir)
+    tables = map(inputs.read, ("historical_odds", "teams", "team_aliases"))
+    merged = historical.merge_odds(inputs.games(), *tables, devig=True, dedup=True)
+    return merged.select(*ROW_IDS, "game_date", F.col("market_prob").alias("fair_home_prob"))
+
+
 def odds_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each historical odds row does or does not match a game."""
     inputs = Inputs(spark, data_dir)
@@ -97,6 +105,12 @@ def decode_odds_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_archive(Inputs(spark, data_dir).read("odds_responses"), scratch_folder(spark))
 
 
+def rejected_odds_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived answers that cannot be decoded, and why."""
+    decoded = responses.decode_responses(Inputs(spark, data_dir).read("odds_responses"))
+    return responses.rejected_responses(decoded)
+
+
 def bookmaker_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's closing consensus probability and best prices over all bookmakers."""
     return live.closing_consensus(Inputs(spark, data_dir).read("odds_events"))

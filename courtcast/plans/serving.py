@@ -1,6 +1,7 @@
 """Queries on a day's upcoming games."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +11,9 @@ from courtcast.features.table import RATED_GAME_COLUMNS, filled_features
 from courtcast.jobs import prediction
 from courtcast.jobs.training import fit_and_save
 from courtcast.market.live import polls_of_day
+from courtcast.models.classifiers import score
 from courtcast.models.dataset import split_rows
-from courtcast.models.forecasters import rating_forecast
+from courtcast.models.forecasters import Forecaster, rating_forecast
 from courtcast.models.settings import Ensemble
 from courtcast.plans.inputs import Inputs
 from courtcast.serving import injuries, slate, snapshots
@@ -36,6 +38,13 @@ def slate_features(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) ->
     return games.where("has_history").drop("source_pos", "has_history")
 
 
+def slate_history_gaps(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) -> DataFrame:
+    """The teams for whose lack of history some of a day's games get no forecast."""
+    inputs = Inputs(spark, data_dir)
+    games = slate.games_of_day(inputs.read("scoreboard"), day)
+    return snapshots.history_gaps(games, inputs.games(), day)
+
+
 def injury_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's listed injuries weighed into one score per daily report."""
     inputs = Inputs(spark, data_dir)
@@ -52,9 +61,7 @@ def slate_market(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) -> D
 
 def slate_report(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) -> DataFrame:
     """Winners, bet signals and report lines for a day's games from the fixed rating forecast."""
-    games = _market_slate(spark, data_dir, day)
-    games = snapshots.with_features(games, team_snapshots(spark, data_dir, day))
-    return forecast_slate(games, rating_forecast).select(
+    return _forecast(spark, data_dir, day, rating_forecast).select(
         "game_id", "status", "model_prob", "winner", "edge", "bet_signal", "report_line"
     )
 
@@ -65,7 +72,8 @@ def predict_slate(
     """The prediction job for a day, after storing the history and the ensemble that it loads."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
     model_path, cache_path = f"{folder}/model", f"{folder}/odds"
-    fit_and_save(split_rows(inputs.stored_training_set())[0], model_path, settings)
+    if fit_and_save(split_rows(inputs.stored_training_set())[0], model_path, settings) is None:
+        return _forecast(spark, data_dir, day, partial(score, None))
     return prediction.predict(inputs, day, inputs.store_history(), model_path, cache_path)
 
 
@@ -89,5 +97,11 @@ def _market_slate(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     return prediction.market_slate(inputs, day, odds)
 
 
+def _forecast(spark: SparkSession, data_dir: str, day: date, forecaster: Forecaster) -> DataFrame:
+    games = _market_slate(spark, data_dir, day)
+    games = snapshots.with_features(games, team_snapshots(spark, data_dir, day))
+    return forecast_slate(games, forecaster)
+
+
 def _announced(inputs: Inputs) -> DataFrame:
     return slate.announced_games(inputs.read("scoreboard")).drop("source_pos")

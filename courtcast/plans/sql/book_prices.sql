@@ -1,4 +1,4 @@
--- Both winner prices of every bookmaker in every poll, and whether it is the first with that market.
+-- Both winner prices of every bookmaker in every poll, and whether it is the first to offer them.
 WITH books AS (
     SELECT * EXCLUDE (bookmakers), unnest(bookmakers) AS book,
            generate_subscripts(bookmakers, 1) AS place
@@ -10,7 +10,8 @@ WITH books AS (
     WHERE len(list_filter(book.markets, lambda m: m.key = 'h2h')) > 0
 ), prices AS (
     SELECT *, list_filter(outcomes, lambda o: o.name = home_team)[-1].price AS h,
-           list_filter(outcomes, lambda o: o.name = away_team AND o.name <> home_team)[-1].price AS a
+           list_filter(outcomes, lambda o: o.name = away_team AND o.name <> home_team)[-1].price
+               AS a
     FROM offers
 ), implied AS (
     SELECT *, if(h > 0, 100, abs(h)) / (abs(h) + 100) AS home_share,

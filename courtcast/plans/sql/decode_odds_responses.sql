@@ -2,10 +2,12 @@ WITH answers AS (
     SELECT response_id, from_json(payload, '[{
         "id": "VARCHAR", "commence_time": "VARCHAR", "home_team": "VARCHAR", "away_team": "VARCHAR",
         "bookmakers": [{"key": "VARCHAR", "markets": [{"key": "VARCHAR",
-            "outcomes": [{"name": "VARCHAR", "price": "DOUBLE", "point": "DOUBLE"}]}]}]}]') AS listed
+            "outcomes": [{"name": "VARCHAR", "price": "DOUBLE", "point": "DOUBLE"}]
+        }]}]}]') AS listed
     FROM (SELECT response_id, if(json_valid(payload), payload, '[]') AS payload FROM odds_responses)
 ), games AS (
-    SELECT response_id, unnest(listed) AS e, generate_subscripts(listed, 1) AS event_pos FROM answers
+    SELECT response_id, unnest(listed) AS e, generate_subscripts(listed, 1) AS event_pos
+    FROM answers
 ), books AS (
     SELECT *, unnest(e.bookmakers) AS b, generate_subscripts(e.bookmakers, 1) AS book_pos FROM games
 ), offers AS (

@@ -21,6 +21,7 @@ SELECT game_id, status, model_prob, winner, edge, bet_signal,
            ELSE printf(
                'Model: %.2f | Vegas: %s | Edge: %s | Prediction: %s | Injuries H:%.1f A:%.1f | %s',
                model_prob, coalesce(printf('%.2f', fair_home_prob), 'nan'),
-               coalesce(printf('%+.2f', edge), '+nan'), winner, home_injury, away_injury, bet_signal)
+               coalesce(printf('%+.2f', edge), '+nan'),
+               winner, home_injury, away_injury, bet_signal)
        END AS report_line
 FROM forecasts

@@ -13,7 +13,7 @@ _TOTALS = ("games", "home_surplus", "margin", "home_margin")
 
 
 def opponent_adjusted_ratings(
-    games: DataFrame, penalty: float = 1.0, tolerance: float = 1e-5, max_block_teams: int = 500
+    games: DataFrame, penalty: float = 1.0, tolerance: float = 1e-5, max_block_teams: int = 1500
 ) -> DataFrame:
     """Per season and team, its ``games``, its ``rating`` and the season's ``home_edge``.
 

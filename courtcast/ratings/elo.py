@@ -25,6 +25,8 @@ from courtcast.sources.scratch import materialize
 
 _LEAGUE_SLICE = ["league_id", SLICE]
 _SETTLED = 1e-10
+# Slices cost several replays, so they pay only for much larger keys than a window's do.
+_MIN_FACTOR = 10
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ def elo_ratings(games: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     A team has its own rating in each league it plays in, and ratings carry across seasons.
     """
     games = materialize(games.select(*FIXTURE, "league_id", "margin_home"))
-    slices = find_slices(games, games.count(), ["league_id"], GAME_ORDER)
+    slices = find_slices(games, games.count(), ["league_id"], GAME_ORDER, min_factor=_MIN_FACTOR)
     unsliced = _from_initial(games.withColumn(SLICE, F.lit(0)), rules)
     if slices is None:
         rated = _replay(unsliced, rules)
@@ -110,8 +112,10 @@ def _settle(games: DataFrame, rules: EloRules) -> DataFrame:
 
 
 def _stints(rated: DataFrame, rules: EloRules) -> DataFrame:
-    """Per team and slice: its opening and closing rating, and how much of the one is ``retained``
-    in the other. A rating that starts too high earns less, so each game damps the error a little."""
+    """Per team and slice: its opening and closing rating, and how much of an error is ``retained``.
+
+    A rating that opens too high earns less, so each game damps that error a little.
+    """
     chance = F.col("elo_prob")
     gain = rules.k_factor * ((F.col("margin_home") > 0).cast("int") - chance)
     damping = rules.k_factor * math.log(10) / rules.scale * chance * (1 - chance)

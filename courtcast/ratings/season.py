@@ -9,9 +9,9 @@ from courtcast.operators.joins import join_summary
 
 
 def season_to_date(games: DataFrame) -> DataFrame:
-    """Per team and game day, efficiency per 100 possessions and pace over the season's earlier days.
+    """Per team and game day, efficiency per 100 possessions and pace in the season so far.
 
-    Games without a positive possession estimate are left out of the totals.
+    Only earlier days count, and only games with a positive possession estimate.
     """
     played = appearances(games.withColumn("possessions", possessions()), ["pts"])
     amounts = {

@@ -43,7 +43,7 @@ def with_names(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def with_name_keys(rows: DataFrame, name: str) -> DataFrame:
-    """Add ``NAME_KEYS``, on which games and odds match, from ``home_<name>`` and ``away_<name>``."""
+    """Add ``NAME_KEYS``, on which games and odds match, from each ``<side>_<name>``."""
     return rows.withColumns({f"{side}_key": name_key(F.col(f"{side}_{name}")) for side in SIDES})
 
 

@@ -28,7 +28,7 @@ _MEASURES = (*RATINGS, *SNAPSHOT_FORM)
 
 def team_snapshots(form: DataFrame, day: date) -> DataFrame:
     """Per team with a game before ``day``, that game, its rest since then and its measures."""
-    latest = _last_sides(form.where(F.col("game_date") < day), ["team_id"])
+    latest = _latest(_sides(form.where(F.col("game_date") < day)), ["team_id"])
     rest = F.datediff(F.lit(day), "last_game_date").alias("rest_days")
     return latest.select("team_id", "side", "last_game_id", "last_game_date", rest, *_MEASURES)
 
@@ -52,11 +52,24 @@ def with_features(slate: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def history_gaps(slate: DataFrame, games: DataFrame, day: date) -> DataFrame:
+    """The sides of a slate that block a forecast, because they have ``no_team`` or ``no_games``."""
+    played = appearances(games.where(F.col("game_date") < day)).select("team_id").distinct()
+    teams = slate.withColumnsRenamed({team: side for side, team in SLATE_TEAM.items()})
+    sides = teams.unpivot("game_id", list(SLATE_TEAM), "side", "team_id")
+    reason = F.when(F.col("team_id").isNull(), "no_team").otherwise("no_games")
+    return join_summary(sides, played, ["team_id"], "left_anti").select(
+        "game_id", "side", "team_id", reason.alias("reason")
+    )
+
+
 def replay_features(announced: DataFrame, form: DataFrame) -> DataFrame:
     """``with_features`` for the games of all days at once, each as of its own morning."""
-    daily = _last_sides(form, ["team_id", "last_game_date"]).select(
-        "team_id", F.col("last_game_date").alias("game_date"), "last_game_date", *_MEASURES
-    )
+    # Of all a team's games before the first announced day only the last matters, so they are
+    # filed under that day's eve and reduced to one before the shuffle.
+    eve = announced.agg(F.date_sub(F.min("game_date"), 1)).first()[0]
+    sides = _sides(form).withColumn("game_date", F.greatest("last_game_date", F.lit(eve)))
+    daily = _latest(sides, ["team_id", "game_date"]).drop("side", "last_game_id", *GAME_KEY)
     teams = F.explode(F.array(*SLATE_TEAM.values())).alias("team_id")
     snapshots = state_before(announced.select(teams, "game_date"), daily, "team_id", "game_date")
     rested = snapshots.withColumn("rest_days", F.datediff("game_date", "last_game_date"))
@@ -89,9 +102,9 @@ def serving_skew(replayed: DataFrame, features: DataFrame) -> DataFrame:
     return figures.select(F.inline("figures"))
 
 
-def _last_sides(form: DataFrame, keys: list[str]) -> DataFrame:
-    """The last appearance per key, at home if a team met itself, with missing measures as 0."""
-    sides = appearances(form, _MEASURES, measure_column).select(
+def _sides(form: DataFrame) -> DataFrame:
+    """Both sides of every game as would-be snapshots, with missing measures as 0."""
+    return appearances(form, _MEASURES, measure_column).select(
         "team_id",
         "side",
         F.col("game_id").alias("last_game_id"),
@@ -99,5 +112,9 @@ def _last_sides(form: DataFrame, keys: list[str]) -> DataFrame:
         *GAME_KEY,
         *(finite_or_zero(F.col(name)).alias(name) for name in _MEASURES),
     )
+
+
+def _latest(sides: DataFrame, keys: list[str]) -> DataFrame:
+    """The last side per key in game order; the home side if a team met itself."""
     order = ["last_game_date", "last_game_id", *GAME_KEY, F.col("side") == "home"]
     return last_per_key(sides, keys, order)

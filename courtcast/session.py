@@ -11,6 +11,7 @@ SETTINGS = {
     # One guest team plays in every league, so each join on a team has a hot key to split.
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each column operation slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

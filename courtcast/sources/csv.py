@@ -26,6 +26,7 @@ _WRITING = {
 _READING = {
     **_DIALECT,
     "multiLine": True,
+    "recursiveFileLookup": True,
     "mode": "FAILFAST",
     # A blank field is null anyway; with this marker in its place, a quoted "" stays empty text.
     "nullValue": "\0null\0",

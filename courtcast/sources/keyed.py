@@ -1,7 +1,6 @@
 """A stored Parquet table with one row per key, kept current by upserts."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,8 @@ class KeyedTable:
 
     An upsert writes only the delivered rows, so its cost does not grow with the table. Reading
     merges the pending deliveries into the last whole copy, and every few deliveries that merge
-    is stored as a new whole copy. Each write becomes visible at once or not at all.
+    is stored as a new whole copy. Each write becomes visible at once or not at all. Keys must not
+    be null.
     """
 
     def __init__(
@@ -41,13 +41,15 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``matching``."""
         live = self._live_versions()
-        if not live:
-            return empty_table(self._spark, self._schema)
-        rows = reduce(DataFrame.unionByName, map(self._scan, live))
+        rows = self._scan([version for version in live if version.label == _WHOLE])
+        if pending := [version for version in live if version.label != _WHOLE]:
+            # Only the delivered keys are merged, so a small delivery shuffles little of the table.
+            changes = self._scan(pending)
+            rivals = self._by_key(rows, changes, "left_semi").unionByName(changes)
+            winners = last_per_key(rivals, self._keys, [*self._newest_by, "_version"])
+            rows = self._by_key(rows, changes, "left_anti").unionByName(winners)
         if matching is not None:
-            rows = rows.join(matching.select(*self._keys), self._keys, "left_semi")
-        if len(live) > 1:
-            rows = last_per_key(rows, self._keys, [*self._newest_by, "_version"])
+            rows = self._by_key(rows, matching, "left_semi")
         return rows.select(*self._schema.names)
 
     def upsert(self, rows: DataFrame, delivery: str = "") -> None:
@@ -55,8 +57,6 @@ class KeyedTable:
 
         ``delivery`` names the rows for ``has_delivery``.
         """
-        if self._newest_by:
-            rows = last_per_key(rows, self._keys, self._newest_by)
         self._publish(rows, f"{_CHANGES}-{delivery}" if delivery else _CHANGES)
         if len(self._live_versions()) > _MAX_PENDING_CHANGES:
             self.compact()
@@ -75,7 +75,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Store the merge of all pending deliveries, so that reading is a plain scan again."""
-        if len(self._live_versions()) > 1:
+        if any(version.label != _WHOLE for version in self._live_versions()):
             self.replace(self.read())
 
     def _live_versions(self) -> list[Version]:
@@ -83,9 +83,15 @@ class KeyedTable:
         wholes = [index for index, version in enumerate(versions) if version.label == _WHOLE]
         return versions[max(wholes, default=0) :]
 
-    def _scan(self, version: Version) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(version.path)
-        return rows.withColumn("_version", F.lit(version.number))
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        rows = empty_table(self._spark, self._schema).withColumn("_version", F.lit(0))
+        for version in versions:
+            stored = self._spark.read.schema(self._schema).parquet(version.path)
+            rows = rows.unionByName(stored.withColumn("_version", F.lit(version.number)))
+        return rows
+
+    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        return rows.join(others.select(*self._keys).distinct(), self._keys, how)
 
     def _publish(self, rows: DataFrame, label: str) -> None:
         self._folder.publish(rows.select(*self._schema.names).write.parquet, label)

@@ -41,7 +41,7 @@ class Tables:
         """The table with its declared columns; raises ``FileNotFoundError`` if it is absent."""
         schema = StructType.fromDDL(schemas.LANDED[table])
         if path := self._landed_as(table, "parquet"):
-            return self.spark.read.schema(schema).parquet(path).to(schema)
+            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
         if path := self._landed_as(table, "csv"):
             if table == "injury_reports":
                 return read_injury_csv(self.spark, path)
@@ -54,18 +54,20 @@ class Tables:
             return self.read(table)
         return empty_table(self.spark, schemas.LANDED[table])
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's Parquet files as a stream, which picks up each file that lands later."""
+    def stream(self, table: str, files_per_batch: int = 1000) -> DataFrame:
+        """The table's Parquet files as a stream, which picks up each file that lands later.
+
+        A backlog is worked off in several batches, so a stop costs at most one of them.
+        """
         schema = StructType.fromDDL(schemas.LANDED[table])
-        reader = self.spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         path = f"{self.folder}/{table}.parquet"
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a glob, so a lone file is named by a glob.
             path = f"{self.folder}/{{{table}.parquet}}"
         # By default Spark would skip a late file whose timestamp is a week behind the newest.
-        return reader.option("maxFileAge", "36500d").parquet(path).to(schema)
+        options = {"maxFileAge": "9999d", "maxFilesPerTrigger": files_per_batch}
+        reader = self.spark.readStream.options(**options).schema(schema)
+        return reader.parquet(path).select(*schema.names)
 
     def _landed_as(self, table: str, kind: str) -> str | None:
         path = f"{self.folder}/{table}.{kind}"
@@ -73,17 +75,26 @@ class Tables:
 
 
 def read_injury_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed injury reports, one file per day with that day as ``yyyy-MM-dd`` in its name.
+    """Read daily injury reports, each dated by the last ``yyyy-MM-dd`` in its file's path.
 
     Their headings vary, so the first four columns are player, team, status and injury.
     """
-    file_name = F.col("_metadata.file_name")
-    day = F.regexp_extract(file_name, r"\d{4}-\d{2}-\d{2}", 0).try_cast("date")
-    undated = F.raise_error(F.concat(F.lit("No report day in the file name "), file_name))
+    file_path = F.col("_metadata.file_path")
+    day = F.regexp_extract(file_path, r".*(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    undated = F.raise_error(F.concat(F.lit("No report day in the path "), file_path))
     reports = read_csv_by_position(spark, path, _INJURY_COLUMNS)
     return reports.withColumn("report_date", F.coalesce(day, undated))
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Share a scan out by a unique key if it has fewer parts than the cluster has cores.
+
+    This pays before costly work per row, such as writing text. A large table is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

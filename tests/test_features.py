@@ -83,7 +83,8 @@ def test_one_game_without_attempts_blanks_shooting_form_for_ten_games(spark):
 def test_a_box_score_shapes_no_feature_of_its_own_or_earlier_games(spark, odd_dir):
     games = Inputs(spark, odd_dir).rated_games()
     last = games.orderBy(*map(F.desc, ("game_date", "game_id", *GAME_KEY))).first()
-    is_last = (F.col("log_id_home") == last.log_id_home) & (F.col("log_id_away") == last.log_id_away)
+    is_last = F.col("log_id_home") == last.log_id_home
+    is_last &= F.col("log_id_away") == last.log_id_away
     altered = {name: F.when(is_last, 1).otherwise(F.col(name)) for name in ("pts_home", "reb_away")}
     assert_same_rows(game_features(games.withColumns(altered).repartition(5)), game_features(games))
 

@@ -50,7 +50,8 @@ def test_the_export_takes_any_other_matchup_as_away(spark):
 
 def test_appearances_show_each_team_its_own_values(spark):
     played = appearances(games_of(spark, (1, "2021-01-01", 7, 8, 90, 95)), ["pts"])
-    assert values(played, "side", "team_id", "opponent_id", "margin", "win", "pts", by="side_no") == [
+    columns = ["side", "team_id", "opponent_id", "margin", "win", "pts"]
+    assert values(played, *columns, by="side_no") == [
         ("home", 7, 8, -5, 0, 90),
         ("away", 8, 7, 5, 1, 95),
     ]
@@ -142,7 +143,9 @@ def test_a_restart_finishes_only_the_remaining_deliveries(spark, deliveries, tmp
 
     def stop_at_second(table, rows, delivery):
         attempted.append(delivery[:4])
-        upsert(table, rows.where("raise_error('stopped')") if len(attempted) == 2 else rows, delivery)
+        if len(attempted) == 2:
+            rows = rows.where("raise_error('stopped')")
+        upsert(table, rows, delivery)
 
     monkeypatch.setattr(KeyedTable, "upsert", stop_at_second)
     with pytest.raises(Exception, match="stopped"):

@@ -44,7 +44,7 @@ def test_training_reports_on_its_data(trained, odd_dir):
         assert_same_rows(trained.reports[name], run_sql(odd_dir, name))
     after_collection = run_sql(odd_dir, "stage_counts").sort_by("stage_no")[1:]
     assert_same_rows(trained.reports["stage_counts"], after_collection)
-    sizes = {"feature_importance": 14, "walk_forward": 2, "walk_forward_stability": 1, "top_bets": 10}
+    sizes = dict(feature_importance=14, walk_forward=2, walk_forward_stability=1, top_bets=10)
     assert {name: trained.reports[name].count() for name in sizes} == sizes
 
 
@@ -79,7 +79,7 @@ def test_prediction_applies_the_saved_model_to_the_slate(spark, trained, odd_dir
     model = classifiers.load_model(spark, trained.model)
     expected = classifiers.score(model, spark.createDataFrame(games))
     columns = ["game_id", "market_prob", "model_prob"]
-    assert_same_rows(predicted.dropna(subset="model_prob").select(columns), expected.select(columns))
+    assert_same_rows(predicted.select(columns).dropna(), expected.select(columns))
 
 
 def test_prediction_goes_on_without_odds_and_injuries(spark, trained, odd_tables, tmp_path):

@@ -67,7 +67,8 @@ def test_repeated_quotes_multiply_a_game_and_an_unquoted_game_stays(quoted, capl
     tables, (games, *_) = quoted
     with caplog.at_level("INFO", "courtcast"):
         merged = merge_landed_odds(games, tables)
-    assert values(merged, "game_id", "market_prob", by="odds_id") == [(2, None), (1, 0.75), (1, 0.6)]
+    found = values(merged, "game_id", "market_prob", by="odds_id")
+    assert found == [(2, None), (1, 0.75), (1, 0.6)]
     assert "1 odds rows have no readable day" in caplog.text
     assert "2 of 3 merged rows have a home line" in caplog.text
 
@@ -81,7 +82,7 @@ def test_options_keep_one_quote_and_remove_the_margin(quoted):
 
 def test_every_quote_gets_the_first_verdict_that_applies(quoted):
     verdicts = values(audit_matches(*quoted[1]), "verdict", by="odds_id")
-    assert verdicts == ["matched", "matched", "bad_date", "unknown_team", "sides_swapped", "no_game"]
+    assert verdicts == [*["matched"] * 2, "bad_date", "unknown_team", "sides_swapped", "no_game"]
 
 
 def test_only_the_first_bookmaker_with_a_winner_market_is_used(spark):
@@ -136,7 +137,8 @@ def test_broken_answers_are_set_aside_whole(spark, tmp_path):
     sound = json.dumps([None, event])
     wrong_shape = json.dumps([event, {"bookmakers": "none"}])
     # Deliberately corrupted answers, made up for the test.
-    payloads = [sound, " []", None, json.dumps(event), "<html>", sound[:-1], f"{sound}}}", wrong_shape]
+    broken = [None, json.dumps(event), "<html>", sound[:-1], f"{sound}}}", wrong_shape]
+    payloads = [sound, " []", *broken]
     responses = [{"response_id": n, "payload": text} for n, text in enumerate(payloads)]
 
     prices = decode_archive(landed(spark, "odds_responses", responses), str(tmp_path))

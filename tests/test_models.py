@@ -31,7 +31,8 @@ from tests.support import (
 
 @pytest.fixture(scope="module")
 def dataset(spark, sample_dir):
-    return Inputs(spark, sample_dir).stored_training_set(["league_id", "margin_home", "home_spread"])
+    extra = ["league_id", "margin_home", "home_spread"]
+    return Inputs(spark, sample_dir).stored_training_set(extra)
 
 
 @pytest.fixture(scope="module")
@@ -208,8 +209,12 @@ def test_folds_are_equal_and_the_remainder_goes_to_the_first_training_block(held
     assert folds.starts == [5, 8, 11, 14, 17]
     expected = [None] * 5 + [fold for fold in range(1, 6) for _ in range(3)]
     assert values(folds.rows, "test_fold", by="row_pos") == expected
-    too_few = validation.out_of_fold(validation.cut_folds(held_out.limit(5)), classifiers.fit_logistic)
-    assert validation.fold_metrics(too_few).isEmpty()
+
+
+def test_fewer_rows_than_blocks_give_no_folds(held_out):
+    folds = validation.cut_folds(held_out.limit(5))
+    scored = validation.out_of_fold(folds, classifiers.fit_logistic)
+    assert validation.fold_metrics(scored).isEmpty()
 
 
 def test_each_fold_learns_only_from_earlier_rows(held_out):

@@ -42,12 +42,12 @@ def ridge_by_brute_force(data_dir):
 
 
 def test_hand_worked_elo(spark):
-    games = games_of(spark, (1, "2021-01-01", 1, 2), (2, "2021-01-02", 1, 1), (3, "2021-01-03", 2, 1))
-    rated = elo_ratings(games, EloRules(home_advantage=0.0))
+    played = (1, "2021-01-01", 1, 2), (2, "2021-01-02", 1, 1), (3, "2021-01-03", 2, 1)
+    rated = elo_ratings(games_of(spark, *played), EloRules(home_advantage=0.0))
     assert values(rated, "elo_home", "elo_away") == [(1500, 1500), (1510, 1510), (1490, 1510)]
 
 
-@pytest.mark.parametrize("min_slice_rows", [90, 1_000_000], ids=["sliced", "whole"])
+@pytest.mark.parametrize("min_slice_rows", [9, 1_000_000], ids=["sliced", "whole"])
 def test_elo_equals_a_sequential_replay(spark, odd_dir, min_slice_rows):
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
     with settings(spark, {MIN_SLICE_ROWS_SETTING: str(min_slice_rows), **small_batches}):

@@ -27,7 +27,7 @@ def test_the_first_listing_of_a_game_counts_and_unlisted_teams_go_by_id(spark):
 
 
 def test_injury_codes_and_statuses_match_exactly(spark):
-    listed = [("GUL", "Out"), ("GUL", "Questionable"), ("GUL", "out"), ("GUL", None), ("gul", "Out")]
+    listed = [("GUL", status) for status in ("Out", "Questionable", "out", None)] + [("gul", "Out")]
     reports = landed(spark, "injury_reports", [(None, *entry, None, DAY) for entry in listed])
     assert [*map(tuple, injury_scores(reports, landed(spark, "teams", TEAMS)).collect())] == [
         (DAY, 1, 4, 1.5)
