@@ -21,7 +21,7 @@ ROW_KEY = (*GAME_KEY, "odds_id")
 ROW_IDS = (*ROW_KEY, "game_id")
 
 # Boosting runs over a thousand jobs on the same rows, so tiny tasks would be all overhead.
-_MIN_PARTITION_ROWS = 8_000
+MIN_PARTITION_ROWS = 16_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 
@@ -58,14 +58,14 @@ def learnable_count(rows: DataFrame) -> int:
     return count if 0 < wins < count else 0
 
 
-def lay_out(train: DataFrame, count: int) -> DataFrame:
+def lay_out(train: DataFrame, count: int, min_rows: int = MIN_PARTITION_ROWS) -> DataFrame:
     """Checkpoint the features and labels of ``count`` rows in partitions sized for iterating.
 
     Rows are placed and sorted by their key, so seeded sampling draws the same rows on every run
     and after the loss of an executor.
     """
     spark = train.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _MIN_PARTITION_ROWS))
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / min_rows))
     partitions = max(busy_cores, math.ceil(count / _MAX_PARTITION_ROWS))
     placed = train.repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
     checkpoint_folder(spark)

@@ -1,21 +1,15 @@
 """What the baseline model's quality rests on: single features, and knowledge of the future."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import partial, reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.numbers import sigmoid
-from courtcast.models import newton
 from courtcast.models.classifiers import fit_logistic, score
 from courtcast.models.concurrency import side_by_side
 from courtcast.models.dataset import FEATURES, LABEL, lay_out, learnable_count, split_rows
-from courtcast.models.scaling import moments, scaled_features
+from courtcast.models.logistic import fit_logistic_models, win_chance
 from courtcast.operators.metrics import forecast_metrics
 from courtcast.sources.tables import empty_table
 
@@ -31,17 +25,13 @@ def feature_ablation(train: DataFrame, test: DataFrame) -> DataFrame:
     if count == 0:
         return empty_table(train.sparkSession, f"dropped_feature string, {_QUALITY}")
     dropped = [*FEATURES, "none"]
-    scaled = scaled_features(*map(F.lit, train.agg(*moments()).first()))
-    masks = np.array([[feature != name for feature in FEATURES] + [True] for name in dropped])
-    fitted = _fit_masked(lay_out(train.withColumns(scaled), count), masks)
+    subsets = [[feature for feature in FEATURES if feature != name] for name in dropped]
+    models = fit_logistic_models(lay_out(train, count), subsets)
 
-    variants = F.map_from_arrays(F.lit(dropped), F.lit([weights.tolist() for weights in fitted]))
-    inputs = [*map(F.col, FEATURES), F.lit(1.0)]
-    log_odds = sum(value * F.col("weights")[index] for index, value in enumerate(inputs))
-    scored = (
-        test.withColumns(scaled)
-        .select(*FEATURES, LABEL, F.explode(variants).alias("dropped_feature", "weights"))
-        .withColumns({"model_prob": sigmoid(log_odds), "train_rows": F.lit(count)})
+    variants = F.map_from_arrays(F.lit(dropped), F.array(*(m.weight_array() for m in models)))
+    chance = win_chance(models[0].scaled_inputs(), F.col("weights"))
+    scored = test.select("*", F.explode(variants).alias("dropped_feature", "weights")).withColumns(
+        {"model_prob": chance, "train_rows": F.lit(count)}
     )
     return _quality(scored, "dropped_feature")
 
@@ -71,31 +61,3 @@ def _quality(scored: DataFrame, variant: str) -> DataFrame:
         "log_loss",
         "roc_auc",
     )
-
-
-def _fit_masked(scaled: DataFrame, masks: np.ndarray) -> list[np.ndarray]:
-    """The optimal weights under each mask. A masked feature is all zeros and gets weight 0."""
-    searches = [newton.start_search(np.zeros(masks.shape[1])) for _ in masks]
-    for _ in range(newton.MAX_STEPS):
-        trials = [search["weights"] for search in searches]
-        if all(search["settled"] for search in searches):
-            return trials
-        totals = _summed_terms(scaled, masks, trials)
-        searches = [newton.advance(search, terms) for search, terms in zip(searches, totals)]
-    raise ArithmeticError(f"No convergence within {newton.MAX_STEPS} steps")
-
-
-def _summed_terms(scaled: DataFrame, masks: np.ndarray, trials: list[np.ndarray]) -> np.ndarray:
-    """All rows' loss terms for every mask at its trial weights, from one pass without a shuffle
-    of rows."""
-
-    def sum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            inputs = newton.with_intercept(rows[list(FEATURES)].to_numpy())
-            labels = rows[LABEL].to_numpy()
-            terms = [newton.loss_terms(inputs * mask, labels, w) for mask, w in zip(masks, trials)]
-            yield pd.DataFrame({"terms": [np.concatenate(terms)]})
-
-    partial_sums = scaled.mapInPandas(sum_batches, "terms array<double>")
-    total = partial_sums.agg(Summarizer.sum(array_to_vector(F.col("terms")))).first()[0]
-    return total.toArray().reshape(len(masks), -1)

@@ -5,10 +5,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.functions.numbers import sigmoid, strictly_between
+from courtcast.functions.numbers import strictly_between
 from courtcast.models import newton
 from courtcast.models.classifiers import fit_logistic, score
 from courtcast.models.dataset import FEATURES, LABEL, ROW_KEY
+from courtcast.models.logistic import win_chance
 from courtcast.models.scaling import moments, scaled_features
 from courtcast.operators.slices import rows_per_slice
 from courtcast.sources.scratch import materialize
@@ -28,14 +29,12 @@ def score_by_league(train: DataFrame, test: DataFrame) -> DataFrame:
     Any other is scored by the baseline model over all leagues, with scope ``pooled``.
     """
     models = fit_league_models(train)
-    weights = F.col("weights")
-    scaled = scaled_features(F.col("means"), F.col("deviations")).values()
-    log_odds = sum(value * weights[index] for index, value in enumerate([*scaled, F.lit(1.0)]))
+    chance = win_chance(scaled_features(F.col("means"), F.col("deviations")), F.col("weights"))
     own = test.join(models, "league_id").select(
         *test.columns,
         F.lit("league").alias("model_scope"),
         "train_rows",
-        sigmoid(log_odds).alias("model_prob"),
+        chance.alias("model_prob"),
     )
     others = test.join(models, "league_id", "left_anti")
     if others.isEmpty():

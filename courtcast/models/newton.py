@@ -1,9 +1,8 @@
-"""The in-task arithmetic for fitting many logistic regressions in the same few passes.
+"""The arithmetic of one Newton step for logistic regression.
 
-MLlib fits one model per series of jobs. For a model per league or per dropped feature, tasks
-instead sum the loss and its derivatives over their own rows, Spark adds those sums up, and each
-model takes a Newton step. The objective is that of the baseline model: summed log loss plus half
-the squared weights, with the intercept, which comes last, left unpenalised.
+Tasks sum the loss and its derivatives over their own rows, Spark adds those sums up, and each model
+takes a step. The objective is the summed log loss plus half the squared weights, with the
+intercept, which comes last, left unpenalised.
 """
 
 import sys

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtcast.features.form import measure_column
 from courtcast.history.games import SIDES
 from courtcast.models.dataset import FEATURES, require_features
-from courtcast.models.fitting import fit_stages
+from courtcast.models.fitting import fit_estimator
 
 # A total depends on both sides' levels, which the differences in `FEATURES` cancel out.
 TOTALS_INPUTS = tuple(
@@ -49,5 +49,5 @@ def _least_squares(
     regression = LinearRegression(
         labelCol=target, predictionCol=prediction, solver="normal", regParam=_RIDGE
     )
-    model = fit_stages([assembler, regression], train.fillna(filling))
-    return model.transform(test.fillna(filling)).drop("features")
+    model = fit_estimator(regression, assembler.transform(train.fillna(filling)))
+    return model.transform(assembler.transform(test.fillna(filling))).drop("features")

@@ -90,7 +90,7 @@ def test_scaling_uses_only_train_rows_and_spares_a_constant(spark):
 
 def test_the_baseline_reaches_the_unique_optimum(spark, sample_dir, train, held_out):
     scored = local(queries.logistic_model(spark, sample_dir))
-    np.testing.assert_allclose(scored.model_prob, optimum(local(train), local(held_out)), atol=1e-7)
+    np.testing.assert_allclose(scored.model_prob, optimum(local(train), local(held_out)), 0, 1e-12)
     assert (scored.predicted_win == (scored.model_prob > 0.5)).all()
 
 
@@ -169,7 +169,7 @@ def test_each_league_gets_its_own_optimum_or_the_pooled_one(spark, train, held_o
         own = everyone[everyone.league_id == league]
         basis, scope = (own, "league") if own.home_win.nunique() == 2 else (everyone, "pooled")
         assert set(zip(rows.model_scope, rows.train_rows)) == {(scope, len(basis))}
-        np.testing.assert_allclose(rows.model_prob, optimum(basis, rows), atol=1e-7)
+        np.testing.assert_allclose(rows.model_prob, optimum(basis, rows), 0, 1e-12)
 
 
 def test_newton_steps_recover_from_a_bad_start():
@@ -189,7 +189,7 @@ def test_ablation_refits_without_each_feature(train, held_out):
         kept = [name for name in FEATURES if name != row.dropped_feature]
         forecasts, labels = optimum(fitted_on, tested_on, kept), tested_on.home_win
         expected = log_loss(labels, forecasts), pairwise_auc(labels, forecasts)
-        assert row[1:] == pytest.approx((len(fitted_on), len(tested_on), *expected), abs=1e-7)
+        assert row[1:] == pytest.approx((len(fitted_on), len(tested_on), *expected), abs=1e-12)
 
 
 def test_leakage_comparison_swaps_only_the_history_features(spark, odd_dir):
