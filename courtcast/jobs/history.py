@@ -13,6 +13,7 @@ from courtcast.features.table import full_feature_table
 from courtcast.functions.dates import utc_day
 from courtcast.history.games import load_games, undated_rows, wide_games
 from courtcast.history.logs import attach_ratings, read_history, rows_per_season, select_logs
+from courtcast.jobs.reports import warn_about
 from courtcast.sources import schemas
 from courtcast.sources.csv import overwrite_csv
 from courtcast.sources.keyed import KeyedTable
@@ -79,8 +80,7 @@ def load_stored_games(spark: SparkSession, history_path: str) -> StoredGames:
     unused = ("team_name", "rating_team_name", "season_type", "fetched_at")
     history = materialize(read_history(spark, history_path).drop(*unused))
     undated = undated_rows(history)
-    if count := undated.count():
-        logger.warning("%d history rows have no readable day and are left out", count)
+    warn_about(undated, "history rows have no readable day and are left out", "log_id")
     return StoredGames(history, load_games(history), undated)
 
 

@@ -1,6 +1,5 @@
 """The prediction job: one day's games scored with the saved model."""
 
-import logging
 from datetime import date
 from functools import partial
 
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from courtcast.betting.edges import BetRules
 from courtcast.features.form import FormOptions
 from courtcast.jobs.history import load_stored_games
+from courtcast.jobs.reports import warn_about
 from courtcast.market.cache import cached_odds
 from courtcast.models.classifiers import load_model, score, training_mean
 from courtcast.serving import slate
@@ -19,8 +19,6 @@ from courtcast.serving.snapshots import team_snapshots, with_features
 from courtcast.sources.scratch import materialize
 from courtcast.sources.tables import Tables
 
-logger = logging.getLogger(__name__)
-
 
 def predict(
     tables: Tables,
@@ -57,8 +55,7 @@ def market_slate(tables: Tables, day: date, odds: DataFrame) -> DataFrame:
 
 
 def add_history(games: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Store a slate with its features, and report how many games cannot be forecast."""
+    """Store a slate with its features, and report the games that cannot be forecast."""
     games = materialize(with_features(games, snapshots))
-    if count := games.where(~F.col("has_history")).count():
-        logger.warning("%d games get no forecast because a team has no history", count)
+    warn_about(games.where(~F.col("has_history")), "games lack a team's history", "game_id")
     return games

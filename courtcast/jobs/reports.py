@@ -1,4 +1,4 @@
-"""Storing and logging a job's summary tables."""
+"""How jobs tell about rows they leave out, and how they store their summaries."""
 
 import logging
 from collections.abc import Mapping
@@ -11,6 +11,16 @@ from courtcast.sources.csv import overwrite_csv, read_csv
 
 logger = logging.getLogger(__name__)
 
+_IDS_IN_A_WARNING = 10
+
+
+def warn_about(rows: DataFrame, problem: str, id_column: str) -> None:
+    """Log how many ``rows`` have a problem, with the lowest ids as a lead for looking into it."""
+    if count := rows.count():
+        lowest = rows.select(id_column).orderBy(id_column).take(_IDS_IN_A_WARNING)
+        ids = ", ".join(str(row[id_column]) for row in lowest)
+        logger.warning("%d %s, starting with %s %s", count, problem, id_column, ids)
+
 
 def publish_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write each summary as CSV under ``folder/<name>``, log it and return the stored tables.

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat similar plans many times: keep their compiled code, and compile it without the
+    # class lookups that a per-session class loader sends over the network.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column operation slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

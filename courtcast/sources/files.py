@@ -22,9 +22,9 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file or a folder with something in it."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+    """Whether ``path`` is a file, or a folder with more than markers such as ``_SUCCESS``."""
+    file_system, entries = locate(spark, f"{path}/[!_.]*")
+    return is_file(spark, path) or len(file_system.globStatus(entries) or []) > 0
 
 
 def subfolders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:

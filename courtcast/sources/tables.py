@@ -71,7 +71,9 @@ class Tables:
 
     def _landed_as(self, table: str, kind: str) -> str | None:
         path = f"{self.folder}/{table}.{kind}"
-        return path if files.exists(self.spark, path) else None
+        # An empty Parquet folder reads as no rows, but CSV needs a file to take the header from.
+        is_there = files.holds_data if kind == "csv" else files.exists
+        return path if is_there(self.spark, path) else None
 
 
 def read_injury_csv(spark: SparkSession, path: str) -> DataFrame:

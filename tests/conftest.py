@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC, to show that no result depends on it.
             "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -139,7 +139,10 @@ def test_an_absent_table_may_be_empty_but_a_malformed_one_is_an_error(spark, tmp
     assert tables.read_or_empty("injury_reports").isEmpty()
     with pytest.raises(FileNotFoundError):
         tables.read("injury_reports")
-    (tmp_path / "injury_reports.csv").write_text("Who,Club\nP. One,T1\n")
+    (tmp_path / "injury_reports.csv").mkdir()
+    (tmp_path / "injury_reports.csv" / "_SUCCESS").touch()
+    assert tables.read_or_empty("injury_reports").isEmpty()
+    (tmp_path / "injury_reports.csv" / "2024-03-15.csv").write_text("Who,Club\nP. One,T1\n")
     with pytest.raises(ValueError, match="too few"):
         tables.read_or_empty("injury_reports")
 
