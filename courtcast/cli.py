@@ -18,23 +18,19 @@ from courtcast.jobs import history, odds, prediction, training
 from courtcast.models.classifiers import load_model, score
 from courtcast.models.dataset import split_rows
 from courtcast.plans.inputs import Inputs
-from courtcast.serving.snapshots import team_snapshots
 from courtcast.session import open_session
 from courtcast.sources.versions import overwrite_parquet
-from courtcast.streaming import injuries as injury_streams
-from courtcast.streaming import logs as log_streams
-from courtcast.streaming import odds as odds_streams
+from courtcast.streaming import landed
 
 _SHOWN_ROWS = 50
 
-# Each continuous job with the table that it streams and the static tables that it joins.
 _STREAMS = {
-    "history": (log_streams.ingest_history, "team_game_logs", "season_ratings"),
-    "games": (log_streams.pair_games, "team_game_logs"),
-    "team-form": (log_streams.team_form, "team_game_logs"),
-    "latest-odds": (odds_streams.latest_odds, "odds_events"),
-    "odds-windows": (odds_streams.odds_windows, "odds_events"),
-    "injuries": (injury_streams.latest_injury_scores, "injury_reports", "teams"),
+    "history": landed.history,
+    "games": landed.games,
+    "team-form": landed.team_form,
+    "latest-odds": landed.latest_odds,
+    "odds-windows": landed.odds_windows,
+    "injuries": landed.injury_scores,
 }
 
 # A command's parameters become its options; those without a default are required.
@@ -115,19 +111,14 @@ def decode(spark, data, rejects, output=None):
 
 def stream(spark, job, data, table, progress, interval=None):
     """Keep a table current as files land."""
-    inputs = Inputs(spark, data)
-    build, streamed, *static = _STREAMS[job]
-    running = build(inputs.stream(streamed), *map(inputs.read, static), table)
-    running.start(progress, interval).awaitTermination()
+    _STREAMS[job](Inputs(spark, data), table).start(progress, interval).awaitTermination()
 
 
 def signals(spark, data, day, model, table, progress, interval=None):
     """Score each arriving quote for a day's games with the saved model."""
     inputs, forecaster = Inputs(spark, data), partial(score, load_model(spark, model))
-    snapshots = team_snapshots(inputs.snapshot_form(), day)
-    games = prediction.add_history(prediction.named_slate(inputs, day), snapshots)
-    running = odds_streams.bet_signals(inputs.stream("odds_events"), games, day, forecaster, table)
-    running.start(progress, interval).awaitTermination()
+    job = landed.bet_signals(inputs, table, inputs.snapshot_form(), day, forecaster)
+    job.start(progress, interval).awaitTermination()
 
 
 def query(spark, name, data, day=None, output=None):

@@ -55,11 +55,11 @@ def pair_games(history: DataFrame) -> DataFrame:
     A lone side gives no game and a repeated side gives one per copy. Day, season and league are
     the home row's. Ratings are carried if the history has them. Works on streams too.
     """
-    dated = dated_rows(history)
+    home, away = dated_rows(history.where(is_home())), dated_rows(history.where(is_away()))
     stats = ["team_id", *(name for name in (*BOX_SCORE, *RATINGS) if name in history.columns)]
     shared = ["game_id", "game_date", "season", "league_id"]
-    home = dated.where(is_home()).selectExpr(*shared, *_suffixed(["log_id", *stats], "home"))
-    away = dated.where(is_away()).selectExpr("game_id", *_suffixed(["log_id", *stats], "away"))
+    home = home.selectExpr(*shared, *_suffixed(["log_id", *stats], "home"))
+    away = away.selectExpr("game_id", *_suffixed(["log_id", *stats], "away"))
     sided = [f"{name}_{side}" for side in SIDES for name in stats]
     return home.join(away, "game_id").select(*GAME_KEY, *shared, *sided).withColumns(outcomes())
 

@@ -34,24 +34,28 @@ def select_logs(logs: DataFrame, seasons: Sequence[str] = SEASONS) -> DataFrame:
 
 
 def attach_ratings(
-    rows: DataFrame, ratings: DataFrame, season_lag: int = 0, suffix: str = ""
+    rows: DataFrame,
+    ratings: DataFrame,
+    season_lag: int = 0,
+    suffix: str = "",
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Add each team's ratings, which are one row per team and season; unusable ones are null.
 
     A season's ratings describe all of it, so they reveal games that a row has yet to see.
     ``season_lag=1`` takes the previous season's instead. A ``suffix`` such as ``_home`` applies to
-    the ``team_id`` column and to the added ones.
+    the ``team_id`` column and to the added ones. ``also_on`` names further join keys.
     """
+    season = earlier_season(F.col("season"), season_lag) if season_lag else F.col("season")
+    keys = {"team_id": F.col(f"team_id{suffix}"), "season": season}
+    keys |= {name: F.col(name) for name in also_on}
     usable = ratings.select(
-        F.col("team_id").alias("_rated_team"),
-        F.col("season").alias("_rated_season"),
+        *(F.col(key).alias(f"_rated_{key}") for key in keys),
         F.nullif("team_name", F.lit("")).alias(f"rating_team_name{suffix}"),
         *(finite_or_null(F.col(name)).alias(name + suffix) for name in RATINGS),
     )
-    team = F.col(f"team_id{suffix}")
-    season = earlier_season(F.col("season"), season_lag) if season_lag else F.col("season")
-    matches = (team == F.col("_rated_team")) & (season == F.col("_rated_season"))
-    return rows.join(usable, matches, "left").drop("_rated_team", "_rated_season")
+    matches = [value == F.col(f"_rated_{key}") for key, value in keys.items()]
+    return rows.join(usable, matches, "left").drop(*(f"_rated_{key}" for key in keys))
 
 
 def rows_per_season(rows: DataFrame, seasons: Sequence[str]) -> dict[str, int]:

@@ -20,6 +20,8 @@ _SEARCH = (
 )
 # A shard is held in a Python worker's memory, at about 130 bytes per row.
 _MAX_SHARD_ROWS = 1_000_000
+# Sharding costs several more passes, so it starts later than the slicing of a window.
+_MIN_FACTOR = 5
 
 
 def score_by_league(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -52,7 +54,8 @@ def fit_league_models(train: DataFrame) -> DataFrame:
     task. For a league of one shard that is the answer. A larger league starts from the mean of its
     shards' answers and takes Newton steps over all its shards until it reaches the exact optimum.
     """
-    shard_rows = min(rows_per_slice(train.sparkSession, train.count()), _MAX_SHARD_ROWS)
+    balanced_rows = rows_per_slice(train.sparkSession, train.count(), _MIN_FACTOR)
+    shard_rows = min(balanced_rows, _MAX_SHARD_ROWS)
     leagues = materialize(
         train.groupBy("league_id")
         .agg(F.count("*").alias("train_rows"), F.avg(LABEL).alias("win_rate"), *moments())

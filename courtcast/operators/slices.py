@@ -19,7 +19,9 @@ SLICE = "_slice"
 IS_COPY = "_is_copy"
 
 MIN_SLICE_ROWS_SETTING = "spark.courtcast.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 150_000
+_DEFAULT_MIN_SLICE_ROWS = 32_000
+# A table that would fill no more slices than this is quick to process however it is skewed.
+_MIN_SLICES = 4
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 32
 # About one row in this many is copied to make slices overlap.
@@ -98,7 +100,7 @@ def find_slices(
     the overlap spans so many sampled rows, provided that ``order`` is unique within a key.
     """
     slice_rows = max(rows_per_slice(rows.sparkSession, row_count, min_factor), overlap + 1)
-    if row_count <= slice_rows:
+    if row_count <= _MIN_SLICES * slice_rows:
         return None
     samples = min(max(_SAMPLES_PER_SLICE, _ROWS_PER_COPY * overlap), slice_rows)
 

@@ -7,61 +7,53 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.defaults import SLATE_DAY
-from courtcast.jobs.prediction import add_history, named_slate
 from courtcast.models.forecasters import rating_forecast
 from courtcast.plans.inputs import Inputs
-from courtcast.serving.snapshots import team_snapshots
 from courtcast.sources.scratch import scratch_folder
-from courtcast.streaming import injuries, logs, odds
+from courtcast.sources.tables import Tables
+from courtcast.streaming import landed
 from courtcast.streaming.job import StreamJob
 
 
 def stream_history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated history without unchanged redeliveries."""
-    inputs = Inputs(spark, data_dir)
-    tables = inputs.stream("team_game_logs"), inputs.read("season_ratings")
-    return _caught_up(spark, partial(logs.ingest_history, *tables))
+    return _caught_up(spark, data_dir, landed.history)
 
 
 def stream_pair_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled game, emitted once both teams' log rows have arrived."""
-    arriving = Inputs(spark, data_dir).stream("team_game_logs")
-    return _caught_up(spark, partial(logs.pair_games, arriving))
+    return _caught_up(spark, data_dir, landed.games)
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's form over its five latest games, with corrections applied."""
-    arriving = Inputs(spark, data_dir).stream("team_game_logs")
-    return _caught_up(spark, partial(logs.team_form, arriving))
+    return _caught_up(spark, data_dir, landed.team_form)
 
 
 def stream_latest_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest usable price of every game in the live feed."""
-    polls = Inputs(spark, data_dir).stream("odds_events")
-    return _caught_up(spark, partial(odds.latest_odds, polls))
+    return _caught_up(spark, data_dir, landed.latest_odds)
 
 
 def stream_odds_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's opening, closing, lowest and highest fair probability per six hours."""
-    polls = Inputs(spark, data_dir).stream("odds_events")
-    return _caught_up(spark, partial(odds.odds_windows, polls))
+    return _caught_up(spark, data_dir, landed.odds_windows)
 
 
 def stream_bet_signals(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) -> DataFrame:
     """The fixed rating forecast's edge and bet signal against every quote for a day's games."""
-    inputs = Inputs(spark, data_dir)
-    games = add_history(named_slate(inputs, day), team_snapshots(inputs.snapshot_form(), day))
-    polls = inputs.stream("odds_events")
-    return _caught_up(spark, partial(odds.bet_signals, polls, games, day, rating_forecast))
+    form = Inputs(spark, data_dir).snapshot_form()
+    job = partial(landed.bet_signals, form=form, day=day, forecaster=rating_forecast)
+    return _caught_up(spark, data_dir, job)
 
 
 def stream_injury_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's most recent injury score."""
-    inputs = Inputs(spark, data_dir)
-    tables = inputs.stream("injury_reports"), inputs.read("teams")
-    return _caught_up(spark, partial(injuries.latest_injury_scores, *tables))
+    return _caught_up(spark, data_dir, landed.injury_scores)
 
 
-def _caught_up(spark: SparkSession, job_for: Callable[[str], StreamJob]) -> DataFrame:
+def _caught_up(
+    spark: SparkSession, data_dir: str, job: Callable[[Tables, str], StreamJob]
+) -> DataFrame:
     folder = scratch_folder(spark)
-    return job_for(f"{folder}/table").catch_up(f"{folder}/progress")
+    return job(Tables(spark, data_dir), f"{folder}/table").catch_up(f"{folder}/progress")

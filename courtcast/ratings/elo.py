@@ -26,7 +26,7 @@ from courtcast.sources.scratch import materialize
 _LEAGUE_SLICE = ["league_id", SLICE]
 _SETTLED = 1e-10
 # Slices cost several replays, so they pay only for much larger keys than a window's do.
-_MIN_FACTOR = 10
+_MIN_FACTOR = 30
 
 
 @dataclass(frozen=True)

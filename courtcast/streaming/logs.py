@@ -1,5 +1,6 @@
 """Jobs on the stream of team game logs."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from courtcast.history.games import FIXTURE, OUTCOMES, dated_rows, load_games
 from courtcast.history.logs import attach_ratings, select_logs
+from courtcast.operators.joins import SALT, salted
 from courtcast.operators.latest import last_per_key
 from courtcast.sources.keyed import KeyedTable
 from courtcast.streaming.job import StreamJob, append_to, upsert_into
@@ -21,13 +23,17 @@ _FORM_TABLE = (
 )
 
 
-def ingest_history(logs: DataFrame, ratings: DataFrame, path: str) -> StreamJob:
+def ingest_history(
+    logs: DataFrame, ratings: DataFrame, path: str, hot_teams: Sequence[int] = ()
+) -> StreamJob:
     """Append each distinct history row once, with its ratings.
 
-    An unchanged redelivery adds nothing, while a corrected row stands beside the original.
+    An unchanged redelivery adds nothing, while a corrected row stands beside the original. The
+    rows of ``hot_teams`` are scattered for the join, in case the ratings are too many to broadcast.
     """
     distinct = select_logs(logs).drop("log_id", "fetched_at").dropDuplicates()
-    return append_to(attach_ratings(distinct, ratings), path)
+    rated = attach_ratings(*salted(distinct, ratings, "team_id", hot_teams), also_on=[SALT])
+    return append_to(rated.drop(SALT), path)
 
 
 def pair_games(logs: DataFrame, path: str) -> StreamJob:

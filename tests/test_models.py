@@ -156,7 +156,7 @@ def test_nothing_is_scored_without_both_classes(spark, train, held_out, kept):
     assert tune_ensemble(train).best is None
 
 
-@pytest.mark.parametrize("min_slice_rows", [60, 1_000_000], ids=["sharded", "whole"])
+@pytest.mark.parametrize("min_slice_rows", [12, 1_000_000], ids=["sharded", "whole"])
 def test_each_league_gets_its_own_optimum_or_the_pooled_one(spark, train, held_out, min_slice_rows):
     never_lost = train.agg(F.min("league_id")).first()[0]
     train = train.where((F.col("league_id") != never_lost) | (F.col("home_win") == 1))

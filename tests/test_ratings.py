@@ -47,7 +47,7 @@ def test_hand_worked_elo(spark):
     assert values(rated, "elo_home", "elo_away") == [(1500, 1500), (1510, 1510), (1490, 1510)]
 
 
-@pytest.mark.parametrize("min_slice_rows", [9, 1_000_000], ids=["sliced", "whole"])
+@pytest.mark.parametrize("min_slice_rows", [3, 1_000_000], ids=["sliced", "whole"])
 def test_elo_equals_a_sequential_replay(spark, odd_dir, min_slice_rows):
     small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
     with settings(spark, {MIN_SLICE_ROWS_SETTING: str(min_slice_rows), **small_batches}):
