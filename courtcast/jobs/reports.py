@@ -26,11 +26,12 @@ def publish_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str,
     """Write each summary as CSV under ``folder/<name>``, log it and return the stored tables.
 
     The summaries must have few rows whatever the size of the data, such as one per fold or season.
+    Each becomes one file, sorted by its first column.
     """
 
     def publish(name: str) -> DataFrame:
         report, path = reports[name], f"{folder}/{name}"
-        overwrite_csv(report, path)
+        overwrite_csv(report.repartition(1).sortWithinPartitions(report.columns[0]), path)
         return read_csv(report.sparkSession, path, report.schema)
 
     spark = next(iter(reports.values())).sparkSession

@@ -20,8 +20,6 @@ LABEL = "home_win"
 ROW_KEY = (*GAME_KEY, "odds_id")
 ROW_IDS = (*ROW_KEY, "game_id")
 
-# Boosting runs over a thousand jobs on the same rows, so tiny tasks would be all overhead.
-MIN_PARTITION_ROWS = 16_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 
@@ -58,11 +56,12 @@ def learnable_count(rows: DataFrame) -> int:
     return count if 0 < wins < count else 0
 
 
-def lay_out(train: DataFrame, count: int, min_rows: int = MIN_PARTITION_ROWS) -> DataFrame:
-    """Checkpoint the features and labels of ``count`` rows in partitions sized for iterating.
+def lay_out(train: DataFrame, count: int, min_rows: int) -> DataFrame:
+    """Checkpoint the features and labels of ``count`` rows for an iterative fit.
 
-    Rows are placed and sorted by their key, so seeded sampling draws the same rows on every run
-    and after the loss of an executor.
+    They are spread over as many cores as can get about ``min_rows`` each. Rows are placed and
+    sorted by their key, so seeded sampling draws the same ones on every run and after the loss of
+    an executor.
     """
     spark = train.sparkSession
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / min_rows))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from courtcast.models.classifiers import fit_logistic, score
 from courtcast.models.concurrency import side_by_side
-from courtcast.models.dataset import FEATURES, LABEL, lay_out, learnable_count, split_rows
+from courtcast.models.dataset import FEATURES, LABEL, learnable_count, split_rows
 from courtcast.models.logistic import fit_logistic_models, win_chance
 from courtcast.operators.metrics import forecast_metrics
 from courtcast.sources.tables import empty_table
@@ -26,7 +26,7 @@ def feature_ablation(train: DataFrame, test: DataFrame) -> DataFrame:
         return empty_table(train.sparkSession, f"dropped_feature string, {_QUALITY}")
     dropped = [*FEATURES, "none"]
     subsets = [[feature for feature in FEATURES if feature != name] for name in dropped]
-    models = fit_logistic_models(lay_out(train, count), subsets)
+    models = fit_logistic_models(train, subsets)
 
     variants = F.map_from_arrays(F.lit(dropped), F.array(*(m.weight_array() for m in models)))
     chance = win_chance(models[0].scaled_inputs(), F.col("weights"))

@@ -6,10 +6,12 @@ place add up. Systems and unknowns are named by text; there may be any number of
 a few systems. Solutions have the columns ``system, unknown, value``.
 """
 
+import sys
 from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def solve_systems(equations: DataFrame, blocks: DataFrame, tolerance: float) ->
     eliminated = materialize(
         tagged.where(F.col("block").isNotNull())
         .groupBy("system", "block")
-        .applyInPandas(_eliminate(), equations.withColumn("in_block", F.lit(True)).schema)
+        .applyInPandas(_eliminate, equations.withColumn("in_block", F.lit(True)).schema)
     )
     remaining = (
         tagged.where(F.col("block").isNull())
@@ -51,29 +53,30 @@ def solve_systems(equations: DataFrame, blocks: DataFrame, tolerance: float) ->
     )
 
 
-def _eliminate():
-    """The task for one block, as a closure so that executors need not import this module."""
-
-    def eliminate(entries: pd.DataFrame) -> pd.DataFrame:
-        """Express the block's unknowns by those outside it (``in_block``), and give the entries
-        that substituting them adds to the outside equations: the Schur complement."""
-        dense = entries.groupby(["unknown", "other"], dropna=False)["value"].sum()
-        dense = dense.unstack(fill_value=0.0)
-        outside = dense.drop(columns=dense.index)
-        solved = np.linalg.solve(dense[dense.index].to_numpy(), outside.to_numpy())
-        neighbours = outside.loc[:, outside.columns.notna()]
-        rows = [*dense.index, *neighbours.columns]
-        return pd.DataFrame(
-            {
-                "system": entries["system"].iloc[0],
-                "unknown": np.repeat(rows, outside.shape[1]),
-                "other": np.tile(outside.columns, len(rows)),
-                "value": np.vstack([solved, -neighbours.to_numpy().T @ solved]).ravel(),
-                "in_block": np.arange(len(rows) * outside.shape[1]) < solved.size,
-            }
-        )
+def _eliminate(entries: pd.DataFrame) -> pd.DataFrame:
+    """Solve one block in terms of the unknowns outside it.
 
-    return eliminate
+    Rows marked ``in_block`` say how each of its unknowns follows from those. The other rows are
+    what substituting them adds to the outside equations: the Schur complement.
+    """
+    row, inside = pd.factorize(entries["unknown"])
+    column, others = pd.factorize(entries["other"], use_na_sentinel=False)
+    dense = np.zeros((len(inside), len(others)))
+    np.add.at(dense, (row, column), entries["value"].to_numpy())
+
+    is_outside = ~others.isin(inside)
+    is_neighbour = is_outside & others.notna()
+    solved = np.linalg.solve(dense[:, others.get_indexer(inside)], dense[:, is_outside])
+    values = np.vstack([solved, -dense[:, is_neighbour].T @ solved])
+    return pd.DataFrame(
+        {
+            "system": entries["system"].iloc[0],
+            "unknown": np.repeat([*inside, *others[is_neighbour]], values.shape[1]),
+            "other": np.tile(others[is_outside], values.shape[0]),
+            "value": values.ravel(),
+            "in_block": np.arange(values.size) < solved.size,
+        }
+    )
 
 
 def conjugate_gradients(equations: DataFrame, tolerance: float) -> DataFrame:
@@ -139,3 +142,7 @@ def _per_system(values: Mapping[str, float]) -> Column:
     """A row's value by its system; 0, and so no move, for a solved one."""
     cases = (F.when(F.col("system") == system, value) for system, value in values.items())
     return F.coalesce(*cases, F.lit(0.0))
+
+
+# Sent along with each task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

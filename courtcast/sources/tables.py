@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courtcast.functions.dates import parse_instant
 from courtcast.sources import files, schemas
 from courtcast.sources.csv import read_csv, read_csv_by_position
+from courtcast.sources.scratch import materialize
 
 # How a table landed as CSV may depart from its declared schema.
 _CSV_LAYOUTS = {
@@ -28,6 +30,7 @@ class Tables:
 
     Either may be one file or a folder of files. Parquet files are stacked by column name, so
     seasons may be landed separately, also in ``season=...`` subfolders that filters then skip.
+    The live feed may also lie in ``odds_events.json``, just as it answered.
     """
 
     spark: SparkSession
@@ -35,7 +38,7 @@ class Tables:
 
     def has(self, table: str) -> bool:
         """Whether the table has been landed."""
-        return any(self._landed_as(table, kind) for kind in ("parquet", "csv"))
+        return any(self._landed_as(table, kind) for kind in ("parquet", "csv", "json"))
 
     def read(self, table: str) -> DataFrame:
         """The table with its declared columns; raises ``FileNotFoundError`` if it is absent."""
@@ -46,7 +49,9 @@ class Tables:
             if table == "injury_reports":
                 return read_injury_csv(self.spark, path)
             return read_csv(self.spark, path, schema, **_CSV_LAYOUTS.get(table, {}))
-        raise FileNotFoundError(f"{self.folder} holds neither {table}.parquet nor {table}.csv")
+        if table == "odds_events" and (path := self._landed_as(table, "json")):
+            return read_feed_json(self.spark, path)
+        raise FileNotFoundError(f"The table {table} has not been landed in {self.folder}")
 
     def read_or_empty(self, table: str) -> DataFrame:
         """As ``read``, but an absent table has no rows. A malformed one is still an error."""
@@ -71,8 +76,8 @@ class Tables:
 
     def _landed_as(self, table: str, kind: str) -> str | None:
         path = f"{self.folder}/{table}.{kind}"
-        # An empty Parquet folder reads as no rows, but CSV needs a file to take the header from.
-        is_there = files.holds_data if kind == "csv" else files.exists
+        # An empty Parquet folder reads as no rows, whereas CSV would have no header to read.
+        is_there = files.exists if kind == "parquet" else files.holds_data
         return path if is_there(self.spark, path) else None
 
 
@@ -88,6 +93,25 @@ def read_injury_csv(spark: SparkSession, path: str) -> DataFrame:
     return reports.withColumn("report_date", F.coalesce(day, undated))
 
 
+def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read saved answers of the odds feed, one JSON array per file, as the table of polls.
+
+    A poll was fetched when its file was written. Polls are numbered in their order within a file.
+    """
+    schema = StructType.fromDDL(schemas.FEED_EVENT)
+    events = spark.read.json(path, schema, multiLine=True, mode="FAILFAST")
+    polls = events.select(
+        F.monotonically_increasing_id().alias("source_pos"),
+        F.col("id").alias("event_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        parse_instant(F.col("commence_time")).alias("commence_time"),
+        "home_team",
+        "away_team",
+        "bookmakers",
+    )
+    return materialize(polls)
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a scan out by a unique key if it has fewer parts than the cluster has cores.
 

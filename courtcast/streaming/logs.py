@@ -31,7 +31,10 @@ def ingest_history(
     An unchanged redelivery adds nothing, while a corrected row stands beside the original. The
     rows of ``hot_teams`` are scattered for the join, in case the ratings are too many to broadcast.
     """
-    distinct = select_logs(logs).drop("log_id", "fetched_at").dropDuplicates()
+    content = select_logs(logs).drop("log_id", "fetched_at")
+    # Every row is remembered for good, so the state holds a 32-byte digest instead of the row.
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    distinct = content.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
     rated = attach_ratings(*salted(distinct, ratings, "team_id", hot_teams), also_on=[SALT])
     return append_to(rated.drop(SALT), path)
 

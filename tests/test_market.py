@@ -1,5 +1,6 @@
 import json
 import math
+import os
 from datetime import date
 
 import pytest
@@ -123,6 +124,18 @@ def test_the_cache_answers_until_a_refresh(spark, tmp_path):
     assert cached_odds(tables, cache, DAY, refresh=True).first().home_moneyline == -200
 
 
+def test_the_feed_may_be_landed_as_its_raw_answer(spark, tmp_path):
+    event = {"id": "e", "home_team": "H", "away_team": "A", "commence_time": "2024-03-15T19:00:00Z"}
+    answer = [event, {**event, "bookmakers": [book(("H", -300), ("A", 300))]}]
+    path = tmp_path / "odds_events.json"
+    path.write_text(json.dumps(answer, indent=2))
+    os.utime(path, (0, instant("2024-03-15T10:00").timestamp()))
+    tables = Tables(spark, str(tmp_path))
+    assert tables.read("odds_events").dtypes == landed(spark, "odds_events", []).dtypes
+    (row,) = cached_odds(tables, str(tmp_path / "cache"), DAY).collect()
+    assert tuple(row) == (1, "e", "H", "A", -300.0, 300.0, 0.75, 0.25)
+
+
 def test_a_cache_from_another_tool_may_have_spreads_and_no_ids(spark, tmp_path):
     (tmp_path / "cache.csv").write_text(
         "home_team_name,away_team_name,home_moneyline,away_moneyline,home_spread,away_spread,"

@@ -116,6 +116,8 @@ def test_the_ensemble_is_the_weighted_vote_of_its_members(ensemble, train, held_
     vote = (scored.logistic_prob + 3 * scored.boosted_prob + 2 * scored.forest_prob) / 6
     np.testing.assert_allclose(scored.model_prob, vote, atol=1e-15)
     assert_nearly_as_good_as_the_baseline(scored, train)
+    alone = local(classifiers.score(classifiers.fit_forest(train, SMALL_FOREST), held_out))
+    assert scored.forest_prob.equals(alone.model_prob)
 
 
 def test_a_saved_model_replaces_the_old_one_and_scores_exactly(
