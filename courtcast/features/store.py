@@ -40,10 +40,11 @@ class FeatureStore:
 
         ``history`` holds old and arrived rows. The table ends up as a rebuild would leave it. All
         changes are stored in one step, so a refresh can be repeated or restarted at any point.
-        ``revision`` names the refresh for ``read``.
+        An empty table takes in all of ``history``. ``revision`` names the refresh for ``read``.
         """
         stored = self._table.read()
-        candidates = _inputs(_sharing(history, arrived, "game_id"))
+        affected = history if stored.isEmpty() else _sharing(history, arrived, "game_id")
+        candidates = _inputs(affected)
         new_games = materialize(candidates.join(stored, list(GAME_KEY), "left_anti"))
         if new_games.isEmpty():
             return

@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,16 +62,15 @@ def _from_initial(games: DataFrame, rules: EloRules) -> DataFrame:
 def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
     """Play each slice through, starting every team from the opening rating on its rows."""
     k_factor, home_advantage, scale = rules.k_factor, rules.home_advantage, rules.scale
-    inputs = [*_LEAGUE_SLICE, "team_id_home", "team_id_away", "opening_home", "opening_away"]
+    inputs = [SLICE, "team_id_home", "team_id_away", "opening_home", "opening_away", "margin_home"]
     outputs = ["elo_home", "elo_away", "elo_prob"]
 
-    def play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         playing, ratings = None, {}
         for batch in batches:
-            known = batch.fillna({"league_id": math.inf})
-            columns = (known[name].tolist() for name in [*inputs, "margin_home"])
-            before = []
-            for league, part, home, away, opening_home, opening_away, margin in zip(*columns):
+            columns = (batch[name].to_numpy().tolist() for name in inputs)
+            rows, before = zip(batch["league_id"].to_pylist(), *columns), []
+            for league, part, home, away, opening_home, opening_away, margin in rows:
                 if (league, part) != playing:
                     playing, ratings = (league, part), {}
                 elo_home = ratings.get(home, opening_home)
@@ -81,13 +80,15 @@ def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
                 if home != away:
                     gain = k_factor * ((margin > 0) - chance)
                     ratings[home], ratings[away] = elo_home + gain, elo_away - gain
-            yield batch.join(pd.DataFrame(before, columns=outputs, index=batch.index))
+            for name, values in zip(outputs, zip(*before)):
+                batch = batch.append_column(name, pa.array(values, pa.float64()))
+            yield batch
 
     added = StructType.fromDDL(", ".join(f"{name} double" for name in outputs))
     return (
         games.repartition(*_LEAGUE_SLICE)
         .sortWithinPartitions(*_LEAGUE_SLICE, *GAME_ORDER)
-        .mapInPandas(play, StructType([*games.schema, *added]))
+        .mapInArrow(play, StructType([*games.schema, *added]))
     )
 
 
@@ -140,20 +141,19 @@ def _corrected_openings(stints: DataFrame, rules: EloRules) -> DataFrame:
     initial = rules.initial
     inputs = ["league_id", "team_id", "opening", "closing", "retained"]
 
-    def hand_on(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         following, rating = None, initial
         for batch in batches:
-            known = batch.fillna({"league_id": math.inf})
-            corrected = []
-            for league, team, opening, closing, retained in zip(*(known[name] for name in inputs)):
+            rows, corrected = zip(*(batch[name].to_pylist() for name in inputs)), []
+            for league, team, opening, closing, retained in rows:
                 if (league, team) != following:
                     following, rating = (league, team), initial
                 corrected.append(rating)
                 rating = closing + retained * (rating - opening)
-            yield batch.assign(corrected=corrected)
+            yield batch.append_column("corrected", pa.array(corrected, pa.float64()))
 
     return (
         stints.repartition("league_id", "team_id")
         .sortWithinPartitions("league_id", "team_id", SLICE)
-        .mapInPandas(hand_on, StructType([*stints.schema]).add("corrected", "double"))
+        .mapInArrow(hand_on, StructType([*stints.schema]).add("corrected", "double"))
     )

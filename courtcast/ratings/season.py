@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from courtcast.features.box_score import possessions
 from courtcast.history.games import SIDES, appearances
 from courtcast.operators.joins import join_summary
+from courtcast.sources.scratch import materialize
 
 
 def season_to_date(games: DataFrame) -> DataFrame:
@@ -65,12 +66,15 @@ def schedule_difficulty(games: DataFrame) -> DataFrame:
     """
     at_home = F.col("side") == "home"
     rating = F.when(at_home, F.col("net_rating_away")).otherwise(F.col("net_rating_home"))
-    played = appearances(games)
-    series = played.groupBy("team_id", "opponent_id", "season").agg(
-        F.count("*").alias("meetings"),
-        F.count_if(F.col("margin") < 0).alias("defeats"),
-        F.sum(rating).alias("rating_total"),
-        F.count(rating).alias("rated"),
+    series = materialize(
+        appearances(games)
+        .groupBy("team_id", "opponent_id", "season")
+        .agg(
+            F.count("*").alias("meetings"),
+            F.count_if(F.col("margin") < 0).alias("defeats"),
+            F.sum(rating).alias("rating_total"),
+            F.count(rating).alias("rated"),
+        )
     )
     # Everyone's defeats by an opponent add up to that opponent's wins.
     records = series.groupBy("opponent_id", "season").agg(

@@ -33,8 +33,8 @@ def code(team):
     return f"T{8 if team == 9 else team}"
 
 
-def odd_tables():
-    chance = random.Random(7)
+def odd_tables(seed=7):
+    chance = random.Random(seed)
     games = list(_schedule(chance))
     listed = [team for team in [*PLAYING, 50] if team != 12]
     polls = list(_polls(chance))

@@ -108,7 +108,7 @@ def test_the_saved_model_prices_a_stream_of_quotes(spark, trained, odd_dir, tmp_
 def test_commands_keep_their_tables(spark, odd_dir, tmp_path):
     history, features, games = (str(tmp_path / name) for name in ("history", "features", "games"))
     run("upsert", data=odd_dir, table=history)
-    run("refresh", data=odd_dir, table=features, since="2000-01-01")
+    run("refresh", data=odd_dir, table=features, since="2024-03-01")
     run("stream", job="games", data=odd_dir, table=games, progress=tmp_path / "progress")
     assert_same_rows(current_history(spark, history).read(), run_sql(odd_dir, "history_upsert"))
     assert_same_rows(FeatureStore(spark, features).read(), run_sql(odd_dir, "feature_table"))
