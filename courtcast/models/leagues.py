@@ -50,9 +50,8 @@ def score_by_league(train: DataFrame, test: DataFrame) -> DataFrame:
 def fit_league_models(train: DataFrame) -> DataFrame:
     """Per league with both classes: ``train_rows``, ``means``, ``deviations`` and ``weights``.
 
-    A league is hashed into as many shards as its size requires, and each shard is solved in a
-    task. For a league of one shard that is the answer. A larger league starts from the mean of its
-    shards' answers and takes Newton steps over all its shards until it reaches the exact optimum.
+    A league is hashed into as many shards as its size requires. One of a single shard is solved in
+    a task. Larger ones all take their Newton steps together, summing over their shards.
     """
     balanced_rows = rows_per_slice(train.sparkSession, train.count(), _MIN_FACTOR)
     shard_rows = min(balanced_rows, _MAX_SHARD_ROWS)
@@ -69,40 +68,33 @@ def fit_league_models(train: DataFrame) -> DataFrame:
         .select("league_id", "shards", shard, LABEL, *FEATURES)
     )
 
-    searches = materialize(_first_guesses(sharded))
-    solved = searches.where("settled")
+    solved = _solve_whole(sharded.where(F.col("shards") == 1))
+    start = newton.start_search(np.zeros(len(FEATURES) + 1))
+    searches = leagues.where(F.col("shards") > 1).select(
+        "league_id", "shards", *(F.lit(value).alias(name) for name, value in start.items())
+    )
     for _ in range(newton.MAX_STEPS):
-        unsettled = searches.where(~F.col("settled"))
-        if unsettled.isEmpty():
-            models = leagues.join(solved.select("league_id", "weights"), "league_id")
-            return materialize(models.drop("win_rate", "shards"))
-        searches = materialize(_next_guesses(sharded, unsettled))
-        solved = solved.unionByName(searches.where("settled"))
+        if searches.isEmpty():
+            return materialize(leagues.join(solved, "league_id").drop("win_rate", "shards"))
+        advanced = materialize(_advance(sharded, searches))
+        solved = solved.unionByName(advanced.where("settled").select(*solved.columns))
+        searches = advanced.where(~F.col("settled"))
     raise ArithmeticError(f"No convergence within {newton.MAX_STEPS} steps")
 
 
-def _first_guesses(sharded: DataFrame) -> DataFrame:
-    """Per league, a search that starts at the mean of its shards' own optima."""
+def _solve_whole(small_leagues: DataFrame) -> DataFrame:
+    """The weights of leagues that each fit in one task."""
 
-    def solve_shard(rows: pd.DataFrame) -> pd.DataFrame:
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
         inputs = newton.with_intercept(rows[list(FEATURES)].to_numpy())
-        weights = newton.solve(inputs, rows[LABEL].to_numpy(), 1 / rows["shards"].iloc[0])
-        return rows[["league_id", "shards"]].iloc[:1].assign(weights=[weights])
-
-    def average(shards: pd.DataFrame) -> pd.DataFrame:
-        league = shards.drop(columns="weights").iloc[0].to_dict()
-        search = newton.start_search(np.stack(shards["weights"]).mean(axis=0))
-        return pd.DataFrame([{**league, **search, "settled": league["shards"] == 1}])
+        weights = newton.solve(inputs, rows[LABEL].to_numpy())
+        return rows[["league_id"]].iloc[:1].assign(weights=[weights])
 
-    return (
-        sharded.groupBy("league_id", "shard")
-        .applyInPandas(solve_shard, "league_id bigint, shards bigint, weights array<double>")
-        .groupBy("league_id")
-        .applyInPandas(average, _SEARCH)
-    )
+    grouped = small_leagues.groupBy("league_id")
+    return grouped.applyInPandas(solve, "league_id bigint, weights array<double>")
 
 
-def _next_guesses(sharded: DataFrame, searches: DataFrame) -> DataFrame:
+def _advance(sharded: DataFrame, searches: DataFrame) -> DataFrame:
     """Each of ``searches`` one Newton step further."""
 
     def sum_shard(rows: pd.DataFrame) -> pd.DataFrame:

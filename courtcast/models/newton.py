@@ -35,14 +35,14 @@ def start_search(weights: np.ndarray) -> dict:
     return {"weights": weights, "accepted": weights, "loss": np.inf, "settled": False}
 
 
-def advance(search: dict, terms: np.ndarray, penalty: float = 1.0) -> dict:
+def advance(search: dict, terms: np.ndarray) -> dict:
     """The next state, given all rows' ``loss_terms`` at the weights being tried.
 
     A step that raised the loss is halved; otherwise it is accepted and a new one taken.
     """
     weights = np.asarray(search["weights"])
     size = len(weights)
-    strength = np.append(np.full(size - 1, penalty), 0.0)
+    strength = np.append(np.ones(size - 1), 0.0)
     loss = terms[0] + strength @ weights**2 / 2
     if loss > search["loss"] * (1 + _LOSS_NOISE):
         return {**search, "weights": (weights + search["accepted"]) / 2}
@@ -53,13 +53,11 @@ def advance(search: dict, terms: np.ndarray, penalty: float = 1.0) -> dict:
     return {"weights": weights - step, "accepted": weights, "loss": loss, "settled": settled}
 
 
-def solve(inputs: np.ndarray, labels: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """The optimal weights for rows held in one task; zeros if they are all of one class."""
+def solve(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The optimal weights for rows of both classes that are held in one task."""
     search = start_search(np.zeros(inputs.shape[1]))
-    if labels.min() == labels.max():
-        return search["weights"]
     for _ in range(MAX_STEPS):
-        search = advance(search, loss_terms(inputs, labels, search["weights"]), penalty)
+        search = advance(search, loss_terms(inputs, labels, search["weights"]))
         if search["settled"]:
             return search["weights"]
     raise ArithmeticError(f"No convergence within {MAX_STEPS} steps")
