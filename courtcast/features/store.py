@@ -21,7 +21,7 @@ class FeatureStore:
 
     Each row also keeps its form inputs and both sides' measures. A new game alters only its home
     team's home form and its visitor's away form, so a refresh measures those again from the
-    stored inputs and leaves every other value as it is. Season ratings are taken as fixed; after
+    stored inputs and writes only the rows that moved. Season ratings are taken as fixed; after
     they change, ``rebuild``.
     """
 
@@ -52,14 +52,18 @@ class FeatureStore:
         games = stored.unionByName(new_games, allowMissingColumns=True)
         home, away = (self._measure_again(games, new_games, side) for side in SIDES)
         touched = games.join(home.join(away, list(GAME_KEY), "full"), list(GAME_KEY))
-        touched = touched.withColumns({**_current_measures("home"), **_current_measures("away")})
+        moved = touched.where(_has_moved("home") | _has_moved("away"))
+        moved = moved.withColumns({**_current_measures("home"), **_current_measures("away")})
         features = filled_features()
         change = {"change_kind": _change_kind(features), "revision": F.lit(revision)}
-        self._table.upsert(touched.withColumns({**change, **features}))
+        self._table.upsert(moved.withColumns({**change, **features}))
 
     def read(self, revision: str | None = None) -> DataFrame:
-        """The feature table. Given the latest ``revision``, ``change_kind`` says whether that
-        refresh left a row ``inserted``, ``updated`` or ``unchanged``."""
+        """The feature table.
+
+        Given the latest ``revision``, ``change_kind`` says whether that refresh left a row
+        ``inserted``, ``updated`` or ``unchanged``.
+        """
         stored = self._table.read()
         if revision is None:
             return stored.select(*FEATURE_COLUMNS)
@@ -70,8 +74,7 @@ class FeatureStore:
         """One side's measures, as a struct, for the teams with a new game in that role."""
         inputs = _sharing(games.select(*self._input_columns), new_games, f"team_id_{side}")
         form = measure_side(Timeline.of(materialize(inputs)), side, MODEL_MEASURES).rows
-        measures = [measure_column(name, side) for name in MODEL_MEASURES]
-        return form.select(*GAME_KEY, F.struct(*measures).alias(f"fresh_{side}"))
+        return form.select(*GAME_KEY, F.struct(*_measures(side)).alias(f"fresh_{side}"))
 
 
 def _inputs(history: DataFrame) -> DataFrame:
@@ -90,10 +93,18 @@ def _built(timeline: Timeline) -> DataFrame:
     return timeline.rows.withColumns({**filled_features(), **untouched})
 
 
+def _measures(side: str) -> list[str]:
+    return [measure_column(name, side) for name in MODEL_MEASURES]
+
+
+def _has_moved(side: str) -> Column:
+    """Whether a side's fresh measures differ from the stored ones, as a new game's always do."""
+    return F.col(f"fresh_{side}") != F.struct(*_measures(side))
+
+
 def _current_measures(side: str) -> dict[str, Column]:
     """A side's fresh measures where it has them, else the stored ones."""
-    fresh = F.col(f"fresh_{side}")
-    names = [measure_column(name, side) for name in MODEL_MEASURES]
+    fresh, names = F.col(f"fresh_{side}"), _measures(side)
     return {name: F.when(fresh.isNotNull(), fresh[name]).otherwise(F.col(name)) for name in names}
 
 

@@ -52,8 +52,11 @@ def calibrated_forecasts(
     calibration_date: date = CALIBRATION_DATE,
     settings: Ensemble = Ensemble(),
 ) -> DataFrame:
-    """Add ``raw_prob`` from an ensemble of the earlier train rows, and ``model_prob`` as
-    calibrated on the later ones. No rows unless both parts hold both classes."""
+    """Add an ensemble's ``raw_prob`` and its calibrated ``model_prob`` to the test rows.
+
+    The ensemble learns from the earlier train rows and the calibration from the later ones. There
+    are no rows unless both parts hold both classes.
+    """
     is_earlier = F.col("game_date") < calibration_date
     model = fit_ensemble(train.where(is_earlier), settings)
     calibration = fit_calibration(score(model, train.where(~is_earlier)))

@@ -39,8 +39,10 @@ class VersionedFolder:
         return [version for version in self._started() if self._is_complete(version)]
 
     def current(self) -> str | None:
-        """Where to read: the newest complete version, or the root itself if it is a plain file
-        or folder. None if nothing complete is there."""
+        """Where to read, or None if nothing complete is there.
+
+        That is the newest complete version, or the root itself if it is a plain file or folder.
+        """
         started = self._started()
         if not started:
             return self._root if files.holds_data(self._spark, self._root) else None

@@ -137,14 +137,15 @@ def test_refresh_equals_a_rebuild_and_names_each_change(
     assert_same_rows(refreshed, after.append_column("change_kind", [kinds]))
 
 
-def test_a_small_refresh_writes_few_rows_and_can_be_repeated(spark, sample_dir, tmp_path):
+def test_a_late_game_of_the_busiest_team_rewrites_few_rows_once(spark, sample_dir, tmp_path):
     history = Inputs(spark, sample_dir).history()
     expected = run_sql(sample_dir, "feature_table")
-    late_log = expected.sort_by([("team_id_away", "descending")])["log_id_away"][0].as_py()
+    games = expected.to_pandas()
+    late_log = int(games.log_id_away[games.team_id_away == games.team_id_away.mode()[0]].min())
     FeatureStore(spark, str(tmp_path)).rebuild(history.where(F.col("log_id") != late_log))
     for _ in range(2):
         store = FeatureStore(spark, str(tmp_path))
         store.refresh(history, history.where(F.col("log_id") == late_log), "late")
     assert_same_rows(store.read(), expected)
     (changes,) = tmp_path.glob("*-changes")
-    assert 0 < spark.read.parquet(str(changes)).count() < expected.num_rows / 5
+    assert 0 < spark.read.parquet(str(changes)).count() < 50
