@@ -1,27 +1,29 @@
 """Working tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
-import tempfile
 import uuid
-from pathlib import Path
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder that the session names, also enabled for MLlib's own checkpoints.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a session on one machine may leave it unset; Hadoop's working folder then stands in.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        folder = Path(tempfile.mkdtemp(prefix="courtcast-")).as_uri()
+        folder = _new_folder(spark, context._jsc.hadoopConfiguration().get("hadoop.tmp.dir"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -29,20 +31,70 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, uniquely named shared folder that lasts until the application ends."""
-    path = f"{checkpoint_folder(spark)}/courtcast-{uuid.uuid4().hex}"
-    file_system, location = files.locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    return _new_folder(spark, checkpoint_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table and return a scan of it.
 
     This cuts the lineage as ``checkpoint()`` does. Being Parquet, the table also lets each later
-    pass read only its own columns and gives the optimizer its true size.
+    pass read only its own columns and gives the optimizer its true size. It lasts until the
+    application ends; use ``WorkingTables`` for steps that nothing reads afterwards.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, scratch_folder(rows.sparkSession))
+
+
+class WorkingTables:
+    """The intermediate tables of one computation, removed when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``, and also free the shuffle files that the stored table replaces."""
+        folder = scratch_folder(self._spark)
+        with _freeing_shuffles(self._spark):
+            table = _write_and_scan(rows, folder, compression="zstd")
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, because the computation's result reads it."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove stored tables now. Any other DataFrame among them is ignored."""
+        for table in tables:
+            if folder := self._folders.pop(table, None):
+                file_system, location = files.locate(self._spark, folder)
+                file_system.delete(location, True)
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    file_system, location = files.locate(spark, f"{parent}/courtcast-{uuid.uuid4().hex}")
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return file_system.makeQualified(location).toString()
+
+
+def _write_and_scan(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
