@@ -1,6 +1,6 @@
 """Documents as Arrow batches of bounded size, and the ragged arrays that tasks make of them."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -29,20 +29,20 @@ def chunks(
             yield batch.slice(first, end - first)
 
 
-def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """One batch per value of an integer column by which the rows are sorted."""
-    held: list[pa.RecordBatch] = []
-    held_key = None
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Re-cut rows sorted by integer keys so that no group is split; each batch with its bounds."""
+    unfinished = None
     for batch in batches:
-        keys = batch[key].to_numpy()
-        for first, end in pairwise(run_bounds(keys)):
-            if held and keys[first] != held_key:
-                yield _joined(held)
-                held = []
-            held.append(batch.slice(first, end - first))
-            held_key = keys[first]
-    if held:
-        yield _joined(held)
+        if unfinished is not None:
+            batch = pa.concat_batches([unfinished, batch])
+        bounds = np.unique(np.concatenate([run_bounds(batch[key].to_numpy()) for key in keys]))
+        if len(bounds) > 2:
+            yield batch.slice(0, bounds[-2]), bounds[:-1]
+        unfinished = batch.slice(bounds[-2]) if len(batch) else None
+    if unfinished is not None:
+        yield unfinished, np.array([0, len(unfinished)])
 
 
 def gathered(
@@ -103,7 +103,3 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """An array column from flat values and row offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), values)
-
-
-def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)

@@ -6,7 +6,7 @@ Bulky outputs, such as ids and texts, are reported as digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm import packing, pii, token_shards
+from courtcast.llm import chat_trees, embedding_dedup, jaccard, packing, pii, repeats, token_shards
 from courtcast.llm.tokenizer import tokenizer_file
 from courtcast.sources.scratch import scratch_folder
 from courtcast.sources.tables import spread
@@ -30,6 +30,44 @@ def huffman_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links at a cosine of 0.95 or more, its group and whether it is kept."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations as prefix trees, and digest each as it is read back from its tree."""
+    tokenizer_path = tokenizer_file(BYTE_TOKENIZER)
+    trees = chat_trees.format_prefix_trees(turns, tokenizer_path)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return chat_trees.read_prefix_trees(trees, tokenizer_path).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when all repeats of 400 bytes or more are cut."""
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return repeats.remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents whose three-word shingles have a Jaccard similarity of 0.9."""
+    join = jaccard.JaccardJoin(shingle_words=3, threshold=0.9)
+    return jaccard.similar_groups(_documents(spark, data_dir), join)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return piece_layout(read_table(spark, data_dir, "documents"))

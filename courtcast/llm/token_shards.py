@@ -62,7 +62,7 @@ def write_token_shards(
     if files.exists(spark, f"{path}/manifest"):
         raise FileExistsError(f"{path} already holds token shards")
     tokenizer = SharedTokenizer(spark, tokenizer_path)
-    n_ids = max(tokenizer.local().library.get_vocab_size(), end_id + 1)
+    n_ids = max(tokenizer.local().n_ids, end_id + 1)
     id_type = "<u2" if n_ids <= 1 << 16 else "<u4"
 
     def stored_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -58,6 +58,11 @@ class CachedTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def n_ids(self) -> int:
+        """The size of the vocabulary."""
+        return self.library.get_vocab_size()
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and the texts' offsets."""
         ids, offsets = self._encode(texts, self._may_cut)
