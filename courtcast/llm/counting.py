@@ -10,43 +10,68 @@ from courtcast.llm.batches import from_binary, to_binary
 
 _SLICE_CELLS = 1 << 12
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def count_cells(
+    rows: DataFrame, cells_of: Callable[[Batches], Iterator[np.ndarray]], n_cells: int
+) -> np.ndarray:
+    """How often ``cells_of`` yields each number below ``n_cells``, over all rows."""
+    return sum_cells(rows, lambda batches: ((cells, 1) for cells in cells_of(batches)), n_cells)
+
+
+def sum_cells(
     rows: DataFrame,
-    cells_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]],
+    amounts_of: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray | int]]],
     n_cells: int,
 ) -> np.ndarray:
-    """How often ``cells_of`` yields each number below ``n_cells``, over all rows.
+    """For each cell, the total of the amounts that ``amounts_of`` yields with it, over all rows.
 
-    Every task counts on its own and sends slices of its histogram to be summed. A frequent number
-    therefore costs no more than a rare one, and exactly one histogram is collected.
+    Every task sums on its own and sends slices of its totals to be added. A frequent cell therefore
+    costs no more than a rare one, and exactly one histogram is collected. Amounts are integers, so
+    the totals do not depend on how the rows are partitioned.
     """
     n_slices = -(-n_cells // _SLICE_CELLS)
 
-    def as_batch(numbers: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        packed = to_binary(counts.ravel(), np.arange(len(numbers) + 1) * _SLICE_CELLS)
-        return pa.record_batch({"slice": numbers, "counts": packed})
+    def as_batch(numbers: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
+        packed = to_binary(totals.ravel(), np.arange(len(numbers) + 1) * _SLICE_CELLS)
+        return pa.record_batch({"slice": numbers, "totals": packed})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((n_slices, _SLICE_CELLS), np.int64)
-        for cells in cells_of(batches):
-            np.add.at(counts.ravel(), cells, 1)
-        used = np.flatnonzero(counts.any(axis=1))
+    def sum_in_task(batches: Batches) -> Batches:
+        totals = np.zeros((n_slices, _SLICE_CELLS), np.int64)
+        for cells, amounts in amounts_of(batches):
+            np.add.at(totals.ravel(), cells, amounts)
+        used = np.flatnonzero(totals.any(axis=1))
         for first in range(0, len(used), 64):
-            yield as_batch(used[first : first + 64], counts[used[first : first + 64]])
+            yield as_batch(used[first : first + 64], totals[used[first : first + 64]])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Batches) -> Batches:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            counts = from_binary(batch["counts"], "<i8")[0].reshape(-1, _SLICE_CELLS)
-            for number, part in zip(batch["slice"].to_pylist(), counts):
+            parts = from_binary(batch["totals"], "<i8")[0].reshape(-1, _SLICE_CELLS)
+            for number, part in zip(batch["slice"].to_pylist(), parts):
                 sums[number] = sums.get(number, 0) + part
         if sums:
             yield as_batch(np.array(list(sums)), np.stack(list(sums.values())))
 
-    schema = "slice long, counts binary"
-    slices = rows.mapInArrow(count, schema).repartition("slice").mapInArrow(add_up, schema)
-    totals = np.zeros((n_slices, _SLICE_CELLS), np.int64)
-    for number, counts in slices.collect():
-        totals[number] = np.frombuffer(counts, "<i8")
-    return totals.ravel()[:n_cells]
+    schema = "slice long, totals binary"
+    slices = rows.mapInArrow(sum_in_task, schema).repartition("slice").mapInArrow(add_up, schema)
+    histogram = np.zeros((n_slices, _SLICE_CELLS), np.int64)
+    for number, totals in slices.collect():
+        histogram[number] = np.frombuffer(totals, "<i8")
+    return histogram.ravel()[:n_cells]
+
+
+def sum_vectors(
+    rows: DataFrame,
+    vectors_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+    shape: tuple[int, int],
+) -> np.ndarray:
+    """The sum per group of the integer vectors that ``vectors_of`` gives with their groups."""
+
+    def amounts_of(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for groups, vectors in map(vectors_of, batches):
+            cells = groups[:, None] * shape[1] + np.arange(shape[1])
+            yield cells.ravel(), vectors.astype(np.int64).ravel()
+
+    return sum_cells(rows, amounts_of, shape[0] * shape[1]).reshape(shape)

@@ -6,7 +6,18 @@ Bulky outputs, such as ids and texts, are reported as digests.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtcast.llm import chat_trees, embedding_dedup, jaccard, packing, pii, repeats, token_shards
+from courtcast.llm import (
+    chat_trees,
+    embedding_dedup,
+    jaccard,
+    mixing,
+    packing,
+    pii,
+    quality,
+    repeats,
+    token_shards,
+    toxicity,
+)
 from courtcast.llm.tokenizer import tokenizer_file
 from courtcast.sources.scratch import scratch_folder
 from courtcast.sources.tables import spread
@@ -68,6 +79,23 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.similar_groups(_documents(spark, data_dir), join)
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word, symbol and repetition counts, and whether it reads like a language."""
+    return quality.judge_quality(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from the model."""
+    scores = toxicity.score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of a folder's labelled documents, but for the fifth that is held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return piece_layout(read_table(spark, data_dir, "documents"))
@@ -100,5 +128,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated probability, and whether it is in the evened-out sample."""
+    plan = mixing.mixing_plan(_documents(spark, data_dir), tokenizer_file(WORD_TOKENIZER))
+    return plan.drop("row_key")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
