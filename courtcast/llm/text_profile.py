@@ -9,17 +9,9 @@ import pyarrow.compute as pc
 from courtcast.llm.batches import from_binary
 from courtcast.llm.words import Words
 
-CHARACTER_CLASSES = (
-    "lower",
-    "upper",
-    "caseless",
-    "digit",
-    "blank",
-    "stop",
-    "punctuation",
-    "symbol",
-    "other",
-)
+# Digits share the class "figure" with full stops and commas. A class of their own would be so
+# rare that one long number could tip a short text.
+CHARACTER_CLASSES = ("lower", "upper", "caseless", "figure", "blank", "mark", "symbol", "other")
 _BLANKS = " \t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 _CHARACTERS_AT_ONCE = 1 << 20
@@ -82,9 +74,9 @@ def _numbered(values: np.ndarray) -> np.ndarray:
 
 
 def _class_of(character: str) -> str:
-    for name, members in (("blank", _BLANKS), ("symbol", _SYMBOLS), ("stop", ".,")):
+    for name, members in (("blank", _BLANKS), ("symbol", _SYMBOLS), ("figure", ".,")):
         if character in members:
             return name
     category = unicodedata.category(character)
-    by_major = {"L": "caseless", "M": "caseless", "N": "digit", "P": "punctuation"}
+    by_major = {"L": "caseless", "M": "caseless", "N": "figure", "P": "mark"}
     return {"Ll": "lower", "Lu": "upper"}.get(category) or by_major.get(category[0], "other")
