@@ -4,7 +4,7 @@ import os
 import string
 from array import array
 from functools import cached_property
-from itertools import repeat
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
@@ -17,17 +17,19 @@ from courtcast.llm.batches import from_binary, offsets_of, ranges, to_binary
 _MAX_CACHED_PIECES = 1_390_000
 _MAX_CACHED_IDS = 1 << 24
 _PIECES_AT_ONCE = 1 << 20
-_NEW_PIECES_AT_ONCE = 1 << 12
+_NOT_PLAIN = "\uffff"
+# Latin, Greek and Cyrillic end here; letters of some later scripts combine when normalised.
+_LAST_PLAIN_LETTER = 0x52F
 
 # A text that exercises every kind of cut.
-_PROBE = "One, two.  It's 3.14!\nÉtude;\n\n  x:y \n z?.. end. "
+_PROBE = "One, two.  It's 3.14!\nÉtude; café,\n\n  x:y \n z?.. camelCase$$ ΟΔΟΣ end. "
 
 _BLANK, _LINE_BREAK, _SOLID, _LETTER, _STOP = 1, 2, 4, 8, 16
 _BYTE_KINDS = np.zeros(256, np.uint8)
 _BYTE_KINDS[list(b" \n")] |= _BLANK
 _BYTE_KINDS[list(b"\n")] |= _LINE_BREAK
 _BYTE_KINDS[list(string.ascii_letters.encode())] |= _LETTER
-_BYTE_KINDS[list(b".,;:!?")] |= _STOP
+_BYTE_KINDS[list(b'.,;:!?#$%&*)"')] |= _STOP
 # First bytes of characters that cannot be white space, which starts with C2 or E1 to E3.
 _BYTE_KINDS[[*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] |= _SOLID
 
@@ -37,12 +39,32 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Spelling(dict):
+    """A ``str.translate`` table from a plain word to what a tokenizer hands its model for it."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        super().__init__({ord(" "): self._spelt(" a").removesuffix("a")})
+
+    def __missing__(self, point: int) -> str:
+        is_plain = point <= _LAST_PLAIN_LETTER and chr(point).isalpha()
+        within_word = self._spelt(f"a{chr(point)}a") if is_plain else _NOT_PLAIN
+        self[point] = within_word.removeprefix("a").removesuffix("a")
+        return self[point]
+
+    def _spelt(self, text: str) -> str:
+        text = self._normalizer.normalize_str(text) if self._normalizer is not None else text
+        words = self._splitter.pre_tokenize_str(text) if self._splitter is not None else []
+        return words[0][0] if len(words) == 1 else _NOT_PLAIN
+
+
 class CachedTokenizer:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     Texts are cut where word-based pre-tokenizers cut them anyway, and the ids of each distinct
-    piece are remembered in a cache of bounded size. A tokenizer whose ids would change by such
-    cuts is given whole texts.
+    piece are remembered in a cache of bounded size. A plain word goes straight to the library's
+    model, which skips its costly tracking of offsets. A tokenizer whose ids would change by either
+    is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -65,21 +87,33 @@ class CachedTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and the texts' offsets."""
-        ids, offsets = self._encode(texts, self._may_cut)
+        ids, offsets = self._encode_cut(texts) if self._may_cut else self._encode_whole(texts)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     @cached_property
     def _may_cut(self) -> bool:
-        whole = self.library.encode(_PROBE, add_special_tokens=False).ids
-        return self._encode(pa.array([_PROBE]), cut=True)[0].tolist() == whole
+        added = (token.content for token in self.library.get_added_tokens_decoder().values())
+        probe = " ".join([*added, _PROBE])
+        piecewise = self._encode_cut(pa.array([probe]))[0].tolist()
+        self._forget()
+        return piecewise == self._whole_ids(probe)
+
+    @cached_property
+    def _spelling(self) -> _Spelling:
+        return _Spelling(self.library)
+
+    def _whole_ids(self, text: str) -> list[int]:
+        return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [self._whole_ids(text) for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
 
-    def _encode(self, texts: pa.Array, cut: bool) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = from_binary(texts)
-        is_cut = _word_cuts(data, text_offsets) if cut else np.zeros(len(data) + 1, bool)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_cuts(data, text_offsets)
         pieces = to_binary(data, cuts)
         ids, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for first in range(0, len(pieces), _PIECES_AT_ONCE):
@@ -106,11 +140,14 @@ class CachedTokenizer:
 
     def _learn(self, pieces: list[bytes]) -> np.ndarray:
         slots = np.arange(len(self._slots), len(self._slots) + len(pieces))
-        for first in range(0, len(pieces), _NEW_PIECES_AT_ONCE):
-            texts = list(map(bytes.decode, pieces[first : first + _NEW_PIECES_AT_ONCE]))
-            for encoding in self.library.encode_batch_fast(texts, add_special_tokens=False):
-                self._ids.fromlist(encoding.ids)
-                self._bounds.append(len(self._ids))
+        spelling, tokenize = self._spelling, self.library.model.tokenize
+        for piece in map(bytes.decode, pieces):
+            word = piece.translate(spelling)
+            if _NOT_PLAIN in word or " " in piece[1:]:
+                self._ids.fromlist(self._whole_ids(piece))
+            else:
+                self._ids.fromlist([token.id for token in tokenize(word)])
+            self._bounds.append(len(self._ids))
         self._slots.update(zip(pieces, slots.tolist()))
         return slots
 
@@ -138,10 +175,14 @@ class SharedTokenizer:
 def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut before the blank that leads a word, after it if it is a line break, and before a stop."""
     kinds = _BYTE_KINDS.take(data)
+    # The characters that start with C3 are accented letters, but for the signs × and ÷.
+    last_bytes = np.flatnonzero(data == 0xC3) + 1
+    kinds[last_bytes[~np.isin(data[last_bytes], (0x97, 0xB7))]] |= _LETTER
     following = np.append(kinds[1:], np.uint8(0))[: len(kinds)]
     following[text_offsets[text_offsets > 0] - 1] = 0
     leads_word = (kinds & _BLANK > 0) & (following & _SOLID > 0)
     is_cut = np.append(leads_word, False)
     is_cut[1:] |= leads_word & (kinds & _LINE_BREAK > 0)
     is_cut[1:] |= (kinds & _LETTER > 0) & (following & _STOP > 0)
-    return is_cut
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
