@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courtcast.llm import raking, topics
 from courtcast.llm.batches import chunks, texts_of
+from courtcast.llm.joins import broadcast_if_small
 from courtcast.llm.tokenizer import SharedTokenizer
 from courtcast.sources.scratch import WorkingTables
 
@@ -85,7 +86,7 @@ def sample_mixture(
     plan = mixing_plan(docs, tokenizer_path, targets, topic_column)
     chosen = plan.where("sampled").select("doc_id", "row_key").distinct()
     is_chosen = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (_row_key(docs) == chosen["row_key"])
-    return docs.join(chosen, is_chosen, "left_semi")
+    return docs.join(broadcast_if_small(chosen), is_chosen, "left_semi")
 
 
 def calibrate(rows: DataFrame, targets: MixTargets) -> DataFrame:
