@@ -90,7 +90,7 @@ def sample_mixture(
 
 
 def calibrate(rows: DataFrame, targets: MixTargets) -> DataFrame:
-    """Add ``probability`` and ``sampled`` to rows with the dimensions, ``n_tokens``, ``row_key``."""
+    """Add ``probability`` and ``sampled``, given the dimensions, ``n_tokens`` and ``row_key``."""
     categories = {f"{name}_cell": _category(rows, name, targets) for name in _MAX_VALUES}
     placed = rows.withColumns(categories)
     cells = placed.groupBy(*categories).agg(F.sum("n_tokens").alias("tokens")).toArrow()

@@ -65,7 +65,8 @@ def test_shared_turns_are_emitted_once_and_each_conversation_sees_only_itself(sp
 
 
 def test_an_opening_that_all_share_is_spread_over_bounded_trees(spark):
-    conversations = {n: [("system", "Hi."), ("user", made_up.prose(n % 200, 5))] for n in range(400)}
+    opening = "system", "Hi."
+    conversations = {n: [opening, ("user", made_up.prose(n % 200, 5))] for n in range(400)}
     turns = made_up.table(spark, turn_rows(conversations), TURNS)
     trees = format_prefix_trees(turns, TOKENIZER, max_tokens=500, max_conversations=30)
     for tree in trees.collect():

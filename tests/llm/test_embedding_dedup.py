@@ -65,7 +65,8 @@ def test_links_are_those_of_comparing_all_pairs(spark):
     rows = list(zip(random.permutation(len(vectors)).tolist(), vectors))
     rows += [rows[2], (rows[3][0], vectors[4]), (None, vectors[5])]
 
-    found = near_duplicate_vectors(made_up.table(spark, rows, VECTORS), CosineSearch(bucket_size=16))
+    table = made_up.table(spark, rows, VECTORS)
+    found = near_duplicate_vectors(table, CosineSearch(bucket_size=16))
     assert made_up.in_order(found.collect()) == brute_force(rows)
 
 

@@ -45,7 +45,7 @@ def variants(seed, n_words, count):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("abAÉé \n\x0b\xa0", max_size=40), min_size=2, max_size=2), st.integers(1, 5))
+@given(st.lists(st.text("abAÉé \n\x0b\xa0"), min_size=2, max_size=2), st.integers(1, 5))
 def test_sets_are_exact_and_bitmaps_bound_their_overlap(texts, width):
     left, right = shingles.shingle_sets(pa.array(texts), width)
     plain = [shingle_set(text, width) for text in texts]
