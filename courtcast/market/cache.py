@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 from courtcast.market.live import polls_of_day
 from courtcast.sources import schemas
 from courtcast.sources.csv import overwrite_csv, read_csv
+from courtcast.sources.outputs import has_output
 from courtcast.sources.tables import Tables, empty_table
-from courtcast.sources.versions import VersionedFolder
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def cached_odds(tables: Tables, cache_path: str, day: date, refresh: bool = Fals
     ignored. With neither cache nor feed the result is empty.
     """
     schema = StructType.fromDDL(schemas.ODDS_CACHE)
-    cached = VersionedFolder(tables.spark, cache_path).current() is not None
+    cached = has_output(tables.spark, cache_path)
     if (refresh or not cached) and tables.has("odds_events"):
         overwrite_csv(polls_of_day(tables.read("odds_events"), day).to(schema), cache_path)
     elif not cached:

@@ -1,15 +1,21 @@
 """CSV tables with a header. Any text, including line breaks and padding, reads back as written."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from courtcast.functions.dates import MICROSECOND_FORMAT
+from courtcast.sources import files
+from courtcast.sources.outputs import replace_output, require_output
 from courtcast.sources.scratch import materialize
-from courtcast.sources.versions import VersionedFolder, current_path
 
+# What differs between the names of the files of one Spark write.
+_PART_NUMBERS = re.compile(r"^part-\d+|-c\d+\.csv$")
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -35,7 +41,7 @@ _READING = {
 
 def overwrite_csv(rows: DataFrame, path: str) -> None:
     """Replace the table at ``path``. Readers see the old rows until all new ones are written."""
-    VersionedFolder(rows.sparkSession, path).publish(rows.write.options(**_WRITING).csv)
+    replace_output(rows.sparkSession, path, rows.write.options(**_WRITING).csv)
 
 
 def read_csv(
@@ -48,30 +54,33 @@ def read_csv(
 ) -> DataFrame:
     """Read the declared columns by header name, ignoring case and surrounding white space.
 
-    Other columns are skipped, and a value that does not fit its type is an error.
+    Files with different headers are stacked by name. Other columns are skipped, and a value that
+    does not fit its type is an error.
 
     Args:
         optional: columns that are null if the file lacks them.
         synonyms: other header names, each with the declared column that it stands for.
         row_id: a column that numbers the rows in file order if the file lacks it.
     """
-    path = current_path(spark, path)
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     types = {field.name: field.dataType for field in declared}
-    names = {}
-    for heading in _headings(spark, path):
-        name = heading.strip().lower()
-        names[heading] = (synonyms or {}).get(name, name)
-
-    absent = [name for name in types if name not in names.values()]
-    if missing := [name for name in absent if name not in optional and name != row_id]:
-        raise ValueError(f"{path} lacks the columns {missing}")
-
-    layout = [StructField(head, types.get(name, StringType())) for head, name in names.items()]
-    rows = spark.read.options(**_READING).csv(path, StructType(layout), enforceSchema=False)
-    rows = rows.toDF(*names.values())
-    rows = rows.withColumns({name: F.lit(None).cast(types[name]) for name in absent}).select(*types)
-    if row_id in absent:
+    parts, needs_ids = [], False
+    for paths in _files_by_header(spark, require_output(spark, path)):
+        names = {}
+        for heading in _headings(spark, paths[0]):
+            name = heading.strip().lower()
+            names[heading] = (synonyms or {}).get(name, name)
+        absent = [name for name in types if name not in names.values()]
+        if missing := [name for name in absent if name not in optional and name != row_id]:
+            raise ValueError(f"{paths[0]} lacks the columns {missing}")
+        needs_ids |= row_id in absent
+
+        layout = [StructField(head, types.get(name, StringType())) for head, name in names.items()]
+        rows = spark.read.options(**_READING).csv(paths, StructType(layout), enforceSchema=False)
+        nulls = {name: F.lit(None).cast(types[name]) for name in absent}
+        parts.append(rows.toDF(*names.values()).withColumns(nulls).select(*types))
+    rows = reduce(DataFrame.unionByName, parts)
+    if needs_ids:
         # Stored at once, so that every later pass and every retried task sees the same numbers.
         return materialize(rows.withColumn(row_id, F.monotonically_increasing_id()))
     return rows
@@ -87,5 +96,20 @@ def read_csv_by_position(spark: SparkSession, path: str, names: Sequence[str]) -
     return spark.read.options(**_READING).csv(path, layout).select(*names)
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The paths to read, grouped by first line. The parts of one Spark output all share theirs."""
+    if files.is_file(spark, path):
+        return [[path]]
+    names = files.names_in(spark, path)
+    writes = {_PART_NUMBERS.sub("", name) for name in names if name.endswith(".csv")}
+    if len(writes) == 1 and "_SUCCESS" in names:
+        return [[f"{path}/*.csv"]]
+    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("n"))
+    headers = lines.groupBy("file_path").agg(F.min_by("value", "n").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).collect()
+    return sorted([unquote(file) for file in paths] for _, paths in groups) or [[path]]
+
+
 def _headings(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_READING).csv(path).columns

@@ -1,5 +1,7 @@
 """File operations on whatever storage Spark can reach: local, HDFS or an object store."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The one full name of a path, with its storage."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = locate(spark, path)
@@ -21,20 +29,57 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_hidden(name: str) -> bool:
+    """Whether readers skip a file or folder of this name, as they do ``_SUCCESS``."""
+    return name.startswith(("_", "."))
+
+
 def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, or a folder with more than markers such as ``_SUCCESS``."""
+    """Whether ``path`` is a file, or a folder with more than hidden entries."""
     file_system, entries = locate(spark, f"{path}/[!_.]*")
     return is_file(spark, path) or len(file_system.globStatus(entries) or []) > 0
 
 
-def subfolders(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
-    """Names of the folders directly in ``path`` that match a glob; none if it is absent."""
-    file_system, location = locate(spark, f"{path}/{pattern}")
-    matches = file_system.globStatus(location) or []
-    return [match.getPath().getName() for match in matches if match.isDirectory()]
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of all that lies directly in a folder; none if it is absent."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.isDirectory(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The files that a reader of ``path`` sees. They are listed only as far as they are taken."""
+    file_system, location = locate(spark, path)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        found = entry.getPath().toString()
+        if not is_hidden(found.rpartition("/")[2]):
+            yield from [found] if entry.isFile() else data_files(spark, found)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is already there."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken yet."""
+    file_system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(origin, destination):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller has made in this run."""
+    file_system, location = locate(spark, path)
+    file_system.delete(location, True)

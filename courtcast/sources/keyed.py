@@ -1,27 +1,29 @@
 """A stored Parquet table with one row per key, kept current by upserts."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtcast.operators.latest import last_per_key
+from courtcast.sources import files
+from courtcast.sources.runs import Run, RunFolder
 from courtcast.sources.tables import empty_table
-from courtcast.sources.versions import Version, VersionedFolder
 
-_WHOLE = "whole"
-_CHANGES = "changes"
-_MAX_PENDING_CHANGES = 8
+_BUCKETS = 8
+_MAX_RUNS = 8
 
 
 class KeyedTable:
     """Of each key's rows the greatest by ``newest_by`` counts, and on a tie the last written.
 
-    An upsert writes only the delivered rows, so its cost does not grow with the table. Reading
-    merges the pending deliveries into the last whole copy, and every few deliveries that merge
-    is stored as a new whole copy. Each write becomes visible at once or not at all. Keys must not
-    be null.
+    An upsert reduces the delivery to one row per key and writes it as a new run, divided into
+    buckets of keys. It reads nothing and touches no older file. When runs pile up the newest are
+    merged, and an older one joins in only once they amount to half its size, so a row is rewritten
+    a logarithmic number of times. Reading scans each run once and shuffles only the buckets that
+    several runs hold. Each write becomes visible at once or not at all. Keys must not be null.
     """
 
     def __init__(
@@ -33,65 +35,68 @@ class KeyedTable:
         newest_by: Sequence[str] = (),
     ):
         self._spark = spark
-        self._folder = VersionedFolder(spark, path)
+        self._folder = RunFolder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
-        self._newest_by = list(newest_by)
+        self._order = [*newest_by, "_run"]
+        # Spark's own shuffle hash, so that a task that has reduced by key writes few buckets.
+        typed_keys = (F.col(key).cast(self._schema[key].dataType) for key in keys)
+        self._bucket = F.pmod(F.hash(*typed_keys), _BUCKETS).alias("bucket")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``matching``."""
-        live = self._live_versions()
-        rows = self._scan([version for version in live if version.label == _WHOLE])
-        if pending := [version for version in live if version.label != _WHOLE]:
-            # Only the delivered keys are merged, so a small delivery shuffles little of the table.
-            changes = self._scan(pending)
-            rivals = self._by_key(rows, changes, "left_semi").unionByName(changes)
-            winners = last_per_key(rivals, self._keys, [*self._newest_by, "_version"])
-            rows = self._by_key(rows, changes, "left_anti").unionByName(winners)
-        if matching is not None:
-            rows = self._by_key(rows, matching, "left_semi")
-        return rows.select(*self._schema.names)
+        """The current rows, or only those whose key occurs in ``matching``, from their buckets."""
+        held = self._buckets_of(self._folder.live())
+        if matching is None:
+            return self._merged(held)
+        keys = matching.select(*self._keys).distinct()
+        wanted = {f"bucket={row.bucket}" for row in keys.select(self._bucket).distinct().collect()}
+        rows = self._scan(held, wanted).join(keys, self._keys, "left_semi")
+        return self._reduced(rows)
 
     def upsert(self, rows: DataFrame, delivery: str = "") -> None:
-        """Insert new keys and update known ones. Without ``newest_by``, keys must not repeat.
+        """Insert new keys and update known ones. ``delivery`` names the rows for ``has_delivery``.
 
-        ``delivery`` names the rows for ``has_delivery``.
+        Without ``newest_by``, delivered rows that share a key must be equal.
         """
-        self._publish(rows, f"{_CHANGES}-{delivery}" if delivery else _CHANGES)
-        if len(self._live_versions()) > _MAX_PENDING_CHANGES:
-            self.compact()
+        self._publish(self._reduced(rows.withColumn("_run", F.lit(0))), delivery)
+        runs = self._folder.live()
+        if len(runs) > _MAX_RUNS:
+            sizes = [files.size(self._spark, run.path) for run in runs]
+            oldest = len(runs) - 2
+            while oldest > 0 and 2 * sum(sizes[oldest:]) >= sizes[oldest - 1]:
+                oldest -= 1
+            self._publish(self._merged(self._buckets_of(runs[oldest:])), first=runs[oldest].first)
 
     def has_delivery(self, delivery: str) -> bool:
-        """Whether an upsert of this name is on record as finished."""
-        return any(item.label == f"{_CHANGES}-{delivery}" for item in self._folder.complete())
+        """Whether an upsert of this name has finished."""
+        return any(run.label == delivery for run in self._folder.committed())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must not repeat, the whole table."""
-        replaced = self._live_versions()
-        self._publish(rows, _WHOLE)
-        if replaced:
-            # The versions just replaced stay, because a running query may still be reading them.
-            self._folder.discard_own(before=replaced[0])
-
-    def compact(self) -> None:
-        """Store the merge of all pending deliveries, so that reading is a plain scan again."""
-        if any(version.label != _WHOLE for version in self._live_versions()):
-            self.replace(self.read())
-
-    def _live_versions(self) -> list[Version]:
-        versions = self._folder.complete()
-        wholes = [index for index, version in enumerate(versions) if version.label == _WHOLE]
-        return versions[max(wholes, default=0) :]
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        rows = empty_table(self._spark, self._schema).withColumn("_version", F.lit(0))
-        for version in versions:
-            stored = self._spark.read.schema(self._schema).parquet(version.path)
-            rows = rows.unionByName(stored.withColumn("_version", F.lit(version.number)))
+        self._publish(rows.repartition(*self._keys), first=1)
+
+    def _buckets_of(self, runs: Sequence[Run]) -> dict[Run, list[str]]:
+        listed = {run: files.names_in(self._spark, run.path) for run in runs}
+        return {run: [n for n in names if not files.is_hidden(n)] for run, names in listed.items()}
+
+    def _merged(self, held: Mapping[Run, list[str]]) -> DataFrame:
+        n_runs = Counter(bucket for buckets in held.values() for bucket in buckets)
+        contested = {bucket for bucket, count in n_runs.items() if count > 1}
+        settled = self._scan(held, set(n_runs) - contested).drop("_run")
+        return settled.unionByName(self._reduced(self._scan(held, contested)))
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self._schema.names, "_run")
+        return last_per_key(rows, self._keys, self._order).drop("_run")
+
+    def _scan(self, held: Mapping[Run, list[str]], wanted: Collection[str]) -> DataFrame:
+        rows = empty_table(self._spark, self._schema).withColumn("_run", F.lit(0))
+        for run, buckets in held.items():
+            if paths := [f"{run.path}/{bucket}" for bucket in buckets if bucket in wanted]:
+                stored = self._spark.read.schema(self._schema).parquet(*paths)
+                rows = rows.unionByName(stored.withColumn("_run", F.lit(run.number)))
         return rows
 
-    def _by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        return rows.join(others.select(*self._keys).distinct(), self._keys, how)
-
-    def _publish(self, rows: DataFrame, label: str) -> None:
-        self._folder.publish(rows.select(*self._schema.names).write.parquet, label)
+    def _publish(self, rows: DataFrame, label: str = "", first: int | None = None) -> None:
+        writer = rows.select(*self._schema.names, self._bucket).write.partitionBy("bucket")
+        self._folder.publish(writer.parquet, label, first)

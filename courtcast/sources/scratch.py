@@ -67,15 +67,14 @@ class WorkingTables:
 
     def keep(self, table: DataFrame) -> DataFrame:
         """Let a stored table outlive the block, because the computation's result reads it."""
-        del self._folders[table]
+        self._folders.pop(table, None)
         return table
 
     def release(self, *tables: DataFrame) -> None:
         """Remove stored tables now. Any other DataFrame among them is ignored."""
         for table in tables:
             if folder := self._folders.pop(table, None):
-                file_system, location = files.locate(self._spark, folder)
-                file_system.delete(location, True)
+                files.remove_own(self._spark, folder)
 
 
 def _new_folder(spark: SparkSession, parent: str) -> str:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from courtcast.functions.dates import parse_instant
 from courtcast.sources import files, schemas
@@ -30,7 +30,8 @@ class Tables:
 
     Either may be one file or a folder of files. Parquet files are stacked by column name, so
     seasons may be landed separately, also in ``season=...`` subfolders that filters then skip.
-    The live feed may also lie in ``odds_events.json``, just as it answered.
+    A declared column that no file has is an error, and injury reports are read by position. The
+    live feed may also lie in ``odds_events.json``, just as it answered.
     """
 
     spark: SparkSession
@@ -44,7 +45,9 @@ class Tables:
         """The table with its declared columns; raises ``FileNotFoundError`` if it is absent."""
         schema = StructType.fromDDL(schemas.LANDED[table])
         if path := self._landed_as(table, "parquet"):
-            return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+            stored = self._stored_schema(table, path)
+            rows = self.spark.read.schema(stored).parquet(path)
+            return _as_declared(rows, stored, schema)
         if path := self._landed_as(table, "csv"):
             if table == "injury_reports":
                 return read_injury_csv(self.spark, path)
@@ -66,13 +69,31 @@ class Tables:
         """
         schema = StructType.fromDDL(schemas.LANDED[table])
         path = f"{self.folder}/{table}.parquet"
+        stored = self._stored_schema(table, path)
         if files.is_file(self.spark, path):
             # A file stream takes a folder or a glob, so a lone file is named by a glob.
             path = f"{self.folder}/{{{table}.parquet}}"
         # By default Spark would skip a late file whose timestamp is a week behind the newest.
         options = {"maxFileAge": "9999d", "maxFilesPerTrigger": files_per_batch}
-        reader = self.spark.readStream.options(**options).schema(schema)
-        return reader.parquet(path).select(*schema.names)
+        reader = self.spark.readStream.options(**options).schema(stored)
+        return _as_declared(reader.parquet(path), stored, schema)
+
+    def _stored_schema(self, table: str, path: str) -> StructType:
+        """The declared columns under the names that the Parquet files give them."""
+        schema = StructType.fromDDL(schemas.LANDED[table])
+        found = _columns_of_first_file(self.spark, path)
+        if found is None:
+            return schema
+        names = schema.names
+        if table == "injury_reports" and len(found) >= len(names):
+            leading = [name for name in found if name != "report_date"]
+            names = [*leading[:4], "report_date" if "report_date" in found else leading[4]]
+        required = set(names) - set(_CSV_LAYOUTS.get(table, {}).get("optional", ()))
+        if not required <= set(found):
+            anywhere = self.spark.read.parquet(path, mergeSchema=True).columns
+            if missing := sorted(required - set(map(str.lower, anywhere))):
+                raise ValueError(f"{path} lacks the columns {missing}")
+        return StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
 
     def _landed_as(self, table: str, kind: str) -> str | None:
         path = f"{self.folder}/{table}.{kind}"
@@ -126,3 +147,20 @@ def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*columns).where(F.lit(False))
+
+
+def _as_declared(rows: DataFrame, stored: StructType, declared: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"`{old}` AS {new}" for old, new in zip(stored.names, declared.names)))
+
+
+def _columns_of_first_file(spark: SparkSession, path: str) -> list[str] | None:
+    """In lower case, with those in its folder names. Reading one footer here saves a Spark job."""
+    first = next(files.data_files(spark, path), None)
+    if first is None:
+        return None
+    file_system, location = files.locate(spark, first)
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    layout = reader.readFooter(file_system.getConf(), location).getFileMetaData().getSchema()
+    in_file = [layout.getFieldName(index) for index in range(layout.getFieldCount())]
+    in_folders = [part.partition("=")[0] for part in first.split("/")[:-1] if "=" in part]
+    return [name.lower() for name in (*in_file, *in_folders)]

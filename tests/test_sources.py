@@ -1,5 +1,4 @@
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -7,11 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from courtcast.sources import files, outputs
 from courtcast.sources.csv import overwrite_csv, read_csv
 from courtcast.sources.keyed import KeyedTable
-from courtcast.sources.scratch import CHECKPOINT_SETTING, checkpoint_folder, materialize
+from courtcast.sources.scratch import (
+    CHECKPOINT_SETTING,
+    WorkingTables,
+    checkpoint_folder,
+    materialize,
+)
 from courtcast.sources.tables import Tables
-from courtcast.sources.versions import VersionedFolder, current_path
 from tests.support import assert_same_rows, instant, values
 
 PEOPLE = "id int, name string"
@@ -23,6 +27,10 @@ def failing(rows):
     return rows.withColumn("id", F.raise_error("stopped").cast("int"))
 
 
+def data_files(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
+
+
 def test_csv_keeps_any_text_and_all_precision(spark, tmp_path):
     # Deliberately awkward text, made up for the test.
     texts = [None, "", " ", " a ", '"', 'a,"b"', "a\\", "a\r\nb", "\r", "\n\n", "#", "null", "é\0"]
@@ -54,7 +62,7 @@ def test_a_stopped_overwrite_leaves_the_old_table_and_a_rerun_replaces_it(spark,
     with pytest.raises(Exception, match="stopped"):
         overwrite_csv(failing(old), path)
     with pytest.raises(FileNotFoundError):
-        current_path(spark, path)
+        outputs.require_output(spark, path)
     overwrite_csv(old, path)
     with pytest.raises(Exception, match="stopped"):
         overwrite_csv(failing(new), path)
@@ -63,16 +71,64 @@ def test_a_stopped_overwrite_leaves_the_old_table_and_a_rerun_replaces_it(spark,
     assert_same_rows(read_csv(spark, path, PEOPLE), new)
 
 
-def test_only_own_versions_are_ever_removed(spark, tmp_path):
-    def make(path):
-        Path(path).mkdir()
+def test_any_reader_finds_one_copy_and_earlier_runs_are_set_aside(spark, tmp_path, monkeypatch):
+    def overwrite(number):
+        rows = spark.createDataFrame([(number, "x")], PEOPLE).coalesce(1)
+        overwrite_csv(rows, str(tmp_path))
+        return rows
+
+    overwrite(1)
+    monkeypatch.setattr(outputs, "_made_in_this_run", set())
+    overwrite(2)
+    latest = overwrite(3)
+    plain = spark.read.csv(str(tmp_path), PEOPLE, header=True, recursiveFileLookup=True)
+    assert_same_rows(plain, latest)
+    assert len(data_files(tmp_path)) == 2 and len(data_files(tmp_path / outputs.SUPERSEDED)) == 1
 
     (tmp_path / "notes.txt").write_text("kept")
-    VersionedFolder(spark, str(tmp_path)).publish(make)
-    folder = VersionedFolder(spark, str(tmp_path))
-    folder.publish(make)
-    folder.discard_own(before=folder.publish(make))
-    assert sorted(item.name for item in tmp_path.iterdir()) == ["notes.txt", "v000001", "v000003"]
+    latest = overwrite(4)
+    assert_same_rows(read_csv(spark, str(tmp_path), PEOPLE), latest)
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [1, 2, 3])
+def test_an_interrupted_commit_is_finished(spark, tmp_path, monkeypatch, moves_before_the_stop):
+    old, new = (spark.createDataFrame([(n, "x"), (-n, "y")], PEOPLE) for n in (1, 2))
+    overwrite_csv(old, str(tmp_path))
+    moves = [files.move] * moves_before_the_stop
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(files, "move", lambda *paths: moves.pop()(*paths))
+        overwrite_csv(new, str(tmp_path))
+    monkeypatch.setattr(outputs, "_made_in_this_run", set())
+    assert_same_rows(read_csv(spark, str(tmp_path), PEOPLE), new)
+
+
+def test_csv_files_are_stacked_by_column_name(spark, tmp_path):
+    (tmp_path / "a one.csv").write_text("id,name\n1,Ada\n")
+    (tmp_path / "b.csv").write_text("name,extra,id\nBo,x,2\n")
+    (tmp_path / "c.csv").write_text("id\n3\n")
+    rows = read_csv(spark, str(tmp_path), PEOPLE, optional=["name"])
+    assert values(rows, "id", "name", by="id") == [(1, "Ada"), (2, "Bo"), (3, None)]
+
+
+def test_an_upsert_costs_what_its_delivery_does(spark, tmp_path):
+    def people(count, key):
+        columns = f"int({key}) id", "int(id) version", "md5(string(id)) note"
+        return spark.range(count).selectExpr(*columns)
+
+    table = KeyedTable(spark, str(tmp_path), VERSIONED, ["id"], newest_by=["version"])
+    table.upsert(people(20_000, "id"))
+    before = data_files(tmp_path)
+    table.upsert(people(50, "7"))
+    (written,) = set(data_files(tmp_path)) - set(before)
+    assert pq.read_table(written)["version"].to_pylist() == [49]
+    looked_up = table.read(matching=people(1, "7"))
+    assert all(f"/{written.parent.name}/" in path for path in looked_up.inputFiles())
+
+    for _ in range(8):
+        table.upsert(people(1, "7"))
+    assert before.items() <= data_files(tmp_path).items()
+    assert table.read().count() == 20_000 and table.read().where("id = 7").first().version == 49
 
 
 def test_keyed_table_keeps_the_newest_row_through_many_upserts(spark, tmp_path):
@@ -85,7 +141,7 @@ def test_keyed_table_keeps_the_newest_row_through_many_upserts(spark, tmp_path):
     expected = [(0, None), *((number, "own") for number in (1, 2, 3, 4, 5, 6, 9))]
     assert values(reopened.read(), "id", "note", by="id") == expected
     assert values(reopened.read(matching=spark.range(2)), "id", "note", by="id") == expected[:2]
-    assert any(item.name.endswith("whole") for item in tmp_path.iterdir())
+    assert len({path.split("/")[-3] for path in reopened.read().inputFiles()}) < 8
 
 
 def test_keyed_table_without_an_order_takes_the_last_write_that_finished(spark, tmp_path):
@@ -100,8 +156,8 @@ def test_keyed_table_without_an_order_takes_the_last_write_that_finished(spark,
 
 def test_seasons_are_stacked_by_column_name(spark, tmp_path):
     for season, columns in [
-        ("2019-20", {"team_id": [1], "pace": [99.0]}),
-        ("2020-21", {"net_rating": [2.0], "team_id": [2], "unknown": ["x"]}),
+        ("2019-20", {"team_id": [1], "pace": [99.0], "team_name": ["A"], "off_rating": [1.0]}),
+        ("2020-21", {"net_rating": [2.0], "team_id": [2], "def_rating": [1.0], "unknown": ["x"]}),
     ]:
         folder = tmp_path / "season_ratings.parquet" / f"season={season}"
         folder.mkdir(parents=True)
@@ -147,6 +203,28 @@ def test_an_absent_table_may_be_empty_but_a_malformed_one_is_an_error(spark, tmp
         tables.read_or_empty("injury_reports")
 
 
+def test_parquet_that_lacks_declared_columns_is_an_error(spark, tmp_path):
+    for table, missing in [("injury_reports", "player"), ("team_game_logs", "matchup")]:
+        pq.write_table(pa.table({"x": [1]}), tmp_path / f"{table}.parquet")
+        for read in (Tables.read_or_empty, Tables.stream):
+            with pytest.raises(ValueError, match=missing):
+                read(Tables(spark, str(tmp_path)), table)
+
+
+def test_injury_parquet_is_read_by_position(spark, sample_dir, tmp_path):
+    reports = pq.read_table(f"{sample_dir}/injury_reports.parquet")
+    renamed = reports.rename_columns(["Who", "Club", "State", "Note", "Day"])
+    pq.write_table(renamed, tmp_path / "injury_reports.parquet")
+    assert_same_rows(Tables(spark, str(tmp_path)).read("injury_reports"), reports)
+
+
+def test_working_tables_are_removed_unless_kept(spark):
+    with WorkingTables(spark) as work:
+        passing, result = work.store(spark.range(3)), work.keep(work.store(spark.range(4)))
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert result.count() == 4
+
+
 def test_working_tables_lie_in_the_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
