@@ -1,6 +1,5 @@
 """The rows and features that the models learn from."""
 
-import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -20,7 +19,10 @@ LABEL = "home_win"
 ROW_KEY = (*GAME_KEY, "odds_id")
 ROW_IDS = (*ROW_KEY, "game_id")
 
-_MAX_PARTITION_ROWS = 2_000_000
+# MLlib draws its samples per partition, so this setting is as much a part of a tree model as the
+# seed is. It never follows the cores or the rows: equal settings give equal models on any cluster.
+MODEL_PARTITIONS_SETTING = "spark.courtcast.modelPartitions"
+_DEFAULT_MODEL_PARTITIONS = 4
 
 
 def require_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> None:
@@ -56,16 +58,14 @@ def learnable_count(rows: DataFrame) -> int:
     return count if 0 < wins < count else 0
 
 
-def lay_out(train: DataFrame, count: int, min_rows: int) -> DataFrame:
-    """Checkpoint the features and labels of ``count`` rows for an iterative fit.
+def lay_out(train: DataFrame) -> DataFrame:
+    """Checkpoint the features and labels for iterative fits, in the set number of partitions.
 
-    They are spread over as many cores as can get about ``min_rows`` each. Rows are placed and
-    sorted by their key, so seeded sampling draws the same ones on every run and after the loss of
-    an executor.
+    Rows are placed and sorted by their key, so seeded sampling draws the same ones on every run and
+    after the loss of an executor.
     """
     spark = train.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / min_rows))
-    partitions = max(busy_cores, math.ceil(count / _MAX_PARTITION_ROWS))
+    partitions = int(spark.conf.get(MODEL_PARTITIONS_SETTING, str(_DEFAULT_MODEL_PARTITIONS)))
     placed = train.repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
     checkpoint_folder(spark)
     return placed.select(*FEATURES, LABEL).checkpoint()

@@ -11,26 +11,23 @@ from courtcast.models.classifiers import fit_logistic, score
 from courtcast.models.dataset import FEATURES, LABEL, ROW_KEY
 from courtcast.models.logistic import win_chance
 from courtcast.models.scaling import moments, scaled_features
-from courtcast.operators.slices import rows_per_slice
-from courtcast.sources.scratch import materialize
+from courtcast.sources.scratch import WorkingTables
 
 _SEARCH = (
     "league_id bigint, shards bigint, weights array<double>, accepted array<double>, "
     "loss double, settled boolean"
 )
 # A shard is held in a Python worker's memory, at about 130 bytes per row.
-_MAX_SHARD_ROWS = 1_000_000
-# Sharding costs several more passes, so it starts later than the slicing of a window.
-_MIN_FACTOR = 5
+SHARD_ROWS = 100_000
 
 
-def score_by_league(train: DataFrame, test: DataFrame) -> DataFrame:
+def score_by_league(train: DataFrame, test: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Add ``model_scope``, ``train_rows`` and ``model_prob`` to stored test rows.
 
     A league whose train rows hold both classes is scored by its own model, with scope ``league``.
     Any other is scored by the baseline model over all leagues, with scope ``pooled``.
     """
-    models = fit_league_models(train)
+    models = fit_league_models(train, shard_rows)
     chance = win_chance(scaled_features(F.col("means"), F.col("deviations")), F.col("weights"))
     own = test.join(models, "league_id").select(
         *test.columns,
@@ -47,53 +44,40 @@ def score_by_league(train: DataFrame, test: DataFrame) -> DataFrame:
     return own.unionByName(pooled.select(*own.columns))
 
 
-def fit_league_models(train: DataFrame) -> DataFrame:
+def fit_league_models(train: DataFrame, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Per league with both classes: ``train_rows``, ``means``, ``deviations`` and ``weights``.
 
-    A league is hashed into as many shards as its size requires. One of a single shard is solved in
-    a task. Larger ones all take their Newton steps together, summing over their shards.
+    A league is hashed into shards of about ``shard_rows``. All leagues take their Newton steps
+    together, each summing over its shards, until they have settled.
     """
-    balanced_rows = rows_per_slice(train.sparkSession, train.count(), _MIN_FACTOR)
-    shard_rows = min(balanced_rows, _MAX_SHARD_ROWS)
-    leagues = materialize(
-        train.groupBy("league_id")
-        .agg(F.count("*").alias("train_rows"), F.avg(LABEL).alias("win_rate"), *moments())
-        .where(strictly_between(F.col("win_rate"), (0, 1)))
-        .withColumn("shards", F.ceil(F.col("train_rows") / shard_rows))
-    )
-    shard = F.pmod(F.xxhash64(*ROW_KEY), F.col("shards")).alias("shard")
-    sharded = materialize(
-        train.join(leagues, "league_id")
-        .withColumns(scaled_features(F.col("means"), F.col("deviations")))
-        .select("league_id", "shards", shard, LABEL, *FEATURES)
-    )
-
-    solved = _solve_whole(sharded.where(F.col("shards") == 1))
-    start = newton.start_search(np.zeros(len(FEATURES) + 1))
-    searches = leagues.where(F.col("shards") > 1).select(
-        "league_id", "shards", *(F.lit(value).alias(name) for name, value in start.items())
-    )
-    for _ in range(newton.MAX_STEPS):
-        if searches.isEmpty():
-            return materialize(leagues.join(solved, "league_id").drop("win_rate", "shards"))
-        advanced = materialize(_advance(sharded, searches))
-        solved = solved.unionByName(advanced.where("settled").select(*solved.columns))
-        searches = advanced.where(~F.col("settled"))
+    with WorkingTables(train.sparkSession) as work:
+        leagues = work.store(
+            train.groupBy("league_id")
+            .agg(F.count("*").alias("train_rows"), F.avg(LABEL).alias("win_rate"), *moments())
+            .where(strictly_between(F.col("win_rate"), (0, 1)))
+            .withColumn("shards", F.ceil(F.col("train_rows") / shard_rows))
+        )
+        shard = F.pmod(F.xxhash64(*ROW_KEY), F.col("shards")).alias("shard")
+        sharded = work.store(
+            train.join(leagues, "league_id")
+            .withColumns(scaled_features(F.col("means"), F.col("deviations")))
+            .select("league_id", shard, LABEL, *FEATURES)
+        )
+        start = newton.start_search(np.zeros(len(FEATURES) + 1))
+        searches = leagues.select(
+            "league_id", "shards", *(F.lit(value).alias(name) for name, value in start.items())
+        )
+        for _ in range(newton.MAX_STEPS):
+            unsettled = searches.where(~F.col("settled"))
+            if unsettled.isEmpty():
+                models = leagues.join(searches.select("league_id", "weights"), "league_id")
+                return work.keep(work.store(models.drop("win_rate", "shards")))
+            advanced = _advance(sharded, unsettled).unionByName(searches.where("settled"))
+            superseded, searches = searches, work.store(advanced)
+            work.release(superseded)
     raise ArithmeticError(f"No convergence within {newton.MAX_STEPS} steps")
 
 
-def _solve_whole(small_leagues: DataFrame) -> DataFrame:
-    """The weights of leagues that each fit in one task."""
-
-    def solve(rows: pd.DataFrame) -> pd.DataFrame:
-        inputs = newton.with_intercept(rows[list(FEATURES)].to_numpy())
-        weights = newton.solve(inputs, rows[LABEL].to_numpy())
-        return rows[["league_id"]].iloc[:1].assign(weights=[weights])
-
-    grouped = small_leagues.groupBy("league_id")
-    return grouped.applyInPandas(solve, "league_id bigint, weights array<double>")
-
-
 def _advance(sharded: DataFrame, searches: DataFrame) -> DataFrame:
     """Each of ``searches`` one Newton step further."""
 
@@ -109,8 +93,7 @@ def _advance(sharded: DataFrame, searches: DataFrame) -> DataFrame:
     # Joined by league alone, a large league's shards would all end up in one partition.
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     return (
-        sharded.where(F.col("shards") > 1)
-        .join(searches.select("league_id", every_shard, "weights"), ["league_id", "shard"])
+        sharded.join(searches.select("league_id", every_shard, "weights"), ["league_id", "shard"])
         .groupBy("league_id", "shard")
         .applyInPandas(sum_shard, "league_id bigint, terms array<double>")
         .join(searches, "league_id")

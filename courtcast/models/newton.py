@@ -53,15 +53,5 @@ def advance(search: dict, terms: np.ndarray) -> dict:
     return {"weights": weights - step, "accepted": weights, "loss": loss, "settled": settled}
 
 
-def solve(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The optimal weights for rows of both classes that are held in one task."""
-    search = start_search(np.zeros(inputs.shape[1]))
-    for _ in range(MAX_STEPS):
-        search = advance(search, loss_terms(inputs, labels, search["weights"]))
-        if search["settled"]:
-            return search["weights"]
-    raise ArithmeticError(f"No convergence within {MAX_STEPS} steps")
-
-
 # Sent along with each task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -37,14 +37,14 @@ class SearchSpace:
         Ensemble().boosting,
         Boosting(trees=100, depth=2, learning_rate=0.05, sampling=0.8),
     )
-    forests: tuple[Forest, ...] = (Forest(), Forest(trees=100, depth=4))
+    forests: tuple[Forest, ...] = (Forest(), Forest(trees=100, depth=4), Forest(trees=300, depth=7))
     weights: tuple[tuple[float, float, float], ...] = (
         Ensemble().weights,
         (1.0, 1.0, 1.0),
         (3.0, 1.0, 2.0),
         (4.0, 1.0, 1.0),
     )
-    folds: int = 3
+    folds: int = 5
 
     def candidates(self) -> list[Ensemble]:
         """Every combination of the settings."""

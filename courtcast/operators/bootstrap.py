@@ -1,12 +1,16 @@
 """A bootstrap interval for a mean, without copying the rows once per resample."""
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.defaults import SEED
 
+_UNIT = 2.0**-24
+
 
 def bootstrap_mean(
     rows: DataFrame, column: str, resamples: int = 1000, confidence: float = 0.95, seed: int = SEED
@@ -15,23 +19,29 @@ def bootstrap_mean(
 
     In a Poisson bootstrap every row enters a resample Poisson(1) times, so ``n`` equal values
     enter Poisson(n) times together. Hence only distinct values are drawn for. Each value seeds
-    its own draws and the totals are summed as decimals, so partitioning does not alter them.
+    its own draws and the totals are whole numbers of tiny units, so partitioning does not alter
+    them. A task sends on just one total per resample.
     """
 
-    @F.pandas_udf("array<bigint>")
-    def draw_weights(value: pd.Series, copies: pd.Series) -> pd.Series:
-        """Per value, its true number of copies followed by its number in each resample."""
-        weights = [
-            np.append(count, np.random.default_rng([seed, bits]).poisson(count, resamples))
-            for bits, count in zip(value.to_numpy().view(np.uint64).tolist(), copies)
-        ]
-        return pd.Series(weights, dtype=object)
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The weight and the coarse and fine total of the true rows, then of each resample."""
+        totals = np.zeros((3, resamples + 1), np.int64)
+        for batch in batches:
+            values, counts = batch["value"].to_numpy(), batch["count"].to_pylist()
+            coarse, rest = np.divmod(values, _UNIT)
+            parts = np.column_stack([np.ones(len(values)), coarse, np.rint(rest / _UNIT**2)])
+            for bits, count, part in zip(values.view(np.uint64).tolist(), counts, parts):
+                drawn = np.random.default_rng([seed, bits]).poisson(count, resamples)
+                totals += np.outer(part.astype(np.int64), np.append(count, drawn))
+        names = ["resample", "weight", "coarse", "fine"]
+        yield pa.record_batch([np.arange(resamples + 1), *totals], names)
+
+    def exact_sum(name: str) -> Column:
+        return F.sum(F.col(name).cast("decimal(38, 0)")).cast("double")
 
     levels = rows.groupBy(F.col(column).cast("double").alias("value")).count().dropna()
-    weighted = levels.select(
-        "value", F.posexplode(draw_weights("value", "count")).alias("resample", "weight")
-    )
-    total = F.sum((F.col("value") * F.col("weight")).cast("decimal(38, 18)")).cast("double")
+    weighted = levels.mapInArrow(resample, "resample long, weight long, coarse long, fine long")
+    total = exact_sum("coarse") * _UNIT + exact_sum("fine") * _UNIT**2
     means = weighted.groupBy("resample").agg(
         F.sum("weight").alias("size"), F.try_divide(total, F.sum("weight")).alias("mean")
     )

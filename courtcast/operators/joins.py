@@ -5,10 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtcast.operators.slices import rows_per_slice
-
-SALT = "_salt"
-
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left"
@@ -22,29 +18,6 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
-def hot_values(stored: DataFrame, key: str) -> list:
-    """The values of ``key`` with too many rows for one task; a few per partition at most."""
-    limit = rows_per_slice(stored.sparkSession, stored.count())
-    crowded = stored.groupBy(key).count().where(F.col("count") > limit)
-    return [row[key] for row in crowded.collect()]
-
-
-def salted(
-    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with ``SALT``, which as a further join key scatters the ``hot`` values' rows.
-
-    This is for stateful streams, where adaptive execution does not run. Only the lookup rows of
-    hot values are repeated, once per shuffle partition.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.col(key).isin(list(hot)), partitions).otherwise(1)
-    return (
-        rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), copies)),
-        lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), copies - 1))),
-    )
-
-
 def state_before(requests: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
     """For each distinct key and day of ``requests``, that key's latest state of an earlier day.
 

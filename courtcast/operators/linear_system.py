@@ -1,135 +1,72 @@
-"""Sparse symmetric positive definite linear systems whose equations are a table.
+"""Sparse symmetric positive definite linear systems whose equations are a table."""
 
-Equations have the columns ``system, unknown, other, value``: in the equation of ``unknown``, the
-factor of the unknown ``other`` or, where that is null, the right-hand side. Entries at the same
-place add up. Systems and unknowns are named by text; there may be any number of unknowns but only
-a few systems. Solutions have the columns ``system, unknown, value``.
-"""
-
-import sys
 from collections.abc import Mapping
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.sources.scratch import materialize
+from courtcast.sources.scratch import WorkingTables
 
-_PLACE = ["system", "unknown"]
 _MAX_ITERATIONS = 1000
 
 
-def solve_systems(equations: DataFrame, blocks: DataFrame, tolerance: float) -> DataFrame:
-    """Eliminate the unknowns of small blocks exactly, then solve for the rest iteratively.
-
-    ``blocks`` has the columns ``system, unknown, block`` and need not cover all unknowns. Unknowns
-    of different blocks must not occur in each other's equations, and a block's equations must fit
-    in a task. The more unknowns it covers, the fewer and smaller the iterations.
-    """
-    blocks = materialize(blocks)
-    tagged = equations.join(blocks, _PLACE, "left")
-    eliminated = materialize(
-        tagged.where(F.col("block").isNotNull())
-        .groupBy("system", "block")
-        .applyInPandas(_eliminate, equations.withColumn("in_block", F.lit(True)).schema)
-    )
-    remaining = (
-        tagged.where(F.col("block").isNull())
-        .join(blocks.withColumnRenamed("unknown", "other"), ["system", "other"], "left_anti")
-        .unionByName(eliminated.where(~F.col("in_block")), allowMissingColumns=True)
-    )
-    shared = conjugate_gradients(remaining, tolerance)
-
-    known = shared.toDF("system", "other", "known")
-    term = F.col("value") * F.coalesce(-F.col("known"), F.lit(1.0))
-    return (
-        eliminated.where("in_block")
-        .join(known, ["system", "other"], "left")
-        .groupBy(*_PLACE)
-        .agg(F.sum(term).alias("value"))
-        .unionByName(shared)
-    )
-
-
-def _eliminate(entries: pd.DataFrame) -> pd.DataFrame:
-    """Solve one block in terms of the unknowns outside it.
-
-    Rows marked ``in_block`` say how each of its unknowns follows from those. The other rows are
-    what substituting them adds to the outside equations: the Schur complement.
-    """
-    row, inside = pd.factorize(entries["unknown"])
-    column, others = pd.factorize(entries["other"], use_na_sentinel=False)
-    dense = np.zeros((len(inside), len(others)))
-    np.add.at(dense, (row, column), entries["value"].to_numpy())
-
-    is_outside = ~others.isin(inside)
-    is_neighbour = is_outside & others.notna()
-    solved = np.linalg.solve(dense[:, others.get_indexer(inside)], dense[:, is_outside])
-    values = np.vstack([solved, -dense[:, is_neighbour].T @ solved])
-    return pd.DataFrame(
-        {
-            "system": entries["system"].iloc[0],
-            "unknown": np.repeat([*inside, *others[is_neighbour]], values.shape[1]),
-            "other": np.tile(others[is_outside], values.shape[0]),
-            "value": values.ravel(),
-            "in_block": np.arange(values.size) < solved.size,
-        }
-    )
-
-
-def conjugate_gradients(equations: DataFrame, tolerance: float) -> DataFrame:
-    """Iterate until the length of every system's residual is within ``tolerance``.
+def conjugate_gradients(unknowns: DataFrame, entries: DataFrame, tolerance: float) -> DataFrame:
+    """Each ``unknown`` with its ``value``, once every system's residual is within ``tolerance``.
 
     The diagonal serves as preconditioner. In the form of Chronopoulos and Gear (1989) an iteration
     is one product of the matrix with a vector, and only three sums per system leave the cluster.
+
+    Args:
+        unknowns: ``system``, of which there may be only a few, a unique integer ``unknown``, and
+            its equation's ``diagonal`` and ``right_side``.
+        entries: the stored rest of the matrix: in the equation of ``unknown``, the factor ``value``
+            of the unknown ``other``. Entries at the same place add up.
     """
-    entries = materialize(equations.groupBy(*_PLACE, "other").agg(F.sum("value").alias("value")))
-    other, value = F.col("other"), F.col("value")
-    state = entries.groupBy(*_PLACE).agg(
-        F.sum(F.when(other.isNull(), value).otherwise(0.0)).alias("residual"),
-        F.sum(F.when(other == F.col("unknown"), value)).alias("diagonal"),
+    state = unknowns.select(
+        "system",
+        "unknown",
+        "diagonal",
+        F.col("right_side").cast("double").alias("residual"),
         *(F.lit(0.0).alias(name) for name in ("solution", "direction", "direction_image")),
     )
     residual, scaled, image = F.col("residual"), F.col("scaled"), F.col("scaled_image")
-    last_progress, steps = {}, {}
-    for _ in range(_MAX_ITERATIONS):
-        state = materialize(_with_scaled_image(state, entries))
-        sums = state.groupBy("system").agg(
-            F.sum(residual * residual), F.sum(residual * scaled), F.sum(image * scaled)
-        )
-        unsolved = [row for row in sums.collect() if row[1] > tolerance**2]
-        if not unsolved:
-            return state.select(*_PLACE, F.col("solution").alias("value"))
-
-        turns, last_steps, steps = {}, steps, {}
-        for system, _, progress, curvature in unsolved:
-            if system in last_steps:
-                turns[system] = progress / last_progress[system]
-                curvature -= turns[system] * progress / last_steps[system]
-            steps[system], last_progress[system] = progress / curvature, progress
-        state = _advance(state, _per_system(turns), _per_system(steps))
+    last_progress, steps, stored = {}, {}, state
+    with WorkingTables(unknowns.sparkSession) as work:
+        for _ in range(_MAX_ITERATIONS):
+            superseded, stored = stored, work.store(_with_scaled_image(state, entries))
+            work.release(superseded)
+            sums = stored.groupBy("system").agg(
+                F.sum(residual * residual), F.sum(residual * scaled), F.sum(image * scaled)
+            )
+            unsolved = [row for row in sums.collect() if row[1] > tolerance**2]
+            if not unsolved:
+                return work.keep(stored).select("unknown", F.col("solution").alias("value"))
+
+            turns, last_steps, steps = {}, steps, {}
+            for system, _, progress, curvature in unsolved:
+                if system in last_steps:
+                    turns[system] = progress / last_progress[system]
+                    curvature -= turns[system] * progress / last_steps[system]
+                steps[system], last_progress[system] = progress / curvature, progress
+            state = _advance(stored, _per_system(turns), _per_system(steps))
     raise ArithmeticError(f"No convergence within {_MAX_ITERATIONS} iterations")
 
 
 def _with_scaled_image(state: DataFrame, entries: DataFrame) -> DataFrame:
     """Add the residual ``scaled`` by the diagonal, and the product of the matrix with it."""
     state = state.withColumn("scaled", F.col("residual") / F.col("diagonal"))
-    vector = state.select("system", F.col("unknown").alias("other"), "scaled")
-    product = (
-        entries.join(vector, ["system", "other"])
-        .groupBy(*_PLACE)
-        .agg(F.sum(F.col("value") * F.col("scaled")).alias("scaled_image"))
-    )
-    return state.join(product, _PLACE)
+    terms = entries.join(state.select(F.col("unknown").alias("other"), "scaled"), "other")
+    rest = terms.groupBy("unknown").agg(F.sum(F.col("value") * F.col("scaled")).alias("rest"))
+    image = F.col("residual") + F.coalesce("rest", F.lit(0.0))
+    return state.join(rest, "unknown", "left").withColumn("scaled_image", image).drop("rest")
 
 
 def _advance(state: DataFrame, turn: Column, step: Column) -> DataFrame:
     direction = F.col("scaled") + turn * F.col("direction")
     image = F.col("scaled_image") + turn * F.col("direction_image")
     return state.select(
-        *_PLACE,
+        "system",
+        "unknown",
         "diagonal",
         (F.col("residual") - step * image).alias("residual"),
         (F.col("solution") + step * direction).alias("solution"),
@@ -142,7 +79,3 @@ def _per_system(values: Mapping[str, float]) -> Column:
     """A row's value by its system; 0, and so no move, for a solved one."""
     cases = (F.when(F.col("system") == system, value) for system, value in values.items())
     return F.coalesce(*cases, F.lit(0.0))
-
-
-# Sent along with each task, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

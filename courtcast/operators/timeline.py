@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from courtcast.operators.slices import IS_COPY, SLICE, Slices, find_slices
 
 _DAY = "_day"
+_MAX_BROADCAST_ROWS = 200_000
 
 
 @dataclass(frozen=True)
@@ -148,7 +149,7 @@ def _add_earlier_slices(
     """Complete each per-slice count with the share that lies in the key's earlier slices.
 
     That share is the count over the key minus the count over the slice, both taken on subtotals.
-    It is non-zero on at most ``days`` days per cut, which bounds the broadcast.
+    It is non-zero on at most ``days`` days per cut, and is broadcast only if that bound is small.
     """
     keys = slices.keys
     subtotals = (
@@ -168,8 +169,10 @@ def _add_earlier_slices(
             .select(place.alias("_place"), (over_key - over_slice).alias("_share"))
             .where(F.col("_share") != 0)
         )
+        if len(slices.marks) * (count.days or 1) <= _MAX_BROADCAST_ROWS:
+            shares = F.broadcast(shares)
         rows = (
-            rows.join(F.broadcast(shares), place == F.col("_place"), "left")
+            rows.join(shares, place == F.col("_place"), "left")
             .withColumn(name, F.col(name) + F.coalesce("_share", F.lit(0)))
             .drop("_place", "_share")
         )

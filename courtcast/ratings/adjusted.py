@@ -1,19 +1,17 @@
 """Opponent-adjusted ratings: a ridge regression of point margins on who played whom."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.history.games import appearances
-from courtcast.operators.joins import join_summary
-from courtcast.operators.linear_system import solve_systems
-from courtcast.sources.scratch import materialize
+from courtcast.operators.linear_system import conjugate_gradients
+from courtcast.sources.scratch import WorkingTables
 
-_HOME_EDGE = "home_edge"
 _TOTALS = ("games", "home_surplus", "margin", "home_margin")
 
 
 def opponent_adjusted_ratings(
-    games: DataFrame, penalty: float = 1.0, tolerance: float = 1e-5, max_block_teams: int = 1500
+    games: DataFrame, penalty: float = 1.0, tolerance: float = 1e-5
 ) -> DataFrame:
     """Per season and team, its ``games``, its ``rating`` and the season's ``home_edge``.
 
@@ -22,69 +20,54 @@ def opponent_adjusted_ratings(
     ratings. With a penalty of 1, ``tolerance`` is about the largest error of a rating.
 
     There are too many teams for a dense regression, so the sparse normal equations are built by
-    aggregation. Leagues of up to ``max_block_teams`` teams are eliminated in one task each. Larger
-    leagues, teams that link several leagues and the home edge are solved for iteratively.
+    aggregation and solved by conjugate gradients, one system per season.
     """
-    meetings = materialize(
-        appearances(games)
-        .groupBy("season", "league_id", "team_id", "opponent_id")
-        .agg(
-            F.count("*").alias("games"),
-            F.sum(1 - 2 * F.col("side_no")).alias("home_surplus"),
-            F.sum("margin").alias("margin"),
-            F.sum("margin_home").alias("home_margin"),
+    with WorkingTables(games.sparkSession) as work:
+        meetings = work.store(
+            appearances(games)
+            .groupBy("season", "team_id", "opponent_id")
+            .agg(
+                F.count("*").alias("games"),
+                F.sum(1 - 2 * F.col("side_no")).alias("home_surplus"),
+                F.sum("margin").alias("margin"),
+                F.sum("margin_home").alias("home_margin"),
+            )
         )
-    )
-    # As a struct, so that games without a league form a league of their own.
-    league = F.struct("league_id")
-    teams = materialize(
-        meetings.groupBy("season", "team_id").agg(
-            F.when(F.min(league) == F.max(league), F.min("league_id")).alias("league_id"),
-            *(F.sum(name).alias(name) for name in _TOTALS),
+        # The row of a whole season stands for its home edge.
+        is_edge = (F.grouping("team_id") == 1).alias("is_edge")
+        unknowns = work.store(
+            meetings.groupingSets([["season", "team_id"], ["season"]], "season", "team_id")
+            .agg(is_edge, *(F.sum(name).alias(name) for name in _TOTALS))
+            .withColumn("unknown", F.monotonically_increasing_id())
         )
-    )
-    sizes = meetings.groupBy("season", "league_id").agg(F.count_distinct("team_id").alias("size"))
-    small_leagues = sizes.where(F.col("size") <= max_block_teams)
-    blocks = (
-        join_summary(teams, small_leagues, ["season", "league_id"], "left_semi")
-        .select("season", _unknown("team_id"), "league_id")
-        .toDF("system", "unknown", "block")
-    )
-
-    solution = solve_systems(_normal_equations(meetings, teams, penalty), blocks, tolerance)
-    ratings = materialize(solution.toDF("season", "unknown", "rating"))
-    edges = ratings.where(F.col("unknown") == _HOME_EDGE)
-    return (
-        teams.withColumn("unknown", _unknown("team_id"))
-        .join(ratings, ["season", "unknown"])
-        .join(edges.select("season", F.col("rating").alias("home_edge")), "season")
-        .select("season", "team_id", "games", "rating", "home_edge")
-    )
-
+        entries = work.store(_couplings(meetings, unknowns))
+        solution = conjugate_gradients(_equations(unknowns, penalty), entries, tolerance)
+        solved = work.keep(unknowns).join(solution, "unknown")
+    edges = solved.where("is_edge").select("season", F.col("value").alias("home_edge"))
+    teams = solved.where("NOT is_edge").withColumnRenamed("value", "rating")
+    return teams.join(edges, "season").select("season", "team_id", "games", "rating", "home_edge")
 
-def _unknown(team: str) -> Column:
-    return F.col(team).cast("string")
 
+def _equations(unknowns: DataFrame, penalty: float) -> DataFrame:
+    """A game is two appearances, hence the halves for the home edge."""
+    is_edge, games = F.col("is_edge"), F.col("games")
+    return unknowns.select(
+        F.col("season").alias("system"),
+        "unknown",
+        F.when(is_edge, games / 2).otherwise(games + penalty).alias("diagonal"),
+        F.when(is_edge, F.col("home_margin") / 2).otherwise(F.col("margin")).alias("right_side"),
+    )
 
-def _normal_equations(meetings: DataFrame, teams: DataFrame, penalty: float) -> DataFrame:
-    """One system per season. A game is two appearances, hence the halves for the home edge."""
-
-    def entries(rows: DataFrame, *terms: tuple[Column, Column, Column]) -> DataFrame:
-        listed = [
-            F.struct(unknown.alias("unknown"), other.alias("other"), (1.0 * value).alias("value"))
-            for unknown, other, value in terms
-        ]
-        return rows.select(F.col("season").alias("system"), F.inline(F.array(*listed)))
 
-    team, edge, right_side = _unknown("team_id"), F.lit(_HOME_EDGE), F.lit(None).cast("string")
-    games, surplus = F.col("games"), F.col("home_surplus")
-    own = entries(
-        teams,
-        (team, team, games + penalty),
-        (team, edge, surplus),
-        (team, right_side, F.col("margin")),
-        (edge, team, surplus),
-        (edge, edge, games / 2),
-        (edge, right_side, F.col("home_margin") / 2),
+def _couplings(meetings: DataFrame, unknowns: DataFrame) -> DataFrame:
+    """The entries that tie teams to their opponents and to the home edge."""
+    teams = unknowns.where("NOT is_edge")
+    numbered = teams.select("season", "team_id", "unknown")
+    met = (
+        meetings.join(numbered, ["season", "team_id"])
+        .join(numbered.toDF("season", "opponent_id", "other"), ["season", "opponent_id"])
+        .select("unknown", "other", (-F.col("games")).alias("value"))
     )
-    return own.unionByName(entries(meetings, (team, _unknown("opponent_id"), -games)))
+    edges = unknowns.where("is_edge").select("season", F.col("unknown").alias("other"))
+    hosted = teams.join(edges, "season").select("unknown", "other", "home_surplus")
+    return met.union(hosted).union(hosted.select("other", "unknown", "home_surplus"))

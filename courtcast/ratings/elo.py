@@ -1,13 +1,13 @@
 """Elo ratings per league.
 
-Every game depends on the ratings that earlier games left, so a league is replayed in order: Spark
-sorts its games and a task streams through them, holding nothing but the current ratings.
-
-A league too large for one task is cut into slices of time that are replayed side by side from
-guessed opening ratings. The guesses are then corrected from the earlier slices' results and the
-replay is repeated until they stop moving. This is the parareal scheme (Lions, Maday and Turinici,
-2001): pass ``n`` makes at least the first ``n`` slices exact, and because Elo forgets its starting
-point the others usually settle much sooner.
+Every game depends on the ratings that earlier games left, so games are replayed in order: Spark
+sorts them and a task streams through, holding nothing but the current ratings.
+
+A league is as many slices of time as its size calls for, and all slices are replayed side by side.
+The first opens with the initial ratings. The openings of later ones are guessed and then corrected
+from the earlier slices' results, and a slice is replayed again only if its opening has moved. This
+is the parareal scheme (Lions, Maday and Turinici, 2001): pass ``n`` makes at least the first ``n``
+slices exact, and because Elo forgets its starting point the others usually settle much sooner.
 """
 
 import math
@@ -21,12 +21,16 @@ from pyspark.sql.types import StructType
 
 from courtcast.history.games import FIXTURE, GAME_ORDER, SIDES, appearances
 from courtcast.operators.slices import IS_COPY, SLICE, find_slices
-from courtcast.sources.scratch import materialize
+from courtcast.sources.scratch import WorkingTables, materialize
+from courtcast.sources.tables import empty_table
 
 _LEAGUE_SLICE = ["league_id", SLICE]
+_STINTS = (
+    f"league_id bigint, {SLICE} int, team_id bigint, opening double, closing double, "
+    "retained double, corrected double"
+)
+# Rounding alone moves a rating by about this much.
 _SETTLED = 1e-10
-# Slices cost several replays, so they pay only for much larger keys than a window's do.
-_MIN_FACTOR = 30
 
 
 @dataclass(frozen=True)
@@ -45,18 +49,24 @@ def elo_ratings(games: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
     A team has its own rating in each league it plays in, and ratings carry across seasons.
     """
     games = materialize(games.select(*FIXTURE, "league_id", "margin_home"))
-    slices = find_slices(games, games.count(), ["league_id"], GAME_ORDER, min_factor=_MIN_FACTOR)
-    unsliced = _from_initial(games.withColumn(SLICE, F.lit(0)), rules)
-    if slices is None:
-        rated = _replay(unsliced, rules)
-    else:
-        sliced = slices.assign(games.where(slices.is_hot)).drop(IS_COPY)
-        rated = _replay(unsliced.where(~slices.is_hot), rules).unionByName(_settle(sliced, rules))
+    slices = find_slices(games, games.count(), ["league_id"], GAME_ORDER)
+    games = slices.assign(games).drop(IS_COPY) if slices else games.withColumn(SLICE, F.lit(0))
+    rated = _replay(_opened(games, _settled_stints(games, rules), rules), rules)
     return rated.select(*FIXTURE, "league_id", "elo_home", "elo_away", "elo_prob")
 
 
-def _from_initial(games: DataFrame, rules: EloRules) -> DataFrame:
-    return games.withColumns({f"opening_{side}": F.lit(rules.initial) for side in SIDES})
+def _opened(games: DataFrame, stints: DataFrame, rules: EloRules) -> DataFrame:
+    """Add both sides' ratings at the start of the game's slice; the initial one if unknown."""
+    for side in SIDES:
+        team = f"team_id_{side}"
+        stint = F.struct(*_LEAGUE_SLICE, F.col("team_id").alias(team)).alias("_stint")
+        matches = F.struct(*_LEAGUE_SLICE, team) == F.col("_stint")
+        games = (
+            games.join(stints.select(stint, "corrected"), matches, "left")
+            .withColumn(f"opening_{side}", F.coalesce("corrected", F.lit(rules.initial)))
+            .drop("_stint", "corrected")
+        )
+    return games
 
 
 def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
@@ -92,24 +102,27 @@ def _replay(games: DataFrame, rules: EloRules) -> DataFrame:
     )
 
 
-def _settle(games: DataFrame, rules: EloRules) -> DataFrame:
-    """Replay sliced leagues until each slice opens with the ratings that the earlier ones leave."""
-    games = materialize(games)
-    opened = _from_initial(games, rules)
-    for _ in range(games.agg(F.max(SLICE)).first()[0]):
-        openings = materialize(_corrected_openings(_stints(_replay(opened, rules), rules), rules))
-        opened = games
-        for side in SIDES:
-            team = f"team_id_{side}"
-            of_side = openings.select(
-                F.struct(*_LEAGUE_SLICE, F.col("team_id").alias(team)).alias("_stint"),
-                F.col("corrected").alias(f"opening_{side}"),
-            )
-            matches = F.struct(*_LEAGUE_SLICE, team) == F.col("_stint")
-            opened = opened.join(of_side, matches, "left").drop("_stint")
-        if openings.where(F.abs(F.col("corrected") - F.col("opening")) > _SETTLED).isEmpty():
-            break
-    return _replay(opened, rules)
+def _settled_stints(games: DataFrame, rules: EloRules) -> DataFrame:
+    """The rating with which each team enters each slice of a league that has several."""
+
+    def among(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+        # As a struct, so that games without a league form a league of their own.
+        listed = others.select(F.struct(*keys).alias("_listed")).distinct()
+        return rows.join(listed, F.struct(*keys) == F.col("_listed"), how)
+
+    stints = empty_table(games.sparkSession, _STINTS)
+    moved = games.where(F.col(SLICE) > 0)
+    pending = among(games, moved, ["league_id"], "left_semi")
+    with WorkingTables(games.sparkSession) as work:
+        while not moved.isEmpty():
+            replayed = _stints(_replay(_opened(pending, stints, rules), rules), rules)
+            unmoved = among(stints, moved, _LEAGUE_SLICE, "left_anti").drop("corrected")
+            corrected = _corrected_openings(unmoved.unionByName(replayed), rules)
+            superseded, stints = stints, work.store(corrected)
+            work.release(superseded)
+            moved = stints.where(F.abs(F.col("corrected") - F.col("opening")) > _SETTLED)
+            pending = among(games, moved, _LEAGUE_SLICE, "left_semi")
+        return work.keep(stints)
 
 
 def _stints(rated: DataFrame, rules: EloRules) -> DataFrame:

@@ -3,6 +3,7 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
@@ -13,7 +14,6 @@ from courtcast.models.leagues import score_by_league
 from courtcast.models.scaling import standardize
 from courtcast.models.settings import Boosting, Forest
 from courtcast.models.tuning import SearchSpace, tune_ensemble
-from courtcast.operators.slices import MIN_SLICE_ROWS_SETTING
 from courtcast.plans import models as queries
 from courtcast.plans.inputs import Inputs
 from tests.support import (
@@ -24,7 +24,6 @@ from tests.support import (
     log_loss,
     pairwise_auc,
     run_sql,
-    settings,
     values,
 )
 
@@ -125,18 +124,37 @@ def test_a_saved_model_replaces_the_old_one_and_scores_exactly(
 ):
     for model in (classifiers.fit_forest(train, SMALL_FOREST), ensemble):
         classifiers.save_model(spark, model, str(tmp_path))
-    (tmp_path / "v000003" / "metadata").mkdir(parents=True)
+    (tmp_path / "_writing-stopped" / "metadata").mkdir(parents=True)
     loaded = classifiers.load_model(spark, str(tmp_path))
     assert_same_rows(*(classifiers.score(m, held_out) for m in (loaded, ensemble)), tolerance=0)
     mean = classifiers.training_mean(loaded, "market_prob")
     assert mean == pytest.approx(local(train).market_prob.mean(), abs=1e-12)
 
 
-def test_a_fit_does_not_depend_on_how_its_rows_lie(ensemble, train, held_out):
-    again = classifiers.fit_ensemble(train.repartition(5), SMALL_ENSEMBLE)
+@pytest.mark.parametrize("cores", [2, 64])
+def test_a_fit_depends_neither_on_the_cores_nor_on_how_its_rows_lie(
+    ensemble, train, held_out, monkeypatch, cores
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+    again = classifiers.fit_ensemble(train.repartition(cores), SMALL_ENSEMBLE)
     assert_same_rows(classifiers.score(again, held_out), classifiers.score(ensemble, held_out))
 
 
+def test_the_full_size_settings_reach_the_estimators(train, monkeypatch):
+    monkeypatch.setattr(classifiers, "fit_estimator", lambda estimator, _rows: estimator)
+    _, alone, _ = classifiers.fit_boosted(train).stages
+    _, _, boosted, forest, vote = classifiers.fit_ensemble(train).stages
+
+    def chosen(stage, *names):
+        return [stage.getOrDefault(name) for name in names]
+
+    names = "maxIter", "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy", "seed"
+    assert chosen(alone, *names) == [500, 3, 0.02, 0.7, "0.7", 42]
+    assert chosen(boosted, *names) == [300, 4, 0.03, 0.8, "0.8", 42]
+    assert chosen(forest, "numTrees", "maxDepth", *names[-2:]) == [200, 6, "sqrt", 42]
+    assert chosen(vote, "weights") == [[1, 3, 2]] and SearchSpace().folds == 5
+
+
 def test_importances_are_ranked_shares_and_a_constant_has_none(spark, train):
     model = classifiers.fit_boosted(train.withColumn("pace_diff", F.lit(1.0)), SMALL_BOOSTING)
     ranked = classifiers.feature_importance(spark, model).toPandas().set_index("feature")
@@ -158,12 +176,11 @@ def test_nothing_is_scored_without_both_classes(spark, train, held_out, kept):
     assert tune_ensemble(train).best is None
 
 
-@pytest.mark.parametrize("min_slice_rows", [12, 1_000_000], ids=["sharded", "whole"])
-def test_each_league_gets_its_own_optimum_or_the_pooled_one(spark, train, held_out, min_slice_rows):
+@pytest.mark.parametrize("shard_rows", [60, 1_000_000], ids=["many shards", "one shard"])
+def test_each_league_gets_its_own_optimum_or_the_pooled_one(spark, train, held_out, shard_rows):
     never_lost = train.agg(F.min("league_id")).first()[0]
     train = train.where((F.col("league_id") != never_lost) | (F.col("home_win") == 1))
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: str(min_slice_rows)}):
-        scored = local(score_by_league(train, held_out))
+    scored = local(score_by_league(train, held_out, shard_rows))
     assert len(scored) == held_out.count()
     assert set(scored.model_scope) == {"league", "pooled"}
     everyone = local(train)
@@ -177,10 +194,14 @@ def test_each_league_gets_its_own_optimum_or_the_pooled_one(spark, train, held_o
 def test_newton_steps_recover_from_a_bad_start():
     inputs = newton.with_intercept(np.array([[-2.0], [-1.0], [1.0], [2.0]]))
     labels = np.array([0, 0, 1, 1])
-    search = newton.start_search(np.array([-3.0, 12.0]))
-    for _ in range(60):
-        search = newton.advance(search, newton.loss_terms(inputs, labels, search["weights"]))
-    np.testing.assert_allclose(search["weights"], newton.solve(inputs, labels), atol=1e-9)
+
+    def solved_from(*start):
+        search = newton.start_search(np.array(start))
+        for _ in range(60):
+            search = newton.advance(search, newton.loss_terms(inputs, labels, search["weights"]))
+        return search["weights"]
+
+    np.testing.assert_allclose(solved_from(-3.0, 12.0), solved_from(0.0, 0.0), atol=1e-9)
 
 
 def test_ablation_refits_without_each_feature(train, held_out):
@@ -241,6 +262,7 @@ def test_walk_forward_validation_of_the_ensemble(spark, sample_dir):
     market = run_sql(sample_dir, "market_fold_metrics").sort_by("fold").to_pandas()
     assert folds.iloc[:, :3].equals(market.iloc[:, :3])
     assert (folds.log_loss < market.log_loss + 0.06).all()
+    assert (folds.roc_auc > market.roc_auc - 0.06).all()
 
 
 def test_calibration_keeps_the_order_and_the_quality(train, held_out):
