@@ -29,7 +29,8 @@ def market_edges(
 ) -> DataFrame:
     """Add ``model_prob``, ``edge``, ``pick``, ``in_range`` and ``is_bet`` to a training set.
 
-    Only test rows get a forecast, since a model has seen the others. Bets are on the home team.
+    Only test rows keep their forecast, since a model has seen the others. Bets are on the home
+    team. The forecaster is applied to all of ``dataset``, so give a costly one only test rows.
     """
     is_test = F.col("data_split") == "test"
     forecast, market = F.col("model_prob"), F.col("market_prob")

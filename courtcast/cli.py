@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast import plans
+from courtcast.betting.dashboard import forecast_dashboard
 from courtcast.defaults import SEASONS, SPLIT_DATE
 from courtcast.features.store import FeatureStore
 from courtcast.functions.dates import start_of_day
@@ -19,7 +20,7 @@ from courtcast.models.classifiers import load_model, score
 from courtcast.models.dataset import split_rows
 from courtcast.plans.inputs import Inputs
 from courtcast.session import open_session
-from courtcast.sources.versions import overwrite_parquet
+from courtcast.sources.outputs import overwrite_parquet, require_output
 from courtcast.streaming import landed
 
 _SHOWN_ROWS = 50
@@ -43,7 +44,7 @@ _OPTIONS = {
     "table": {"help": "the stored table to keep current"},
     "progress": {"help": "folder where a stream saves its progress"},
     "output": {"help": "where to store the result"},
-    "rejects": {"help": "where to store the answers that cannot be decoded"},
+    "rejects": {"help": "where to store the rows that are left out"},
     "seasons": {"nargs": "+", "help": "seasons to collect, such as 2023-24"},
     "season_lag": {"type": int, "help": "1 attaches the previous season's ratings"},
     "day": {"type": date.fromisoformat, "help": "the day of the games, as yyyy-mm-dd"},
@@ -71,9 +72,9 @@ def dataset(spark, history_path, output):
     history.export_dataset(spark, history_path, output)
 
 
-def features(spark, history_path, output=None):
+def features(spark, history_path, output=None, rejects=None):
     """Build the full feature table."""
-    _deliver(history.load_stored_games(spark, history_path).feature_table(), output)
+    _deliver(history.load_stored_games(spark, history_path, rejects).feature_table(), output)
 
 
 def refresh(spark, data, table, since=None):
@@ -98,10 +99,35 @@ def tune(spark, data, model, output=None):
     _deliver(training.tune_and_save(train_rows, model), output)
 
 
-def predict(spark, data, day, history_path, model, cache, refresh_odds=False, output=None):
-    """Forecast a day's games with the saved model."""
-    games = prediction.predict(Inputs(spark, data), day, history_path, model, cache, refresh_odds)
-    _deliver(games if output else games.select("report_line"), output)
+def dashboard(spark, reports, output=None):
+    """Roll the forecasts of a training run up by league, season and month."""
+    forecasts = spark.read.parquet(require_output(spark, f"{reports}/forecasts"))
+    _deliver(forecast_dashboard(forecasts), output)
+
+
+def predict(
+    spark, data, day, history_path, model, cache, refresh_odds=False, output=None, rejects=None
+):
+    """Forecast a day's games with the saved model, and print a line for each or store them."""
+    paths = history_path, model, cache
+    games = prediction.predict(Inputs(spark, data), day, *paths, refresh_odds, rejects_path=rejects)
+    if output:
+        overwrite_parquet(games, output)
+    else:
+        for game in games.orderBy("game_id").select("report_line").toLocalIterator():
+            print(game.report_line)
+
+
+def settle(spark, data, model, reports, output=None):
+    """Settle the signals that the saved model gives on all past scoreboard days."""
+    inputs, forecaster = Inputs(spark, data), partial(score, load_model(spark, model))
+    bets = prediction.settle_past_signals(inputs, inputs.rated_games(), forecaster, reports)
+    _deliver(bets, output)
+
+
+def archive(spark, data, output, rejects=None):
+    """Store each scheduled game's closing lines from the live feed."""
+    odds.archive_feed(Inputs(spark, data), output, rejects)
 
 
 def decode(spark, data, rejects, output=None):
@@ -117,7 +143,7 @@ def stream(spark, job, data, table, progress, interval=None):
 def signals(spark, data, day, model, table, progress, interval=None):
     """Score each arriving quote for a day's games with the saved model."""
     inputs, forecaster = Inputs(spark, data), partial(score, load_model(spark, model))
-    job = landed.bet_signals(inputs, table, inputs.snapshot_form(), day, forecaster)
+    job = landed.bet_signals(inputs, table, inputs.rated_games(), day, forecaster)
     job.start(progress, interval).awaitTermination()
 
 
@@ -139,7 +165,10 @@ _COMMANDS = (
     refresh,
     train,
     tune,
+    dashboard,
     predict,
+    settle,
+    archive,
     decode,
     stream,
     signals,
@@ -153,7 +182,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = options.pop("command", None)
     if command is None:
         for name, run in plans.catalog().items():
-            print(f"{name}: {inspect.getdoc(run)}")
+            print(f"{name}: {inspect.getdoc(run).splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("courtcast").setLevel(logging.INFO)

@@ -10,6 +10,7 @@ MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
 _SECONDS_PER_DAY = 86_400
 _ISO_DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _ISO_INSTANT = rf"\A({_ISO_DAY}T\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_BASIC_INSTANT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
 
 
 def parse_day(text: Column) -> Column:
@@ -19,7 +20,12 @@ def parse_day(text: Column) -> Column:
 
 
 def parse_instant(text: Column) -> Column:
-    """An ISO 8601 date and time as a timestamp, else null. Without an offset it is UTC."""
+    """An ISO 8601 date and time as a timestamp, else null. Without an offset it is UTC.
+
+    Both the extended form and the basic one, without dashes and colons, are read.
+    """
+    text = F.regexp_replace(text, rf"{_BASIC_INSTANT}(\d\d)", "$1-$2-$3T$4:$5:$6")
+    text = F.regexp_replace(text, _BASIC_INSTANT, "$1-$2-$3T$4:$5")
     minute, seconds, offset = (
         F.nullif(F.regexp_extract(text, _ISO_INSTANT, group), F.lit("")) for group in (1, 2, 3)
     )

@@ -103,21 +103,22 @@ def appearances(
 
     Adds ``side``, ``side_no`` (0 at home), ``team_id``, ``opponent_id``, the team's ``margin``,
     ``win`` (1 if it outscored the opponent) and its values of ``own``, which ``column_of`` finds
-    in the game.
+    in the game and which take the place of a column of the same name.
     """
 
     def view(side_no: int) -> Column:
         side, other = SIDES[side_no], SIDES[1 - side_no]
         margin = -F.col("margin_home") if side_no else F.col("margin_home")
-        return F.struct(
-            F.lit(side).alias("side"),
-            F.lit(side_no).alias("side_no"),
-            F.col(f"team_id_{side}").alias("team_id"),
-            F.col(f"team_id_{other}").alias("opponent_id"),
-            margin.alias("margin"),
-            (margin > 0).cast("int").alias("win"),
-            *(F.col(column_of(name, side)).alias(name) for name in own),
-        )
+        columns = {
+            "side": F.lit(side),
+            "side_no": F.lit(side_no),
+            "team_id": F.col(f"team_id_{side}"),
+            "opponent_id": F.col(f"team_id_{other}"),
+            "margin": margin,
+            "win": (margin > 0).cast("int"),
+            **{name: F.col(column_of(name, side)) for name in own},
+        }
+        return F.struct(*(value.alias(name) for name, value in columns.items()))
 
     return games.select("*", F.inline(F.array(view(0), view(1))))
 

@@ -4,16 +4,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.defaults import SEASONS
 from courtcast.features.form import FormOptions
-from courtcast.features.table import full_feature_table
+from courtcast.features.table import full_feature_table, game_features
 from courtcast.functions.dates import utc_day
 from courtcast.history.games import load_games, undated_rows, wide_games
 from courtcast.history.logs import attach_ratings, read_history, rows_per_season, select_logs
-from courtcast.jobs.reports import warn_about
+from courtcast.jobs.reports import set_aside
 from courtcast.sources import schemas
 from courtcast.sources.csv import overwrite_csv
 from courtcast.sources.keyed import KeyedTable
@@ -41,9 +41,13 @@ class StoredGames:
     undated: DataFrame
 
     def feature_table(self, options: FormOptions = FormOptions()) -> DataFrame:
-        """The full feature table, from which both training and prediction start."""
+        """The model's features with both sides' box scores, ratings, rest and form."""
         return full_feature_table(self.games, options)
 
+    def features(self, options: FormOptions = FormOptions()) -> DataFrame:
+        """Just the model's features, for which only the columns that they need are moved."""
+        return game_features(self.games, options)
+
 
 def collect_history(
     tables: Tables, history_path: str, seasons: Sequence[str] = SEASONS, season_lag: int = 0
@@ -54,9 +58,12 @@ def collect_history(
     """
     logs = select_logs(tables.read("team_game_logs"), seasons)
     ratings = tables.read_or_empty("season_ratings")
-    overwrite_csv(attach_ratings(spread(logs, "log_id"), ratings, season_lag), history_path)
+    history, written = attach_ratings(spread(logs, "log_id"), ratings, season_lag), Observation()
+    per_season = (F.count_if(F.col("season") == season).alias(season) for season in seasons)
+    overwrite_csv(history.observe(written, *per_season), history_path)
 
-    logged, rated = rows_per_season(logs, seasons), rows_per_season(ratings, seasons)
+    logged = {season: count for season, count in written.get.items() if count}
+    rated = rows_per_season(ratings, seasons)
     report = Collected(
         rows=sum(logged.values()),
         seasons_without_logs=[season for season in seasons if season not in logged],
@@ -75,12 +82,14 @@ def export_dataset(spark: SparkSession, history_path: str, dataset_path: str) ->
     overwrite_csv(wide_games(read_history(spark, history_path)), dataset_path)
 
 
-def load_stored_games(spark: SparkSession, history_path: str) -> StoredGames:
-    """Parse the CSV history once, report its undated rows and pair the others into games."""
+def load_stored_games(
+    spark: SparkSession, history_path: str, rejects_path: str | None = None
+) -> StoredGames:
+    """Parse the CSV history once, set its undated rows aside and pair the others into games."""
     unused = ("team_name", "rating_team_name", "season_type", "fetched_at")
     history = materialize(read_history(spark, history_path).drop(*unused))
-    undated = undated_rows(history)
-    warn_about(undated, "history rows have no readable day and are left out", "log_id")
+    problem = "history rows have no readable day and are left out"
+    undated = set_aside(undated_rows(history), problem, "undated_logs", rejects_path)
     return StoredGames(history, load_games(history), undated)
 
 
@@ -110,5 +119,4 @@ def upsert_history(history: DataFrame, path: str) -> DataFrame:
             first, last = (F.timestamp_micros(F.lit(micros)) for micros in span)
             table.upsert(history.where(fetched_at.between(first, last)), name)
             logger.info("Merged delivery %s into %s", name, path)
-    table.compact()
     return table.read()

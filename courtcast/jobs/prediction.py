@@ -1,4 +1,4 @@
-"""The prediction job: one day's games scored with the saved model."""
+"""Scoring announced games with the saved model: one day's, or all past days' as a backtest."""
 
 from datetime import date
 from functools import partial
@@ -6,16 +6,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtcast.betting import settlement
 from courtcast.betting.edges import BetRules
-from courtcast.features.form import FormOptions
+from courtcast.defaults import SPLIT_DATE
+from courtcast.features.form import FormOptions, role_form
+from courtcast.features.table import RATED_GAME_COLUMNS
+from courtcast.functions.dates import utc_day
 from courtcast.jobs.history import load_stored_games
-from courtcast.jobs.reports import warn_about
+from courtcast.jobs.reports import publish_reports, set_aside
 from courtcast.market.cache import cached_odds
+from courtcast.market.live import closing_probabilities, usable_polls
 from courtcast.models.classifiers import load_model, score, training_mean
+from courtcast.models.forecasters import Forecaster
 from courtcast.serving import slate
 from courtcast.serving.injuries import injury_scores
 from courtcast.serving.report import forecast_slate
-from courtcast.serving.snapshots import team_snapshots, with_features
+from courtcast.serving.snapshots import (
+    SNAPSHOT_FORM,
+    replay_features,
+    slate_snapshots,
+    with_features,
+)
 from courtcast.sources.scratch import materialize
 from courtcast.sources.tables import Tables
 
@@ -29,6 +40,7 @@ def predict(
     refresh_odds: bool = False,
     options: FormOptions = FormOptions(),
     rules: BetRules = BetRules(),
+    rejects_path: str | None = None,
 ) -> DataFrame:
     """Winners, edges, bet signals and report lines for the games of ``day``.
 
@@ -36,12 +48,45 @@ def predict(
     odds is scored with the mean market probability of the model's training rows.
     """
     model = load_model(tables.spark, model_path)
-    features = load_stored_games(tables.spark, history_path).feature_table(options)
+    played = load_stored_games(tables.spark, history_path, rejects_path).games
+    announced = slate.games_of_day(tables.read("scoreboard"), day)
+    snapshots = slate_snapshots(played, day, announced, options)
     odds = cached_odds(tables, f"{cache_path}/{day.isoformat()}", day, refresh_odds)
-    games = add_history(market_slate(tables, day, odds), team_snapshots(features, day))
+    games = add_history(market_slate(tables, day, odds), snapshots, rejects_path)
     return forecast_slate(games, partial(score, model), training_mean(model, "market_prob"), rules)
 
 
+def settle_past_signals(
+    tables: Tables,
+    played: DataFrame,
+    forecaster: Forecaster,
+    reports_path: str,
+    first_day: date = SPLIT_DATE,
+    rules: BetRules = BetRules(),
+) -> DataFrame:
+    """The signal that ``predict`` gives on each scoreboard day, settled against the rated games.
+
+    All days are replayed in one job. Each game shows the closing probability beside the one that
+    was bet at, and a summary of home and away bets is stored as the report ``live_bets``.
+    """
+    scoreboard = tables.read("scoreboard").where(F.col("game_date") >= first_day)
+    announced = slate.announced_games(scoreboard).drop("source_pos")
+    games = replay_features(announced, role_form(played, SNAPSHOT_FORM, RATED_GAME_COLUMNS))
+    events = tables.read_or_empty("odds_events")
+    polls = usable_polls(events, utc_day(F.col("fetched_at")).alias("game_date"))
+    games = slate.with_live_odds(slate.with_names(games, tables.read("teams")), polls)
+    games = materialize(games.join(closing_probabilities(events), "event_id", "left"))
+
+    bets = settlement.settle(settlement.live_signals(games, forecaster, rules), played).select(
+        *("game_date", "game_id", "odds_pos", "home_moneyline", "away_moneyline"),
+        *("fair_home_prob", "close_prob", "margin_home", "model_prob", "edge"),
+        *("bet_signal", "outcome", "profit"),
+    )
+    bets = materialize(bets)
+    publish_reports({"live_bets": settlement.summary_by_side(bets)}, reports_path)
+    return bets
+
+
 def named_slate(tables: Tables, day: date) -> DataFrame:
     """The games announced for ``day``, with their teams' names."""
     games = slate.games_of_day(tables.read("scoreboard"), day)
@@ -54,8 +99,11 @@ def market_slate(tables: Tables, day: date, odds: DataFrame) -> DataFrame:
     return slate.with_injuries(slate.with_live_odds(named_slate(tables, day), odds), scores, day)
 
 
-def add_history(games: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Store a slate with its features, and report the games that cannot be forecast."""
+def add_history(
+    games: DataFrame, snapshots: DataFrame, rejects_path: str | None = None
+) -> DataFrame:
+    """Store a slate with its features, and set aside the games that cannot be forecast."""
     games = materialize(with_features(games, snapshots))
-    warn_about(games.where(~F.col("has_history")), "games lack a team's history", "game_id")
+    lacking = games.where(~F.col("has_history")).select("game_id", *slate.SLATE_TEAM.values())
+    set_aside(lacking, "games lack a team's history", "games_without_history", rejects_path)
     return games

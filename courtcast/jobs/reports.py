@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame
 
 from courtcast.models.concurrency import side_by_side
 from courtcast.sources.csv import overwrite_csv, read_csv
+from courtcast.sources.outputs import overwrite_parquet
+from courtcast.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
-_IDS_IN_A_WARNING = 10
 
+def set_aside(rows: DataFrame, problem: str, name: str, rejects_path: str | None) -> DataFrame:
+    """Store all ``rows`` that have a problem as Parquet, log how many lie where, and return them.
 
-def warn_about(rows: DataFrame, problem: str, id_column: str) -> None:
-    """Log how many ``rows`` have a problem, with the lowest ids as a lead for looking into it."""
-    if count := rows.count():
-        lowest = rows.select(id_column).orderBy(id_column).take(_IDS_IN_A_WARNING)
-        ids = ", ".join(str(row[id_column]) for row in lowest)
-        logger.warning("%d %s, starting with %s %s", count, problem, id_column, ids)
+    They replace ``<rejects_path>/<name>``. Without a path they last until the application ends.
+    """
+    path = f"{rejects_path or scratch_folder(rows.sparkSession)}/{name}"
+    stored = overwrite_parquet(rows, path)
+    if count := stored.count():
+        logger.warning("%d %s; they are listed in %s", count, problem, path)
+    return stored
 
 
 def publish_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -65,16 +65,18 @@ def merge_odds(
 
     Args:
         devig: remove the bookmaker's margin from ``market_prob``, which needs both moneylines.
-        dedup: use only a game's last landed quote. By default each quote gives a row.
+        dedup: use only a game's last landed quote that gives a probability. By default each
+            quote gives a row.
     """
+    home, away = F.col("moneyline_home"), F.col("moneyline_away")
+    chance = fair_probability(home, away) if devig else market_probability(home)
     quotes = resolve_odds(odds, aliases)
     named = name_teams(games, teams)
     if dedup:
-        merged = join_summary(named, last_per_key(quotes, _MATCH, ["odds_id"]), _MATCH)
+        last_usable = last_per_key(quotes.where(chance.isNotNull()), _MATCH, ["odds_id"])
+        merged = join_summary(named, last_usable, _MATCH)
     else:
         merged = named.join(quotes, _MATCH, "left")
-    home, away = F.col("moneyline_home"), F.col("moneyline_away")
-    chance = fair_probability(home, away) if devig else market_probability(home)
     return merged.select(
         *games.columns,
         "home_team_name",

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.dates import on_utc_day
-from courtcast.functions.numbers import is_finite
+from courtcast.functions.numbers import finite_or_null, is_finite
 from courtcast.functions.odds import fair_probability
 from courtcast.operators.latest import last_per_key
 from courtcast.operators.timeline import Timeline, previous
@@ -16,13 +16,13 @@ WINNER_MARKET = "h2h"
 POLL_ORDER = ("fetched_at", "source_pos")
 
 
-def usable_polls(events: DataFrame) -> DataFrame:
+def usable_polls(events: DataFrame, *carried: Column) -> DataFrame:
     """Each poll's moneylines and fair probabilities from its first bookmaker with a winner market.
 
     A poll is dropped if that bookmaker lacks either price; later ones are not tried. There is no
-    shuffle, so this serves streams as well.
+    shuffle, so this serves streams as well. ``carried`` are further columns of a poll to return.
     """
-    offering = F.filter("bookmakers", lambda book: _winner_market(book).isNotNull())
+    offering = F.filter("bookmakers", lambda book: _last_market(book).isNotNull())
     home, away = F.col("home_moneyline"), F.col("away_moneyline")
     return events.select(
         "source_pos",
@@ -31,6 +31,7 @@ def usable_polls(events: DataFrame) -> DataFrame:
         "commence_time",
         F.col("home_team").alias("home_team_name"),
         F.col("away_team").alias("away_team_name"),
+        *carried,
         F.inline(_complete_prices(F.slice(offering, 1, 1))),
     ).withColumns(
         {
@@ -71,7 +72,7 @@ def closing_consensus(events: DataFrame) -> DataFrame:
         return fair_probability(price["home_moneyline"], price["away_moneyline"])
 
     prices = F.filter(_complete_prices(F.col("bookmakers")), lambda p: chance(p).isNotNull())
-    polls = _before_start(events).select("event_id", *POLL_ORDER, prices.alias("prices"))
+    polls = before_start(events).select("event_id", *POLL_ORDER, prices.alias("prices"))
     closing = (
         last_per_key(polls, ["event_id"], POLL_ORDER)
         .withColumn("books", F.size("prices"))
@@ -93,7 +94,7 @@ def closing_consensus(events: DataFrame) -> DataFrame:
 
 def line_movement(events: DataFrame) -> DataFrame:
     """Per event, how the fair home probability moved from its first quote to the start."""
-    series = quotes(_before_start(events)).select("event_id", *POLL_ORDER, "fair_home_prob")
+    series = quotes(before_start(events)).select("event_id", *POLL_ORDER, "fair_home_prob")
     steps = Timeline.of(materialize(series)).measure(
         ["event_id"], POLL_ORDER, {"previous_prob": previous("fair_home_prob")}
     )
@@ -109,13 +110,27 @@ def line_movement(events: DataFrame) -> DataFrame:
     )
 
 
-def _before_start(events: DataFrame) -> DataFrame:
+def closing_probabilities(events: DataFrame) -> DataFrame:
+    """Per event, just the ``close_prob`` of ``line_movement``."""
+    by_event = quotes(before_start(events)).groupBy("event_id")
+    return by_event.agg(last_quoted("fair_home_prob").alias("close_prob"))
+
+
+def before_start(events: DataFrame) -> DataFrame:
+    """The polls that were fetched no later than their game began."""
     return events.where(F.col("fetched_at") <= F.col("commence_time"))
 
 
-def _winner_market(book: Column) -> Column:
-    """A bookmaker's last winner market, or null."""
-    markets = F.filter(book["markets"], lambda market: market["key"] == WINNER_MARKET)
+def first_offered_point(market: str, outcome: Column) -> Column:
+    """A poll's finite spread or total for an outcome, at the first bookmaker with that market."""
+    offered = F.array_compact(F.transform("bookmakers", lambda book: _last_market(book, market)))
+    named = F.filter(F.get(offered, 0)["outcomes"], lambda item: item["name"] == outcome)
+    return finite_or_null(F.try_element_at(named, F.lit(-1))["point"])
+
+
+def _last_market(book: Column, key: str = WINNER_MARKET) -> Column:
+    """A bookmaker's last market of one kind, or null."""
+    markets = F.filter(book["markets"], lambda market: market["key"] == key)
     return F.try_element_at(markets, F.lit(-1))
 
 
@@ -125,7 +140,7 @@ def _complete_prices(books: Column) -> Column:
 
     def prices(book: Column) -> Column:
         def price_of(team: Column) -> Column:
-            named = F.filter(_winner_market(book)["outcomes"], lambda item: item["name"] == team)
+            named = F.filter(_last_market(book)["outcomes"], lambda item: item["name"] == team)
             return F.try_element_at(named, F.lit(-1))["price"]
 
         return F.struct(

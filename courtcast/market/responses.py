@@ -1,12 +1,18 @@
 """Archived raw answers of the odds feed, decoded from JSON."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.functions.dates import parse_instant
 from courtcast.sources import schemas
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
+# An object or a list under any name but those of the feed's three lists.
+_UNEXPECTED_CONTAINER = r'(?<!"bookmakers|"markets|"outcomes)"\s*:\s*[\[{]'
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -16,7 +22,10 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     wrapped = F.concat(F.lit('{"events":'), "payload", F.lit(',"ended":true}'))
     layout = f"events array<{schemas.FEED_EVENT}>, ended boolean, broken string"
     decoded = responses.select("*", F.inline(F.array(F.from_json(wrapped, layout, _STRICT_JSON))))
-    events = F.when(F.col("ended") & F.col("broken").isNull(), F.col("events"))
+    # Text that goes on after the array may fit into the object or into a list, but never into both.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1
+    is_sound = F.col("ended") & F.col("broken").isNull() & is_one_value & ~_has_container_as_text()
+    events = F.when(is_sound, F.col("events"))
     return decoded.withColumn("events", events).drop("ended", "broken")
 
 
@@ -57,3 +66,14 @@ def flat_prices(decoded: DataFrame) -> DataFrame:
         "outcome.price",
         "outcome.point",
     )
+
+
+def _has_container_as_text() -> Column:
+    """Whether a text field holds an object or a list, which Spark would pass on as its JSON.
+
+    Only the rare payload with an unexpected container anywhere is decoded a second time.
+    """
+    layout = f"array<{schemas.FEED_EVENT.replace('string', 'variant')}>"
+    known_fields = F.to_json(F.from_json("payload", layout))
+    is_suspect = F.col("payload").rlike(_UNEXPECTED_CONTAINER)
+    return is_suspect & known_fields.rlike(r"(?<!\\)" + _UNEXPECTED_CONTAINER)

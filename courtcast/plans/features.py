@@ -24,7 +24,8 @@ REFRESH_DAY = date(2024, 3, 1)
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 13 pre-game history features of every game, built from the stored history."""
-    return full_feature_table(spark, data_dir).select(*FEATURE_COLUMNS)
+    stored = load_stored_games(spark, Inputs(spark, data_dir).store_history())
+    return stored.features().select(*FEATURE_COLUMNS)
 
 
 def full_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.defaults import SLATE_DAY
-from courtcast.history.games import FIXTURE, GAME_ORDER
-from courtcast.jobs.odds import decode_archive, merge_landed_odds
+from courtcast.history.games import FIXTURE, GAME_KEY, GAME_ORDER
+from courtcast.jobs.odds import archive_feed, decode_archive, merge_landed_odds
 from courtcast.market import historical, live, responses
 from courtcast.market.cache import cached_odds
 from courtcast.models import validation
 from courtcast.models.dataset import ROW_IDS
 from courtcast.operators import metrics
+from courtcast.operators.latest import last_per_key
 from courtcast.operators.ranking import top_rows
 from courtcast.plans.inputs import Inputs
 from courtcast.sources.scratch import scratch_folder
@@ -27,10 +28,11 @@ def merge_odds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fair_closing_odds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every game exactly once, with its last landed quote and the margin-free home probability."""
+    """Every game once, by its last landed logs, with its last usable quote free of the margin."""
     inputs = Inputs(spark, data_dir)
     tables = map(inputs.read, ("historical_odds", "teams", "team_aliases"))
-    merged = historical.merge_odds(inputs.games(), *tables, devig=True, dedup=True)
+    games = last_per_key(inputs.games().select(*FIXTURE), ["game_id"], GAME_KEY)
+    merged = historical.merge_odds(games, *tables, devig=True, dedup=True)
     return merged.select(*ROW_IDS, "game_date", F.col("market_prob").alias("fair_home_prob"))
 
 
@@ -119,3 +121,8 @@ def bookmaker_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each game's fair home probability moved from the first poll to the start."""
     return live.line_movement(Inputs(spark, data_dir).read("odds_events"))
+
+
+def archive_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scheduled game's last moneylines, spread and total in the live feed, stored."""
+    return archive_feed(Inputs(spark, data_dir), scratch_folder(spark))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtcast.betting import backtest
+from courtcast.betting import backtest, dashboard
 from courtcast.defaults import SPLIT_DATE
 from courtcast.features.form import role_form
 from courtcast.features.point_in_time import point_in_time_features
@@ -95,6 +95,15 @@ def ensemble_backtest(
     return backtest.graded_games(edges)
 
 
+def forecast_dashboard(
+    spark: SparkSession, data_dir: str, settings: Ensemble = Ensemble()
+) -> DataFrame:
+    """The ensemble's stored forecasts against the market by league, season and month."""
+    rows = Inputs(spark, data_dir).stored_training_set(["league_id", "season", "moneyline_home"])
+    edges = training.model_edges(classifiers.fit_ensemble(split_rows(rows)[0], settings), rows)
+    return dashboard.forecast_dashboard(training.store_forecasts(edges, scratch_folder(spark)))
+
+
 def walk_forward_cv(
     spark: SparkSession, data_dir: str, settings: Ensemble = Ensemble()
 ) -> DataFrame:
@@ -174,8 +183,15 @@ def totals_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensemble_tuning(
-    spark: SparkSession, data_dir: str, space: SearchSpace = SearchSpace()
+    spark: SparkSession,
+    data_dir: str,
+    space: SearchSpace = SearchSpace(),
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Tree settings and voting weights ranked by walk-forward log loss; the best is saved."""
+    """Tree settings and voting weights ranked by walk-forward log loss; the best is saved.
+
+    Without ``model_path`` it is kept as ``tuned_ensemble`` in the session's warehouse.
+    """
     train, _ = split_rows(Inputs(spark, data_dir).stored_training_set())
-    return training.tune_and_save(train, scratch_folder(spark), space)
+    model_path = model_path or f"{spark.conf.get('spark.sql.warehouse.dir')}/tuned_ensemble"
+    return training.tune_and_save(train, model_path, space)

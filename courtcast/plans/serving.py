@@ -11,7 +11,7 @@ from courtcast.features.table import RATED_GAME_COLUMNS, filled_features
 from courtcast.jobs import prediction
 from courtcast.jobs.training import fit_and_save
 from courtcast.market.live import polls_of_day
-from courtcast.models.classifiers import score
+from courtcast.models.classifiers import load_model, score
 from courtcast.models.dataset import split_rows
 from courtcast.models.forecasters import Forecaster, rating_forecast
 from courtcast.models.settings import Ensemble
@@ -28,13 +28,13 @@ def daily_slate(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) -> Da
 
 def team_snapshots(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) -> DataFrame:
     """Every team's latest ratings and form as of a day, ready for scoring its next game."""
-    return snapshots.team_snapshots(Inputs(spark, data_dir).snapshot_form(), day)
+    return snapshots.team_snapshots(Inputs(spark, data_dir).rated_games(), day)
 
 
 def slate_features(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) -> DataFrame:
     """The 13 history features of a day's games whose teams both have a snapshot."""
     games = slate.games_of_day(Inputs(spark, data_dir).read("scoreboard"), day)
-    games = prediction.add_history(games, team_snapshots(spark, data_dir, day))
+    games = prediction.add_history(games, _slate_snapshots(spark, data_dir, day))
     return games.where("has_history").drop("source_pos", "has_history")
 
 
@@ -77,6 +77,16 @@ def predict_slate(
     return prediction.predict(inputs, day, inputs.store_history(), model_path, cache_path)
 
 
+def settle_live_bets(
+    spark: SparkSession, data_dir: str, settings: Ensemble = Ensemble()
+) -> DataFrame:
+    """The saved ensemble's live signals on every scoreboard day, settled against final scores."""
+    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
+    saved = fit_and_save(split_rows(inputs.stored_training_set())[0], f"{folder}/model", settings)
+    forecaster = partial(score, saved and load_model(spark, f"{folder}/model"))
+    return prediction.settle_past_signals(inputs, inputs.rated_games(), forecaster, folder)
+
+
 def slate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that live prediction would have used on every scoreboard day."""
     inputs = Inputs(spark, data_dir)
@@ -97,9 +107,15 @@ def _market_slate(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     return prediction.market_slate(inputs, day, odds)
 
 
+def _slate_snapshots(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    games = slate.games_of_day(inputs.read("scoreboard"), day)
+    return snapshots.slate_snapshots(inputs.rated_games(), day, games)
+
+
 def _forecast(spark: SparkSession, data_dir: str, day: date, forecaster: Forecaster) -> DataFrame:
     games = _market_slate(spark, data_dir, day)
-    games = snapshots.with_features(games, team_snapshots(spark, data_dir, day))
+    games = snapshots.with_features(games, _slate_snapshots(spark, data_dir, day))
     return forecast_slate(games, forecaster)
 
 

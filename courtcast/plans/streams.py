@@ -42,8 +42,8 @@ def stream_odds_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bet_signals(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) -> DataFrame:
     """The fixed rating forecast's edge and bet signal against every quote for a day's games."""
-    form = Inputs(spark, data_dir).snapshot_form()
-    job = partial(landed.bet_signals, form=form, day=day, forecaster=rating_forecast)
+    played = Inputs(spark, data_dir).rated_games()
+    job = partial(landed.bet_signals, played=played, day=day, forecaster=rating_forecast)
     return _caught_up(spark, data_dir, job)
 
 

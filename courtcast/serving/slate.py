@@ -48,16 +48,21 @@ def with_name_keys(rows: DataFrame, name: str) -> DataFrame:
 
 
 def with_live_odds(slate: DataFrame, odds: DataFrame) -> DataFrame:
-    """Add ``has_odds`` and the prices of the first landed poll whose two names match the game's."""
+    """Add ``has_odds`` and the prices of the first landed poll whose two names match the game's.
+
+    Polls with a ``game_date`` apply only to the games of that day.
+    """
+    keys = [*NAME_KEYS, *({"game_date"} & set(odds.columns))]
     polls = with_name_keys(odds, "team_name").select(
-        *NAME_KEYS,
+        *keys,
         F.col("source_pos").alias("odds_pos"),
+        "event_id",
         "home_moneyline",
         "away_moneyline",
         "fair_home_prob",
     )
-    first_polls = first_per_key(polls, NAME_KEYS, ["odds_pos"])
-    matched = join_summary(with_name_keys(slate, "market_name"), first_polls, NAME_KEYS)
+    first_polls = first_per_key(polls, keys, ["odds_pos"])
+    matched = join_summary(with_name_keys(slate, "market_name"), first_polls, keys)
     return matched.withColumn("has_odds", F.col("odds_pos").isNotNull()).drop(*NAME_KEYS)
 
 

@@ -7,13 +7,21 @@ there. Training instead uses the form before the game itself, in that game's rol
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.features.differences import HISTORY_FEATURES, history_features
-from courtcast.features.form import MODEL_MEANS, measure_column
+from courtcast.features.form import (
+    MODEL_MEANS,
+    TRAILING,
+    WEEK,
+    FormOptions,
+    form_inputs,
+    measure_column,
+)
+from courtcast.features.table import RATED_GAME_COLUMNS
 from courtcast.functions.numbers import finite_or_zero
-from courtcast.history.games import GAME_KEY, appearances
+from courtcast.history.games import GAME_KEY, GAME_ORDER, appearances
 from courtcast.history.logs import RATINGS
 from courtcast.operators.joins import join_summary, state_before
 from courtcast.operators.latest import last_per_key
@@ -24,15 +32,41 @@ from courtcast.sources.scratch import materialize
 SNAPSHOT_FORM = (*(name for name in MODEL_MEANS if name != "win_last5"), "games_last7", "win_last5")
 
 _MEASURES = (*RATINGS, *SNAPSHOT_FORM)
+_ROLE = ["team_id", "side"]
 
 
-def team_snapshots(form: DataFrame, day: date) -> DataFrame:
-    """Per team with a game before ``day``, that game, its rest since then and its measures."""
-    latest = _latest(_sides(form.where(F.col("game_date") < day)), ["team_id"])
+def team_snapshots(
+    games: DataFrame,
+    day: date,
+    teams: DataFrame | None = None,
+    options: FormOptions = FormOptions(),
+) -> DataFrame:
+    """Per team with a rated game before ``day``: that game, its rest since then and its measures.
+
+    Later games, and teams that are not among ``teams``, are dropped first. Only each role's last
+    few games and its games per day are then shuffled, so a long history adds nothing to sort.
+    """
+    stats = list(dict.fromkeys([*RATINGS, *(TRAILING[name].stat for name in MODEL_MEANS)]))
+    past = games.where(F.col("game_date") < day)
+    sides = appearances(form_inputs(past, MODEL_MEANS, RATED_GAME_COLUMNS, options), stats)
+    sides = sides.select(*_ROLE, *GAME_ORDER, *stats)
+    if teams is not None:
+        sides = sides.join(teams, "team_id", "left_semi")
+    roles = _latest_form(sides).join(_latest_load(sides, options), _ROLE)
+    filled = roles.withColumns({name: finite_or_zero(F.col(name)) for name in _MEASURES})
+    latest = _latest(filled, ["team_id"])
     rest = F.datediff(F.lit(day), "last_game_date").alias("rest_days")
     return latest.select("team_id", "side", "last_game_id", "last_game_date", rest, *_MEASURES)
 
 
+def slate_snapshots(
+    games: DataFrame, day: date, slate: DataFrame, options: FormOptions = FormOptions()
+) -> DataFrame:
+    """The snapshots of just the teams in ``slate``, stored because both sides look them up."""
+    teams = slate.select(F.explode(F.array(*SLATE_TEAM.values())).alias("team_id"))
+    return materialize(team_snapshots(games, day, teams, options))
+
+
 def with_features(slate: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Add ``has_history`` and the history features, which are null unless both teams have it.
 
@@ -102,6 +136,39 @@ def serving_skew(replayed: DataFrame, features: DataFrame) -> DataFrame:
     return figures.select(F.inline("figures"))
 
 
+def _latest_form(sides: DataFrame) -> DataFrame:
+    """Per team and role: its last game, that game's ratings, and the means of the games before."""
+    newest_first = Window.partitionBy(*_ROLE).orderBy(*map(F.desc, GAME_ORDER))
+    place, depth = F.col("place"), max(TRAILING[name].games for name in MODEL_MEANS)
+
+    def of_last(name: str) -> Column:
+        return F.max(F.when(place == 1, F.col(name)))
+
+    def mean_before(stat: str, games: int, min_values: int) -> Column:
+        value = F.when(place.between(2, games + 1), F.col(stat))
+        return F.when(F.count(value) >= min_values, F.avg(value))
+
+    recent = sides.withColumn("place", F.row_number().over(newest_first)).where(place <= depth + 1)
+    return recent.groupBy(*_ROLE).agg(
+        of_last("game_id").alias("last_game_id"),
+        of_last("game_date").alias("last_game_date"),
+        *(of_last(name).alias(name) for name in (*GAME_KEY, *RATINGS)),
+        *(mean_before(*TRAILING[name]).alias(name) for name in MODEL_MEANS),
+    )
+
+
+def _latest_load(sides: DataFrame, options: FormOptions) -> DataFrame:
+    """Per team and role, ``games_last7`` of its last game, as ``FormOptions`` describes it."""
+    last_day = F.max("game_date").over(Window.partitionBy(*_ROLE))
+    daily = sides.groupBy(*_ROLE, "game_date").count()
+    daily = daily.withColumn("age", F.datediff(last_day, "game_date"))
+    first = int(options.prior_days_only)
+    load = F.sum(F.when(F.col("age").between(first, first + WEEK - 1), F.col("count")))
+    if not options.prior_days_only:
+        load -= (F.max("age") < WEEK).cast("int")
+    return daily.groupBy(*_ROLE).agg(load.alias("games_last7"))
+
+
 def _sides(form: DataFrame) -> DataFrame:
     """Both sides of every game as would-be snapshots, with missing measures as 0."""
     return appearances(form, _MEASURES, measure_column).select(

@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame
 
 from courtcast.jobs.prediction import add_history, named_slate
 from courtcast.models.forecasters import Forecaster
-from courtcast.operators.joins import hot_values
-from courtcast.serving.snapshots import team_snapshots
+from courtcast.serving.snapshots import slate_snapshots
 from courtcast.sources.tables import Tables
 from courtcast.streaming import injuries, logs, odds
 from courtcast.streaming.job import StreamJob
 
 
 def history(tables: Tables, path: str) -> StreamJob:
-    """``logs.ingest_history``, with the hot teams taken from the logs landed so far."""
-    hot_teams = hot_values(tables.read("team_game_logs"), "team_id")
+    """``logs.ingest_history`` on the landed logs."""
     arriving, ratings = tables.stream("team_game_logs"), tables.read("season_ratings")
-    return logs.ingest_history(arriving, ratings, path, hot_teams)
+    return logs.ingest_history(arriving, ratings, path)
 
 
 def games(tables: Tables, path: str) -> StreamJob:
@@ -47,8 +45,9 @@ def injury_scores(tables: Tables, path: str) -> StreamJob:
 
 
 def bet_signals(
-    tables: Tables, path: str, form: DataFrame, day: date, forecaster: Forecaster
+    tables: Tables, path: str, played: DataFrame, day: date, forecaster: Forecaster
 ) -> StreamJob:
-    """``odds.bet_signals`` for the games of ``day``, with snapshots taken from ``form``."""
-    slate = add_history(named_slate(tables, day), team_snapshots(form, day))
+    """``odds.bet_signals`` for the games of ``day``, with snapshots taken from ``played``."""
+    slate = named_slate(tables, day)
+    slate = add_history(slate, slate_snapshots(played, day, slate))
     return odds.bet_signals(tables.stream("odds_events"), slate, day, forecaster, path)

@@ -1,6 +1,5 @@
 """Jobs on the stream of team game logs."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from courtcast.history.games import FIXTURE, OUTCOMES, dated_rows, load_games
 from courtcast.history.logs import attach_ratings, select_logs
-from courtcast.operators.joins import SALT, salted
 from courtcast.operators.latest import last_per_key
 from courtcast.sources.keyed import KeyedTable
 from courtcast.streaming.job import StreamJob, append_to, upsert_into
@@ -23,20 +21,18 @@ _FORM_TABLE = (
 )
 
 
-def ingest_history(
-    logs: DataFrame, ratings: DataFrame, path: str, hot_teams: Sequence[int] = ()
-) -> StreamJob:
-    """Append each distinct history row once, with its ratings.
+def ingest_history(logs: DataFrame, ratings: DataFrame, path: str) -> StreamJob:
+    """Append each distinct history row, with its ratings, to a table keyed by the row's content.
 
-    An unchanged redelivery adds nothing, while a corrected row stands beside the original. The
-    rows of ``hot_teams`` are scattered for the join, in case the ratings are too many to broadcast.
+    An unchanged redelivery adds no row, while a corrected row stands beside the original. The job
+    has no state: copies are reduced before they are shuffled, and ratings are joined batch by
+    batch, where Spark splits a hot team by itself.
     """
     content = select_logs(logs).drop("log_id", "fetched_at")
-    # Every row is remembered for good, so the state holds a 32-byte digest instead of the row.
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    distinct = content.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    rated = attach_ratings(*salted(distinct, ratings, "team_id", hot_teams), also_on=[SALT])
-    return append_to(rated.drop(SALT), path)
+    content = content.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
+    table = KeyedTable(logs.sparkSession, path, attach_ratings(content, ratings).schema, ["digest"])
+    job = upsert_into(content, table, lambda batch: attach_ratings(batch, ratings))
+    return replace(job, read=lambda: table.read().drop("digest"))
 
 
 def pair_games(logs: DataFrame, path: str) -> StreamJob:

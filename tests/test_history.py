@@ -136,6 +136,9 @@ def test_deliveries_may_come_in_any_order_or_twice(spark, deliveries, tmp_path):
     for chosen in ("log_id in (1, 2)", "log_id = 9", "true", "log_id = 9"):
         table = upsert_history(deliveries.where(chosen), str(tmp_path))
     assert values(table, "log_id", "pts") == [(1, None), (3, 81)]
+    stored = set(tmp_path.rglob("*"))
+    upsert_history(deliveries, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == stored
 
 
 def test_a_restart_finishes_only_the_remaining_deliveries(spark, deliveries, tmp_path, monkeypatch):

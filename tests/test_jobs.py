@@ -12,7 +12,6 @@ from courtcast.jobs.prediction import predict
 from courtcast.jobs.training import TrainingSettings, train
 from courtcast.models import classifiers
 from courtcast.sources.tables import Tables
-from courtcast.sources.versions import current_path
 from tests.made_up import SLATE_DAY
 from tests.support import (
     SMALL_BOOSTING,
@@ -36,7 +35,7 @@ def trained(spark, odd_dir, tmp_path_factory):
     run("collect", data=odd_dir, history=history)
     settings = TrainingSettings(boosting=SMALL_BOOSTING, ensemble=SMALL_ENSEMBLE, folds=2)
     stored = train(Tables(spark, odd_dir), history, model, reports, settings)
-    return SimpleNamespace(history=history, model=model, reports=stored)
+    return SimpleNamespace(history=history, model=model, reports=stored, reports_path=reports)
 
 
 def test_training_reports_on_its_data(trained, odd_dir):
@@ -60,12 +59,33 @@ def test_training_compares_three_models_and_saves_the_ensemble(spark, trained, o
     bettable = test.market_prob.between(0.2, 0.8, inclusive="neither")
     bets = (bettable & (test.model_prob - test.market_prob > 0.05)).sum()
     assert trained.reports["backtest"].first().bet_share == bets / games.count()
+    forecasts = spark.read.parquet(f"{trained.reports_path}/forecasts").toPandas()
+    assert (len(forecasts), forecasts.is_bet.sum()) == (len(test), bets)
+    assert sorted(forecasts.model_prob) == sorted(test.model_prob)
+
+
+def test_the_dashboard_is_built_from_the_stored_forecasts(spark, trained, tmp_path):
+    run("dashboard", reports=trained.reports_path, output=tmp_path)
+    rows = spark.read.parquet(str(tmp_path))
+    overall = rows.where("league_id IS NULL AND season IS NULL").first()
+    compared = trained.reports["model_comparison"].where("model_name = 'ensemble'").first()
+    assert overall.games == compared.test_rows
+    assert overall.log_loss == pytest.approx(compared.log_loss)
+
+
+def test_prediction_prints_a_line_for_every_game(spark, trained, odd_tables, tmp_path, capsys):
+    listed = [{"source_pos": n, "game_id": n, "game_date": SLATE_DAY} for n in range(70)]
+    data = write_tables(tmp_path, scoreboard=listed, teams=odd_tables["teams"])
+    paths = {"history": trained.history, "model": trained.model, "cache": tmp_path / "cache"}
+    run("predict", data=data, day=SLATE_DAY, rejects=tmp_path / "rejects", **paths)
+    assert capsys.readouterr().out.count("Not enough feature history") == 70
+    assert spark.read.parquet(str(tmp_path / "rejects" / "games_without_history")).count() == 70
 
 
 def test_prediction_applies_the_saved_model_to_the_slate(spark, trained, odd_dir, tmp_path):
     paths = {"history": trained.history, "model": trained.model, "cache": tmp_path / "cache"}
     run("predict", data=odd_dir, day=SLATE_DAY, output=tmp_path / "slate", **paths)
-    predicted = spark.read.parquet(current_path(spark, str(tmp_path / "slate")))
+    predicted = spark.read.parquet(str(tmp_path / "slate"))
     statuses = run_sql(odd_dir, "slate_report").select(["game_id", "status"])
     assert_same_rows(predicted.select("game_id", "status"), statuses)
     assert set(statuses["status"].to_pylist()) == {"priced", "no_odds", "no_history"}

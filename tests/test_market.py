@@ -5,13 +5,13 @@ from datetime import date
 
 import pytest
 
-from courtcast.jobs.odds import decode_archive, merge_landed_odds
+from courtcast.jobs.odds import archive_feed, decode_archive, merge_landed_odds
 from courtcast.market.cache import cached_odds
 from courtcast.market.historical import audit_matches, merge_odds
 from courtcast.market.live import closing_consensus, usable_polls
+from courtcast.market.responses import decode_responses, flat_prices
 from courtcast.plans import market as queries
 from courtcast.sources.tables import Tables
-from courtcast.sources.versions import current_path
 from tests.support import (
     assert_same_rows,
     book,
@@ -145,6 +145,54 @@ def test_a_cache_from_another_tool_may_have_spreads_and_no_ids(spark, tmp_path):
     assert tuple(row) == (0, None, "H", "A", -300.0, 300.0, 0.75, 0.25)
 
 
+def test_a_cache_of_one_file_can_be_refreshed(spark, tmp_path):
+    (tmp_path / "cache.csv").write_text("home_team_name,home_spread\nH,-7.5\n")
+    feed = [poll(1, book(("H", -200), ("A", 200)))]
+    tables = Tables(spark, write_tables(tmp_path, odds_events=feed))
+    (row,) = cached_odds(tables, str(tmp_path / "cache.csv"), DAY, refresh=True).collect()
+    assert row.home_moneyline == -200
+
+
+def test_only_one_whole_array_of_the_right_shape_is_an_answer(spark):
+    event = {"commence_time": "20240223T183000Z", "bookmakers": [book(("H", -120))]}
+    sound = json.dumps([event])
+    # Deliberately awkward and corrupted answers, made up for the test.
+    awkward = json.dumps([{**event, "home_team": 'a": {', "extra": {"id": [1]}}])
+    broken = [f'{sound},"x":1', f'{sound},"ended":true}} junk', f'null,"events":{sound}']
+    broken += [json.dumps([{**event, **odd}]) for odd in ({"home_team": {"a": 1}}, {"id": [1, 2]})]
+    broken += [sound.replace("-120", "NaN"), sound.replace('"H"', "[]"), f"{sound}]"]
+    responses = [{"response_id": n, "payload": p} for n, p in enumerate([sound, awkward, *broken])]
+    prices = flat_prices(decode_responses(landed(spark, "odds_responses", responses))).toArrow()
+    assert sorted(prices["response_id"].to_pylist()) == [0, 1]
+    assert set(prices["commence_time"].to_pylist()) == {instant("2024-02-23T18:30")}
+
+
+def test_closing_odds_hold_each_game_once_despite_repeated_logs(spark, odd_dir):
+    logged = run_sql(odd_dir, "load_games")["game_id"].to_pylist()
+    assert len(set(logged)) < len(logged)
+    assert values(queries.fair_closing_odds(spark, odd_dir), "game_id") == sorted(set(logged))
+
+
+def test_the_archive_takes_the_last_poll_before_the_start(spark, tmp_path):
+    def points(market, *outcomes):
+        listed = [{"name": name, "point": point} for name, point in outcomes]
+        return {"key": "other", "markets": [{"key": market, "outcomes": listed}]}
+
+    prices = book(("H", -300), ("A", 300))
+    spreads = points("spreads", ("H", -1.5), ("H", -7.5)), points("spreads", ("H", -2.5))
+    totals = points("totals", ("Over", math.nan)), points("totals", ("Over", 210.0))
+    feed = [poll(1, prices, *spreads, *totals), poll(2, prices, at="2024-03-14T10:00")]
+    feed += [poll(3, prices, at="2024-03-16T10:00"), {**poll(4), "event_id": "stray"}]
+    game = dict(source_pos=1, game_date=DAY, game_id=5, home_team_id=1, visitor_team_id=2)
+    teams = [{"team_id": 1, "full_name": "h."}, {"team_id": 2, "full_name": "A"}]
+    tables = Tables(spark, write_tables(tmp_path, odds_events=feed, scoreboard=[game], teams=teams))
+
+    lines = archive_feed(tables, str(tmp_path / "lines"), str(tmp_path))
+    shown = "polls", "source_pos", "fair_home_prob", "home_spread", "total_line"
+    assert values(lines, *shown) == [(2, 1, 0.75, -7.5, None)]
+    assert spark.read.parquet(str(tmp_path / "untied_events")).collect() == [("stray",)]
+
+
 def test_broken_answers_are_set_aside_whole(spark, tmp_path):
     event = {"id": "é\n", "extra": 1, "bookmakers": [None, book(("H", -120))]}
     sound = json.dumps([None, event])
@@ -158,7 +206,7 @@ def test_broken_answers_are_set_aside_whole(spark, tmp_path):
     assert values(prices, "event_pos", "book_pos", "event_id", "price", by="price") == [
         (2, 2, "é\n", -120.0)
     ]
-    rejects = spark.read.parquet(current_path(spark, str(tmp_path)))
+    rejects = spark.read.parquet(str(tmp_path))
     reasons = ["missing", "not_an_array", "not_an_array", "malformed", "malformed", "malformed"]
     assert values(rejects, "response_id", "reason", by="response_id") == list(enumerate(reasons, 2))
 

@@ -49,6 +49,13 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir, plan_of):
         assert pushed in plan
 
 
+def test_snapshots_filter_the_day_and_limit_each_team_before_any_window(spark, sample_dir, plan_of):
+    plan = plan_of(catalog()["team_snapshots"](spark, sample_dir))
+    for branch in plan.split(" Window [")[1:]:
+        assert "< 2024-03-15" in branch
+    assert re.search(r"WindowGroupLimit .* 11, Partial", plan)
+
+
 def test_all_features_take_one_shuffle_per_side(spark, sample_dir, plan_of):
     plan = plan_of(game_features(Inputs(spark, sample_dir).rated_games()))
     assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["team_id_away", "team_id_home"]

@@ -1,15 +1,18 @@
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtcast.features.differences import HISTORY_FEATURES
+from courtcast.features.form import FormOptions
 from courtcast.features.table import full_feature_table
 from courtcast.models.forecasters import rating_forecast
 from courtcast.plans import serving as queries
+from courtcast.plans.inputs import Inputs
 from courtcast.serving import slate
 from courtcast.serving.injuries import injury_scores
 from courtcast.serving.report import forecast_slate
-from courtcast.serving.snapshots import team_snapshots
+from courtcast.serving.snapshots import SNAPSHOT_FORM, team_snapshots
 from tests.support import assert_same_rows, games_of, landed, values
 
 DAY = date(2024, 3, 15)
@@ -42,7 +45,7 @@ def test_a_snapshot_is_the_form_taken_into_the_last_game_before_the_day(spark):
         (3, "2024-03-11", 2, 2, 100, 100),
         (4, "2024-03-15", 4, 1, 100, 90),
     )
-    snapshots = team_snapshots(full_feature_table(games), DAY)
+    snapshots = team_snapshots(games, DAY)
     assert values(snapshots, "side", "last_game_id", "rest_days", "pts_last5", by="team_id") == [
         ("home", 2, 5, 100.0),
         ("home", 3, 4, 0.0),
@@ -50,6 +53,18 @@ def test_a_snapshot_is_the_form_taken_into_the_last_game_before_the_day(spark):
     ]
 
 
+def test_snapshots_follow_the_stricter_options_as_the_feature_table_does(spark, odd_dir):
+    games = Inputs(spark, odd_dir).rated_games()
+    options = FormOptions(prior_days_only=True, own_wins=True)
+    table = full_feature_table(games, options).orderBy("log_id_home", "log_id_away").collect()
+    for snapshot in team_snapshots(games, DAY, options=options).collect():
+        place = snapshot.last_game_id, snapshot.last_game_date, snapshot.team_id
+        team = f"team_id_{snapshot.side}"
+        last = [game for game in table if (game.game_id, game.game_date, game[team]) == place][-1]
+        expected = [last[f"{snapshot.side}_{name}"] for name in SNAPSHOT_FORM]
+        assert [snapshot[name] for name in SNAPSHOT_FORM] == pytest.approx(expected)
+
+
 def test_report_lines(spark):
     layout = (
         "game_id int, has_history boolean, has_odds boolean, power_diff double, "

@@ -23,7 +23,7 @@ def injury_job(static):
 
 
 def signal_job(static):
-    snapshots = team_snapshots(static.snapshot_form(), SLATE_DAY)
+    snapshots = team_snapshots(static.rated_games(), SLATE_DAY)
     slate = add_history(named_slate(static, SLATE_DAY), snapshots)
     return partial(odds.bet_signals, slate=slate, day=SLATE_DAY, forecaster=rating_forecast)
 
