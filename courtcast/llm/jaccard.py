@@ -37,6 +37,7 @@ from courtcast.llm.batches import (
 )
 from courtcast.llm.components import LINKS, connected_components, local_components
 from courtcast.llm.counting import count_cells
+from courtcast.llm.joins import broadcast_if_small
 from courtcast.llm.tiles import TILE, belongs_to_tile, deal_to_tiles, map_tiles, n_groups
 from courtcast.sources.scratch import WorkingTables
 
@@ -59,7 +60,7 @@ class JaccardJoin:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    group_size: int = 256
+    group_size: int = 64
     rarity_cells: int = 1 << 22
 
     def __post_init__(self):
@@ -118,7 +119,7 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """The rows, with all their columns, that no smaller ``doc_id`` is linked to."""
     copies = similar_groups(docs, join).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return docs.join(broadcast_if_small(copies), docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _share_rarity(texts: DataFrame, join: JaccardJoin) -> Broadcast:
@@ -187,7 +188,7 @@ def _bucket_entries(sets: DataFrame, work: WorkingTables) -> DataFrame:
     )
     alike = buckets.where("n_sets > 1").groupBy("n_sets", "first_set", "digest")
     shared = work.store(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "n_sets"))
-    return work.store(postings.join(shared, "bucket"))
+    return work.store(postings.join(broadcast_if_small(shared), "bucket"))
 
 
 def _neighbouring_tiles(entries: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -281,7 +282,7 @@ def _verified(
             yield pa.record_batch({"node": nodes, "parent": roots})
 
     ids = pairs.select(F.explode(F.array("node", "parent")).alias("doc_id")).distinct()
-    wanted = texts.join(work.store(ids), "doc_id", "left_semi").distinct()
+    wanted = texts.join(broadcast_if_small(work.store(ids)), "doc_id", "left_semi").distinct()
     sets = wanted.mapInArrow(shingle, "doc_id long, set binary").where(F.length("set") > 0)
     sets = work.store(sets)
     with_sets = pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("parent", "b"), "parent")
