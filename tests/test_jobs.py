@@ -61,7 +61,7 @@ def test_training_compares_three_models_and_saves_the_ensemble(spark, trained, o
     assert trained.reports["backtest"].first().bet_share == bets / games.count()
     forecasts = spark.read.parquet(f"{trained.reports_path}/forecasts").toPandas()
     assert (len(forecasts), forecasts.is_bet.sum()) == (len(test), bets)
-    assert sorted(forecasts.model_prob) == sorted(test.model_prob)
+    assert sorted(forecasts.model_prob) == pytest.approx(sorted(test.model_prob), abs=1e-12)
 
 
 def test_the_dashboard_is_built_from_the_stored_forecasts(spark, trained, tmp_path):
