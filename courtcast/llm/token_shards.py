@@ -1,6 +1,6 @@
 """A tokenised corpus as Huffman-coded binary shards in ascending ``doc_id`` order.
 
-A corpus is a folder of ``shard-NNNNNN.huff`` files and a Parquet ``manifest``, which is committed
+A corpus is a folder of ``shard-*.huff`` files and a Parquet ``manifest``, which is committed
 last and lists them. Each shard can be read on its own. Numbers are little-endian::
 
     shard   magic, vocabulary size u32, ids per block u32, a code length u8 per id, frames
@@ -52,7 +52,8 @@ def write_token_shards(
     """Tokenise every document, append ``end_id`` and write the ids to a new folder ``path``.
 
     One code is built from the id counts of the whole corpus. Texts are tokenised once and are never
-    shuffled; only their compressed ids are. A task that is retried replaces its own shard.
+    shuffled; only their compressed ids are. A shard gets its name only once it is whole, and a
+    task that is retried writes the same bytes.
 
     A null or empty text is the end id alone. Rows without a ``doc_id`` come first, and rows that
     share one all stay, in an order fixed by their content. No rows give an empty manifest. Raises
@@ -80,7 +81,8 @@ def write_token_shards(
         n_shards = max(n_full_shards + 1, spark.sparkContext.defaultParallelism)
         order = [F.col("doc_id"), F.xxhash64("codes")]
         ordered = coded.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
-        write = partial(_write_shard, folder=_qualified(spark, path), code=code)
+        folder, job = _qualified(spark, path), uuid.uuid4().hex[:8]
+        write = partial(_write_shard, folder=folder, job=job, code=code)
         ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{path}/manifest")
 
 
@@ -125,13 +127,13 @@ def _encode(
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, code: HuffmanCode
+    batches: Iterator[pa.RecordBatch], folder: str, job: str, code: HuffmanCode
 ) -> Iterator[pa.RecordBatch]:
     frames = chunks(batches, "codes")
     if (first := next(frames, None)) is None:
         return
     shard = TaskContext.get().partitionId()
-    name = f"shard-{shard:06d}.huff"
+    name = f"shard-{shard:06d}-{job}.huff"
     storage, root = _open_storage(folder)
     storage.create_dir(root)
     unfinished = f"{root}/_{name}.{uuid.uuid4().hex}"
@@ -143,7 +145,10 @@ def _write_shard(
             out.write(_pack_frame(frame))
             n_docs += len(frame)
             n_tokens += int(frame["n_tokens"].to_numpy().sum())
-    storage.move(unfinished, f"{root}/{name}")
+    if storage.get_file_info(f"{root}/{name}").is_file:
+        storage.delete_file(unfinished)
+    else:
+        storage.move(unfinished, f"{root}/{name}")
     listed = {"shard": shard, "file": name, "n_docs": n_docs, "n_tokens": n_tokens}
     yield pa.RecordBatch.from_pylist([listed])
 
