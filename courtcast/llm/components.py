@@ -19,22 +19,21 @@ def connected_components(links: DataFrame, work: WorkingTables) -> DataFrame:
 
     ``links`` has the same two columns. A node that is itself the smallest gets no row.
 
-    Each pass merges the parents of every node and then hooks nodes to their grandparents, so
-    chains shrink geometrically. Links are dealt out by the child, so a large star stays spread.
+    Every task first reduces its own links to stars, which thins out those of a hub. Each pass then
+    hooks nodes to their grandparents and merges the parents of every node, so chains shrink
+    geometrically. Links are dealt out by the child, so a large star stays spread. Which stars a
+    task makes depends on the order of its rows, so they are stored before anything shuffles them.
     """
-    ends = F.col("node"), F.col("parent")
-    pending = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    forest = pending
-    while True:
-        by_child = pending.repartition("node").sortWithinPartitions("node")
-        superseded, forest = forest, work.store(by_child.mapInArrow(_contract, LINKS))
-        work.release(superseded)
-        if _holds_only_stars(forest):
-            return forest
+    forest = work.store(links.select("node", "parent").mapInArrow(_contract, LINKS))
+    while not _holds_only_stars(forest):
         above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        pending = forest.join(above, "parent", "left").select(
+        hooked = forest.join(above, "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
+        by_child = hooked.repartition("node").sortWithinPartitions("node")
+        superseded, forest = forest, work.store(by_child.mapInArrow(_contract, LINKS))
+        work.release(superseded)
+    return forest
 
 
 def local_components(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from courtcast.llm.batches import from_binary, to_binary, to_lists
 from courtcast.llm.binary_codes import MIN_CODE_BITS, RotationCoder
 from courtcast.llm.components import connected_components, local_components
-from courtcast.llm.tiles import TILE, belongs_to_tile, deal_to_tiles, map_tiles, n_groups
+from courtcast.llm.tiles import TILE, belongs_to_tile, deal_to_all_tiles, map_tiles, n_groups
 from courtcast.sources.scratch import WorkingTables
 
 _TABLE = ["dimension", "table"]
@@ -215,11 +215,8 @@ def _links_by_tile(classes: DataFrame, index: _CodeIndex, work: WorkingTables) -
     size = index.search.bucket_size
     crowded = entries.groupBy(*_TABLE, "bucket").count().where(F.col("count") > 2 * size)
     total = F.coalesce(n_groups(F.col("count"), size), F.lit(1))
-    dealt = deal_to_tiles(
-        entries.join(work.store(crowded), [*_TABLE, "bucket"], "left"),
-        group=F.pmod(F.xxhash64("class_id"), total),
-        partners=F.sequence(F.lit(0), total - 1),
-    ).select(*_SUSPECT, *_CODES)
+    entries = entries.join(work.store(crowded), [*_TABLE, "bucket"], "left")
+    dealt = deal_to_all_tiles(entries, F.xxhash64("class_id"), total).select(*_SUSPECT, *_CODES)
 
     tiling = {"keys": [*_TABLE, *TILE], "order": ["class_id"]}
     schema = ", ".join(f"`{name}` long" for name in _SUSPECT)

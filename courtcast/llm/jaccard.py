@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, reported as groups of linked documents.
+"""An exact Jaccard self-join on word shingles, reported as pairs or as groups of documents.
 
 1. Documents with equal sets collapse into one.
 2. Two similar sets are of a similar size and share one of their rarest shingles (Chaudhuri, Ganti
@@ -6,9 +6,9 @@
 3. In a tile, bitmaps bound the overlap of the pairs whose sizes allow a link.
 4. Only pairs whose bound reaches the threshold have their sorted shingle arrays intersected.
 
-Steps 3 and 4 run twice. At first each set tries only its most promising partner, which connects a
-large group of near copies with linear work. Then every pair that is still apart is examined, so no
-link that could join two groups is missed.
+For groups, steps 3 and 4 run twice. At first each set tries only its most promising partner, which
+connects a large group of near copies with linear work. Then every pair that is still apart is
+examined, so no link that could join two groups is missed.
 """
 
 import math
@@ -35,10 +35,17 @@ from courtcast.llm.batches import (
     texts_of,
     to_lists,
 )
-from courtcast.llm.components import LINKS, connected_components, local_components
+from courtcast.llm.components import LINKS, connected_components
 from courtcast.llm.counting import count_cells
 from courtcast.llm.joins import broadcast_if_small
-from courtcast.llm.tiles import TILE, belongs_to_tile, deal_to_tiles, map_tiles, n_groups
+from courtcast.llm.tiles import (
+    TILE,
+    belongs_to_tile,
+    deal_to_all_tiles,
+    deal_to_tiles,
+    map_tiles,
+    n_groups,
+)
 from courtcast.sources.scratch import WorkingTables
 
 _SIGNATURES = (
@@ -78,6 +85,20 @@ class JaccardJoin:
         return ratio.denominator * overlaps >= ratio.numerator * (summed_sizes - overlaps)
 
 
+@dataclass(frozen=True)
+class SimilarPairs:
+    """The whole result of a join, in which copies are not expanded into pairs.
+
+    Attributes:
+        members: each row's ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with the
+            same set; null for a row that can link with nothing.
+        pairs: the classes ``left_id`` and ``right_id`` that link, and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Every row's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id linked to it.
 
@@ -85,35 +106,36 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     links with nothing. So does a row without a ``doc_id``, whose ``component_id`` is null. Rows
     that share a ``doc_id`` count as one document, which links wherever one of its texts does.
     """
-    texts = texts_of(docs)
     with WorkingTables(docs.sparkSession) as work:
-        sign = partial(_sign, join=join, rarity=_share_rarity(texts, join))
-        signatures = work.store(texts.mapInArrow(sign, _SIGNATURES))
-        rows = work.store(signatures.where("is_own_band").select("doc_id", "fingerprint", "size"))
-        sets = work.store(_distinct_sets(signatures))
-        work.release(signatures)
-        entries = _bucket_entries(sets, work)
-
-        def confirmed(dealt: DataFrame, best_only: bool) -> DataFrame:
-            tiles = dealt.join(sets.select("set_id", "size", "band", "bitmap"), "set_id")
-            propose = partial(_propose, join=join, best_only=best_only)
-            pairs = map_tiles(tiles, propose, LINKS, ["band", *TILE], ["size", "node"])
-            return _verified(work.store(pairs.distinct()), texts, join, work)
-
-        copies = rows.where(F.col("doc_id").isNotNull()).join(sets, "fingerprint")
-        copies = copies.where("doc_id != node").select("doc_id", "node").toDF("node", "parent")
-        likely = confirmed(_neighbouring_tiles(entries, join), best_only=True)
-        groups = connected_components(copies.unionByName(likely), work)
-        missed = work.store(confirmed(_open_tiles(entries, groups, join, work), best_only=False))
+        search = _Search(docs, join, work)
+        likely = search.links(_neighbouring_tiles(search.entries, join), best_only=True)
+        copies = search.members.where("doc_id != node").select("doc_id", "node")
+        groups = connected_components(likely.select("node", "parent").union(copies), work)
+        missed = work.store(search.links(_open_tiles(search.entries, groups, join, work)))
         if not missed.isEmpty():
-            groups = connected_components(groups.unionByName(missed), work)
+            groups = connected_components(groups.union(missed.select("node", "parent")), work)
+
+        labelled = search.rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        component = F.coalesce("parent", "doc_id").alias("component_id")
+        return work.keep(work.store(labelled.select("doc_id", "n_shingles", component)))
 
-        result = rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "doc_id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("parent", "doc_id").alias("component_id"),
+
+def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> SimilarPairs:
+    """Every link between two different sets. Odd rows are treated as in ``similar_groups``.
+
+    Near copies of one text all link with each other, so this can be far larger than the groups.
+    """
+    with WorkingTables(docs.sparkSession) as work:
+        search = _Search(docs, join, work)
+        entries = search.entries.withColumn("label", F.col("node"))
+        total = n_groups(F.col("n_sets"), join.group_size)
+        pairs = search.links(deal_to_all_tiles(entries, F.xxhash64("set_id"), total)).select(
+            F.least("node", "parent").alias("left_id"),
+            F.greatest("node", "parent").alias("right_id"),
+            "similarity",
         )
-        return work.keep(work.store(result))
+        members = search.members.select("doc_id", "n_shingles", F.col("node").alias("class_id"))
+        return SimilarPairs(*(work.keep(work.store(table)) for table in (members, pairs)))
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -122,6 +144,31 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return docs.join(broadcast_if_small(copies), docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
+class _Search:
+    """The documents' distinct sets and buckets as working tables, and the links in given tiles."""
+
+    def __init__(self, docs: DataFrame, join: JaccardJoin, work: WorkingTables):
+        self._texts, self._join, self._work = texts_of(docs), join, work
+        sign = partial(_sign, join=join, rarity=_share_rarity(self._texts, join))
+        signatures = work.store(self._texts.mapInArrow(sign, _SIGNATURES))
+        own = signatures.where("is_own_band").withColumnRenamed("size", "n_shingles")
+        self.rows = work.store(own.select("doc_id", "fingerprint", "n_shingles"))
+        self._sets = work.store(_distinct_sets(signatures))
+        work.release(signatures)
+        classes = self._sets.where("is_own_band").select("fingerprint", "node")
+        self.members = self.rows.join(classes, "fingerprint", "left").withColumn(
+            "node", F.when(F.col("doc_id").isNotNull(), F.col("node"))
+        )
+        self.entries = _bucket_entries(self._sets, work)
+
+    def links(self, dealt: DataFrame, best_only: bool = False) -> DataFrame:
+        """The ``node``, ``parent`` and ``similarity`` of the pairs in these tiles that link."""
+        tiles = dealt.join(self._sets.select("set_id", "size", "band", "bitmap"), "set_id")
+        propose = partial(_propose, join=self._join, best_only=best_only)
+        pairs = map_tiles(tiles, propose, LINKS, ["band", *TILE], ["size", "set_id"])
+        return _verified(self._work.store(pairs.distinct()), self._texts, self._join, self._work)
+
+
 def _share_rarity(texts: DataFrame, join: JaccardJoin) -> Broadcast:
     """How many documents hit each cell, on a log scale. Any one order of shingles is exact."""
 
@@ -170,7 +217,7 @@ def _sign(
 def _distinct_sets(signatures: DataFrame) -> DataFrame:
     """One row per set and band, with the smallest ``doc_id`` that has the set as its ``node``."""
     linkable = signatures.where((F.col("size") > 0) & F.col("doc_id").isNotNull())
-    sets = linkable.groupBy("fingerprint", "band", "size").agg(
+    sets = linkable.groupBy("fingerprint", "band", "is_own_band", "size").agg(
         F.min("doc_id").alias("node"),
         F.first("bitmap").alias("bitmap"),
         F.first("buckets").alias("buckets"),
@@ -262,9 +309,9 @@ def _propose(
 def _verified(
     pairs: DataFrame, texts: DataFrame, join: JaccardJoin, work: WorkingTables
 ) -> DataFrame:
-    """Links that connect just what the truly similar pairs do. Only their texts are shingled."""
+    """The pairs that link, with their exact ``similarity``. Only their texts are shingled."""
     if pairs.isEmpty():
-        return pairs
+        return pairs.withColumn("similarity", F.lit(1.0))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -277,13 +324,14 @@ def _verified(
             (left, left_at), (right, right_at) = (from_binary(batch[s], "<u8") for s in "ab")
             both = zip(np.split(left, left_at[1:-1]), np.split(right, right_at[1:-1]))
             overlaps = np.array([shingles.overlap(*pair) for pair in both])
-            links = batch.filter(join.is_reached(overlaps, np.diff(left_at) + np.diff(right_at)))
-            nodes, roots = local_components(links["node"].to_numpy(), links["parent"].to_numpy())
-            yield pa.record_batch({"node": nodes, "parent": roots})
+            summed = np.diff(left_at) + np.diff(right_at)
+            similarity = pa.array(overlaps / (summed - overlaps))
+            scored = batch.select(["node", "parent"]).append_column("similarity", similarity)
+            yield scored.filter(join.is_reached(overlaps, summed))
 
     ids = pairs.select(F.explode(F.array("node", "parent")).alias("doc_id")).distinct()
     wanted = texts.join(broadcast_if_small(work.store(ids)), "doc_id", "left_semi").distinct()
     sets = wanted.mapInArrow(shingle, "doc_id long, set binary").where(F.length("set") > 0)
     sets = work.store(sets)
     with_sets = pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("parent", "b"), "parent")
-    return with_sets.mapInArrow(intersect, LINKS)
+    return with_sets.mapInArrow(intersect, f"{LINKS}, similarity double")

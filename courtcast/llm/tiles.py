@@ -35,6 +35,11 @@ def deal_to_tiles(members: DataFrame, group: Column, partners: Column) -> DataFr
     return dealt.withColumns(bounds).drop("partner")
 
 
+def deal_to_all_tiles(members: DataFrame, draw: Column, total: Column) -> DataFrame:
+    """Put each row in one of its bucket's ``total`` groups by a hash, and let all groups meet."""
+    return deal_to_tiles(members, F.pmod(draw, total), F.sequence(F.lit(0), total - 1))
+
+
 def map_tiles(
     dealt: DataFrame, work: TileWork, schema: str, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:

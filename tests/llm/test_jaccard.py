@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courtcast.llm import queries, shingles
-from courtcast.llm.jaccard import JaccardJoin, similar_groups
+from courtcast.llm.jaccard import JaccardJoin, similar_groups, similar_pairs
 from tests.llm import made_up
 
 
@@ -73,6 +73,20 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, threshold):
     assert made_up.in_order(found) == brute_force(rows, join)
 
 
+def test_pairs_hold_every_link_between_different_sets(spark):
+    rows = [*enumerate(variants(7, 66, 90)), (98, None), (None, made_up.prose(7, 66))]
+    join = JaccardJoin(group_size=4, rarity_cells=1 << 10)
+    found = similar_pairs(made_up.documents(spark, rows), join)
+
+    classes, members = {}, [(98, 0, None), (None, 62, None)]
+    for doc_id, text in rows[:-2]:
+        own = frozenset(shingle_set(text, 5))
+        members.append((doc_id, len(own), classes.setdefault(own, doc_id)))
+    pairs = [(classes[a], classes[b], len(a & b) / len(a | b)) for a, b in combinations(classes, 2)]
+    assert made_up.in_order(found.members.collect()) == made_up.in_order(members)
+    assert sorted(map(tuple, found.pairs.collect())) == [pair for pair in pairs if pair[2] >= 0.8]
+
+
 def test_no_documents_give_no_groups(spark):
     join = JaccardJoin(rarity_cells=1 << 10)
     assert similar_groups(made_up.documents(spark, []), join).collect() == []
