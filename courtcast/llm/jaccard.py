@@ -162,11 +162,20 @@ class _Search:
         self.entries = _bucket_entries(self._sets, work)
 
     def links(self, dealt: DataFrame, best_only: bool = False) -> DataFrame:
-        """The ``node``, ``parent`` and ``similarity`` of the pairs in these tiles that link."""
+        """The ``node``, ``parent`` and ``similarity`` of the pairs in these tiles that link.
+
+        With ``best_only``, a set is compared with just its most promising smaller partner, and
+        with those that it has a bucket to itself with.
+        """
         tiles = dealt.join(self._sets.select("set_id", "size", "band", "bitmap"), "set_id")
         propose = partial(_propose, join=self._join, best_only=best_only)
-        pairs = map_tiles(tiles, propose, LINKS, ["band", *TILE], ["size", "set_id"])
-        return _verified(self._work.store(pairs.distinct()), self._texts, self._join, self._work)
+        schema = f"{LINKS}, promise double, n_sets long"
+        pairs = map_tiles(tiles, propose, schema, ["band", *TILE], ["size", "set_id"])
+        if best_only:
+            best = F.max_by("parent", F.struct("promise", "parent")).alias("parent")
+            pairs = pairs.groupBy("node", F.when(F.col("n_sets") == 2, F.col("parent"))).agg(best)
+        pairs = self._work.store(pairs.select("node", "parent").distinct())
+        return _verified(pairs, self._texts, self._join, self._work)
 
 
 def _share_rarity(texts: DataFrame, join: JaccardJoin) -> Broadcast:
@@ -276,7 +285,7 @@ def _open_tiles(
 
 def _propose(
     tiles: pa.RecordBatch, bounds: np.ndarray, join: JaccardJoin, best_only: bool
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, ...]]:
     """The pairs with different labels whose bitmaps allow a link. Rows ascend by size in a tile."""
     nodes, labels, sizes = (tiles[name].to_numpy() for name in ("node", "label", "size"))
     words, word_offsets = from_binary(tiles["bitmap"], "<u8")
@@ -299,11 +308,12 @@ def _propose(
         bound = shingles.overlap_bound(
             summed, bitmaps[word_offsets[later]], bitmaps[word_offsets[earlier]]
         )
-        chosen = np.flatnonzero(join.is_reached(bound, summed))
+        chosen, promise = np.flatnonzero(join.is_reached(bound, summed)), bound / summed
         if best_only:
-            chosen = chosen[np.lexsort((-bound[chosen] / summed[chosen], later[chosen]))]
+            chosen = chosen[np.lexsort((-promise[chosen], later[chosen]))]
             chosen = chosen[run_bounds(later[chosen])[:-1]]
-        yield nodes[later[chosen]], nodes[earlier[chosen]]
+        later, earlier = later[chosen], earlier[chosen]
+        yield nodes[later], nodes[earlier], promise[chosen], tiles["n_sets"].to_numpy()[later]
 
 
 def _verified(
