@@ -115,7 +115,8 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
         if not missed.isEmpty():
             groups = connected_components(groups.union(missed.select("node", "parent")), work)
 
-        labelled = search.rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        labels = broadcast_if_small(groups.withColumnRenamed("node", "doc_id"))
+        labelled = search.rows.join(labels, "doc_id", "left")
         component = F.coalesce("parent", "doc_id").alias("component_id")
         return work.keep(work.store(labelled.select("doc_id", "n_shingles", component)))
 
@@ -167,15 +168,15 @@ class _Search:
         With ``best_only``, a set is compared with just its most promising smaller partner, and
         with those that it has a bucket to itself with.
         """
-        tiles = dealt.join(self._sets.select("set_id", "size", "band", "bitmap"), "set_id")
         propose = partial(_propose, join=self._join, best_only=best_only)
         schema = f"{LINKS}, promise double, n_sets long"
-        pairs = map_tiles(tiles, propose, schema, ["band", *TILE], ["size", "set_id"])
+        pairs = map_tiles(dealt, propose, schema, ["band", *TILE], ["size", "set_id"])
         if best_only:
             best = F.max_by("parent", F.struct("promise", "parent")).alias("parent")
             pairs = pairs.groupBy("node", F.when(F.col("n_sets") == 2, F.col("parent"))).agg(best)
-        pairs = self._work.store(pairs.select("node", "parent").distinct())
-        return _verified(pairs, self._texts, self._join, self._work)
+        else:
+            pairs = pairs.dropDuplicates(["node", "parent"])
+        return _verified(self._work.store(pairs.select("node", "parent")), self._texts, self._join)
 
 
 def _share_rarity(texts: DataFrame, join: JaccardJoin) -> Broadcast:
@@ -236,7 +237,7 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
 
 def _bucket_entries(sets: DataFrame, work: WorkingTables) -> DataFrame:
     """The members of buckets with two or more. Of buckets with the same members one is enough."""
-    postings = sets.select("set_id", "node", F.explode("buckets").alias("bucket"))
+    postings = sets.select("set_id", F.explode("buckets").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(
         F.count("*").alias("n_sets"),
         F.min("set_id").alias("first_set"),
@@ -244,7 +245,9 @@ def _bucket_entries(sets: DataFrame, work: WorkingTables) -> DataFrame:
     )
     alike = buckets.where("n_sets > 1").groupBy("n_sets", "first_set", "digest")
     shared = work.store(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "n_sets"))
-    return work.store(postings.join(broadcast_if_small(shared), "bucket"))
+    entries = work.store(postings.join(broadcast_if_small(shared), "bucket"))
+    details = sets.select("set_id", "node", "size", "band", "bitmap")
+    return work.store(details.join(broadcast_if_small(entries), "set_id"))
 
 
 def _neighbouring_tiles(entries: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -266,21 +269,27 @@ def _open_tiles(
 
     A bucket of two needs none, because its one pair was the most promising.
     """
-    labelled = entries.where("n_sets > 2").join(groups, "node", "left")
-    labelled = work.store(labelled.withColumn("label", F.coalesce("parent", "node")).drop("parent"))
-    largest = F.max(F.struct("count", "label")).alias("main")
-    buckets = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(largest)
-    mixed = labelled.join(buckets, "bucket").where("main.count < n_sets")
-
-    n_open = n_groups(F.col("n_sets") - F.col("main.count"), join.group_size)
-    n_main = n_groups(F.col("main.count"), join.group_size)
-    is_main = F.col("label") == F.col("main.label")
+    labelled = entries.where("n_sets > 2").join(broadcast_if_small(groups), "node", "left")
+    labelled = labelled.withColumn("label", F.coalesce("parent", "node")).drop("parent")
+    largest = F.max(F.struct("count", "label"))
+    buckets = (
+        labelled.groupBy("bucket", "n_sets", "label")
+        .count()
+        .groupBy("bucket", "n_sets")
+        .agg(largest["count"].alias("n_main"), largest["label"].alias("main_label"))
+    )
+    buckets = work.store(buckets.where("n_main < n_sets").drop("n_sets"))
+    mixed = labelled.join(broadcast_if_small(buckets), "bucket")
+
+    n_open = n_groups(F.col("n_sets") - F.col("n_main"), join.group_size)
+    n_main = n_groups(F.col("n_main"), join.group_size)
+    is_main = F.col("label") == F.col("main_label")
     draw = F.xxhash64("set_id", "bucket")
     return deal_to_tiles(
         mixed,
         group=F.when(is_main, n_open + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_open)),
         partners=F.sequence(F.lit(0), n_open - 1 + F.when(is_main, 0).otherwise(n_main)),
-    ).drop("main")
+    ).drop("n_main", "main_label")
 
 
 def _propose(
@@ -316,9 +325,7 @@ def _propose(
         yield nodes[later], nodes[earlier], promise[chosen], tiles["n_sets"].to_numpy()[later]
 
 
-def _verified(
-    pairs: DataFrame, texts: DataFrame, join: JaccardJoin, work: WorkingTables
-) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """The pairs that link, with their exact ``similarity``. Only their texts are shingled."""
     if pairs.isEmpty():
         return pairs.withColumn("similarity", F.lit(1.0))
@@ -339,9 +346,12 @@ def _verified(
             scored = batch.select(["node", "parent"]).append_column("similarity", similarity)
             yield scored.filter(join.is_reached(overlaps, summed))
 
-    ids = pairs.select(F.explode(F.array("node", "parent")).alias("doc_id")).distinct()
-    wanted = texts.join(broadcast_if_small(work.store(ids)), "doc_id", "left_semi").distinct()
-    sets = wanted.mapInArrow(shingle, "doc_id long, set binary").where(F.length("set") > 0)
-    sets = work.store(sets)
-    with_sets = pairs.join(sets.toDF("node", "a"), "node").join(sets.toDF("parent", "b"), "parent")
+    # The sets meet by pair rather than by either id, so a text with many partners is no hot key.
+    ends = broadcast_if_small(pairs.withColumn("doc_id", F.explode(F.array("node", "parent"))))
+    sets = texts.join(ends, "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, set binary")
+    sides = (F.collect_set(F.expr(f"IF(doc_id = {end}, `set`, NULL)")) for end in pairs.columns)
+    met = sets.where(F.length("set") > 0).join(ends, "doc_id").groupBy(*pairs.columns).agg(*sides)
+    with_sets = met.toDF(*pairs.columns, "a", "b")
+    for side in "ab":
+        with_sets = with_sets.withColumn(side, F.explode(side))
     return with_sets.mapInArrow(intersect, f"{LINKS}, similarity double")
