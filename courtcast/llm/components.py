@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.llm.batches import gathered
+from courtcast.llm.joins import broadcast_if_small
 from courtcast.sources.scratch import WorkingTables
 
 LINKS = "node long, parent long"
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, work: WorkingTables) -> DataFrame:
     forest = work.store(links.select("node", "parent").mapInArrow(_contract, LINKS))
     while not _holds_only_stars(forest):
         above = forest.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
-        hooked = forest.join(above, "parent", "left").select(
+        hooked = forest.join(broadcast_if_small(above, bound=forest), "parent", "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
         by_child = hooked.repartition("node").sortWithinPartitions("node")

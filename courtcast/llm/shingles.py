@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from courtcast.llm.batches import offsets_of
 from courtcast.llm.words import hash_strings, scramble, split_words
 
-_SMALLEST_BAND = 3
+_SMALLEST_BAND = 5
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -47,13 +47,13 @@ def size_band(size: int) -> int:
 
 
 def bitmap(shingles: np.ndarray, band: int) -> bytes:
-    """``2 ** band`` bytes in which each shingle flips one bit.
+    """Two bits for each shingle that the band allows, of which each shingle flips one.
 
     Shared shingles cancel between two bitmaps, so every differing bit proves a shingle that only
     one set has (Sandes, Teodoro and Melo, "Bitmap Filter", 2020).
     """
-    bits = (shingles >> np.uint64(61 - band)).view(np.int64)
-    packed = np.zeros(1 << band, np.uint8)
+    bits = (shingles >> np.uint64(63 - band)).view(np.int64)
+    packed = np.zeros(1 << (band - 2), np.uint8)
     np.bitwise_xor.at(packed, bits >> 3, np.left_shift(1, bits & 7).astype(np.uint8))
     return packed.tobytes()
 

@@ -52,7 +52,7 @@ def test_sets_are_exact_and_bitmaps_bound_their_overlap(texts, width):
     assert [len(left), len(right)] == list(map(len, plain))
     shared = len(plain[0] & plain[1])
     assert not len(right) or shingles.overlap(left, right) == shared
-    bitmaps = (np.frombuffer(shingles.bitmap(own, 3), "<u8")[None] for own in (left, right))
+    bitmaps = (np.frombuffer(shingles.bitmap(own, 5), "<u8")[None] for own in (left, right))
     assert shingles.overlap_bound(len(left) + len(right), *bitmaps)[0] >= shared
 
 
