@@ -83,7 +83,8 @@ def query(spark, tmp_path_factory):
         ("stream_team_form", "team_id = 1", dict(games_used=3, last_game_id=4, pts_last5=311 / 3)),
         ("stream_latest_odds", "true", dict(source_pos=1, fair_home_prob=0.75)),
         ("stream_odds_windows", "quotes = 2", dict(open_prob=0.5, close_prob=0.25, high_prob=0.5)),
-        ("stream_bet_signals", "bet_signal = 'BET AWAY'", dict(source_pos=1, edge=-0.125)),
+        # A rating gap of 10 gives 90/128, which is within 0.05 of the last poll's 3/4.
+        ("stream_bet_signals", "bet_signal = 'NO BET'", dict(source_pos=1, edge=90 / 128 - 0.75)),
         ("stream_injury_scores", "true", dict(team_id=1, listed=3, injury_score=1.5)),
     ],
 )
