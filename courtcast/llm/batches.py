@@ -22,11 +22,16 @@ def texts_of(docs: DataFrame, *carried: str | Column) -> DataFrame:
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = _CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches into about ``max_bytes`` of a column, which bounds a task's working memory."""
+    """Slice batches into about ``max_bytes`` of a column, which bounds a task's working memory.
+
+    Workers outlive their tasks, so what a batch has freed is handed back to the system.
+    """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
         for first, end in pairwise(run_bounds(np.cumsum(sizes) // max_bytes)):
             yield batch.slice(first, end - first)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
 
 def whole_groups(

@@ -108,7 +108,8 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     """
     with WorkingTables(docs.sparkSession) as work:
         search = _Search(docs, join, work)
-        likely = search.links(_neighbouring_tiles(search.entries, join), best_only=True)
+        # Stored, because two Python steps in one stage would double the executors' workers.
+        likely = work.store(search.links(_neighbouring_tiles(search.entries, join), best_only=True))
         copies = search.members.where("doc_id != node").select("doc_id", "node")
         groups = connected_components(likely.select("node", "parent").union(copies), work)
         missed = work.store(search.links(_open_tiles(search.entries, groups, join, work)))
