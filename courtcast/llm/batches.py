@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 _CHUNK_BYTES = 1 << 21
 _ROW_OVERHEAD_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame, *carried: str | Column) -> DataFrame:
-    """``doc_id``, the carried columns and a ``text`` that is never null and is valid UTF-8."""
+    """``doc_id``, the carried columns and a ``text`` that is never null and is valid UTF-8.
+
+    Unless the session has chosen a size for Arrow batches, it gets that of a chunk. Spark's default
+    of 64 MB is buffered several times over in every task, outside the executor's heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_CHUNK_BYTES))
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, text.alias("text"))
 
@@ -24,14 +31,15 @@ def chunks(
 ) -> Iterator[pa.RecordBatch]:
     """Slice batches into about ``max_bytes`` of a column, which bounds a task's working memory.
 
-    Workers outlive their tasks, so what a batch has freed is handed back to the system.
+    Workers outlive their tasks, so what they have freed is handed back at the end.
     """
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_OVERHEAD_BYTES
-        for first, end in pairwise(run_bounds(np.cumsum(sizes) // max_bytes)):
+        n_chunks = max(round(sizes.sum() / max_bytes), 1)
+        for first, end in pairwise(run_bounds((np.cumsum(sizes) - 1) * n_chunks // sizes.sum())):
             yield batch.slice(first, end - first)
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def whole_groups(

@@ -3,6 +3,7 @@
 The rule is that of Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing" (2006).
 """
 
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
@@ -154,17 +155,16 @@ def _pools(
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     texts = chunks(batches)
     while True:
-        doc_ids, ids, lengths, n_tokens = [], [], [], 0
-        while n_tokens < pool_tokens and (chunk := next(texts, None)) is not None:
+        doc_ids, ids, lengths = [], array("I"), []
+        while len(ids) < pool_tokens and (chunk := next(texts, None)) is not None:
             chunk_ids, offsets = tokenizer.local().encode(chunk["text"], end_id)
             # A copy, so that the pool does not keep the batch's texts alive.
             doc_ids.append(pa.concat_arrays([chunk["doc_id"]]))
-            ids.append(chunk_ids)
+            ids.frombytes(chunk_ids.tobytes())
             lengths.append(np.diff(offsets))
-            n_tokens += len(chunk_ids)
         if not doc_ids:
             return
-        ids = np.concatenate(ids)
+        ids = np.frombuffer(ids, np.uint32)
         yield pa.concat_arrays(doc_ids), ids, offsets_of(np.concatenate(lengths))
 
 

@@ -4,18 +4,20 @@ import os
 import string
 from array import array
 from functools import cached_property
-from itertools import chain, repeat
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from courtcast.llm.batches import from_binary, offsets_of, ranges, to_binary
 
-_MAX_CACHED_PIECES = 1_390_000
-_MAX_CACHED_IDS = 1 << 24
+_TABLE_CELLS = 1 << 22
+_MAX_CACHED_PIECES = 1_500_000
+_MAX_CACHED_BYTES = 24 << 20
 _PIECES_AT_ONCE = 1 << 20
 _NOT_PLAIN = "\uffff"
 # Latin, Greek and Cyrillic end here; letters of some later scripts combine when normalised.
@@ -124,13 +126,10 @@ class CachedTokenizer:
         return np.concatenate(ids), offsets
 
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._slots) > _MAX_CACHED_PIECES or len(self._ids) > _MAX_CACHED_IDS:
+        if len(self._bounds) > _MAX_CACHED_PIECES or len(self._pieces) > _MAX_CACHED_BYTES:
             self._forget()
         encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(self._slots.get, distinct, repeat(-1)), np.int64, len(distinct))
-        is_new = slots < 0
-        slots[is_new] = self._learn(distinct[is_new].tolist())
+        slots = self._slots_of(encoded.dictionary)
         bounds = np.frombuffer(self._bounds, np.int64)
         starts = bounds[slots]
         codes = encoded.indices.to_numpy()
@@ -138,8 +137,29 @@ class CachedTokenizer:
         ids = np.frombuffer(self._ids, np.uint32).take(ranges(starts.take(codes), lengths))
         return ids, lengths
 
+    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where each piece is cached. A cell of the table names the last piece that hashed to it.
+
+        Flat arrays take less than half the memory of a dictionary of the pieces.
+        """
+        values = distinct.to_numpy(zero_copy_only=False)
+        cells = np.fromiter(map(hash, values), np.int64, len(values)) % _TABLE_CELLS
+        slots = self._table[cells].astype(np.int64)
+        is_new = pc.not_equal(self._pieces_in(slots), distinct).to_numpy(zero_copy_only=False)
+        self._table[cells[is_new]] = slots[is_new] = self._learn(values[is_new].tolist())
+        return slots
+
+    def _pieces_in(self, slots: np.ndarray) -> pa.Array:
+        offsets = np.frombuffer(self._piece_bounds, np.int64)
+        lengths = offsets[slots + 1] - offsets[slots]
+        data = np.frombuffer(self._pieces, np.uint8).take(ranges(offsets[slots], lengths))
+        return to_binary(data, offsets_of(lengths))
+
     def _learn(self, pieces: list[bytes]) -> np.ndarray:
-        slots = np.arange(len(self._slots), len(self._slots) + len(pieces))
+        slots = len(self._bounds) - 1 + np.arange(len(pieces))
+        ends = len(self._pieces) + offsets_of(np.fromiter(map(len, pieces), np.int64))[1:]
+        self._piece_bounds.frombytes(ends.tobytes())
+        self._pieces += b"".join(pieces)
         spelling, tokenize = self._spelling, self.library.model.tokenize
         for piece in map(bytes.decode, pieces):
             word = piece.translate(spelling)
@@ -148,13 +168,13 @@ class CachedTokenizer:
             else:
                 self._ids.fromlist([token.id for token in tokenize(word)])
             self._bounds.append(len(self._ids))
-        self._slots.update(zip(pieces, slots.tolist()))
         return slots
 
     def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._ids = array("I")
-        self._bounds = array("q", [0])
+        """Leave only the empty piece, in slot 0."""
+        self._table = np.zeros(_TABLE_CELLS, np.int32)
+        self._pieces, self._piece_bounds = bytearray(), array("q", [0, 0])
+        self._ids, self._bounds = array("I"), array("q", [0, 0])
 
 
 class SharedTokenizer:

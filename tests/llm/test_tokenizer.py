@@ -43,10 +43,13 @@ def test_every_early_code_point_is_spelt_as_the_library_does(both):
     assert_same_ids(*both, [f"{c} {c}x y{c}, {c}{c}.\n{c}e" for c in points])
 
 
-def test_a_full_cache_starts_afresh(both, monkeypatch):
+def test_a_cache_that_is_full_or_whose_pieces_collide(both, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MAX_CACHED_PIECES", 5)
     monkeypatch.setattr(tokenizing, "_PIECES_AT_ONCE", 4)
-    assert_same_ids(*both, ["one two three four five six seven one two", "", "eight one"])
+    monkeypatch.setattr(tokenizing, "_TABLE_CELLS", 3)
+    _, library = both
+    texts = ["one two three four five six seven one two", "", "eight one"]
+    assert_same_ids(CachedTokenizer(library.to_str()), library, texts)
 
 
 def test_a_tokenizer_that_cuts_would_change_gets_whole_texts():
