@@ -2,7 +2,8 @@
 
 1. Documents with equal sets collapse into one.
 2. Two similar sets are of a similar size and share one of their rarest shingles (Chaudhuri, Ganti
-   and Kaushik, 2006). Each such shingle and size band is a bucket, which is cut into tiles.
+   and Kaushik, 2006). Each such shingle and size band is a bucket. A set with too few shingles
+   after that one stays out of it (Xiao, Wang, Lin and Yu, 2008), and the rest is cut into tiles.
 3. In a tile, bitmaps bound the overlap of the pairs whose sizes allow a link.
 4. Only pairs whose bound reaches the threshold have their sorted shingle arrays intersected.
 
@@ -161,13 +162,13 @@ class _Search:
         self.members = self.rows.join(classes, "fingerprint", "left").withColumn(
             "node", F.when(F.col("doc_id").isNotNull(), F.col("node"))
         )
-        self.entries = _bucket_entries(self._sets, work)
+        self.entries = _bucket_entries(self._sets, join, work)
 
     def links(self, dealt: DataFrame, best_only: bool = False) -> DataFrame:
         """The ``node``, ``parent`` and ``similarity`` of the pairs in these tiles that link.
 
-        With ``best_only``, a set is compared with just its most promising smaller partner, and
-        with those that it has a bucket to itself with.
+        With ``best_only``, a set is compared with just the most promising of its smaller partners
+        and its buckets' hubs, and with those that it has a bucket to itself with.
         """
         propose = partial(_propose, join=self._join, best_only=best_only)
         schema = f"{LINKS}, promise double, n_sets long"
@@ -195,7 +196,10 @@ def _share_rarity(texts: DataFrame, join: JaccardJoin) -> Broadcast:
 def _sign(
     batches: Iterator[pa.RecordBatch], join: JaccardJoin, rarity: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """One row per document and size band in which it or a smaller partner can lie."""
+    """One row per document and size band in which it or a smaller partner can lie.
+
+    Its ``buckets`` are listed rarest first, in an order that all documents agree on.
+    """
     ratio = join.ratio
     for chunk in chunks(batches):
         signatures = []
@@ -236,30 +240,60 @@ def _distinct_sets(signatures: DataFrame) -> DataFrame:
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _bucket_entries(sets: DataFrame, work: WorkingTables) -> DataFrame:
-    """The members of buckets with two or more. Of buckets with the same members one is enough."""
-    postings = sets.select("set_id", F.explode("buckets").alias("bucket"))
+def _bucket_entries(sets: DataFrame, join: JaccardJoin, work: WorkingTables) -> DataFrame:
+    """The members of each bucket that can link there, if there are two or more.
+
+    A pair has to meet only at its rarest shared shingle, and it shares at most that one and those
+    after it. This limits the size of a set's partners in a bucket to its ``reach``, so the smaller
+    of a pair reaches its own size, and both reach the smallest member that does. Of buckets with
+    the same members only the rarest is needed.
+
+    In a bucket of several groups, ``is_hub`` marks the member of the greatest reach. Among near
+    copies that is the least edited one, which many of them link with and with no other.
+    """
+    top, bottom = join.ratio.as_integer_ratio()
+    postings = sets.select("set_id", "size", F.posexplode("buckets").alias("position", "bucket"))
+    reach = F.expr(f"(size - position) * {top + bottom} div {top} - size")
     buckets = postings.groupBy("bucket").agg(
         F.count("*").alias("n_sets"),
         F.min("set_id").alias("first_set"),
         F.bit_xor(F.xxhash64("set_id")).alias("digest"),
+        F.min("position").alias("position"),
+        F.min(F.when(reach >= F.col("size"), F.col("size"))).alias("smallest"),
+    )
+    shared = work.store(
+        buckets.where("n_sets > 1 AND smallest IS NOT NULL")
+        .groupBy("n_sets", "first_set", "digest")
+        .agg(F.min_by("bucket", "position").alias("bucket"), F.min("smallest").alias("smallest"))
+        .select("bucket", "smallest")
     )
-    alike = buckets.where("n_sets > 1").groupBy("n_sets", "first_set", "digest")
-    shared = work.store(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "n_sets"))
-    entries = work.store(postings.join(broadcast_if_small(shared), "bucket"))
+    in_reach = postings.join(broadcast_if_small(shared), "bucket").where(reach >= F.col("smallest"))
+    members = work.store(in_reach.select("bucket", "set_id", reach.alias("reach")))
+
+    hub = F.max_by("set_id", "reach").alias("hub")
+    counts = members.groupBy("bucket").agg(F.count("*").alias("n_sets"), hub).where("n_sets > 1")
+    is_hub = (F.col("set_id") == F.col("hub")) & (F.col("n_sets") > join.group_size)
+    counted = members.join(broadcast_if_small(counts, bound=shared), "bucket")
+    entries = work.store(counted.select("bucket", "set_id", "n_sets", is_hub.alias("is_hub")))
+    work.release(shared, members)
     details = sets.select("set_id", "node", "size", "band", "bitmap")
     return work.store(details.join(broadcast_if_small(entries), "set_id"))
 
 
 def _neighbouring_tiles(entries: DataFrame, join: JaccardJoin) -> DataFrame:
-    """A linear number of tiles: a bucket's groups form a binary tree, and only neighbours meet."""
+    """A linear number of tiles: a bucket's groups form a binary tree, and only neighbours meet.
+
+    The hub joins every group in that group's own tile.
+    """
     total = n_groups(F.col("n_sets"), join.group_size)
-    own = F.col("group")
+    own, is_hub = F.col("group"), F.col("is_hub")
+    drawn = F.array(F.pmod(F.xxhash64("set_id", "bucket"), total))
     neighbours = F.array(F.floor((own - 1) / 2), own, 2 * own + 1, 2 * own + 2)
+    neighbours = F.filter(neighbours, lambda group: group.between(0, total - 1))
     return deal_to_tiles(
         entries.withColumn("label", F.col("node")),
-        group=F.pmod(F.xxhash64("set_id", "bucket"), total),
-        partners=F.filter(neighbours, lambda group: group.between(0, total - 1)),
+        group=F.explode(F.when(is_hub, F.sequence(F.lit(0), total - 1)).otherwise(drawn)),
+        partners=F.when(is_hub, F.array(own)).otherwise(neighbours),
     )
 
 
@@ -298,6 +332,7 @@ def _propose(
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """The pairs with different labels whose bitmaps allow a link. Rows ascend by size in a tile."""
     nodes, labels, sizes = (tiles[name].to_numpy() for name in ("node", "label", "size"))
+    is_hub = tiles["is_hub"].to_numpy(zero_copy_only=False)
     words, word_offsets = from_binary(tiles["bitmap"], "<u8")
     ratio = join.ratio
     tile_base = np.repeat(bounds[:-1] << 32, np.diff(bounds))
@@ -320,6 +355,7 @@ def _propose(
         )
         chosen, promise = np.flatnonzero(join.is_reached(bound, summed)), bound / summed
         if best_only:
+            later, earlier = np.where(is_hub[later], [earlier, later], [later, earlier])
             chosen = chosen[np.lexsort((-promise[chosen], later[chosen]))]
             chosen = chosen[run_bounds(later[chosen])[:-1]]
         later, earlier = later[chosen], earlier[chosen]

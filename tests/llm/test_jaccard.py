@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtcast.llm import queries, shingles
+from courtcast.llm import jaccard, queries, shingles
 from courtcast.llm.jaccard import JaccardJoin, similar_groups, similar_pairs
+from courtcast.llm.tiles import map_tiles
 from tests.llm import made_up
 
 
@@ -87,6 +88,34 @@ def test_pairs_hold_every_link_between_different_sets(spark):
     assert sorted(map(tuple, found.pairs.collect())) == [pair for pair in pairs if pair[2] >= 0.8]
 
 
+def loose_copies(count):
+    """One text and copies with up to five words replaced, of which the most edited link to none."""
+    draw, original = random.Random(3), made_up.words(9, 150)
+    family = [original]
+    while len(family) < count:
+        words = original[: len(original) - draw.choice([0, 0, 0, 1, 2])]
+        for at in draw.sample(range(len(words)), draw.randint(1, 5)):
+            words[at] = f"edit{len(family)}"
+        family.append(words)
+    return list(enumerate(" ".join(words) for words in family))
+
+
+def test_loose_copies_are_grouped_exactly_without_all_meeting(spark, monkeypatch):
+    n_dealt = []
+
+    def counting(dealt, *arguments):
+        n_dealt.append(dealt.count())
+        return map_tiles(dealt, *arguments)
+
+    monkeypatch.setattr(jaccard, "map_tiles", counting)
+    rows, join = loose_copies(500), JaccardJoin(group_size=16, rarity_cells=1 << 18)
+    found = similar_groups(made_up.documents(spark, rows), join).collect()
+    assert made_up.in_order(found) == brute_force(rows, join)
+    assert len({row.component_id for row in found}) > 100
+    linear_pass, exhaustive_pass = n_dealt
+    assert exhaustive_pass < linear_pass
+
+
 def test_no_documents_give_no_groups(spark):
     join = JaccardJoin(rarity_cells=1 << 10)
     assert similar_groups(made_up.documents(spark, []), join).collect() == []
