@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtcast.llm.batches import gathered
+from courtcast.llm.batches import gathered, whole_groups
 from courtcast.llm.joins import broadcast_if_small
 from courtcast.sources.scratch import WorkingTables
 
@@ -18,7 +18,7 @@ _LINKS_AT_ONCE = 1 << 20
 def connected_components(links: DataFrame, work: WorkingTables) -> DataFrame:
     """Give each ``node`` the smallest id that it can reach as its ``parent``.
 
-    ``links`` has the same two columns. A node that is itself the smallest gets no row.
+    ``links`` has the same two columns. A node gets one row, or none if it is itself the smallest.
 
     Every task first reduces its own links to stars, which thins out those of a hub. Each pass then
     hooks nodes to their grandparents and merges the parents of every node, so chains shrink
@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, work: WorkingTables) -> DataFrame:
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )
         by_child = hooked.repartition("node").sortWithinPartitions("node")
-        superseded, forest = forest, work.store(by_child.mapInArrow(_contract, LINKS))
+        superseded, forest = forest, work.store(by_child.mapInArrow(_contract_children, LINKS))
         work.release(superseded)
     return forest
 
@@ -58,8 +58,14 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes[nodes != roots], "parent": roots[nodes != roots]})
 
 
+def _contract_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract links sorted by child, of which those of one child always meet."""
+    return _contract(batch for batch, _ in whole_groups(batches, ["node"]))
+
+
 def _holds_only_stars(forest: DataFrame) -> bool:
-    """Whether no node has two parents and no parent has a parent."""
+    """Whether no node has two rows, even equal ones, and no parent has a parent."""
     ends = forest.select(F.explode(F.array("node", "parent")).alias("end"), "parent")
-    is_torn = F.min("parent") != F.max("parent")
+    is_child = F.col("end") != F.col("parent")
+    is_torn = (F.min("parent") != F.max("parent")) | (F.count_if(is_child) > 1)
     return ends.groupBy("end").agg(is_torn.alias("is_torn")).where("is_torn").count() == 0

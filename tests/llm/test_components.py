@@ -19,3 +19,9 @@ def test_chains_stars_and_loops_get_their_smallest_id(spark):
     with WorkingTables(spark) as work:
         found = connected_components(made_up.table(spark, links, LINKS), work).collect()
     assert sorted(map(tuple, found)) == sorted(item for item in labels.items() if len({*item}) > 1)
+
+
+def test_a_link_that_several_tasks_hold_gives_one_row(spark):
+    links = spark.range(6, numPartitions=3).selectExpr("id % 2 + 1 AS node", "0L AS parent")
+    with WorkingTables(spark) as work:
+        assert sorted(map(tuple, connected_components(links, work).collect())) == [(1, 0), (2, 0)]
