@@ -7,9 +7,9 @@
 3. In a tile, bitmaps bound the overlap of the pairs whose sizes allow a link.
 4. Only pairs whose bound reaches the threshold have their sorted shingle arrays intersected.
 
-For groups, steps 3 and 4 run twice. At first each set tries only its most promising partner, which
-connects a large group of near copies with linear work. Then every pair that is still apart is
-examined, so no link that could join two groups is missed.
+For groups, steps 3 and 4 run several times. At first each set tries only its most promising partner
+outside its group, as in Boruvka's algorithm, which connects a large family of near copies with
+linear work. Then every pair that is still apart is examined, so no link between groups is missed.
 """
 
 import math
@@ -53,6 +53,7 @@ _SIGNATURES = (
     "doc_id long, fingerprint binary, size long, band long, is_own_band boolean, bitmap binary, "
     "buckets array<long>"
 )
+_ENTRY = ("bucket", "n_sets", "is_hub", "set_id", "node", "label", "size", "band", "bitmap")
 _BITMAP_WORDS_AT_ONCE = 1 << 19
 
 
@@ -109,11 +110,19 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     """
     with WorkingTables(docs.sparkSession) as work:
         search = _Search(docs, join, work)
-        # Stored, because two Python steps in one stage would double the executors' workers.
-        likely = work.store(search.links(_neighbouring_tiles(search.entries, join), best_only=True))
+        likely = search.likely_links(search.entries.withColumn("label", F.col("node")))
         copies = search.members.where("doc_id != node").select("doc_id", "node")
-        groups = connected_components(likely.select("node", "parent").union(copies), work)
-        missed = work.store(search.links(_open_tiles(search.entries, groups, join, work)))
+        groups = connected_components(likely.union(copies), work)
+        while True:
+            mixed, buckets = _mixed_buckets(search.entries, groups, join, work)
+            if buckets.where("is_split").isEmpty():
+                break
+            if (likely := search.likely_links(mixed.where("is_split"))).isEmpty():
+                break
+            superseded, groups = groups, connected_components(groups.union(likely), work)
+            work.release(superseded, buckets, likely)
+
+        missed = work.store(search.links(_open_tiles(mixed, join)))
         if not missed.isEmpty():
             groups = connected_components(groups.union(missed.select("node", "parent")), work)
 
@@ -164,6 +173,12 @@ class _Search:
         )
         self.entries = _bucket_entries(self._sets, join, work)
 
+    def likely_links(self, labelled: DataFrame) -> DataFrame:
+        """The links, found with linear work, of each entry to its best partner of another label."""
+        links = self.links(_neighbouring_tiles(labelled, self._join), best_only=True)
+        # Stored, because two Python steps in one stage would double the executors' workers.
+        return self._work.store(links.select("node", "parent"))
+
     def links(self, dealt: DataFrame, best_only: bool = False) -> DataFrame:
         """The ``node``, ``parent`` and ``similarity`` of the pairs in these tiles that link.
 
@@ -244,22 +259,24 @@ def _bucket_entries(sets: DataFrame, join: JaccardJoin, work: WorkingTables) ->
     """The members of each bucket that can link there, if there are two or more.
 
     A pair has to meet only at its rarest shared shingle, and it shares at most that one and those
-    after it. This limits the size of a set's partners in a bucket to its ``reach``, so the smaller
-    of a pair reaches its own size, and both reach the smallest member that does. Of buckets with
-    the same members only the rarest is needed.
+    after it. This limits the size of a set's partners in a bucket to its ``reach``. The smaller of
+    a pair is in its own band and reaches its own size, and both reach the smallest such member. Of
+    buckets with the same members only the rarest is needed.
 
     In a bucket of several groups, ``is_hub`` marks the member of the greatest reach. Among near
     copies that is the least edited one, which many of them link with and with no other.
     """
     top, bottom = join.ratio.as_integer_ratio()
-    postings = sets.select("set_id", "size", F.posexplode("buckets").alias("position", "bucket"))
+    listed = F.posexplode("buckets").alias("position", "bucket")
+    postings = sets.select("set_id", "size", "is_own_band", listed)
     reach = F.expr(f"(size - position) * {top + bottom} div {top} - size")
+    can_be_smaller = F.col("is_own_band") & (reach >= F.col("size"))
     buckets = postings.groupBy("bucket").agg(
         F.count("*").alias("n_sets"),
         F.min("set_id").alias("first_set"),
         F.bit_xor(F.xxhash64("set_id")).alias("digest"),
         F.min("position").alias("position"),
-        F.min(F.when(reach >= F.col("size"), F.col("size"))).alias("smallest"),
+        F.min(F.when(can_be_smaller, F.col("size"))).alias("smallest"),
     )
     shared = work.store(
         buckets.where("n_sets > 1 AND smallest IS NOT NULL")
@@ -280,7 +297,7 @@ def _bucket_entries(sets: DataFrame, join: JaccardJoin, work: WorkingTables) ->
     return work.store(details.join(broadcast_if_small(entries), "set_id"))
 
 
-def _neighbouring_tiles(entries: DataFrame, join: JaccardJoin) -> DataFrame:
+def _neighbouring_tiles(labelled: DataFrame, join: JaccardJoin) -> DataFrame:
     """A linear number of tiles: a bucket's groups form a binary tree, and only neighbours meet.
 
     The hub joins every group in that group's own tile.
@@ -291,31 +308,43 @@ def _neighbouring_tiles(entries: DataFrame, join: JaccardJoin) -> DataFrame:
     neighbours = F.array(F.floor((own - 1) / 2), own, 2 * own + 1, 2 * own + 2)
     neighbours = F.filter(neighbours, lambda group: group.between(0, total - 1))
     return deal_to_tiles(
-        entries.withColumn("label", F.col("node")),
+        labelled.select(*_ENTRY),
         group=F.explode(F.when(is_hub, F.sequence(F.lit(0), total - 1)).otherwise(drawn)),
         partners=F.when(is_hub, F.array(own)).otherwise(neighbours),
     )
 
 
-def _open_tiles(
+def _mixed_buckets(
     entries: DataFrame, groups: DataFrame, join: JaccardJoin, work: WorkingTables
-) -> DataFrame:
-    """The tiles of all pairs but those within each bucket's largest connected group.
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of buckets that hold several groups, labelled by group, and those buckets.
 
-    A bucket of two needs none, because its one pair was the most promising.
+    Both have the size ``n_main`` and the ``main_label`` of the bucket's largest group. A bucket
+    ``is_split`` if its other groups of two or more sets are in more pairs than one tile holds.
     """
     labelled = entries.where("n_sets > 2").join(broadcast_if_small(groups), "node", "left")
     labelled = labelled.withColumn("label", F.coalesce("parent", "node")).drop("parent")
     largest = F.max(F.struct("count", "label"))
+    n_apart = F.sum(F.when(F.col("count") > 1, F.col("count")).otherwise(0)) - largest["count"]
     buckets = (
         labelled.groupBy("bucket", "n_sets", "label")
         .count()
         .groupBy("bucket", "n_sets")
-        .agg(largest["count"].alias("n_main"), largest["label"].alias("main_label"))
+        .agg(
+            largest["count"].alias("n_main"),
+            largest["label"].alias("main_label"),
+            (n_apart > join.group_size**2 / F.col("n_sets")).alias("is_split"),
+        )
     )
     buckets = work.store(buckets.where("n_main < n_sets").drop("n_sets"))
-    mixed = labelled.join(broadcast_if_small(buckets), "bucket")
+    return labelled.join(broadcast_if_small(buckets), "bucket"), buckets
 
+
+def _open_tiles(mixed: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The tiles of all pairs but those within each bucket's largest connected group.
+
+    A bucket of two needs none, because its one pair was the most promising.
+    """
     n_open = n_groups(F.col("n_sets") - F.col("n_main"), join.group_size)
     n_main = n_groups(F.col("n_main"), join.group_size)
     is_main = F.col("label") == F.col("main_label")
@@ -324,7 +353,7 @@ def _open_tiles(
         mixed,
         group=F.when(is_main, n_open + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_open)),
         partners=F.sequence(F.lit(0), n_open - 1 + F.when(is_main, 0).otherwise(n_main)),
-    ).drop("n_main", "main_label")
+    ).select(*_ENTRY, "group", "low", "high")
 
 
 def _propose(

@@ -112,10 +112,31 @@ def test_loose_copies_are_grouped_exactly_without_all_meeting(spark, monkeypatch
     found = similar_groups(made_up.documents(spark, rows), join).collect()
     assert made_up.in_order(found) == brute_force(rows, join)
     assert len({row.component_id for row in found}) > 100
-    linear_pass, exhaustive_pass = n_dealt
+    linear_pass, *_, exhaustive_pass = n_dealt
     assert exhaustive_pass < linear_pass
 
 
+def test_editions_of_one_text_merge_without_verifying_all_their_pairs(spark, monkeypatch):
+    n_verified, verified = [], jaccard._verified
+
+    def counting(pairs, *arguments):
+        n_verified.append(pairs.count())
+        return verified(pairs, *arguments)
+
+    def copy(number):
+        """All copies link, but each is closest to those of its own one of four editions."""
+        words = made_up.words(11, 200)
+        words[20 + 40 * (number % 4)] = "edition"
+        return " ".join([*words, f"copy{number}"])
+
+    monkeypatch.setattr(jaccard, "_verified", counting)
+    rows = [(number, copy(number)) for number in range(400)]
+    join = JaccardJoin(group_size=16, rarity_cells=1 << 18)
+    found = similar_groups(made_up.documents(spark, rows), join).collect()
+    assert [row.component_id for row in found] == [0] * len(rows)
+    assert sum(n_verified) < 4 * len(rows)
+
+
 def test_no_documents_give_no_groups(spark):
     join = JaccardJoin(rarity_cells=1 << 10)
     assert similar_groups(made_up.documents(spark, []), join).collect() == []
