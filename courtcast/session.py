@@ -4,7 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These bound the memory and disk of jobs on bulky rows, and can be set in a running session.
+_RESOURCE_SETTINGS = {
+    # Spark's default of 64 MB is buffered several times over in every task, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
+    # A stored step replaces its shuffle files, which would otherwise await garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 SETTINGS = {
+    **_RESOURCE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,3 +34,14 @@ def open_session(master: str | None = None, extra: Mapping[str, str] | None = No
     """Return the active session or start one. Without ``master``, spark-submit's choice holds."""
     builder = SparkSession.builder.appName("courtcast").config(map={**SETTINGS, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def adopt_session(spark: SparkSession) -> SparkSession:
+    """Give a session that was opened elsewhere the limits on memory and disk, for good.
+
+    A setting that the session has chosen itself stands.
+    """
+    for name, value in _RESOURCE_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -1,7 +1,9 @@
 """File operations on whatever storage Spark can reach: local, HDFS or an object store."""
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,17 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_for_tasks(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system that holds ``path``, which can be sent to tasks, and the path in it.
+
+    Raises ``ValueError`` or ``OSError`` for storage that only Spark's own readers can open.
+    """
+    name = qualified(spark, path)
+    if name.startswith("file:"):
+        return fs.LocalFileSystem(), name.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(name.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The one full name of a path, with its storage."""
     file_system, location = locate(spark, path)

@@ -1,8 +1,6 @@
 """Working tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from courtcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -58,10 +55,9 @@ class WorkingTables:
         self.release(*self._folders)
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """As ``materialize``, and also free the shuffle files that the stored table replaces."""
+        """As ``materialize``, but compressed harder."""
         folder = scratch_folder(self._spark)
-        with _freeing_shuffles(self._spark):
-            table = _write_and_scan(rows, folder, compression="zstd")
+        table = _write_and_scan(rows, folder, compression="zstd")
         self._folders[table] = folder
         return table
 
@@ -87,13 +83,3 @@ def _new_folder(spark: SparkSession, parent: str) -> str:
 def _write_and_scan(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
     rows.write.parquet(f"{folder}/rows", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
