@@ -11,21 +11,19 @@ from pyspark.sql import functions as F
 
 _CHUNK_BYTES = 1 << 21
 _ROW_OVERHEAD_BYTES = 256
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(docs: DataFrame, *carried: str | Column) -> DataFrame:
-    """``doc_id``, the carried columns and a ``text`` that is never null and is valid UTF-8.
-
-    Unless the session has chosen a size for Arrow batches, it gets that of a chunk. Spark's default
-    of 64 MB is buffered several times over in every task, outside the executor's heap.
-    """
-    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, str(_CHUNK_BYTES))
+    """``doc_id``, the carried columns and a ``text`` that is never null and is valid UTF-8."""
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), *carried, text.alias("text"))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles a table."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = _CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -42,6 +40,19 @@ def chunks(
         pool.release_unused()
 
 
+def filled_to(batches: Iterable[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Stack consecutive batches until each holds ``min_bytes``; the last may hold less."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= min_bytes:
+            stacked, held, n_bytes = pa.concat_batches(held), [], 0
+            yield stacked
+    if held:
+        yield pa.concat_batches(held)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
