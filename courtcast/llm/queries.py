@@ -1,6 +1,7 @@
 """Ready-made queries that apply each operator to a whole table of a data folder.
 
-Bulky outputs, such as ids and texts, are reported as digests.
+Bulky outputs, such as ids and texts, are reported as digests. The queries are entry points, so they
+take over whatever session they are given with ``adopt_session``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,10 @@ from pyspark.sql import functions as F
 
 from courtcast.llm import (
     chat_trees,
+    collocations,
     embedding_dedup,
+    exact_dedup,
+    filter_audit,
     jaccard,
     mixing,
     packing,
@@ -19,6 +23,7 @@ from courtcast.llm import (
     toxicity,
 )
 from courtcast.llm.tokenizer import tokenizer_file
+from courtcast.session import adopt_session
 from courtcast.sources.scratch import scratch_folder
 from courtcast.sources.tables import spread
 
@@ -29,7 +34,7 @@ _CORE_KINDS = ("email", "ip", "card", "phone")
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``embeddings`` and ``conversations``."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return adopt_session(spark).read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def huffman_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +139,23 @@ def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.drop("row_key")
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest id stays."""
+    groups = exact_dedup.exact_groups(_documents(spark, data_dir), keep="largest")
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most cohesive phrases of two or three words in each language."""
+    return collocations.mine_collocations(_documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, in every order of applying them."""
+    labels = read_table(spark, data_dir, "labels")
+    return filter_audit.audit_filters(_documents(spark, data_dir), labels)
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own columns.
 CLASHING = (
     "ids start length offset score spans kept node parent size band bucket label count topic "
-    "n_tokens probability sampled row_key fingerprint core doc toxic key path messages"
+    "n_tokens probability sampled row_key fingerprint core doc toxic key path messages "
+    "hash rank salt digest slice phrase part mask split is_unique quality words factor"
 ).split()
 
 
@@ -66,6 +68,13 @@ def stored_rows(folder, name, *columns):
     return list(zip(*stored.to_pydict().values()))
 
 
+def run_sql(folder, statement):
+    with duckdb.connect() as database:
+        for name in ("documents", "labels"):
+            database.read_parquet(str(Path(folder) / f"{name}.parquet")).create_view(name)
+        return database.sql(statement).to_arrow_table()
+
+
 def in_order(rows):
     """Rows as tuples in an order that allows nulls."""
     return sorted(map(tuple, rows), key=repr)
