@@ -9,7 +9,7 @@ from courtcast.jobs import history as jobs
 from courtcast.models.dataset import with_split
 from courtcast.plans.inputs import Inputs
 from courtcast.sources.csv import read_csv
-from courtcast.sources.scratch import scratch_folder
+from courtcast.sources.scratch import scratch_folder, scratch_output
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides of each game in the stored history as one wide row, exported and read back."""
-    history_path, dataset_path = Inputs(spark, data_dir).store_history(), scratch_folder(spark)
+    history_path, dataset_path = Inputs(spark, data_dir).store_history(), scratch_output(spark)
     jobs.export_dataset(spark, history_path, dataset_path)
     return read_csv(spark, dataset_path, wide_games(read_history(spark, history_path)).schema)
 

@@ -19,7 +19,7 @@ from courtcast.models.dataset import FEATURES, LABEL, ROW_IDS, split_rows, train
 from courtcast.models.forecasters import rating_forecast
 from courtcast.models.validation import Folds, cut_folds
 from courtcast.serving.snapshots import SNAPSHOT_FORM
-from courtcast.sources.scratch import materialize, scratch_folder
+from courtcast.sources.scratch import materialize, scratch_output
 from courtcast.sources.tables import Tables
 
 
@@ -36,7 +36,7 @@ class Inputs(Tables):
 
     def store_history(self) -> str:
         """Run the collection job into a scratch folder and return the history's path."""
-        path = scratch_folder(self.spark)
+        path = scratch_output(self.spark)
         collect_history(self, path)
         return path
 

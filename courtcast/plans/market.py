@@ -16,7 +16,7 @@ from courtcast.operators import metrics
 from courtcast.operators.latest import last_per_key
 from courtcast.operators.ranking import top_rows
 from courtcast.plans.inputs import Inputs
-from courtcast.sources.scratch import scratch_folder
+from courtcast.sources.scratch import scratch_output
 
 
 def merge_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +99,12 @@ def market_fold_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_odds_cache(spark: SparkSession, data_dir: str, day: date = SLATE_DAY) -> DataFrame:
     """A day's bookmaker feed as moneylines and fair probabilities, through a fresh CSV cache."""
-    return cached_odds(Inputs(spark, data_dir), scratch_folder(spark), day)
+    return cached_odds(Inputs(spark, data_dir), scratch_output(spark), day)
 
 
 def decode_odds_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bookmaker's prices in the archived raw answers, with broken answers set aside."""
-    return decode_archive(Inputs(spark, data_dir).read("odds_responses"), scratch_folder(spark))
+    return decode_archive(Inputs(spark, data_dir).read("odds_responses"), scratch_output(spark))
 
 
 def rejected_odds_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +125,4 @@ def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheduled game's last moneylines, spread and total in the live feed, stored."""
-    return archive_feed(Inputs(spark, data_dir), scratch_folder(spark))
+    return archive_feed(Inputs(spark, data_dir), scratch_output(spark))

@@ -21,7 +21,7 @@ from courtcast.models.settings import STANDALONE_BOOSTING, Boosting, Ensemble, F
 from courtcast.models.tuning import SearchSpace
 from courtcast.operators.quantiles import approximate_quantiles
 from courtcast.plans.inputs import Inputs
-from courtcast.sources.scratch import materialize, scratch_folder
+from courtcast.sources.scratch import materialize, scratch_folder, scratch_output
 
 _SCORED = (*ROW_IDS, LABEL, "model_prob", "predicted_win")
 
@@ -78,7 +78,7 @@ def ensemble_model(
 ) -> DataFrame:
     """Held-out forecasts of the weighted ensemble and its members, after saving and loading it."""
     train, test = split_rows(Inputs(spark, data_dir).stored_training_set())
-    path = scratch_folder(spark)
+    path = scratch_output(spark)
     model = training.fit_and_save(train, path, settings) and classifiers.load_model(spark, path)
     members = [f"{member}_prob" for member in classifiers.MEMBERS]
     scored = classifiers.score(model, test)
@@ -101,7 +101,7 @@ def forecast_dashboard(
     """The ensemble's stored forecasts against the market by league, season and month."""
     rows = Inputs(spark, data_dir).stored_training_set(["league_id", "season", "moneyline_home"])
     edges = training.model_edges(classifiers.fit_ensemble(split_rows(rows)[0], settings), rows)
-    return dashboard.forecast_dashboard(training.store_forecasts(edges, scratch_folder(spark)))
+    return dashboard.forecast_dashboard(training.store_forecasts(edges, scratch_output(spark)))
 
 
 def walk_forward_cv(

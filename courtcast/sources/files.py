@@ -1,6 +1,7 @@
 """File operations on whatever storage Spark can reach: local, HDFS or an object store."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -42,22 +43,28 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
 def is_hidden(name: str) -> bool:
     """Whether readers skip a file or folder of this name, as they do ``_SUCCESS``."""
     return name.startswith(("_", "."))
 
 
 def holds_data(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, or a folder with more than hidden entries."""
-    file_system, entries = locate(spark, f"{path}/[!_.]*")
-    return is_file(spark, path) or len(file_system.globStatus(entries) or []) > 0
+    """Whether ``path`` is a file, or a folder with a file that is not hidden."""
+    return is_file(spark, path) or (is_folder(spark, path) and any(data_files(spark, path)))
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
+def names_in(spark: SparkSession, path: str, hidden: bool = True) -> list[str]:
     """The names of all that lies directly in a folder; none if it is absent."""
     file_system, location = locate(spark, path)
     entries = file_system.listStatus(location) if file_system.isDirectory(location) else []
-    return [entry.getPath().getName() for entry in entries]
+    names = (entry.getPath().getName() for entry in entries)
+    return [name for name in names if hidden or not is_hidden(name)]
 
 
 def data_files(spark: SparkSession, path: str) -> Iterator[str]:
@@ -77,10 +84,31 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def count(spark: SparkSession, path: str) -> int:
+    """The number of files in a folder and below it, hidden ones included."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if it is absent."""
+    file_system, location = locate(spark, path)
+    if not (file_system.isDirectory(location.getParent()) and file_system.exists(location)):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if one is already there."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if one is already there."""
-    file_system, location = locate(spark, path)
-    file_system.create(location, False).close()
+    write_text(spark, path, "")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

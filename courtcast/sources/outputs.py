@@ -1,93 +1,108 @@
-"""Replacing an output so that any tool finds exactly one complete copy at its path.
+"""Replacing an output by swapping whole folders, so that no tool ever finds a part of one.
 
-The new files are first written to a hidden folder, so a job that stops leaves the previous output
-as it was. They are then moved into place. If that is interrupted, the next reader or writer in this
-library finishes it.
+The new output is written to a hidden draft beside the old one. At most three renames then commit
+it, however many files it has:
 
-Superseded files are deleted only if this run wrote them. All others go to ``_superseded``, which
-readers skip, and files that are no part of an output are left where they are.
+1. The draft becomes ``_<name>.next``. Readers still see the old output.
+2. The old output moves to ``_superseded/<name>/<time>``. This library now reads ``_<name>.next``,
+   and other tools find nothing at the path.
+3. ``_<name>.next`` takes the output's name.
+
+Wherever a job stops, readers thus find exactly one complete output. They change nothing; the next
+writer finishes an interrupted swap. Superseded outputs are never deleted.
 """
 
 import re
 import uuid
 from collections.abc import Callable
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from courtcast.sources import files
 
 SUPERSEDED = "_superseded"
-# The names that the staging folder takes as a commit proceeds.
-_WRITING, _WRITTEN, _MOVING_IN = "_writing", "_written", "_moving_in"
-_OUTPUT_PART = re.compile(r"part-.*|.*\.(csv|parquet)|_SUCCESS")
 
-_made_in_this_run: set[str] = set()
+_COMPLETE = "_SUCCESS"
+_OUTPUT_FILE = re.compile(r"part-.*|.*\.(csv|parquet)")
+# Nobody reads a draft, so each task may put its files in place itself. By default Spark's driver
+# would move them one by one at the end of the job.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
 
 def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Replace the output at ``path`` with what ``write`` puts in a new folder.
+    """Replace the file or folder at ``path``, as a whole, with what ``write`` puts in a new folder.
 
-    There may be one writer at a time. A single file at ``path`` gives way to a folder.
+    There may be one writer at a time, and it must be allowed to write beside ``path``. A folder
+    that no job has marked complete and that holds other files than tables is taken for a mistyped
+    path: it raises ``FileExistsError`` and stays as it is.
     """
     path = files.qualified(spark, path)
-    if files.is_file(spark, path):
-        _move_into_folder(spark, path)
-    _finish_commit(spark, path)
-    staging = f"{path}/{_WRITING}-{uuid.uuid4().hex}"
+    waiting = _beside(path, "next")
+    if files.exists(spark, waiting):
+        _swap(spark, waiting, path)
+    _require_replaceable(spark, path)
+
+    draft = _beside(path, f"draft-{uuid.uuid4().hex}")
     try:
-        write(staging)
+        write(draft)
+        if not files.exists(spark, f"{draft}/{_COMPLETE}"):
+            files.touch(spark, f"{draft}/{_COMPLETE}")
     except BaseException:
-        files.remove_own(spark, staging)
+        files.remove_own(spark, draft)
         raise
-    files.move(spark, staging, f"{path}/{_WRITTEN}")
-    _finish_commit(spark, path, is_own=True)
+    files.move(spark, draft, waiting)
+    _swap(spark, waiting, path)
+
+
+def draft_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a new folder that nothing reads until it is complete."""
+    return rows.write.options(**_COMMIT_IN_TASKS)
 
 
 def overwrite_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a scan of it."""
-    replace_output(rows.sparkSession, path, rows.write.parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path, pathGlobFilter="*.parquet")
+    replace_output(rows.sparkSession, path, draft_writer(rows).parquet)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def find_output(spark: SparkSession, path: str) -> str | None:
+    """Where the complete output of ``path`` lies, which is ``path`` except within a swap."""
+    if files.exists(spark, path):
+        return path if files.holds_data(spark, path) else None
+    # The swap may end between two looks, so the path is tried again last.
+    places = _beside(files.qualified(spark, path), "next"), path
+    return next((place for place in places if files.exists(spark, place)), None)
 
 
 def has_output(spark: SparkSession, path: str) -> bool:
-    """Whether something complete is stored at ``path``."""
-    _finish_commit(spark, path)
-    return files.holds_data(spark, path)
+    """Whether something complete is stored for ``path``."""
+    return find_output(spark, path) is not None
 
 
 def require_output(spark: SparkSession, path: str) -> str:
-    """Return ``path``, or raise ``FileNotFoundError`` if nothing complete is stored there."""
-    if not has_output(spark, path):
-        raise FileNotFoundError(f"Nothing complete is stored at {path}")
-    return path
-
-
-def _finish_commit(spark: SparkSession, path: str, is_own: bool = False) -> None:
-    written, moving_in = f"{path}/{_WRITTEN}", f"{path}/{_MOVING_IN}"
-    aside = f"{path}/{SUPERSEDED}/{uuid.uuid4().hex}"
-    if files.exists(spark, written):
-        new_names = set(files.names_in(spark, written))
-        for name in files.names_in(spark, path):
-            if (old := f"{path}/{name}") in _made_in_this_run:
-                _made_in_this_run.remove(old)
-                files.remove_own(spark, old)
-            elif name in new_names or _OUTPUT_PART.fullmatch(name):
-                files.move(spark, old, f"{aside}/{name}")
-        files.move(spark, written, moving_in)
-    if files.exists(spark, moving_in):
-        # Hidden names come last, so that _SUCCESS appears only beside a whole output.
-        for name in sorted(files.names_in(spark, moving_in), key=files.is_hidden):
-            files.move(spark, f"{moving_in}/{name}", f"{path}/{name}")
-            if is_own:
-                _made_in_this_run.add(f"{path}/{name}")
-        if is_own:
-            files.remove_own(spark, moving_in)
-        else:
-            files.move(spark, moving_in, f"{aside}/{_MOVING_IN}")
-
-
-def _move_into_folder(spark: SparkSession, path: str) -> None:
+    """As ``find_output``, but raises ``FileNotFoundError`` if nothing complete is stored."""
+    if found := find_output(spark, path):
+        return found
+    raise FileNotFoundError(f"Nothing complete is stored at {path}")
+
+
+def _beside(path: str, role: str) -> str:
     parent, _, name = path.rpartition("/")
-    folder = f"{parent}/_{name}-{uuid.uuid4().hex}"
-    files.move(spark, path, f"{folder}/part-{name}")
-    files.move(spark, folder, path)
+    return f"{parent}/_{name}.{role}"
+
+
+def _swap(spark: SparkSession, waiting: str, path: str) -> None:
+    if files.exists(spark, path):
+        parent, _, name = path.rpartition("/")
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
+        files.move(spark, path, f"{parent}/{SUPERSEDED}/{name}/{version}")
+    files.move(spark, waiting, path)
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    if not files.is_folder(spark, path) or files.exists(spark, f"{path}/{_COMPLETE}"):
+        return
+    for file in files.data_files(spark, path):
+        if not _OUTPUT_FILE.fullmatch(file.rpartition("/")[2]):
+            raise FileExistsError(f"{path} is not an output to replace: it holds {file}")

@@ -31,6 +31,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return _new_folder(spark, checkpoint_folder(spark))
 
 
+def scratch_output(spark: SparkSession) -> str:
+    """A free path for an output that lasts until the application ends, with room for its drafts."""
+    return f"{scratch_folder(spark)}/output"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a working table and return a scan of it.
 

@@ -1,6 +1,7 @@
 """Builders for small inputs, and comparisons of results."""
 
-from contextlib import contextmanager
+import io
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,6 +83,19 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def failing(rows):
+    """The same rows, but computing them fails as a stopped job would."""
+    return rows.withColumn("id", F.raise_error("stopped").cast("int"))
+
+
+def executed_plan(rows):
+    """Run a query and return the plan that adaptive execution ended with."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir, name):
     """What the library's plain SQL statement of a query returns."""
     with duckdb.connect() as database:
