@@ -20,6 +20,7 @@ from courtcast.models.classifiers import load_model, score
 from courtcast.models.dataset import split_rows
 from courtcast.plans.inputs import Inputs
 from courtcast.session import open_session
+from courtcast.sources import schemas
 from courtcast.sources.outputs import overwrite_parquet, require_output
 from courtcast.streaming import landed
 
@@ -37,6 +38,12 @@ _STREAMS = {
 # A command's parameters become its options; those without a default are required.
 _OPTIONS = {
     "data": {"help": "folder of the landed tables"},
+    "multiline": {
+        "nargs": "+",
+        "choices": list(schemas.LANDED),
+        "metavar": "TABLE",
+        "help": "landed CSV tables with line breaks in quoted values, whose files cannot be split",
+    },
     "history_path": {"help": "the stored CSV history"},
     "model": {"help": "the saved model"},
     "reports": {"help": "folder for the training reports"},
@@ -59,12 +66,12 @@ _OPTIONS = {
 
 def collect(spark, data, history_path, seasons=SEASONS, season_lag=0):
     """Write the history of rated regular-season logs."""
-    history.collect_history(Inputs(spark, data), history_path, seasons, season_lag)
+    history.collect_history(data, history_path, seasons, season_lag)
 
 
 def upsert(spark, data, table):
     """Merge new, late and corrected logs into a history with one row per game and team."""
-    history.upsert_history(Inputs(spark, data).history(), table)
+    history.upsert_history(data.history(), table)
 
 
 def dataset(spark, history_path, output):
@@ -79,23 +86,23 @@ def features(spark, history_path, output=None, rejects=None):
 
 def refresh(spark, data, table, since=None):
     """Update a stored feature table with newly fetched logs, or build it afresh."""
-    inputs, store = Inputs(spark, data), FeatureStore(spark, table)
+    store = FeatureStore(spark, table)
     if since is None:
-        store.rebuild(inputs.history())
+        store.rebuild(data.history())
     else:
-        arrived = inputs.logs().where(F.col("fetched_at") >= start_of_day(since))
-        store.refresh(inputs.history(), arrived, since.isoformat())
+        arrived = data.logs().where(F.col("fetched_at") >= start_of_day(since))
+        store.refresh(data.history(), arrived, since.isoformat())
 
 
 def train(spark, data, history_path, model, reports, split_date=SPLIT_DATE):
     """Fit and compare the models, save the ensemble and backtest it."""
     settings = training.TrainingSettings(split_date=split_date)
-    training.train(Inputs(spark, data), history_path, model, reports, settings)
+    training.train(data, history_path, model, reports, settings)
 
 
 def tune(spark, data, model, output=None):
     """Search the ensemble's settings and save the best."""
-    train_rows, _ = split_rows(Inputs(spark, data).stored_training_set())
+    train_rows, _ = split_rows(data.stored_training_set())
     _deliver(training.tune_and_save(train_rows, model), output)
 
 
@@ -110,7 +117,7 @@ def predict(
 ):
     """Forecast a day's games with the saved model, and print a line for each or store them."""
     paths = history_path, model, cache
-    games = prediction.predict(Inputs(spark, data), day, *paths, refresh_odds, rejects_path=rejects)
+    games = prediction.predict(data, day, *paths, refresh_odds, rejects_path=rejects)
     if output:
         overwrite_parquet(games, output)
     else:
@@ -120,30 +127,35 @@ def predict(
 
 def settle(spark, data, model, reports, output=None):
     """Settle the signals that the saved model gives on all past scoreboard days."""
-    inputs, forecaster = Inputs(spark, data), partial(score, load_model(spark, model))
-    bets = prediction.settle_past_signals(inputs, inputs.rated_games(), forecaster, reports)
+    forecaster = partial(score, load_model(spark, model))
+    bets = prediction.settle_past_signals(data, data.rated_games(), forecaster, reports)
     _deliver(bets, output)
 
 
+def project(spark, data, season, day, output=None, rejects=None):
+    """Forecast every team's final wins and its chance of topping its league."""
+    _deliver(projection.project(data, season, day, rejects), output)
+
+
 def archive(spark, data, output, rejects=None):
     """Store each scheduled game's closing lines from the live feed."""
-    odds.archive_feed(Inputs(spark, data), output, rejects)
+    odds.archive_feed(data, output, rejects)
 
 
 def decode(spark, data, rejects, output=None):
     """Decode the archived answers of the odds feed."""
-    _deliver(odds.decode_archive(Inputs(spark, data).read("odds_responses"), rejects), output)
+    _deliver(odds.decode_archive(data.read("odds_responses"), rejects), output)
 
 
 def stream(spark, job, data, table, progress, interval=None):
     """Keep a table current as files land."""
-    _STREAMS[job](Inputs(spark, data), table).start(progress, interval).awaitTermination()
+    _STREAMS[job](data, table).start(progress, interval).awaitTermination()
 
 
 def signals(spark, data, day, model, table, progress, interval=None):
     """Score each arriving quote for a day's games with the saved model."""
-    inputs, forecaster = Inputs(spark, data), partial(score, load_model(spark, model))
-    job = landed.bet_signals(inputs, table, inputs.rated_games(), day, forecaster)
+    forecaster = partial(score, load_model(spark, model))
+    job = landed.bet_signals(data, table, data.rated_games(), day, forecaster)
     job.start(progress, interval).awaitTermination()
 
 
@@ -186,7 +198,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("courtcast").setLevel(logging.INFO)
-    command(SparkSession.getActiveSession() or open_session(), **options)
+    spark = SparkSession.getActiveSession() or open_session()
+    if "data" in options:
+        options["data"] = Inputs(spark, options["data"], options.pop("multiline"))
+    command(spark, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -203,6 +218,8 @@ def _parser() -> argparse.ArgumentParser:
                 default=argparse.SUPPRESS,
                 **_OPTIONS[name],
             )
+            if name == "data":
+                own.add_argument("--multiline", default=(), **_OPTIONS["multiline"])
     commands.add_parser("list", help="List the ready-made queries.")
     return parser
 

@@ -1,47 +1,71 @@
-"""CSV tables with a header. Any text, including line breaks and padding, reads back as written."""
+"""CSV tables with a header. Any text, including line breaks and padding, reads back as written.
 
-import re
+A file can be split between tasks only if no quoted value in it holds a line break. An output of
+this library notes in a manifest whether one does, and its header too. Landed files are taken to
+have none unless the reader is told so, and a line that ends within quotes is then an error.
+"""
+
+import csv
+import io
+import json
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from courtcast.functions.dates import MICROSECOND_FORMAT
 from courtcast.sources import files
-from courtcast.sources.outputs import replace_output, require_output
+from courtcast.sources.csv_headers import Header, Headers, find_headers, is_filled
+from courtcast.sources.outputs import draft_writer, replace_output, require_output
 from courtcast.sources.scratch import materialize
 
-# What differs between the names of the files of one Spark write.
-_PART_NUMBERS = re.compile(r"^part-\d+|-c\d+\.csv$")
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_MANIFEST = "_layout.json"
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITING = {
     **_DIALECT,
+    "header": True,
     "lineSep": "\n",
     "timestampFormat": MICROSECOND_FORMAT,
     # A file with quoted line breaks cannot be split, so each must be small enough for one task.
     "maxRecordsPerFile": 1_000_000,
 }
-_READING = {
-    **_DIALECT,
-    "multiLine": True,
-    "recursiveFileLookup": True,
-    "mode": "FAILFAST",
-    # A blank field is null anyway; with this marker in its place, a quoted "" stays empty text.
-    "nullValue": "\0null\0",
-}
+# A blank field is null anyway; with this marker in its place, a quoted "" stays empty text.
+_PARSING = {**_DIALECT, "nullValue": "\0null\0"}
+_READING = {**_PARSING, "header": True, "mode": "FAILFAST"}
+_ALL_FILES = {"recursiveFileLookup": True}
+_CSV_FILES = {**_ALL_FILES, "pathGlobFilter": "*.{csv,csv.*}"}
+
+# A quote opens a value only at its start; elsewhere it is an ordinary character.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_VALUE = rf'(?:{_QUOTED}"[^,\r\n]*+|[^",\r\n][^,\r\n]*+)?+'
+_ENDS_WITHIN_QUOTES = rf"\A(?:{_VALUE},)*+{_QUOTED}\z"
+_RECORD = rf"(?=[^\r\n])(?:{_VALUE},)*+(?:{_QUOTED}\z|{_VALUE})"
+
+# Where in the input a row was found.
+_ORIGIN = {"_file": "_metadata.file_path", "_block": "_metadata.file_block_start"}
+_MAX_BROADCAST_FILES = 500_000
 
 
 def overwrite_csv(rows: DataFrame, path: str) -> None:
     """Replace the table at ``path``. Readers see the old rows until all new ones are written."""
-    replace_output(rows.sparkSession, path, rows.write.options(**_WRITING).csv)
+    spark, seen, header = rows.sparkSession, Observation(), io.StringIO()
+    csv.writer(header, lineterminator="", quoting=csv.QUOTE_ALL).writerow(rows.columns)
+    texts = [_quoted(field.name) for field in rows.schema if isinstance(field.dataType, StringType)]
+    breaks = [f"contains({text}, '{mark}')" for text in texts for mark in (r"\n", r"\r")]
+    observed = rows.observe(seen, F.expr(f"count_if({' OR '.join(breaks) or 'false'}) AS broken"))
+
+    def write(draft: str) -> None:
+        draft_writer(observed).options(**_WRITING).csv(draft)
+        # Read line by line, a lone column of white space would pass for a blank line.
+        multiline = seen.get.get("broken") != 0 or len(rows.columns) == 1
+        layout = {"header": header.getvalue(), "multiline": multiline}
+        layout["files"] = files.count(spark, draft) + 1
+        files.write_text(spark, f"{draft}/{_MANIFEST}", json.dumps(layout))
+
+    replace_output(spark, path, write)
 
 
 def read_csv(
@@ -51,65 +75,173 @@ def read_csv(
     optional: Collection[str] = (),
     synonyms: Mapping[str, str] | None = None,
     row_id: str | None = None,
+    from_folders: Collection[str] = (),
+    multiline: bool = False,
 ) -> DataFrame:
     """Read the declared columns by header name, ignoring case and surrounding white space.
 
-    Files with different headers are stacked by name. Other columns are skipped, and a value that
-    does not fit its type is an error.
+    ``path`` is a file or a tree of files, which are stacked by name in a single scan whatever their
+    headers. Other columns, blank lines and empty files are skipped. A value that does not fit its
+    type is an error.
 
     Args:
-        optional: columns that are null if the file lacks them.
+        optional: columns that are null if a file lacks them.
         synonyms: other header names, each with the declared column that it stands for.
-        row_id: a column that numbers the rows in file order if the file lacks it.
+        row_id: a column that, if any file lacks it, numbers all rows from 0 by file name and line.
+        from_folders: columns that a file may leave to a folder such as ``season=2023-24``.
+        multiline: whether quoted values in landed files may hold line breaks. Each file is then
+            one task's work, and must fit in its memory if the files' headers differ.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    types = {field.name: field.dataType for field in declared}
-    parts, needs_ids = [], False
-    for paths in _files_by_header(spark, require_output(spark, path)):
-        names = {}
-        for heading in _headings(spark, paths[0]):
-            name = heading.strip().lower()
-            names[heading] = (synonyms or {}).get(name, name)
-        absent = [name for name in types if name not in names.values()]
-        if missing := [name for name in absent if name not in optional and name != row_id]:
-            raise ValueError(f"{paths[0]} lacks the columns {missing}")
-        needs_ids |= row_id in absent
-
-        layout = [StructField(head, types.get(name, StringType())) for head, name in names.items()]
-        rows = spark.read.options(**_READING).csv(paths, StructType(layout), enforceSchema=False)
-        nulls = {name: F.lit(None).cast(types[name]) for name in absent}
-        parts.append(rows.toDF(*names.values()).withColumns(nulls).select(*types))
-    rows = reduce(DataFrame.unionByName, parts)
-    if needs_ids:
-        # Stored at once, so that every later pass and every retried task sees the same numbers.
-        return materialize(rows.withColumn(row_id, F.monotonically_increasing_id()))
-    return rows
+    wanted = _Wanted(declared, {*optional, row_id}, synonyms or {}, from_folders)
+    path = require_output(spark, path)
+    manifest = json.loads(files.read_text(spark, f"{path}/{_MANIFEST}") or "null")
+    lookup = _CSV_FILES if manifest else _ALL_FILES
+
+    if manifest and manifest["files"] == files.count(spark, path):
+        headers = Headers([Header(manifest["header"], path)])
+        options = {**lookup, "multiLine": manifest["multiline"]}
+        rows = _read_uniform(spark, path, options, headers.distinct[0], wanted)
+    else:
+        # Listed first, so that a file that lands just now is not read without its header.
+        records = _records(spark, path, lookup, multiline)
+        headers = find_headers(spark, path, lookup)
+        if not headers.distinct:
+            raise ValueError(f"{path} has no header")
+        if multiline and len(headers.distinct) == 1:
+            options = {**lookup, "multiLine": True}
+            rows = _read_uniform(spark, path, options, headers.distinct[0], wanted)
+        else:
+            rows = _parse_by_header(records, headers, wanted)
+
+    if row_id and not all(row_id in wanted.positions(header) for header in headers.distinct):
+        rows = _numbered(rows, row_id)
+    return rows.select(*map(_quoted, declared.names))
 
 
 def read_csv_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Read the leading columns as text under ``names``, whatever the header calls them."""
-    width = len(_headings(spark, path))
+    options = {**_READING, **_ALL_FILES, "multiLine": True}
+    width = len(spark.read.options(**options).csv(path).columns)
     if width < len(names):
         raise ValueError(f"{path} has {width} columns, too few for {list(names)}")
     padded = [*names, *(f"_unused_{position}" for position in range(len(names), width))]
     layout = StructType([StructField(name, StringType()) for name in padded])
-    return spark.read.options(**_READING).csv(path, layout).select(*names)
-
-
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The paths to read, grouped by first line. The parts of one Spark output all share theirs."""
-    if files.is_file(spark, path):
-        return [[path]]
-    names = files.names_in(spark, path)
-    writes = {_PART_NUMBERS.sub("", name) for name in names if name.endswith(".csv")}
-    if len(writes) == 1 and "_SUCCESS" in names:
-        return [[f"{path}/*.csv"]]
-    lines = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("n"))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "n").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).collect()
-    return sorted([unquote(file) for file in paths] for _, paths in groups) or [[path]]
-
-
-def _headings(spark: SparkSession, path: str) -> list[str]:
-    return spark.read.options(**_READING).csv(path).columns
+    return spark.read.options(**options).csv(path, layout).select(*names)
+
+
+@dataclass(frozen=True)
+class _Wanted:
+    """The declared columns, and how to find them in a file whose fields are ``_0``, ``_1``, ..."""
+
+    schema: StructType
+    optional: Collection[str]
+    synonyms: Mapping[str, str]
+    from_folders: Collection[str]
+
+    def positions(self, header: Header) -> dict[str, int]:
+        """The field of each declared column that a file has. Of several, the first counts."""
+        names = [heading.strip().lower() for heading in header.headings]
+        names = [self.synonyms.get(name, name) for name in names]
+        allowed = {*names, *self.optional, *self.from_folders}
+        if missing := [name for name in self.schema.names if name not in allowed]:
+            raise ValueError(f"{header.example} lacks the columns {missing}")
+        return {name: names.index(name) for name in self.schema.names if name in names}
+
+    def layout(self, header: Header) -> StructType:
+        """The types of a file's fields. Those that are not wanted are text."""
+        types = {at: self.schema[name].dataType for name, at in self.positions(header).items()}
+        fields = range(len(header.headings))
+        return StructType([StructField(f"_{at}", types.get(at, StringType())) for at in fields])
+
+    def columns(self, header: Header, record: Column | None = None) -> list[Column]:
+        """The declared columns, taken from the struct ``record`` or else from a file's table."""
+        positions = self.positions(header)
+
+        def column(field: StructField) -> Column:
+            if field.name in positions:
+                source = f"_{positions[field.name]}"
+                return F.col(source) if record is None else record[source]
+            absent = _folder_value(field.name) if field.name in self.from_folders else F.lit(None)
+            return absent.cast(field.dataType)
+
+        return [column(field).alias(field.name) for field in self.schema]
+
+
+def _read_uniform(
+    spark: SparkSession, path: str, options: Mapping[str, object], header: Header, wanted: _Wanted
+) -> DataFrame:
+    """Read files of one header, parsing only the columns that the query needs."""
+    rows = spark.read.options(**_READING, **options).csv(path, wanted.layout(header))
+    return _with_origin(rows).select(*_ORIGIN, *wanted.columns(header))
+
+
+def _records(
+    spark: SparkSession, path: str, lookup: Mapping[str, object], multiline: bool
+) -> DataFrame:
+    """The text of every ``record``, headers included."""
+    texts = _with_origin(spark.read.options(**lookup).text(path, wholetext=multiline))
+    record = F.col("value")
+    if multiline:
+        unmarked = F.ltrim(record, F.lit("\ufeff"))
+        record = F.explode(F.regexp_extract_all(unmarked, F.lit(_RECORD), 0))
+    return texts.select(*_ORIGIN, record.alias("record")).where(is_filled(F.col("record")))
+
+
+def _parse_by_header(records: DataFrame, headers: Headers, wanted: _Wanted) -> DataFrame:
+    """Parse each record once, by the header of its own file.
+
+    A record that repeats that header is skipped, as in files that were joined end to end.
+    """
+    record, (usual, *others) = F.col("record"), headers.distinct
+    own_header = F.lit(usual.line)
+    if others:
+        unusual = headers.by_file.where(F.col("header") != usual.line).toDF("_file", "header")
+        is_few = sum(header.n_files for header in others) <= _MAX_BROADCAST_FILES
+        records = records.join(F.broadcast(unusual) if is_few else unusual, "_file", "left")
+        own_header = F.coalesce("header", own_header)
+
+    def refusal(problem: str) -> Column:
+        excerpt = F.left(record, F.lit(200))
+        return F.raise_error(F.format_string(f"%s has {problem}: %s", "_file", excerpt))
+
+    def parsed(header: Header) -> Column:
+        def checked(fields: Column) -> Column:
+            row = F.when(fields["broken"].isNull(), F.struct(*wanted.columns(header, fields)))
+            return row.otherwise(refusal("a MALFORMED record"))
+
+        layout = wanted.layout(header).add("broken", StringType()).toDDL()
+        fields = F.from_csv(record, layout, {**_PARSING, "columnNameOfCorruptRecord": "broken"})
+        return F.transform(F.array(fields), checked)
+
+    is_open = record.contains('"') & record.rlike(_ENDS_WITHIN_QUOTES)
+    row = F.when(is_open, refusal("an open quote; a line break in a value needs multiline"))
+    row = reduce(lambda cases, one: cases.when(own_header == one.line, parsed(one)), others, row)
+    data = records.where(record != own_header)
+    return data.select(*_ORIGIN, F.inline(row.otherwise(parsed(usual))))
+
+
+def _numbered(rows: DataFrame, row_id: str) -> DataFrame:
+    """Number rows in file order, however the files were split. Only counts per block are sorted."""
+    # Stored at once, so that every later pass and every retried task sees the same numbers.
+    stored = materialize(rows.withColumn(row_id, F.monotonically_increasing_id()))
+    blocks = stored.groupBy(*_ORIGIN).agg(F.count("*").alias("rows"), F.min(row_id).alias("first"))
+    rows_before = F.sum("rows").over(Window.orderBy(*_ORIGIN)) - F.col("rows")
+    shifts = materialize(blocks.select(*_ORIGIN, (rows_before - F.col("first")).alias("_shift")))
+    return stored.join(shifts, list(_ORIGIN)).withColumn(row_id, F.col(row_id) + F.col("_shift"))
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    return scan.withColumns({name: F.col(source) for name, source in _ORIGIN.items()})
+
+
+def _folder_value(name: str) -> Column:
+    """The value in the innermost ``name=value`` folder above a row's file."""
+    found = F.nullif(F.regexp_extract("_file", f"(?i).*/{name}=([^/]+)/", 1), F.lit(""))
+    absent = F.format_string(f"%s has neither a column nor a folder for {name}", "_file")
+    decoded = F.url_decode(F.replace(found, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(decoded, F.raise_error(absent))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

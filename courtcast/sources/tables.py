@@ -1,5 +1,6 @@
 """The landed input tables of one data folder."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql.types import StructField, StructType
 from courtcast.functions.dates import parse_instant
 from courtcast.sources import files, schemas
 from courtcast.sources.csv import read_csv, read_csv_by_position
+from courtcast.sources.outputs import find_output
 from courtcast.sources.scratch import materialize
 
 # How a table landed as CSV may depart from its declared schema.
 _CSV_LAYOUTS = {
-    "team_game_logs": {"row_id": "log_id"},
+    "team_game_logs": {"row_id": "log_id", "from_folders": ("season", "season_type", "league_id")},
+    "season_ratings": {"from_folders": ("season",)},
     "scoreboard": {"row_id": "source_pos"},
     "historical_odds": {
         "row_id": "odds_id",
@@ -21,6 +24,8 @@ _CSV_LAYOUTS = {
         "optional": ("moneyline_away", "home_spread", "total_line"),
     },
 }
+# Raw answers of the feed are JSON, which may be laid out in lines.
+_ALWAYS_MULTILINE = ("odds_responses",)
 _INJURY_COLUMNS = ("player", "team", "status", "injury")
 
 
@@ -28,14 +33,19 @@ _INJURY_COLUMNS = ("player", "team", "status", "injury")
 class Tables:
     """Reads ``<folder>/<table>.parquet`` or, failing that, ``<table>.csv``.
 
-    Either may be one file or a folder of files. Parquet files are stacked by column name, so
-    seasons may be landed separately, also in ``season=...`` subfolders that filters then skip.
+    Either may be one file or a folder of files, which are stacked by column name. Seasons may thus
+    be landed separately, also in ``season=...`` subfolders, which filters skip for Parquet.
     A declared column that no file has is an error, and injury reports are read by position. The
     live feed may also lie in ``odds_events.json``, just as it answered.
+
+    Attributes:
+        multiline: the tables whose CSV files hold line breaks within quoted values. Such a file is
+            read by one task, whereas any other is split.
     """
 
     spark: SparkSession
     folder: str
+    multiline: Collection[str] = ()
 
     def has(self, table: str) -> bool:
         """Whether the table has been landed."""
@@ -51,7 +61,9 @@ class Tables:
         if path := self._landed_as(table, "csv"):
             if table == "injury_reports":
                 return read_injury_csv(self.spark, path)
-            return read_csv(self.spark, path, schema, **_CSV_LAYOUTS.get(table, {}))
+            multiline = table in (*self.multiline, *_ALWAYS_MULTILINE)
+            layout = _CSV_LAYOUTS.get(table, {})
+            return read_csv(self.spark, path, schema, multiline=multiline, **layout)
         if table == "odds_events" and (path := self._landed_as(table, "json")):
             return read_feed_json(self.spark, path)
         raise FileNotFoundError(f"The table {table} has not been landed in {self.folder}")
@@ -98,8 +110,9 @@ class Tables:
     def _landed_as(self, table: str, kind: str) -> str | None:
         path = f"{self.folder}/{table}.{kind}"
         # An empty Parquet folder reads as no rows, whereas CSV would have no header to read.
-        is_there = files.exists if kind == "parquet" else files.holds_data
-        return path if is_there(self.spark, path) else None
+        if kind == "parquet" and files.exists(self.spark, path):
+            return path
+        return find_output(self.spark, path)
 
 
 def read_injury_csv(spark: SparkSession, path: str) -> DataFrame:

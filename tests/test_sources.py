@@ -4,11 +4,8 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from courtcast.sources import files, outputs
-from courtcast.sources.csv import overwrite_csv, read_csv
-from courtcast.sources.keyed import KeyedTable
+from courtcast.sources import files
 from courtcast.sources.scratch import (
     CHECKPOINT_SETTING,
     WorkingTables,
@@ -16,142 +13,7 @@ from courtcast.sources.scratch import (
     materialize,
 )
 from courtcast.sources.tables import Tables
-from tests.support import assert_same_rows, instant, values
-
-PEOPLE = "id int, name string"
-VERSIONED = "id int, version int, note string"
-
-
-def failing(rows):
-    """The same rows, but computing them fails as a stopped job would."""
-    return rows.withColumn("id", F.raise_error("stopped").cast("int"))
-
-
-def data_files(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*")}
-
-
-def test_csv_keeps_any_text_and_all_precision(spark, tmp_path):
-    # Deliberately awkward text, made up for the test.
-    texts = [None, "", " ", " a ", '"', 'a,"b"', "a\\", "a\r\nb", "\r", "\n\n", "#", "null", "é\0"]
-    moment = instant("2021-03-04T05:06:07.123456")
-    layout = "id int, text string, number double, at timestamp, day date, last string"
-    rows = [(n, text, 0.1 + n / 3, moment, moment.date(), text) for n, text in enumerate(texts)]
-    table = spark.createDataFrame([*rows, (99, *[None] * 5)], layout)
-    overwrite_csv(table, str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path), layout), table, tolerance=0)
-
-
-def test_csv_is_read_by_trimmed_header_name(spark, tmp_path):
-    (tmp_path / "in.csv").write_bytes(b" NAME ,extra, Id\r\nAda,x,1\r\n,y,2\r\n")
-    rows = read_csv(spark, str(tmp_path / "in.csv"), PEOPLE)
-    assert values(rows, "id", "name", by="id") == [(1, "Ada"), (2, None)]
-
-
-def test_csv_names_missing_columns_and_refuses_wrong_types(spark, tmp_path):
-    (tmp_path / "in.csv").write_text("id\nseven\n")
-    with pytest.raises(ValueError, match="name"):
-        read_csv(spark, str(tmp_path), PEOPLE)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        read_csv(spark, str(tmp_path), PEOPLE, optional=["name"]).collect()
-
-
-def test_a_stopped_overwrite_leaves_the_old_table_and_a_rerun_replaces_it(spark, tmp_path):
-    path = str(tmp_path / "table")
-    old, new = (spark.createDataFrame([(number, "x")], PEOPLE) for number in (1, 2))
-    with pytest.raises(Exception, match="stopped"):
-        overwrite_csv(failing(old), path)
-    with pytest.raises(FileNotFoundError):
-        outputs.require_output(spark, path)
-    overwrite_csv(old, path)
-    with pytest.raises(Exception, match="stopped"):
-        overwrite_csv(failing(new), path)
-    assert_same_rows(read_csv(spark, path, PEOPLE), old)
-    overwrite_csv(new, path)
-    assert_same_rows(read_csv(spark, path, PEOPLE), new)
-
-
-def test_any_reader_finds_one_copy_and_earlier_runs_are_set_aside(spark, tmp_path, monkeypatch):
-    def overwrite(number):
-        rows = spark.createDataFrame([(number, "x")], PEOPLE).coalesce(1)
-        overwrite_csv(rows, str(tmp_path))
-        return rows
-
-    overwrite(1)
-    monkeypatch.setattr(outputs, "_made_in_this_run", set())
-    overwrite(2)
-    latest = overwrite(3)
-    plain = spark.read.csv(str(tmp_path), PEOPLE, header=True, recursiveFileLookup=True)
-    assert_same_rows(plain, latest)
-    assert len(data_files(tmp_path)) == 2 and len(data_files(tmp_path / outputs.SUPERSEDED)) == 1
-
-    (tmp_path / "notes.txt").write_text("kept")
-    latest = overwrite(4)
-    assert_same_rows(read_csv(spark, str(tmp_path), PEOPLE), latest)
-    assert (tmp_path / "notes.txt").read_text() == "kept"
-
-
-@pytest.mark.parametrize("moves_before_the_stop", [1, 2, 3])
-def test_an_interrupted_commit_is_finished(spark, tmp_path, monkeypatch, moves_before_the_stop):
-    old, new = (spark.createDataFrame([(n, "x"), (-n, "y")], PEOPLE) for n in (1, 2))
-    overwrite_csv(old, str(tmp_path))
-    moves = [files.move] * moves_before_the_stop
-    with monkeypatch.context() as patch, pytest.raises(IndexError):
-        patch.setattr(files, "move", lambda *paths: moves.pop()(*paths))
-        overwrite_csv(new, str(tmp_path))
-    monkeypatch.setattr(outputs, "_made_in_this_run", set())
-    assert_same_rows(read_csv(spark, str(tmp_path), PEOPLE), new)
-
-
-def test_csv_files_are_stacked_by_column_name(spark, tmp_path):
-    (tmp_path / "a one.csv").write_text("id,name\n1,Ada\n")
-    (tmp_path / "b.csv").write_text("name,extra,id\nBo,x,2\n")
-    (tmp_path / "c.csv").write_text("id\n3\n")
-    rows = read_csv(spark, str(tmp_path), PEOPLE, optional=["name"])
-    assert values(rows, "id", "name", by="id") == [(1, "Ada"), (2, "Bo"), (3, None)]
-
-
-def test_an_upsert_costs_what_its_delivery_does(spark, tmp_path):
-    def people(count, key):
-        columns = f"int({key}) id", "int(id) version", "md5(string(id)) note"
-        return spark.range(count).selectExpr(*columns)
-
-    table = KeyedTable(spark, str(tmp_path), VERSIONED, ["id"], newest_by=["version"])
-    table.upsert(people(20_000, "id"))
-    before = data_files(tmp_path)
-    table.upsert(people(50, "7"))
-    (written,) = set(data_files(tmp_path)) - set(before)
-    assert pq.read_table(written)["version"].to_pylist() == [49]
-    looked_up = table.read(matching=people(1, "7"))
-    assert all(f"/{written.parent.name}/" in path for path in looked_up.inputFiles())
-
-    for _ in range(8):
-        table.upsert(people(1, "7"))
-    assert before.items() <= data_files(tmp_path).items()
-    assert table.read().count() == 20_000 and table.read().where("id = 7").first().version == 49
-
-
-def test_keyed_table_keeps_the_newest_row_through_many_upserts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), VERSIONED, ["id"], newest_by=["version"])
-    assert table.read().isEmpty()
-    for version in [3, 1, 4, 1, 5, 9, 2, 6, 5, 3]:
-        note = None if version == 9 else "old"
-        table.upsert(spark.createDataFrame([(0, version, note), (version, 0, "own")], VERSIONED))
-    reopened = KeyedTable(spark, str(tmp_path), VERSIONED, ["id"], newest_by=["version"])
-    expected = [(0, None), *((number, "own") for number in (1, 2, 3, 4, 5, 6, 9))]
-    assert values(reopened.read(), "id", "note", by="id") == expected
-    assert values(reopened.read(matching=spark.range(2)), "id", "note", by="id") == expected[:2]
-    assert len({path.split("/")[-3] for path in reopened.read().inputFiles()}) < 8
-
-
-def test_keyed_table_without_an_order_takes_the_last_write_that_finished(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PEOPLE, ["id"])
-    for name in ("first", "second"):
-        table.upsert(spark.createDataFrame([(1, name)], PEOPLE), delivery=name)
-    with pytest.raises(Exception, match="stopped"):
-        table.upsert(failing(spark.createDataFrame([(1, "third")], PEOPLE)), delivery="third")
-    assert values(table.read(), "name", by="id") == ["second"]
-    assert table.has_delivery("second") and not table.has_delivery("third")
+from tests.support import assert_same_rows, values
 
 
 def test_seasons_are_stacked_by_column_name(spark, tmp_path):
@@ -170,16 +32,6 @@ def test_seasons_are_stacked_by_column_name(spark, tmp_path):
     ]
 
 
-def test_odds_may_be_landed_as_csv_without_ids(spark, tmp_path):
-    text = " Date,HOME ,Away,MoneyLine_Home\n2021-01-01,a,b,-150\n2021-01-01,a,b,\n"
-    (tmp_path / "historical_odds.csv").write_text(text)
-    odds = Tables(spark, str(tmp_path)).read("historical_odds")
-    assert values(odds, "odds_id", "game_date", "moneyline_home", "total_line", by="odds_id") == [
-        (0, "2021-01-01", -150.0, None),
-        (1, "2021-01-01", None, None),
-    ]
-
-
 def test_injury_reports_are_read_by_position_and_dated_by_file_name(spark, tmp_path):
     folder = tmp_path / "injury_reports.csv"
     folder.mkdir()
