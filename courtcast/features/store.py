@@ -51,7 +51,9 @@ class FeatureStore:
 
         games = stored.unionByName(new_games, allowMissingColumns=True)
         home, away = (self._measure_again(games, new_games, side) for side in SIDES)
-        touched = games.join(home.join(away, list(GAME_KEY), "full"), list(GAME_KEY))
+        # Stored, so that Spark knows its size and need not shuffle the whole table to join it.
+        fresh = materialize(home.join(away, list(GAME_KEY), "full"))
+        touched = games.join(fresh, list(GAME_KEY))
         moved = touched.where(_has_moved("home") | _has_moved("away"))
         moved = moved.withColumns({**_current_measures("home"), **_current_measures("away")})
         features = filled_features()

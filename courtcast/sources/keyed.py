@@ -1,19 +1,25 @@
 """A stored Parquet table with one row per key, kept current by upserts."""
 
 from collections import Counter
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courtcast.operators.latest import last_per_key
 from courtcast.sources import files
+from courtcast.sources.outputs import draft_writer
 from courtcast.sources.runs import Run, RunFolder
 from courtcast.sources.tables import empty_table
 
-_BUCKETS = 8
+# The buckets of a new table. It keeps that number for good, whatever later sessions say.
+BUCKETS_SETTING = "spark.courtcast.tableBuckets"
+_DEFAULT_BUCKETS = 8
+_BUCKETS_MARK = "_buckets-"
 _MAX_RUNS = 8
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 class KeyedTable:
@@ -22,8 +28,11 @@ class KeyedTable:
     An upsert reduces the delivery to one row per key and writes it as a new run, divided into
     buckets of keys. It reads nothing and touches no older file. When runs pile up the newest are
     merged, and an older one joins in only once they amount to half its size, so a row is rewritten
-    a logarithmic number of times. Reading scans each run once and shuffles only the buckets that
-    several runs hold. Each write becomes visible at once or not at all. Keys must not be null.
+    a logarithmic number of times. Each write becomes visible at once or not at all.
+
+    A read shuffles only what has changed: the largest run streams past the broadcast keys of the
+    others. If those hold over a million rows, or more bytes than it, the buckets that several runs
+    hold are reduced instead, until ``compact`` is called. Keys must not be null.
     """
 
     def __init__(
@@ -34,24 +43,25 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
     ):
-        self._spark = spark
+        self._spark, self._path = spark, path
         self._folder = RunFolder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._keys = list(keys)
-        self._order = [*newest_by, "_run"]
-        # Spark's own shuffle hash, so that a task that has reduced by key writes few buckets.
-        typed_keys = (F.col(key).cast(self._schema[key].dataType) for key in keys)
-        self._bucket = F.pmod(F.hash(*typed_keys), _BUCKETS).alias("bucket")
+        self._keys, self._newest_by = list(keys), list(newest_by)
+        # A run never changes, so it is measured once.
+        self._bytes = cache(lambda run: files.size(spark, run.path))
+        self._buckets = cache(lambda run: set(files.names_in(spark, run.path, hidden=False)))
+        self._rows = cache(lambda runs: self._scan(runs).count())
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``matching``, from their buckets."""
-        held = self._buckets_of(self._folder.live())
+        runs = self._folder.live()
         if matching is None:
-            return self._merged(held)
+            return self._merged(runs)
         keys = matching.select(*self._keys).distinct()
-        wanted = {f"bucket={row.bucket}" for row in keys.select(self._bucket).distinct().collect()}
-        rows = self._scan(held, wanted).join(keys, self._keys, "left_semi")
-        return self._reduced(rows)
+        sizes = dict(keys.groupBy(self._bucket()).count().collect())
+        keys = F.broadcast(keys) if sum(sizes.values()) <= _MAX_BROADCAST_KEYS else keys
+        rows = self._scan(runs, {f"bucket={bucket}" for bucket in sizes})
+        return self._reduced(rows.join(keys, self._keys, "left_semi")).drop("_run")
 
     def upsert(self, rows: DataFrame, delivery: str = "") -> None:
         """Insert new keys and update known ones. ``delivery`` names the rows for ``has_delivery``.
@@ -61,11 +71,11 @@ class KeyedTable:
         self._publish(self._reduced(rows.withColumn("_run", F.lit(0))), delivery)
         runs = self._folder.live()
         if len(runs) > _MAX_RUNS:
-            sizes = [files.size(self._spark, run.path) for run in runs]
+            sizes = [self._bytes(run) for run in runs]
             oldest = len(runs) - 2
             while oldest > 0 and 2 * sum(sizes[oldest:]) >= sizes[oldest - 1]:
                 oldest -= 1
-            self._publish(self._merged(self._buckets_of(runs[oldest:])), first=runs[oldest].first)
+            self._publish(self._merged(runs[oldest:]), first=runs[oldest].first)
 
     def has_delivery(self, delivery: str) -> bool:
         """Whether an upsert of this name has finished."""
@@ -75,28 +85,75 @@ class KeyedTable:
         """Make ``rows``, whose keys must not repeat, the whole table."""
         self._publish(rows.repartition(*self._keys), first=1)
 
-    def _buckets_of(self, runs: Sequence[Run]) -> dict[Run, list[str]]:
-        listed = {run: files.names_in(self._spark, run.path) for run in runs}
-        return {run: [n for n in names if not files.is_hidden(n)] for run, names in listed.items()}
-
-    def _merged(self, held: Mapping[Run, list[str]]) -> DataFrame:
-        n_runs = Counter(bucket for buckets in held.values() for bucket in buckets)
+    def compact(self) -> None:
+        """Merge all runs into one, after which a read is a plain scan."""
+        if len(runs := self._folder.live()) > 1:
+            self._publish(self._merged(runs), first=1)
+
+    def _merged(self, runs: Sequence[Run]) -> DataFrame:
+        runs = [run for run in runs if self._buckets(run)]
+        if len(runs) < 2:
+            return self._scan(runs).drop("_run")
+        base = max(runs, key=self._bytes)
+        others = tuple(run for run in runs if run != base)
+        is_minor = sum(map(self._bytes, others)) < self._bytes(base)
+        if is_minor and self._rows(others) <= _MAX_BROADCAST_KEYS:
+            return self._overlaid(base, others).drop("_run")
+        n_runs = Counter(bucket for run in runs for bucket in self._buckets(run))
         contested = {bucket for bucket, count in n_runs.items() if count > 1}
-        settled = self._scan(held, set(n_runs) - contested).drop("_run")
-        return settled.unionByName(self._reduced(self._scan(held, contested)))
+        settled = self._scan(runs, set(n_runs) - contested)
+        return settled.unionByName(self._reduced(self._scan(runs, contested))).drop("_run")
+
+    def _overlaid(self, base: Run, others: Sequence[Run]) -> DataFrame:
+        """The rows of a large run and of a few small ones that the other side does not beat."""
+        stored, changes = self._scan([base]), self._reduced(self._scan(others))
+        key, order = F.struct(*self._keys), F.struct(*self._newest_by, "_run")
+        is_rival = key == F.col("_key")
+
+        def claims(rows: DataFrame) -> DataFrame:
+            return F.broadcast(rows.select(key.alias("_key"), order.alias("_order")))
+
+        def unbeaten(rows: DataFrame, rivals: DataFrame) -> DataFrame:
+            return rows.join(claims(rivals), is_rival & (order < F.col("_order")), "left_anti")
+
+        standing = unbeaten(stored, changes)
+        if self._newest_by or others[0].number < base.number:
+            changes = unbeaten(changes, stored.join(claims(changes), is_rival, "left_semi"))
+        return standing.unionByName(changes)
 
     def _reduced(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self._schema.names, "_run")
-        return last_per_key(rows, self._keys, self._order).drop("_run")
-
-    def _scan(self, held: Mapping[Run, list[str]], wanted: Collection[str]) -> DataFrame:
-        rows = empty_table(self._spark, self._schema).withColumn("_run", F.lit(0))
-        for run, buckets in held.items():
-            if paths := [f"{run.path}/{bucket}" for bucket in buckets if bucket in wanted]:
-                stored = self._spark.read.schema(self._schema).parquet(*paths)
-                rows = rows.unionByName(stored.withColumn("_run", F.lit(run.number)))
+        return last_per_key(rows, self._keys, [*self._newest_by, "_run"])
+
+    def _scan(self, runs: Sequence[Run], wanted: Collection[str] | None = None) -> DataFrame:
+        """The rows of some runs, or of their ``wanted`` buckets, each with its ``_run``."""
+        rows = None
+        for run in runs:
+            held = sorted(b for b in self._buckets(run) if wanted is None or b in wanted)
+            if held:
+                reader = self._spark.read.schema(self._schema)
+                stored = reader.parquet(*(f"{run.path}/{bucket}" for bucket in held))
+                stored = stored.withColumn("_run", F.lit(run.number))
+                rows = stored if rows is None else rows.union(stored)
+        if rows is None:
+            return empty_table(self._spark, self._schema).withColumn("_run", F.lit(0))
         return rows
 
+    def _bucket(self, record: bool = False) -> Column:
+        """A row's bucket. With ``record``, a table that has not noted their number does so now."""
+        marks = [n for n in files.names_in(self._spark, self._path) if n.startswith(_BUCKETS_MARK)]
+        if marks:
+            n_buckets = int(marks[0].removeprefix(_BUCKETS_MARK))
+        elif self._folder.committed():
+            n_buckets = _DEFAULT_BUCKETS
+        else:
+            n_buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+        if record and not marks:
+            files.touch(self._spark, f"{self._path}/{_BUCKETS_MARK}{n_buckets}")
+        # Spark's own shuffle hash, so that a task that has reduced by key writes few buckets.
+        typed_keys = (F.col(key).cast(self._schema[key].dataType) for key in self._keys)
+        return F.pmod(F.hash(*typed_keys), n_buckets).alias("bucket")
+
     def _publish(self, rows: DataFrame, label: str = "", first: int | None = None) -> None:
-        writer = rows.select(*self._schema.names, self._bucket).write.partitionBy("bucket")
-        self._folder.publish(writer.parquet, label, first)
+        bucketed = rows.select(*self._schema.names, self._bucket(record=True))
+        self._folder.publish(draft_writer(bucketed).partitionBy("bucket").parquet, label, first)
