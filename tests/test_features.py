@@ -12,6 +12,7 @@ from courtcast.features.table import full_feature_table, game_features
 from courtcast.history.games import GAME_KEY
 from courtcast.plans import features as queries
 from courtcast.plans.inputs import Inputs
+from courtcast.sources.runs import RunFolder
 from tests.support import (
     assert_same_rows,
     game_rows,
@@ -147,5 +148,5 @@ def test_a_late_game_of_the_busiest_team_rewrites_few_rows_once(spark, sample_di
         store = FeatureStore(spark, str(tmp_path))
         store.refresh(history, history.where(F.col("log_id") == late_log), "late")
     assert_same_rows(store.read(), expected)
-    (changes,) = tmp_path.glob("*-changes")
-    assert 0 < spark.read.parquet(str(changes)).count() < 50
+    _, changes = RunFolder(spark, str(tmp_path)).live()
+    assert 0 < spark.read.parquet(changes.path).count() < 50
