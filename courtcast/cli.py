@@ -15,7 +15,7 @@ from courtcast.betting.dashboard import forecast_dashboard
 from courtcast.defaults import SEASONS, SPLIT_DATE
 from courtcast.features.store import FeatureStore
 from courtcast.functions.dates import start_of_day
-from courtcast.jobs import history, odds, prediction, training
+from courtcast.jobs import history, odds, prediction, projection, training
 from courtcast.models.classifiers import load_model, score
 from courtcast.models.dataset import split_rows
 from courtcast.plans.inputs import Inputs
@@ -52,6 +52,7 @@ _OPTIONS = {
     "progress": {"help": "folder where a stream saves its progress"},
     "output": {"help": "where to store the result"},
     "rejects": {"help": "where to store the rows that are left out"},
+    "season": {"help": "the season to project, such as 2023-24"},
     "seasons": {"nargs": "+", "help": "seasons to collect, such as 2023-24"},
     "season_lag": {"type": int, "help": "1 attaches the previous season's ratings"},
     "day": {"type": date.fromisoformat, "help": "the day of the games, as yyyy-mm-dd"},
@@ -180,6 +181,7 @@ _COMMANDS = (
     dashboard,
     predict,
     settle,
+    project,
     archive,
     decode,
     stream,

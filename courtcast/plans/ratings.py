@@ -1,24 +1,29 @@
 """Queries on team strength."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from courtcast.defaults import SEASONS, SLATE_DAY
+from courtcast.jobs.projection import project
 from courtcast.plans.inputs import Inputs
-from courtcast.ratings import adjusted, elo, season
+from courtcast.ratings import adjusted, elo
+from courtcast.ratings import season as seasons
 
 
 def season_to_date_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's efficiency and pace before each game day, from that season's earlier games."""
-    return season.season_to_date(Inputs(spark, data_dir).games())
+    return seasons.season_to_date(Inputs(spark, data_dir).games())
 
 
 def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each team performs at home and away in every season."""
-    return season.home_away_splits(Inputs(spark, data_dir).games())
+    return seasons.home_away_splits(Inputs(spark, data_dir).games())
 
 
 def schedule_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strong each team's opponents were in every season."""
-    return season.schedule_difficulty(Inputs(spark, data_dir).rated_games())
+    return seasons.schedule_difficulty(Inputs(spark, data_dir).rated_games())
 
 
 def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +34,10 @@ def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All teams of a season on one scale of points, allowing for opponents and home court."""
     return adjusted.opponent_adjusted_ratings(Inputs(spark, data_dir).games())
+
+
+def season_projection(
+    spark: SparkSession, data_dir: str, season: str = SEASONS[-1], day: date = SLATE_DAY
+) -> DataFrame:
+    """Each team's expected final wins and its chance of topping its league, as of a day."""
+    return project(Inputs(spark, data_dir), season, day)

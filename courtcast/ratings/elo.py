@@ -48,11 +48,36 @@ def elo_ratings(games: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
 
     A team has its own rating in each league it plays in, and ratings carry across seasons.
     """
+    return _rated(games, rules).select(*FIXTURE, "league_id", "elo_home", "elo_away", "elo_prob")
+
+
+def closing_ratings(games: DataFrame, rules: EloRules = EloRules()) -> DataFrame:
+    """The ``elo`` of each ``team_id`` in each ``league_id`` after all of ``games``."""
+    sides = appearances(_rated(games, rules), ["elo"])
+    after = F.max_by(F.col("elo") + _own_gain(rules), F.struct(*GAME_ORDER))
+    return sides.groupBy("league_id", "team_id").agg(after.alias("elo"))
+
+
+def home_chance(elo_home: Column, elo_away: Column, rules: EloRules = EloRules()) -> Column:
+    """The probability that the home team wins."""
+    return 1 / (1 + F.pow(10.0, (elo_away - elo_home - rules.home_advantage) / rules.scale))
+
+
+def _rated(games: DataFrame, rules: EloRules) -> DataFrame:
     games = materialize(games.select(*FIXTURE, "league_id", "margin_home"))
     slices = find_slices(games, games.count(), ["league_id"], GAME_ORDER)
     games = slices.assign(games).drop(IS_COPY) if slices else games.withColumn(SLICE, F.lit(0))
-    rated = _replay(_opened(games, _settled_stints(games, rules), rules), rules)
-    return rated.select(*FIXTURE, "league_id", "elo_home", "elo_away", "elo_prob")
+    return _replay(_opened(games, _settled_stints(games, rules), rules), rules)
+
+
+def _against_others(value: Column) -> Column:
+    return F.when(F.col("team_id") != F.col("opponent_id"), value).otherwise(0.0)
+
+
+def _own_gain(rules: EloRules) -> Column:
+    """What the team of an appearance in a rated game earns by it."""
+    gain = rules.k_factor * ((F.col("margin_home") > 0).cast("int") - F.col("elo_prob"))
+    return _against_others(F.when(F.col("side") == "home", gain).otherwise(-gain))
 
 
 def _opened(games: DataFrame, stints: DataFrame, rules: EloRules) -> DataFrame:
@@ -131,20 +156,14 @@ def _stints(rated: DataFrame, rules: EloRules) -> DataFrame:
     A rating that opens too high earns less, so each game damps that error a little.
     """
     chance = F.col("elo_prob")
-    gain = rules.k_factor * ((F.col("margin_home") > 0).cast("int") - chance)
     damping = rules.k_factor * math.log(10) / rules.scale * chance * (1 - chance)
-
-    def against_others(value: Column) -> Column:
-        return F.when(F.col("team_id") != F.col("opponent_id"), value).otherwise(0.0)
-
-    own_gain = against_others(F.when(F.col("side") == "home", gain).otherwise(-gain))
     return (
         appearances(rated, ["opening"])
         .groupBy(*_LEAGUE_SLICE, "team_id")
         .agg(
             F.min("opening").alias("opening"),
-            (F.min("opening") + F.sum(own_gain)).alias("closing"),
-            F.product(1 - against_others(damping)).alias("retained"),
+            (F.min("opening") + F.sum(_own_gain(rules))).alias("closing"),
+            F.product(1 - _against_others(damping)).alias("retained"),
         )
     )
 
