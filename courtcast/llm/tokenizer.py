@@ -66,7 +66,8 @@ class CachedTokenizer:
     Texts are cut where word-based pre-tokenizers cut them anyway, and the ids of each distinct
     piece are remembered in a cache of bounded size. A plain word goes straight to the library's
     model, which skips its costly tracking of offsets. A tokenizer whose ids would change by either
-    is given whole texts.
+    is given whole texts. So is any tokenizer for a text that holds one of its added tokens, since
+    the library splits at those first and then cuts the white space beside them differently.
     """
 
     def __init__(self, definition: str):
@@ -89,18 +90,23 @@ class CachedTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each followed by ``end_id``, and the texts' offsets."""
-        ids, offsets = self._encode_cut(texts) if self._may_cut else self._encode_whole(texts)
+        ids, offsets = self._encode_mixed(texts) if self._may_cut else self._encode_whole(texts)
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     @cached_property
     def _may_cut(self) -> bool:
-        added = (token.content for token in self.library.get_added_tokens_decoder().values())
-        probe = " ".join([*added, _PROBE])
-        piecewise = self._encode_cut(pa.array([probe]))[0].tolist()
+        piecewise = self._encode_cut(pa.array([_PROBE]))[0].tolist()
         self._forget()
-        return piecewise == self._whole_ids(probe)
+        return piecewise == self._whole_ids(_PROBE)
+
+    @cached_property
+    def _added_tokens(self) -> str:
+        """A pattern for any added token, or one that matches nothing if there are none."""
+        added = self.library.get_added_tokens_decoder().values()
+        spelt = ("".join(rf"\x{{{ord(point):x}}}" for point in token.content) for token in added)
+        return "|".join(spelt) or r"[^\s\S]"
 
     @cached_property
     def _spelling(self) -> _Spelling:
@@ -113,6 +119,17 @@ class CachedTokenizer:
         ids = [self._whole_ids(text) for text in texts.to_pylist()]
         return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
 
+    def _encode_mixed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Case is ignored because an added token may be looked for in the lower-cased text.
+        is_special = pc.match_substring_regex(texts, self._added_tokens, ignore_case=True)
+        if not is_special.true_count:
+            return self._encode_cut(texts)
+        ids, offsets = self._encode_cut(pc.if_else(is_special, "", texts))
+        special_ids, special_offsets = self._encode_whole(texts.filter(is_special))
+        rows, lengths = np.flatnonzero(is_special), np.diff(offsets)
+        lengths[rows] = np.diff(special_offsets)
+        return np.insert(ids, offsets[rows].repeat(lengths[rows]), special_ids), offsets_of(lengths)
+
     def _encode_cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = from_binary(texts)
         cuts = _word_cuts(data, text_offsets)

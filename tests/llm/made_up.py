@@ -63,6 +63,13 @@ def documents(spark, rows, partitions=3):
     return table(spark, rows, DOCUMENTS, partitions)
 
 
+def write_table(folder, name, rows, schema):
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    rows = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    pq.write_table(rows, Path(folder) / f"{name}.parquet")
+    return str(folder)
+
+
 def stored_rows(folder, name, *columns):
     stored = pq.read_table(Path(folder) / f"{name}.parquet", columns=list(columns))
     return list(zip(*stored.to_pydict().values()))

@@ -103,3 +103,11 @@ def test_the_query_agrees_with_the_library(spark, sample_dir):
     expected = zip(doc_ids, offsets_of(lengths).tolist(), lengths, map(zlib.crc32, ids))
     found = queries.huffman_token_shards(spark, sample_dir).collect()
     assert sorted(map(tuple, found)) == list(expected)
+
+
+def test_the_query_keeps_a_blank_line_before_an_added_token_whole(spark, tmp_path):
+    texts = ["\n\n<|endoftext|>", "The end.\n\n<|endoftext|>Next", "After."]
+    folder = made_up.write_table(tmp_path, "documents", enumerate(texts), made_up.DOCUMENTS)
+    found = sorted(queries.huffman_token_shards(spark, folder).collect())
+    assert [row[:3] for row in found] == [(0, 0, 3), (1, 3, 7), (2, 10, 3)]
+    assert [row.ids_crc32 for row in found] == list(map(zlib.crc32, packed_ids(texts)))

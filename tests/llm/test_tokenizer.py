@@ -1,4 +1,5 @@
 import json
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -38,6 +39,14 @@ def test_cutting_never_changes_the_ids(both, texts):
     assert_same_ids(*both, texts)
 
 
+def test_added_tokens_beside_runs_of_white_space(both):
+    added = [token.content for token in both[1].get_added_tokens_decoder().values()]
+    runs = ["".join(run) for length in range(4) for run in product(" \n\t", repeat=length)]
+    marks = [*added, *map(str.upper, added), added[0][:-1]]
+    parts = product(["", "End."], runs, marks, runs[:13], ["", "Next", added[0]])
+    assert_same_ids(*both, ["".join(text) for text in parts])
+
+
 def test_every_early_code_point_is_spelt_as_the_library_does(both):
     points = [chr(point) for point in range(0x600)]
     assert_same_ids(*both, [f"{c} {c}x y{c}, {c}{c}.\n{c}e" for c in points])
