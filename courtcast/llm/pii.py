@@ -1,4 +1,4 @@
-"""Finding and masking personal data with Spark's own functions: no shuffle and no Python.
+"""Finding and masking personal data and secrets with Spark's own functions: no shuffle, no Python.
 
 A regular expression proposes spans, a validator confirms them, and words nearby move the score.
 Offsets count code points from 0, and ends are exclusive.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 _SPANS = "array<struct<start: int, rank: int, end: int, kind: string, score: double>>"
 _CONTEXT_CHARS = 40
+_MIN_KEY_SYMBOLS = 6
 _CUE_BONUS = 0.3
 _DOUBT_PENALTY = 0.2
 # Words that suggest that a number names a thing rather than a person.
@@ -83,9 +84,19 @@ def _is_routing_number(match: Column) -> Column:
     return _total(weighed) % 10 == 0
 
 
+def _looks_random(match: Column) -> Column:
+    """Whether a string is varied enough for a generated key, rather than a word or a filler."""
+    is_mixed = match.rlike("[A-Za-z]") & match.rlike("[0-9]|[a-z][A-Z]")
+    return is_mixed & (F.size(F.array_distinct(F.split(match, ""))) >= _MIN_KEY_SYMBOLS)
+
+
+def _is_no_placeholder(match: Column) -> Column:
+    return ~match.rlike(r"^(?:<.*>|\$?\{.*\}|\$[A-Z_]+|[*xX.]+)$")
+
+
 # Possessive quantifiers and look-behinds keep each scan linear and off the stack, however long a
-# run of letters or digits is. The first five kinds stay at 0.5 or more in any context, whereas the
-# others need a cue to reach it.
+# run of letters or digits is. A kind with a score of 0.7 or more stays at 0.5 in any context,
+# whereas the others need a cue to reach it.
 RECOGNIZERS = (
     Recognizer(
         kind="email",
@@ -138,6 +149,33 @@ RECOGNIZERS = (
         score=0.3,
         cues="routing|aba|rtn",
     ),
+    Recognizer(
+        kind="secret",
+        pattern=r"""(?<=[=: "'])(?<=[=:] {0,3}["']?|[Bb]earer )(?!//)(?=[\w+/~.-]{16})"""
+        r"[\w+/~-]++(?:\.[\w+/~-]++)*+=*+",
+        confirms=_looks_random,
+        score=0.4,
+        cues="[a-z]*(?:token|secret|key)|password|passwd|credentials?|auth|authorization|bearer",
+        marker="[=:]|earer ",
+    ),
+    Recognizer(
+        kind="password",
+        pattern=r"""(?<=["'])(?<=(?i:password|passwort|passwd|pwd)["']? {0,3}[=:] {0,3}["'])"""
+        r"""[^"'\r\n]++(?=["'])""",
+        confirms=_is_no_placeholder,
+        score=0.7,
+        cues="user|username|login|account",
+        marker="[=:]|earer ",
+    ),
+    Recognizer(
+        kind="private_key",
+        pattern=r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]++(?![^\r\n]))*+"
+        r"(?:\s*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        confirms=lambda match: match.rlike("[A-Za-z0-9+/]{32}"),
+        score=0.9,
+        cues="ssh|rsa|pem|certificate",
+        marker="-----BEGIN ",
+    ),
 )
 
 

@@ -116,7 +116,7 @@ def piece_layout(docs: DataFrame) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of the four core kinds."""
+    """Each document's scored spans of personal data and secrets, and a digest of four kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -130,6 +130,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in _CORE_KINDS),
         F.sha2(listed(of_kinds(*_CORE_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.array_join(F.col("spans.score").cast("array<string>"), ",").alias("scores"),
     )
 
 

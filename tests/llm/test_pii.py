@@ -2,11 +2,13 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from courtcast.llm import queries
 from courtcast.llm.pii import find_personal_data, mask_personal_data
 from tests.llm import made_up
 
-# All addresses and numbers in this file are made up for the tests.
+# All addresses, numbers, keys and passwords in this file are made up for the tests.
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -70,10 +72,36 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_secrets_need_a_cue_and_a_value_that_looks_generated(spark):
+    key = "0a1b2c3d4e5f60718293a4b5c6d7e8f9"
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{key}\n{key}==\n-----END RSA PRIVATE KEY-----"
+    cases = {
+        f'so token = "{key}" then': 'so token = "<SECRET>" then',
+        f"API_KEY={key}+/==, next": "API_KEY=<SECRET>, next",
+        f'{{"clientSecret": "{key}"}}': '{"clientSecret": "<SECRET>"}',
+        f"Bearer {key}.{key}. Next": "Bearer <SECRET>. Next",
+        f"release token: {key}": "release token: <SECRET>",
+        "db_password = 'two words'": "db_password = '<PASSWORD>'",
+        f"see\n{block}\nabove": "see\n<PRIVATE_KEY>\nabove",
+    }
+    harmless = [f"commit = {key}", f"the token {key}", "key: internationalisation", "token = x1"]
+    harmless += ["token=" + "x1" * 20, 'password = "${PASSWORD}"', "key: https://example.org/a1/b2"]
+    cases |= dict(zip(harmless, harmless))
+    masked = mask_personal_data(made_up.documents(spark, list(enumerate(cases))))
+    assert dict(zip(cases, (row.text for row in sorted(masked.collect())))) == cases
+
+
+def test_no_assigned_token_of_the_samples_survives_masking(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    has_secret = F.col("text").rlike('token = "[^<]')
+    assert docs.where(has_secret).count() > 0 == mask_personal_data(docs).where(has_secret).count()
+
+
 def test_long_runs_and_many_matches_are_no_trouble(spark):
     runs = ["a" * 300_000 + " @", "1" * 300_000, "1 " * 150_000, "a@" + "b." * 100_000 + "c"]
+    runs += ["key=" + "abc.123" * 50_000, ":" * 100_000, "pwd='" + "a" * 300_000]
     found = spans_of(spark, [*runs, "x@y.z é " * 20_000])
-    assert list(map(len, found)) == [0, 0, 0, 1, 20_000]
+    assert list(map(len, found)) == [0, 0, 0, 1, 1, 0, 0, 20_000]
     assert found[-1][-1][:3] == ("email", 159_992, 159_997)
 
 
@@ -99,4 +127,6 @@ def test_the_query_agrees_with_the_plain_patterns_and_runs_no_python(spark, samp
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row[1:5] == tuple([span[0] for span in spans].count(k) for k in PLAIN_PATTERNS)
         assert not spans or set(listed.split(",")) <= set(row.spans.split(","))
+        assert row.n_spans == row.spans.count(":") // 2 == row.scores.count(".")
+    assert any("secret" in row.spans for row in rows)
     assert not re.search("Python|Arrow", query._jdf.queryExecution().executedPlan().toString())
