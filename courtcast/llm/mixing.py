@@ -1,6 +1,5 @@
 """Sampling a corpus so that its tokens have target shares by source, language and topic."""
 
-import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -16,35 +15,36 @@ from courtcast.llm.joins import broadcast_if_small
 from courtcast.llm.tokenizer import SharedTokenizer
 from courtcast.sources.scratch import WorkingTables
 
-log = logging.getLogger(__name__)
-
-# The dimensions in raking order, each with the most values that are raked one by one.
-_MAX_VALUES = {"topic": 32, "lang": 64, "source": 1024}
+# In raking order. Where targets contradict each other, those of the last are met.
+DIMENSIONS = ("topic", "lang", "source")
 
 
 @dataclass(frozen=True)
 class MixTargets:
     """The wanted mixture.
 
+    No document is taken twice. A value with too few tokens for its share is therefore taken whole,
+    and the other values of its dimension make up for it.
+
     Attributes:
         weights: for any of ``source``, ``lang`` and ``topic``, the relative weight of each value.
             Values that are not named get nothing, and those that the corpus lacks are ignored.
         exponent: in a dimension without weights, each value's tokens to this power are its weight.
-            1 keeps the natural shares and 0 makes them equal. Beyond the 1,024 largest sources, 64
-            languages and 32 topics, the rest are raked as one value, which bounds the cell table.
-        token_budget: the expected tokens of the sample; by default about the most that the
-            scarcest value allows. No document is taken twice.
+            1 keeps the natural shares and 0 makes them equal.
+        token_budget: the expected tokens of the sample.
+        budget_share: without a ``token_budget``, the share of the corpus's tokens to sample.
     """
 
     weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     exponent: float = 0.7
     token_budget: int | None = None
+    budget_share: float = 0.5
     seed: int = 0
 
     def __post_init__(self):
-        if unknown := set(self.weights) - set(_MAX_VALUES):
+        if unknown := set(self.weights) - set(DIMENSIONS):
             raise ValueError(f"There are no such dimensions: {sorted(unknown)}")
-        if self.token_budget is not None and self.token_budget <= 0:
+        if self.budget_share <= 0 or (self.token_budget is not None and self.token_budget <= 0):
             raise ValueError("The token budget must be positive")
 
 
@@ -57,12 +57,13 @@ def mixing_plan(
     """Decide for every row of ``doc_id``, ``text``, ``source`` and ``lang`` whether it is sampled.
 
     Returns ``doc_id``, ``row_key``, ``source``, ``lang``, ``topic``, ``n_tokens``, the calibrated
-    ``probability`` and ``sampled``. Without ``topic_column``, topics are clustered from the texts.
-    Texts are read once and not shuffled.
+    ``probability``, ``sampled``, and in ``source_target``, ``lang_target`` and ``topic_target`` the
+    shares that the row's values should have. Without ``topic_column``, topics are clustered from
+    the texts. Texts are read once and not shuffled.
 
     Every text, also a null one, counts an end token. A null source, language or topic is the value
     ``""``. The draw is a hash of the row, so it survives retries and repartitioning, and repeated
-    rows share their fate. Targets that cannot all be met are approached and logged.
+    rows share their fate. ``mixture_report`` shows how well the targets were met.
     """
     named = {"source": "source", "lang": "lang"} | ({"topic": topic_column} if topic_column else {})
     labels = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for n, c in named.items()]
@@ -90,18 +91,49 @@ def sample_mixture(
 
 
 def calibrate(rows: DataFrame, targets: MixTargets) -> DataFrame:
-    """Add ``probability`` and ``sampled``, given the dimensions, ``n_tokens`` and ``row_key``."""
-    categories = {f"{name}_cell": _category(rows, name, targets) for name in _MAX_VALUES}
-    placed = rows.withColumns(categories)
-    cells = placed.groupBy(*categories).agg(F.sum("n_tokens").alias("tokens")).toArrow()
-    cells = cells.sort_by([(name, "ascending") for name in categories])
-    cells = cells.append_column("probability", pa.array(_probabilities(cells, targets)))
-    chances = F.broadcast(rows.sparkSession.createDataFrame(cells.drop_columns("tokens")))
-
-    in_cell = [placed[name].eqNullSafe(chances[name]) for name in categories]
+    """Make a plan of stored rows that have the dimensions, ``n_tokens`` and ``row_key``."""
+    with WorkingTables(rows.sparkSession) as work:
+        cells = work.store(rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")))
+        margins = work.store(_margins(cells, targets))
+        totals = margins.groupBy("dimension").agg(F.sum("weight"), F.sum("supply")).collect()
+        total_weights = {dimension: weight for dimension, weight, _ in totals}
+        supply = max((tokens for *_, tokens in totals), default=1)
+        n_tokens = cells.agg(F.sum("tokens")).first()[0] or 0
+        budget = min(targets.token_budget or targets.budget_share * n_tokens, supply)
+
+        margins = raking.fill_budget(margins, budget)
+        chances = raking.rake(cells, margins, DIMENSIONS, budget / supply, work)
+        for name in reversed(DIMENSIONS):
+            share = (F.col("weight") / total_weights.get(name, 1)).alias(f"{name}_target")
+            own = margins.where(F.col("dimension") == name)
+            chances = chances.join(own.select(F.col("value").alias(name), share), name)
+        chances = work.keep(work.store(chances))
+
+    added = [name for name in chances.columns if name not in DIMENSIONS]
+    plan = rows.join(broadcast_if_small(chances), list(DIMENSIONS), "left").fillna(0.0, added)
     draw = F.shiftrightunsigned(F.xxhash64("row_key", F.lit(targets.seed)), 11) / 2**53
-    return placed.join(chances, in_cell).select(
-        *rows.columns, "probability", (draw < F.col("probability")).alias("sampled")
+    sampled = (draw < F.col("probability")).alias("sampled")
+    return plan.select(*rows.columns, "probability", sampled, *added[1:])
+
+
+def mixture_report(plan: DataFrame) -> DataFrame:
+    """For each ``dimension`` and ``value`` of a plan, its ``n_tokens`` and three shares of tokens.
+
+    These are the ``target_share``, the ``expected_share`` by the probabilities and the
+    ``sampled_share`` that the draws gave. ``is_scarce`` marks a value that was taken whole.
+    """
+    tokens = F.col("n_tokens")
+    amounts = {
+        "expected": F.sum(tokens * F.col("probability")),
+        "sampled": F.sum(F.when(F.col("sampled"), tokens).otherwise(0)),
+    }
+    totals = dict(zip(amounts, plan.agg(*amounts.values()).first()))
+    stacked = plan.select("n_tokens", "probability", "sampled", _by_dimension("target"))
+    return stacked.groupBy("dimension", "value").agg(
+        F.sum(tokens).alias("n_tokens"),
+        F.max("target").alias("target_share"),
+        *(F.try_divide(amounts[n], F.lit(totals[n] or 0)).alias(f"{n}_share") for n in amounts),
+        (F.min("probability") > 1 - 1e-3).alias("is_scarce"),
     )
 
 
@@ -118,35 +150,23 @@ def _measure(
         yield measured.append_column("vector", topics.topic_vectors(chunk["text"]))
 
 
-def _category(rows: DataFrame, name: str, targets: MixTargets) -> Column:
-    """A row's value in one dimension, or null if it is among the pooled rest."""
-    if name in targets.weights:
-        values = list(targets.weights[name])
-    else:
-        sizes = rows.groupBy(name).agg(F.sum("n_tokens").alias("tokens"))
-        largest = sizes.orderBy(F.desc("tokens"), name).limit(_MAX_VALUES[name])
-        values = [row[name] for row in largest.collect()]
-    return F.when(F.col(name).isin(values), F.col(name))
-
-
-def _probabilities(cells: pa.Table, targets: MixTargets) -> np.ndarray:
-    tokens = cells["tokens"].to_numpy().astype(np.float64)
-    marginals = []
-    for name in _MAX_VALUES:
-        encoded = cells[f"{name}_cell"].combine_chunks().dictionary_encode("encode")
-        categories, values = encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
+def _margins(cells: DataFrame, targets: MixTargets) -> DataFrame:
+    """Each ``dimension`` and ``value`` with its ``weight`` and its ``supply`` in wanted cells."""
+    for name in DIMENSIONS:
         if name in targets.weights:
-            weights = np.array([targets.weights[name].get(value, 0.0) for value in values])
+            wanted = {str(value): w for value, w in targets.weights[name].items() if w > 0}
+            columns = [pa.array(wanted.keys(), pa.string()), pa.array(wanted.values(), "double")]
+            given = pa.table(columns, [name, f"{name}_weight"])
+            cells = cells.join(cells.sparkSession.createDataFrame(given), name)
         else:
-            weights = np.bincount(categories, tokens) ** targets.exponent
-        if not weights.sum() > 0:
-            return np.zeros(len(tokens))
-        marginals.append(raking.Marginal(categories, weights / weights.sum()))
-
-    if targets.token_budget is None:
-        probabilities, miss = raking.rake_most(tokens, marginals)
-    else:
-        probabilities, miss = raking.rake(tokens, marginals, targets.token_budget)
-    if miss > raking.TOLERANCE:
-        log.warning("The targets cannot all be met; one is off by %.2f%% of the budget", 100 * miss)
-    return probabilities
+            cells = cells.withColumn(f"{name}_weight", F.lit(None).cast("double"))
+    supply = F.sum("tokens")
+    weight = F.coalesce(F.min("weight"), F.pow(supply, targets.exponent))
+    margins = cells.select("tokens", _by_dimension("weight")).groupBy("dimension", "value")
+    return margins.agg(supply.alias("supply"), weight.alias("weight")).where("supply > 0")
+
+
+def _by_dimension(figure: str) -> Column:
+    """A row for each ``dimension``, with its ``value`` and its column ``<dimension>_<figure>``."""
+    rows = ", ".join(f"'{name}', {name}, {name}_{figure}" for name in DIMENSIONS)
+    return F.expr(f"stack({len(DIMENSIONS)}, {rows})").alias("dimension", "value", figure)

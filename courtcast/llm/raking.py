@@ -1,57 +1,87 @@
-"""Iterative proportional fitting (Deming and Stephan, 1940) of sampling probabilities."""
+"""Iterative proportional fitting (Deming and Stephan, 1940) of sampling probabilities.
 
+Cells and margins are tables throughout, so a dimension may have any number of values.
+"""
+
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-TOLERANCE = 1e-6
-_MAX_SWEEPS = 500
-_MAX_FACTOR = 1e30
+from courtcast.sources.scratch import WorkingTables
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Marginal:
-    """The category of each cell along one dimension, and the share of tokens each should have."""
+# Raking ends when a sweep moves no probability by more than this share of their mean.
+_SETTLED = 1e-5
+_MAX_SWEEPS = 200
+# Contradictory targets would drive factors beyond all bounds.
+_MAX_FACTOR = 1e30
 
-    categories: np.ndarray
-    shares: np.ndarray
 
-    def totals(self, tokens: np.ndarray) -> np.ndarray:
-        """The cells' tokens summed by category."""
-        return np.bincount(self.categories, tokens, len(self.shares))
+def fill_budget(margins: DataFrame, budget: float) -> DataFrame:
+    """Add the tokens to ``target`` to stored rows of ``dimension``, ``supply`` and ``weight``.
+
+    Each dimension divides the budget by weight. A value whose supply falls short is taken whole,
+    and the others share its shortfall, again by weight.
+    """
+    target = F.lit(0.0)
+    whole, earlier = {}, None
+    while whole != earlier:
+        is_whole = target >= F.col("supply")
+        unspent = budget - F.sum(F.when(is_whole, F.col("supply")).otherwise(0))
+        level = unspent / F.sum(F.when(~is_whole, F.col("weight")))
+        found = margins.groupBy("dimension").agg(F.count_if(is_whole), level).collect()
+        earlier, whole = whole, {dimension: n_whole for dimension, n_whole, _ in found}
+        own_level = [F.when(F.col("dimension") == name, F.lit(value)) for name, _, value in found]
+        share = F.coalesce(*own_level, F.lit(None).cast("double")) * F.col("weight")
+        target = F.greatest(target, F.least(share, F.col("supply")))
+    return margins.withColumn("target", target)
 
 
 def rake(
-    tokens: np.ndarray, marginals: Sequence[Marginal], budget: float
-) -> tuple[np.ndarray, float]:
-    """Each cell's probability, and the largest miss of a marginal as a share of the budget.
+    cells: DataFrame,
+    margins: DataFrame,
+    dimensions: Sequence[str],
+    mean_probability: float,
+    work: WorkingTables,
+) -> DataFrame:
+    """Give cells of ``tokens`` the ``probability`` that meets each margin's ``target``.
 
     A probability is the product of one factor per dimension, but at most 1. Scaling the dimensions
-    in turn makes the other cells of a category supply what a saturated one cannot.
+    in turn makes the other cells of a value supply what a saturated one cannot. If the targets
+    contradict each other, those of the last dimension are met. Cells without a margin are left out.
     """
-    factors = np.full(len(tokens), budget / tokens.sum())
+    for name in dimensions:
+        own = margins.where(F.col("dimension") == name).select("value", "target")
+        cells = cells.join(own.toDF(name, f"{name}_tokens"), name)
+    probability = F.least("factor", F.lit(1.0))
+    cells = work.store(cells.withColumn("factor", F.lit(mean_probability)))
     for _ in range(_MAX_SWEEPS):
-        miss = 0.0
-        for marginal in marginals:
-            reached = marginal.totals(tokens * np.minimum(factors, 1)) / budget
-            miss = max(miss, np.abs(reached - marginal.shares).max())
-            scales = marginal.shares / np.maximum(reached, 1 / _MAX_FACTOR)
-            factors = np.minimum(factors * scales[marginal.categories], _MAX_FACTOR)
-        if miss <= TOLERANCE:
+        swept = cells.withColumn("before", probability)
+        for name in dimensions:
+            scales = swept.groupBy(name).agg(_scale(F.min(f"{name}_tokens")).alias("scale"))
+            factor = F.least(F.col("factor") * F.col("scale"), F.lit(_MAX_FACTOR))
+            factor = F.greatest(factor, F.lit(1 / _MAX_FACTOR))
+            swept = swept.join(scales, name).withColumn("factor", factor).drop("scale")
+        superseded, cells = cells, work.store(swept)
+        work.release(superseded)
+        (moved,) = cells.agg(F.max(F.abs(probability - F.col("before")))).first()
+        if moved is None or moved <= _SETTLED * mean_probability:
             break
-    return np.minimum(factors, 1), miss
-
+    else:
+        log.warning("After %d sweeps a probability still moves by %.2g", _MAX_SWEEPS, moved)
+    return cells.select(*dimensions, probability.alias("probability"))
 
-def rake_most(tokens: np.ndarray, marginals: Sequence[Marginal]) -> tuple[np.ndarray, float]:
-    """As ``rake``, for nearly the largest budget at which no document is needed twice.
 
-    If the marginals contradict each other at every budget, the fit at the largest is returned.
-    """
-    supplies = [m.totals(tokens)[m.shares > 0] / m.shares[m.shares > 0] for m in marginals]
-    ceiling = np.concatenate(supplies).min()
-    fits = (rake(tokens, marginals, ceiling * 0.95 * 0.8**step) for step in range(12))
-    largest = next(fits)
-    if largest[1] <= TOLERANCE:
-        return largest
-    return next((fit for fit in fits if fit[1] <= TOLERANCE), largest)
+def _scale(target: Column) -> Column:
+    """By how much to scale one value's factors: as far towards its target as cannot overshoot."""
+    tokens, factor = F.col("tokens"), F.col("factor")
+    saturated = F.sum(F.when(factor >= 1, tokens).otherwise(0))
+    movable = F.sum(F.when(factor < 1, tokens * factor).otherwise(0.0))
+    return (
+        F.when(target >= F.sum(tokens), 1 / F.min(factor))
+        .when(saturated + movable < target, (target - saturated) / movable)
+        .otherwise(target / (saturated + movable) / F.greatest(F.min(factor), F.lit(1.0)))
+    )
