@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_VALUES = 4_000_000
 
 
-def broadcast_if_small(keys: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+def broadcast_if_small(
+    keys: DataFrame, bound: DataFrame | None = None, width: int | None = None
+) -> DataFrame:
     """Count a stored table of numbers and have it broadcast if they are few; else it is shuffled.
 
     Left to itself, Spark weighs only this side's size, not the bulk of the texts on the other.
-    If ``keys`` is not stored, ``bound`` is a stored table with at least as many rows.
+    If ``keys`` is not stored, ``bound`` is a stored table with at least as many rows. If it has
+    arrays, ``width`` is the most values in a row.
     """
-    n_rows = (keys if bound is None else bound).count()
-    return F.broadcast(keys) if n_rows * len(keys.columns) <= MAX_BROADCAST_VALUES else keys
+    n_values = (keys if bound is None else bound).count() * (width or len(keys.columns))
+    return F.broadcast(keys) if n_values <= MAX_BROADCAST_VALUES else keys

@@ -1,13 +1,16 @@
-"""Quality rules that reject documents whose make-up diverges from that of every language.
+"""Quality rules that reject documents whose make-up diverges from that of their language.
 
 A language's reference is a histogram of character classes and one of its common words. Both are
-learnt from the whole corpus, without labels. Each document is matched to the language whose common
-words fit it best, so a wrong or missing ``lang`` does it no harm, and is kept if both of its
-histograms are within a Jensen-Shannon distance of that reference.
+learnt from the whole corpus, without labels, and a document is kept if both of its histograms are
+within a Jensen-Shannon distance of them.
+
+Every language has a reference, however few its documents are. It is shrunk towards that of all
+languages together, so a handful of documents can vouch for a language but junk cannot vouch for
+itself. References are a table that is joined to the documents.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,16 +20,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.llm import text_profile
-from courtcast.llm.batches import chunks, from_binary, texts_of, to_binary
-from courtcast.llm.counting import sum_vectors
-from courtcast.llm.text_profile import CHARACTER_CLASSES
+from courtcast.llm.batches import chunks, texts_of, to_lists
+from courtcast.llm.joins import broadcast_if_small
+from courtcast.llm.text_profile import CHARACTER_CLASSES, TermCounts
 from courtcast.llm.words import split_words
 from courtcast.sources.scratch import WorkingTables
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURED = ", ".join(f"{name} long" for name in ("doc_id", *_COUNTS)) + ", base_failed boolean"
-_VERDICT = "kept boolean, language string, character_distance double, word_distance double"
+_HISTOGRAMS = "language string, classes array<long>, words array<long>"
+_DISTANCES = "is_close boolean, character_distance double, word_distance double"
 _FIXED_POINT = 1 << 20
+_CASED = [CHARACTER_CLASSES.index(name) for name in ("lower", "upper")]
+_CASELESS = [CHARACTER_CLASSES.index("caseless")]
+# How many times more of a text another language must explain to overrule the stated one.
+_TRUST_IN_LABELS = 1.5
 
 
 @dataclass(frozen=True)
@@ -38,8 +46,9 @@ class QualityRules:
         max_repeat_percent: so does one with more of its words in repeated runs of three.
         noise_allowance: the multiple of the divergence that chance alone gives a histogram of the
             document's size, by which the limits are widened. It guards short documents.
-        min_reference_docs: the documents that a language needs to get a reference.
-        max_languages: only that many of the largest get one, which bounds what is broadcast.
+        pooled_docs: the weight, in documents, of all languages' mean in each one's reference.
+        widespread_share: a language with this share of the documents is recognised in those with a
+            wrong or missing ``lang`` too. Any language is recognised under its own name.
     """
 
     min_words: int = 50
@@ -48,32 +57,51 @@ class QualityRules:
     max_word_distance: float = 0.3
     noise_allowance: float = 2.0
     common_words: int = 24
-    min_reference_docs: int = 10
-    max_languages: int = 128
+    pooled_docs: float = 3.0
+    widespread_share: float = 0.005
+
+    def __post_init__(self):
+        if self.pooled_docs <= 0 or self.widespread_share <= 0:
+            raise ValueError("pooled_docs and widespread_share must be positive")
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure every row of ``doc_id``, ``text`` and ``lang`` and decide whether it is ``kept``.
 
     Returns ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
-    ``base_failed`` (too short or too repetitive), ``kept``, the nearest ``language`` and the
-    ``character_distance`` and ``word_distance`` to it, from 0 to 1.
+    ``base_failed`` (too short or too repetitive), ``kept``, the ``language`` whose common words
+    explain most of the text, and the ``character_distance`` and ``word_distance`` to it, 0 to 1.
+    A tie between languages goes to the stated one, then to the first by name.
 
-    A null or empty text has no words, fails and has no distances. A null ``lang`` is the language
-    ``""``. If no language has enough documents, the distances are null and the base rules decide.
+    A null or empty text has no words, fails and has no language or distances; nor has any text if
+    all fail the base rules. A null ``lang`` is the language ``""``, which yields to a named one.
     Repeated rows are each returned, but count once towards a reference's histograms.
     """
-    texts = texts_of(docs, F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-    references = _References.of_common_words(_common_words(texts, rules), rules)
+    lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit("")))
+    texts = texts_of(docs, lang.alias("lang"))
     with WorkingTables(docs.sparkSession) as work:
-        measure = partial(_measure, vocabulary=references.vocabulary, rules=rules)
-        schema = f"{_MEASURED}, lang string, classes binary, terms binary"
-        profiles = work.keep(work.store(texts.mapInArrow(measure, schema)))
-        examples = profiles.where(~F.col("base_failed") & F.col("lang").isin(references.languages))
-        examples = work.store(examples.select("lang", "n_words", "classes", "terms").distinct())
+        common = work.store(_common_words(texts, rules))
+        measure = partial(_measure, widespread=_widespread(texts, common, rules), rules=rules)
+        stated = texts.join(broadcast_if_small(common, width=rules.common_words), "lang", "left")
+        profiles = work.keep(work.store(stated.mapInArrow(measure, f"{_MEASURED}, {_HISTOGRAMS}")))
+        examples = profiles.where("NOT base_failed").select("language", "classes", "words")
+        examples = work.store(examples.distinct())
         # The first fit includes the junk; the second leaves out what the first would reject.
-        references = references.fitted_to(examples).fitted_to(examples)
-    return profiles.mapInArrow(partial(map, references.judge), f"{_MEASURED}, {_VERDICT}")
+        first = work.store(_summed_shares(examples, rules))
+        pooled = _pooled(first, rules)
+        sound = _compared(examples, first, pooled, rules).where("is_close")
+        second = work.keep(work.store(_summed_shares(sound, rules)))
+
+    pooled = pooled if second.isEmpty() else _pooled(second, rules)
+    is_judged = (F.col("n_words") > 0) & bool(pooled.any())
+    findings = ("language", "character_distance", "word_distance")
+    return _compared(profiles, second, pooled, rules).select(
+        "doc_id",
+        *_COUNTS,
+        "base_failed",
+        (F.col("is_close") & ~F.col("base_failed")).alias("kept"),
+        *(F.when(is_judged, F.col(name)).alias(name) for name in findings),
+    )
 
 
 def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -83,110 +111,21 @@ def jensen_shannon(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(divergence, 0))
 
 
-@dataclass(frozen=True)
-class _References:
-    """Per language: its common words as numbers into ``vocabulary``, and both mean histograms."""
-
-    rules: QualityRules
-    languages: list[str]
-    vocabulary: list[str]
-    words: np.ndarray
-    histograms: np.ndarray | None = None
-
-    @classmethod
-    def of_common_words(cls, common: dict[str, list[str]], rules: QualityRules) -> "_References":
-        """References that are not fitted yet. A missing word has the number past the last."""
-        vocabulary = sorted({word for words in common.values() for word in words})
-        numbers = np.full((len(common), rules.common_words), len(vocabulary))
-        for row, words in zip(numbers, common.values()):
-            row[: len(words)] = [vocabulary.index(word) for word in words]
-        return cls(rules, list(common), vocabulary, numbers)
-
-    def fitted_to(self, examples: DataFrame) -> "_References":
-        """The means of the examples that pass so far. A language without any is given up."""
-
-        def shares_of(profiles: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-            own = pc.index_in(profiles["lang"], pa.array(self.languages)).to_numpy()
-            classes, words = self._histograms(profiles, own)
-            shares = np.rint(_FIXED_POINT * np.hstack([_shares(classes), _shares(words)]))
-            if self.histograms is None:
-                return own, shares
-            passes = self._compare(classes, words, own)[0]
-            return own[passes], shares[passes]
-
-        if not self.languages:
-            return self
-        shape = len(self.languages), len(CHARACTER_CLASSES) + self.rules.common_words + 1
-        sums = sum_vectors(examples, shares_of, shape)
-        used = np.flatnonzero(sums.any(axis=1))
-        languages = [self.languages[number] for number in used]
-        return replace(self, languages=languages, words=self.words[used], histograms=sums[used])
-
-    def judge(self, profiles: pa.RecordBatch) -> pa.RecordBatch:
-        """The counts of some documents with the verdict on them."""
-        is_unjudged = (profiles["n_words"].to_numpy() == 0) | (not self.languages)
-        nearest = np.zeros(len(profiles), np.int64)
-        passes, distances = True, np.zeros((2, len(profiles)))
-        if self.languages:
-            nearest = self._nearest(profiles)
-            passes, *distances = self._compare(*self._histograms(profiles, nearest), nearest)
-        names = pa.array(self.languages, pa.string())
-        return pa.record_batch(
-            {
-                **{name: profiles[name] for name in ("doc_id", *_COUNTS, "base_failed")},
-                "kept": passes & ~profiles["base_failed"].to_numpy(zero_copy_only=False),
-                "language": names.take(pa.array(nearest, mask=is_unjudged)),
-                "character_distance": pa.array(distances[0], mask=is_unjudged),
-                "word_distance": pa.array(distances[1], mask=is_unjudged),
-            }
-        )
-
-    def _nearest(self, profiles: pa.RecordBatch) -> np.ndarray:
-        terms, n_words = self._terms(profiles), profiles["n_words"].to_numpy()
-        distances = [
-            jensen_shannon(_with_rest(terms[:, words], n_words), both[len(CHARACTER_CLASSES) :])
-            for words, both in zip(self.words, self.histograms)
-        ]
-        return np.argmin(distances, axis=0)
-
-    def _terms(self, profiles: pa.RecordBatch) -> np.ndarray:
-        terms = from_binary(profiles["terms"], "<i4")[0]
-        return np.pad(terms.reshape(len(profiles), len(self.vocabulary)), [(0, 0), (0, 1)])
-
-    def _histograms(
-        self, profiles: pa.RecordBatch, languages: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        classes = from_binary(profiles["classes"], "<i4")[0].reshape(len(profiles), -1)
-        common = np.take_along_axis(self._terms(profiles), self.words[languages], axis=1)
-        return classes, _with_rest(common, profiles["n_words"].to_numpy())
-
-    def _compare(
-        self, classes: np.ndarray, words: np.ndarray, languages: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Whether each document is close enough to the given language, and both distances."""
-        references = np.split(self.histograms[languages], [len(CHARACTER_CLASSES)], axis=1)
-        limits = self.rules.max_character_distance, self.rules.max_word_distance
-        passes, distances = True, []
-        for counts, reference, limit in zip((classes, words), references, limits):
-            by_chance = (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
-            distances.append(jensen_shannon(counts, reference))
-            passes &= distances[-1] ** 2 <= limit**2 + self.rules.noise_allowance * by_chance
-        return passes, *distances
-
-
-def _common_words(texts: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
-    """For each large language, the words that most documents lean on."""
-    sizes = texts.groupBy("lang").count().where(F.col("count") >= rules.min_reference_docs)
-    largest = sizes.orderBy(F.desc("count"), "lang").limit(rules.max_languages).collect()
-    wanted = texts.where(F.col("lang").isin([row.lang for row in largest])).drop("doc_id")
-    uses = wanted.mapInArrow(_mainstays, "lang string, word string, n_docs long")
+def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """For each ``lang``, the ``common`` words that most documents lean on, the commonest first."""
+    uses = texts.drop("doc_id").mapInArrow(_mainstays, "lang string, word string, n_docs long")
     totals = uses.where("word != ''").groupBy("lang", "word").agg(F.sum("n_docs").alias("n_docs"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n_docs"), "word"))
     top = totals.withColumn("rank", rank).where(F.col("rank") <= rules.common_words)
-    common: dict[str, list[str]] = {}
-    for lang, word in sorted(top.select("lang", "word").collect()):
-        common.setdefault(lang, []).append(word)
-    return common
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return top.groupBy("lang").agg(ranked["word"].alias("common"))
+
+
+def _widespread(texts: DataFrame, common: DataFrame, rules: QualityRules) -> dict[str, list[str]]:
+    """The common words of the large languages. Their least share bounds how many there are."""
+    sizes = texts.groupBy("lang").count()
+    large = sizes.where(F.col("count") >= rules.widespread_share * texts.count())
+    return dict(sorted(common.join(large, "lang", "left_semi").collect()))
 
 
 def _mainstays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,16 +141,18 @@ def _mainstays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _measure(
-    batches: Iterator[pa.RecordBatch], vocabulary: list[str], rules: QualityRules
+    batches: Iterator[pa.RecordBatch], widespread: dict[str, list[str]], rules: QualityRules
 ) -> Iterator[pa.RecordBatch]:
-    def packed(counts: np.ndarray) -> pa.Array:
-        return to_binary(counts.astype("<i4").ravel(), np.arange(len(counts) + 1) * counts.shape[1])
+    def listed(counts: np.ndarray) -> pa.Array:
+        return to_lists(counts.ravel(), np.arange(len(counts) + 1) * counts.shape[1])
 
     for chunk in chunks(batches):
         words = split_words(chunk["text"])
         classes = text_profile.character_classes(chunk["text"])
         n_words, n_repeat_words = words.counts(), text_profile.repeated_words(words)
         is_repetitive = 100 * n_repeat_words > rules.max_repeat_percent * n_words
+        terms = TermCounts(words.as_terms(), rules.common_words)
+        languages, common = _best_languages(chunk, terms, widespread)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
@@ -221,15 +162,94 @@ def _measure(
                 "n_dup_lines": text_profile.duplicate_lines(chunk["text"]),
                 "n_repeat_words": n_repeat_words,
                 "base_failed": (n_words < rules.min_words) | is_repetitive,
-                "lang": chunk["lang"],
-                "classes": packed(classes),
-                "terms": packed(text_profile.term_counts(words.as_terms(), vocabulary)),
+                "language": languages,
+                "classes": listed(classes),
+                "words": listed(np.column_stack([common, n_words - common.sum(axis=1)])),
             }
         )
 
 
-def _with_rest(common: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    return np.column_stack([common, n_words - common.sum(axis=1)])
+def _best_languages(
+    chunk: pa.RecordBatch, terms: TermCounts, widespread: dict[str, list[str]]
+) -> tuple[pa.Array, np.ndarray]:
+    """The language of each text, and how often the text has each of its common words.
+
+    A word speaks for a language in inverse proportion to its rank there.
+    """
+    languages, counts = chunk["lang"], terms.of_own(chunk["common"])
+    is_named = pc.binary_length(languages).to_numpy() > 0
+    weights = 1 / np.arange(1, counts.shape[1] + 1)
+    best = (counts * weights).sum(axis=1) * np.where(is_named, _TRUST_IN_LABELS**2, 1)
+    for name, words in widespread.items():
+        found = terms.of_shared(words)
+        claims = (found * weights).sum(axis=1) * (_TRUST_IN_LABELS if name else 1)
+        wins = claims > best
+        languages = pc.if_else(wins, name, languages)
+        counts[wins], best[wins] = found[wins], claims[wins]
+    return languages, counts
+
+
+def _summed_shares(examples: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per language, the ``sums`` of both histograms as shares. Integers add up in any order."""
+    lengths = {"classes": len(CHARACTER_CLASSES), "words": rules.common_words + 1}
+    totals = {f"n_{name}": F.expr(f"aggregate({name}, 0L, (a, b) -> a + b)") for name in lengths}
+    sums = ", ".join(
+        f"sum({_FIXED_POINT} * {name}[{place}] div greatest(n_{name}, 1))"
+        for name, length in lengths.items()
+        for place in range(length)
+    )
+    return examples.withColumns(totals).groupBy("language").agg(F.expr(f"array({sums}) AS sums"))
+
+
+def _pooled(summed: DataFrame, rules: QualityRules) -> np.ndarray:
+    """The sums over all languages, in which common words are matched by their rank."""
+    places = range(len(CHARACTER_CLASSES) + rules.common_words + 1)
+    return np.array(summed.selectExpr(*(f"nvl(sum(sums[{at}]), 0)" for at in places)).first())
+
+
+def _compared(
+    profiles: DataFrame, summed: DataFrame, pooled: np.ndarray, rules: QualityRules
+) -> DataFrame:
+    """Add both distances to the row's language, and whether it ``is_close`` enough."""
+
+    def compare(batch: pa.RecordBatch) -> pa.RecordBatch:
+        classes, words, sums = (
+            batch[name].flatten().to_numpy().reshape(len(batch), -1)
+            for name in ("classes", "words", "sums")
+        )
+        references = _references(sums / _FIXED_POINT, pooled, rules.pooled_docs)
+        limits = rules.max_character_distance, rules.max_word_distance
+        is_close, distances = True, []
+        for counts, reference, limit in zip((classes, words), references, limits):
+            by_chance = (counts.shape[1] - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
+            distances.append(jensen_shannon(counts, reference))
+            is_close &= distances[-1] ** 2 <= limit**2 + rules.noise_allowance * by_chance
+        added = zip(("is_close", "character_distance", "word_distance"), (is_close, *distances))
+        return pa.record_batch({**{name: batch[name] for name in carried}, **dict(added)})
+
+    carried = dict(profiles.dtypes)
+    schema = ", ".join([*map(" ".join, carried.items()), _DISTANCES])
+    joined = profiles.join(broadcast_if_small(summed, width=len(pooled)), "language", "left")
+    sums = F.coalesce("sums", F.array_repeat(F.lit(0), len(pooled)))
+    return joined.withColumn("sums", sums).mapInArrow(partial(map, compare), schema)
+
+
+def _references(
+    sums: np.ndarray, pooled: np.ndarray, pooled_docs: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Both histograms of each row's language, with those of all languages mixed in.
+
+    The pooled letters are first divided between cased and caseless ones as the language's own are,
+    so that a rare script is not held against it.
+    """
+    classes, words = np.split(sums, [len(CHARACTER_CLASSES)], axis=1)
+    pooled_classes, pooled_words = map(_shares, np.split(pooled, [len(CHARACTER_CLASSES)]))
+    letters = pooled_classes[_CASELESS + _CASED].sum()
+    caseless = _shares(classes[:, _CASELESS + _CASED])[:, :1]
+    cases = _shares(pooled_classes[_CASED]) if pooled_classes[_CASED].any() else [1, 0]
+    prior = np.tile(pooled_classes, (len(sums), 1))
+    prior[:, _CASELESS], prior[:, _CASED] = letters * caseless, letters * (1 - caseless) * cases
+    return classes + pooled_docs * prior, words + pooled_docs * pooled_words
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:

@@ -60,13 +60,38 @@ def repeated_words(words: Words) -> np.ndarray:
     return np.bincount(words.rows[is_covered], minlength=words.n_texts)
 
 
-def term_counts(terms: Words, vocabulary: list[str]) -> np.ndarray:
-    """For each text, how often it holds each term of ``vocabulary``."""
-    known = pc.index_in(terms.vocabulary, pa.array(vocabulary, terms.vocabulary.type))
-    numbers = known.fill_null(len(vocabulary)).to_numpy()[terms.codes]
-    width = len(vocabulary) + 1
-    counts = np.bincount(terms.rows * width + numbers, minlength=terms.n_texts * width)
-    return counts.reshape(terms.n_texts, width)[:, :-1]
+class TermCounts:
+    """How often each text holds each word of a list. Lists are padded to ``width`` with zeros."""
+
+    def __init__(self, terms: Words, width: int):
+        self._vocabulary, self._shape = terms.vocabulary, (terms.n_texts, width)
+        keys, counts = np.unique(terms.rows << 32 | terms.codes, return_counts=True)
+        self._keys, self._counts = np.append(keys, terms.n_texts << 32), np.append(counts, 0)
+
+    def of_shared(self, words: list[str]) -> np.ndarray:
+        """With the same list for all texts."""
+        codes = np.full(self._shape, len(self._vocabulary))
+        codes[:, : len(words)] = self._codes(pa.array(words, self._vocabulary.type))
+        return self._counted(codes)
+
+    def of_own(self, lists: pa.Array) -> np.ndarray:
+        """With a list, or null, for each text."""
+        codes = np.full(self._shape, len(self._vocabulary))
+        lengths = lists.value_lengths().fill_null(0).to_numpy()
+        codes[np.arange(self._shape[1]) < lengths[:, None]] = self._codes(lists.flatten())
+        return self._counted(codes)
+
+    def _codes(self, words: pa.Array) -> np.ndarray:
+        distinct = words.dictionary_encode()
+        found = pc.index_in(self._vocabulary, distinct.dictionary).fill_null(-1).to_numpy()
+        codes = np.full(len(distinct.dictionary), len(self._vocabulary))
+        codes[found[found >= 0]] = np.flatnonzero(found >= 0)
+        return codes[distinct.indices.to_numpy()]
+
+    def _counted(self, codes: np.ndarray) -> np.ndarray:
+        keys = np.arange(len(codes))[:, None] << 32 | codes
+        places = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[places] == keys, self._counts[places], 0)
 
 
 def _numbered(values: np.ndarray) -> np.ndarray:

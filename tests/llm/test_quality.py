@@ -1,6 +1,7 @@
+import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -27,7 +28,45 @@ def base_counts(text):
 def written_in(lang, seed, count=300):
     draw = random.Random(-seed)
     words = made_up.words(seed, count)
-    return " ".join(draw.choice(COMMON[lang]) if draw.random() < 0.35 else word for word in words)
+    common = COMMON.get(lang) or [lang + vowel for vowel in "aeiou"]
+    return " ".join(draw.choice(common) if draw.random() < 0.35 else word for word in words)
+
+
+def plain_verdicts(rows):
+    """The rules for correctly labelled texts of cased letters, spaces, digits and dollar signs."""
+    leaned_on = defaultdict(Counter)
+    for _, text, lang in rows:
+        counts = Counter(word.strip("$") for word in text.lower().split())
+        leaned_on[lang].update(w for w, n in counts.items() if n > 1 and 100 * n >= counts.total())
+
+    def histograms(text, lang):
+        common = sorted(leaned_on[lang], key=lambda word: (-leaned_on[lang][word], word))[:24]
+        words = [word.strip("$") for word in text.lower().split()]
+        ranks = Counter(common.index(word) if word in common else 24 for word in words)
+        kinds = str.islower, str.isupper, str.isdigit, str.isspace, "$".__eq__
+        return [sum(map(kind, text)) for kind in kinds] + [0] * 3, [ranks[n] for n in range(25)]
+
+    def distance(counts, weights):
+        pairs = [(a / sum(counts), b / sum(weights)) for a, b in zip(counts, weights)]
+        bits = sum(p * math.log2(2 * p / sum(two)) for two in pairs for p in two if p)
+        return math.sqrt(bits / 2)
+
+    def judged(doc, examples):
+        is_close, distances = True, []
+        for kind, limit in enumerate((0.17, 0.3)):
+            shares = {n: np.divide(profiles[n][kind], sum(profiles[n][kind])) for n in examples}
+            own = sum(share for n, share in shares.items() if rows[n][2] == rows[doc][2])
+            counts = profiles[doc][kind]
+            distances.append(distance(counts, own + 3 * sum(shares.values()) / len(shares)))
+            by_chance = (len(counts) - 1) / (8 * math.log(2) * sum(counts))
+            is_close &= distances[-1] ** 2 <= limit**2 + 2 * by_chance
+        return is_close, *distances
+
+    profiles = [histograms(text, lang) for _, text, lang in rows]
+    usable = [n for n, row in enumerate(rows) if not base_counts(row[1])[-1]]
+    sound = [n for n in usable if judged(n, usable)[0]]
+    verdicts = [judged(n, sound) for n in range(len(rows))]
+    return [(close and n in usable, *distances) for n, (close, *distances) in enumerate(verdicts)]
 
 
 def test_the_distance_of_hand_worked_histograms():
@@ -51,14 +90,63 @@ def test_junk_is_rejected_and_clean_text_kept_whatever_its_label(spark):
     assert found[80].language == found[81].language == "de"
 
 
-def test_without_a_reference_the_base_rules_decide_on_odd_rows(spark):
+def test_distances_and_verdicts_are_those_of_plain_python(spark):
+    langs = ["en"] * 20 + ["de"] * 8 + ["zu"] * 2
+    rows = [(n, written_in(lang, n, 40 + 15 * n), lang) for n, lang in enumerate(langs)]
+    # Deliberately spoilt, each a little more than the one before.
+    rows += [(30 + n, written_in("en", 50 + n).replace(" ", "$ ", 50 * n), "en") for n in range(6)]
+    rows += [(36, written_in("de", 60).upper(), "de"), (37, written_in("de", 61) + " 1984", "de")]
+    found = sorted(judge_quality(made_up.documents(spark, rows)).collect())
+    assert [row.language for row in found] == [row[2] for row in rows]
+    assert {row.kept for row in found[30:36]} == {True, False}
+    verdicts = [(row.kept, row.character_distance, row.word_distance) for row in found]
+    np.testing.assert_allclose(verdicts, plain_verdicts(rows), atol=1e-4)
+
+
+def test_every_language_is_kept_however_rare_but_junk_cannot_vouch_for_itself(spark):
+    langs = ["en"] * 300 + [f"x{made_up.spelt(n)}" for n in range(200) for _ in range(1 + n % 10)]
+    rows = [(n, written_in(lang, n, 200), lang) for n, lang in enumerate(langs)]
+    caseless = {letter: 0x5D0 + letter % 27 for letter in map(ord, "abdeéiklmnoprstuh")}
+    rows += [(-1, written_in("he", 1, 2000).translate(caseless), "he")]
+    # Deliberately spoilt, each in a language of its own.
+    rows += [(-2, written_in("qa", 2).upper(), "qa"), (-3, "$$ ".join(made_up.words(3, 300)), "qb")]
+    found = judge_quality(made_up.documents(spark, rows)).collect()
+    assert {row.doc_id for row in found if not row.kept} == {-2, -3}
+
+
+@pytest.mark.parametrize("n_german", [1, 9])
+def test_a_few_sample_documents_of_a_language_are_kept(spark, sample_dir, n_german):
+    quality = dict(made_up.stored_rows(sample_dir, "labels", "doc_id", "quality"))
+    rows = made_up.stored_rows(sample_dir, "documents", "doc_id", "text", "lang")
+    good = [row for row in rows if quality.get(row[0]) and not base_counts(row[1])[-1]]
+    german = [row for row in good if row[2] == "de"][:n_german]
+    docs = made_up.documents(spark, german + [row for row in rows if row[2] != "de"])
+    found = {row.doc_id: (row.kept, row.language) for row in judge_quality(docs).collect()}
+    assert [found[row[0]] for row in german] == [(True, "de")] * n_german
+
+
+def test_a_tie_goes_to_the_stated_language_and_then_to_the_first(spark):
+    rows = [(n, written_in("en", n // 2), ["gb", "us"][n % 2]) for n in range(20)]
+    found = judge_quality(made_up.documents(spark, [*rows, (20, "the of and")])).collect()
+    assert [row.language for row in sorted(found)] == ["gb", "us"] * 10 + ["gb"]
+
+
+def test_odd_rows_beside_a_reference(spark):
     tricky = ["a\n\n \n \na\nb\r\nb\nb\r", "a a a a", "x y z . x y z", "a\xa0b\x1cc\x0bd <#|>"]
-    rows = [*enumerate(tricky), *made_up.odd_documents()]
-    docs = made_up.documents(spark, [(*row, str(n)) for n, row in enumerate(rows)])
-    found = judge_quality(docs).collect()
-    expected = [(doc_id, *base_counts(text)) for doc_id, text in rows]
+    clean = [(100 + n, written_in("en", n, 20_000 if n == 0 else 200), "en") for n in range(30)]
+    rows = [*enumerate(tricky), *made_up.odd_documents(), *clean, clean[1]]
+    found = judge_quality(made_up.documents(spark, rows)).collect()
+    expected = [(row[0], *base_counts(row[1])) for row in rows]
     assert made_up.in_order(row[:7] for row in found) == made_up.in_order(expected)
-    assert all(row.kept != row.base_failed and row.word_distance is None for row in found)
+    assert sum(row.kept for row in found if row.language == "en") == len(clean) + 1
+    for row in found:
+        assert not (row.kept and row.base_failed)
+        assert {value is None for value in row[-3:]} == {row.n_words == 0}
+
+
+def test_if_all_texts_fail_the_base_rules_there_are_no_distances(spark):
+    found = judge_quality(made_up.documents(spark, [(1, "so so short", "en"), (2, None)])).collect()
+    assert [row[-4:] for row in found] == [(False, None, None, None)] * 2
 
 
 def test_no_documents_give_no_rows(spark):
