@@ -1,11 +1,16 @@
 """A second-order factorization machine for binary labels (Rendle, 2010)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from courtcast.llm.batches import offsets_of, ranges
 
+_ROWS_AT_ONCE = 1024
+_STEPS_BETWEEN_PRUNING = 25
+_SEEDED_FACTOR = 0.3
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -15,6 +20,21 @@ class SparseRows:
     columns: np.ndarray
     values: np.ndarray
 
+    def __len__(self) -> int:
+        return len(self.offsets) - 1
+
+    def portions(self) -> Iterator[tuple["SparseRows", np.ndarray]]:
+        """All rows, a few at a time, with their numbers."""
+        for first in range(0, len(self), _ROWS_AT_ONCE):
+            numbers = np.arange(first, min(first + _ROWS_AT_ONCE, len(self)))
+            yield self.take(numbers), numbers
+
+    def renumbered(self, numbers: np.ndarray) -> "SparseRows":
+        """The same rows with each column under its new number, or left out if that is -1."""
+        columns = numbers.take(self.columns)
+        kept = np.flatnonzero(columns >= 0)
+        return SparseRows(np.searchsorted(kept, self.offsets), columns[kept], self.values[kept])
+
     def take(self, rows: np.ndarray) -> "SparseRows":
         """The chosen rows, in that order."""
         lengths = self.offsets[rows + 1] - self.offsets[rows]
@@ -62,13 +82,41 @@ class FactorizationMachine:
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """The probability of label 1 for each row."""
-        return self._forward(rows)[0]
+        return self._forward(rows, rows)[0]
+
+    def gradients(
+        self, rows: SparseRows, labels: np.ndarray, paired: SparseRows | None = None
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """Of the mean log loss, by the bias, the weights and the factors.
+
+        If only some features have factors, ``paired`` holds their entries, numbered as the factors.
+        """
+        paired = rows if paired is None else paired
+        probabilities, terms, pooled = self._forward(rows, paired)
+        errors = (probabilities - labels) / len(labels)
+        pulls = np.repeat(errors, np.diff(rows.offsets)) * rows.values
+        of_weights = np.bincount(rows.columns, pulls, len(self.weights))
+
+        lengths = np.diff(paired.offsets)
+        others = np.repeat(pooled, lengths, axis=1) - terms
+        pulls = np.repeat(errors, lengths) * paired.values * others
+        of_factors = [np.bincount(paired.columns, pull, self.factors.shape[1]) for pull in pulls]
+        return errors.sum(), of_weights, np.stack(of_factors)
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, n_features: int, training: Training
+        cls,
+        rows: SparseRows,
+        labels: np.ndarray,
+        n_features: int,
+        training: Training,
+        seeded: np.ndarray,
     ) -> "FactorizationMachine":
-        """Minimise the penalised log loss by proximal AdaGrad on mini-batches."""
+        """Minimise the penalised log loss by proximal AdaGrad on mini-batches.
+
+        Every feature starts with a random factor, and those ``seeded`` with ones that agree. A
+        factor that the penalty has brought to zero is soon dropped, which makes later steps cheap.
+        """
         random = np.random.default_rng(training.seed)
         n_positive = labels.sum()
         machine = cls(
@@ -76,46 +124,42 @@ class FactorizationMachine:
             weights=np.zeros(n_features),
             factors=random.normal(scale=0.1, size=(training.rank, n_features)),
         )
+        machine.factors[:, seeded] += _SEEDED_FACTOR
+        factor_of = np.arange(n_features)
         squares = [1e-6, np.full(n_features, 1e-6), np.full(n_features, 1e-6)]
-        for _ in range(training.steps if n_features else 0):
-            batch = random.integers(len(labels), size=training.batch_rows)
-            of_bias, of_weights, of_factors = machine._gradients(rows.take(batch), labels[batch])
-            squares[0] += of_bias**2
-            squares[1] += of_weights**2
-            squares[2] += (of_factors**2).mean(axis=0)
-
-            machine.bias -= training.learning_rate * of_bias / np.sqrt(squares[0])
-            rates = training.learning_rate / np.sqrt(squares[1])
-            moved = machine.weights - rates * of_weights
-            machine.weights = _shrunk(moved, np.abs(moved), rates * training.sparsity)
-            rates = training.factor_rate / np.sqrt(squares[2])
-            moved = machine.factors - rates * of_factors
-            lengths = np.linalg.norm(moved, axis=0)
-            machine.factors = _shrunk(moved, lengths, rates * training.factor_sparsity)
+        for step in range(training.steps if n_features else 0):
+            chosen = random.integers(len(labels), size=training.batch_rows)
+            batch = rows.take(chosen)
+            gradients = machine.gradients(batch, labels[chosen], batch.renumbered(factor_of))
+            machine._descend(gradients, squares, training)
+            if (step + 1) % _STEPS_BETWEEN_PRUNING == 0:
+                is_alive = machine.factors.any(axis=0)
+                factor_of[factor_of >= 0] = np.where(is_alive, np.cumsum(is_alive) - 1, -1)
+                machine.factors, squares[2] = machine.factors[:, is_alive], squares[2][is_alive]
+        machine.factors = np.pad(machine.factors, [(0, 0), (0, 1)])[:, factor_of]
         return machine
 
-    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        terms = self.factors.take(rows.columns, axis=1) * rows.values
-        pooled = rows.row_sums(terms)
-        singles = self.weights[rows.columns] * rows.values - (terms**2).sum(axis=0) / 2
-        log_odds = self.bias + rows.row_sums(singles) + (pooled**2).sum(axis=0) / 2
+    def _descend(self, gradients: tuple, squares: list, training: Training) -> None:
+        of_bias, of_weights, of_factors = gradients
+        squares[0] += of_bias**2
+        squares[1] += of_weights**2
+        squares[2] += (of_factors**2).mean(axis=0)
+
+        self.bias -= training.learning_rate * of_bias / np.sqrt(squares[0])
+        rates = training.learning_rate / np.sqrt(squares[1])
+        self.weights -= rates * of_weights
+        rates *= training.sparsity
+        self.weights -= np.clip(self.weights, -rates, rates)
+        rates = training.factor_rate / np.sqrt(squares[2])
+        moved = self.factors - rates * of_factors
+        lengths = np.maximum(np.linalg.norm(moved, axis=0), 1e-12)
+        self.factors = moved * np.maximum(1 - rates * training.factor_sparsity / lengths, 0)
+
+    def _forward(
+        self, rows: SparseRows, paired: SparseRows
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        terms = self.factors.take(paired.columns, axis=1) * paired.values
+        pooled = paired.row_sums(terms)
+        pairs = ((pooled**2).sum(axis=0) - paired.row_sums((terms**2).sum(axis=0))) / 2
+        log_odds = self.bias + rows.row_sums(self.weights.take(rows.columns) * rows.values) + pairs
         return (1 + np.tanh(log_odds / 2)) / 2, terms, pooled
-
-    def _gradients(
-        self, rows: SparseRows, labels: np.ndarray
-    ) -> tuple[float, np.ndarray, np.ndarray]:
-        probabilities, terms, pooled = self._forward(rows)
-        errors = (probabilities - labels) / len(labels)
-        lengths = np.diff(rows.offsets)
-        pulls = np.repeat(errors, lengths) * rows.values
-        others = np.repeat(pooled, lengths, axis=1) - terms
-
-        def by_feature(entries: np.ndarray) -> np.ndarray:
-            return np.bincount(rows.columns, entries, len(self.weights))
-
-        of_factors = np.stack([by_feature(pulls * other) for other in others])
-        return errors.sum(), by_feature(pulls), of_factors
-
-
-def _shrunk(values: np.ndarray, sizes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return values * np.maximum(1 - amounts / np.maximum(sizes, 1e-12), 0)

@@ -5,7 +5,7 @@ group from the same words used apart. Only the text enters a score.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -15,19 +15,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.llm.batches import chunks, from_binary, offsets_of, texts_of, to_binary
-from courtcast.llm.counting import count_cells
 from courtcast.llm.factorization import FactorizationMachine, SparseRows, Training
+from courtcast.llm.term_evidence import weigh_terms
 from courtcast.llm.words import Words, hash_strings, scramble, split_words
 from courtcast.sources.scratch import WorkingTables
 
 _SLOT_BITS = 21
 # A word's first letters are terms too, so that what is learnt carries over to its other forms.
 _STEM_LENGTHS = (4, 6)
+_UNTRAINED = np.log(1 / 2), b""
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash slots that are features, how much each one's occurrences count, and the machine."""
+    """The hash slots that the penalties have left, how much each one counts, and the machine."""
 
     slots: np.ndarray
     scales: np.ndarray
@@ -41,8 +42,9 @@ class ToxicityModel:
             feature_of = _feature_numbers(self.slots)
             for texts in columns:
                 for chunk in chunks([pa.record_batch({"text": texts})]):
-                    rows = _features(chunk["text"], feature_of, self.scales)
-                    yield pa.array(self.machine.probabilities(rows))
+                    rows = _damped_counts(chunk["text"], feature_of)
+                    scaled = replace(rows, values=rows.values * self.scales[rows.columns])
+                    yield pa.array(self.machine.probabilities(scaled))
 
         return toxicity(F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit(""))))
 
@@ -52,8 +54,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 40_000,
-    n_telling: int = 1536,
-    n_frequent: int = 256,
+    pair_examples: int = 512,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
@@ -64,9 +65,9 @@ def fit_toxicity(
 
     Args:
         max_examples: the bound on the labelled rows used, which are chosen by a hash of the id. It
-            bounds the ids that are broadcast and the feature rows that are collected for the fit.
-        n_telling: how many of the terms most associated with toxicity become features.
-        n_frequent: how many of the most frequent terms join them. These may matter only in pairs.
+            bounds the ids that are broadcast and the rows of the one task that fits the machine.
+            Every hashed term of those rows is a feature.
+        pair_examples: how many of them, of each class, propose the pairs that get a head start.
     """
     is_usable = F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1)
     marked = labels.where(is_usable).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
@@ -75,21 +76,16 @@ def fit_toxicity(
 
     with WorkingTables(docs.sparkSession) as work:
         examples = texts_of(docs).join(F.broadcast(sample), "doc_id")
-        examples = work.store(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        class_sizes = dict(examples.groupBy("toxic").count().collect())
-        counts = count_cells(examples, _slots_by_class, 2 << _SLOT_BITS).reshape(2, -1)
-        slots, scales = _choose_features(
-            counts, class_sizes.get(0, 0), class_sizes.get(1, 0), n_telling, n_frequent
-        )
+        examples = examples.groupBy("text").agg(F.max("toxic").alias("toxic"))
         schema = "key long, toxic long, columns binary, values binary"
-        keyed = examples.withColumn("key", F.xxhash64("text"))
-        table = keyed.mapInArrow(partial(_feature_rows, slots=slots, scales=scales), schema)
-        table = table.toArrow().sort_by("key")
+        examples = examples.withColumn("key", F.xxhash64("text")).mapInArrow(_term_rows, schema)
+        in_order = work.store(examples).coalesce(1).sortWithinPartitions("key")
+        fit = partial(_fit, pair_examples=pair_examples, training=training)
+        bias, terms = in_order.mapInArrow(fit, "bias double, terms binary").first() or _UNTRAINED
 
-    columns, offsets = from_binary(table["columns"].combine_chunks(), "<i4")
-    rows = SparseRows(offsets, columns, from_binary(table["values"].combine_chunks(), "<f4")[0])
-    machine = FactorizationMachine.fit(rows, table["toxic"].to_numpy(), len(slots), training)
-    return ToxicityModel(slots, scales, machine)
+    slots, scales, weights, *factors = np.frombuffer(terms).reshape(3 + training.rank, -1)
+    machine = FactorizationMachine(bias, weights, np.stack(factors))
+    return ToxicityModel(slots.astype(np.int64), scales, machine)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -129,32 +125,6 @@ def _count_by_text(
     return keys >> _SLOT_BITS, keys & ((1 << _SLOT_BITS) - 1), counts
 
 
-def _slots_by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for chunk in chunks(batches):
-        words = split_words(chunk["text"]).as_terms()
-        rows, slots, _ = _count_by_text(words, _term_slots(words))
-        yield chunk["toxic"].to_numpy()[rows] << _SLOT_BITS | slots
-
-
-def _choose_features(
-    counts: np.ndarray, n_clean: int, n_toxic: int, n_telling: int, n_frequent: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The feature slots, each scaled by a cautious estimate of its log ratio between the classes.
-
-    The scaling is that of Wang and Manning, "Baselines and Bigrams" (2012).
-    """
-    seen = np.flatnonzero(counts.sum(axis=0) > 1)
-    clean, toxic = counts[:, seen]
-    share = (n_toxic + 1) / (n_clean + n_toxic + 2)
-    expected = (clean + toxic) * share
-    surprise = (toxic - expected) / np.sqrt(expected * (1 - share))
-    telling = np.argsort(-surprise, kind="stable")[:n_telling]
-    frequent = np.argsort(-(clean + toxic), kind="stable")[:n_frequent]
-    chosen = np.union1d(telling[surprise[telling] > 3], frequent)
-    log_ratios = np.log((toxic / share + 4) / (clean / (1 - share) + 4))
-    return seen[chosen], np.maximum(log_ratios[chosen], 0.2)
-
-
 def _feature_numbers(slots: np.ndarray) -> np.ndarray:
     """The feature of each slot, or -1. The extra last entry serves the slot -1."""
     numbers = np.full((1 << _SLOT_BITS) + 1, -1, np.int32)
@@ -162,25 +132,55 @@ def _feature_numbers(slots: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _features(texts: pa.Array, feature_of: np.ndarray, scales: np.ndarray) -> SparseRows:
-    """Damped counts, so that a stray term in a long text weighs less than a few in a short one."""
+def _damped_counts(texts: pa.Array, feature_of: np.ndarray | None = None) -> SparseRows:
+    """By slot or by feature. A stray term in a long text weighs less than a few in a short one."""
     words = split_words(texts).as_terms()
-    rows, columns, counts = _count_by_text(words, [feature_of[s] for s in _term_slots(words)])
-    values = scales[columns] * np.sqrt(counts / (1 + words.counts()[rows] / 100))
+    numberings = [s if feature_of is None else feature_of[s] for s in _term_slots(words)]
+    rows, columns, counts = _count_by_text(words, numberings)
+    values = np.sqrt(counts / (1 + words.counts()[rows] / 100))
     return SparseRows(offsets_of(np.bincount(rows, minlength=len(texts))), columns, values)
 
 
-def _feature_rows(
-    batches: Iterator[pa.RecordBatch], slots: np.ndarray, scales: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    feature_of = _feature_numbers(slots)
+def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        rows = _features(chunk["text"], feature_of, scales)
+        rows = _damped_counts(chunk["text"])
         yield pa.record_batch(
             {
                 "key": chunk["key"],
                 "toxic": chunk["toxic"],
                 "columns": to_binary(rows.columns.astype("<i4"), rows.offsets),
-                "values": to_binary(rows.values.astype("<f4"), rows.offsets),
+                "values": to_binary(rows.values.astype("<f2"), rows.offsets),
             }
         )
+
+
+def _fit(
+    batches: Iterator[pa.RecordBatch], pair_examples: int, training: Training
+) -> Iterator[pa.RecordBatch]:
+    """The bias, and a matrix with the slot, scale, weight and factor of each term that matters."""
+    packed = {"columns": bytearray(), "values": bytearray()}
+    labels, lengths, is_seen = [], [], np.zeros(1 << _SLOT_BITS, bool)
+    for batch in batches:
+        columns, offsets = from_binary(batch["columns"], "<i4")
+        is_seen[columns] = True
+        labels += batch["toxic"].to_pylist()
+        lengths += np.diff(offsets).tolist()
+        for name, held in packed.items():
+            held += memoryview(from_binary(batch[name])[0])
+    if not labels:
+        return
+
+    # The entries are rewritten in place, a part at a time, so that they are held only once.
+    columns, values = map(np.frombuffer, packed.values(), ("<i4", "<f2"))
+    parts = [slice(first, first + (1 << 20)) for first in range(0, len(columns), 1 << 20)]
+    rows, labels = SparseRows(offsets_of(lengths), columns, values), np.array(labels)
+    slots, feature_of = np.flatnonzero(is_seen), np.cumsum(is_seen, dtype=np.int32) - 1
+    for part in parts:
+        columns[part] = feature_of[columns[part]]
+    evidence = weigh_terms(rows, labels, len(slots), pair_examples)
+    for part in parts:
+        values[part] *= evidence.scales[columns[part]]
+
+    machine = FactorizationMachine.fit(rows, labels, len(slots), training, evidence.in_pairs)
+    terms = np.vstack([slots, evidence.scales, machine.weights, machine.factors])
+    yield pa.record_batch({"bias": [machine.bias], "terms": [terms[:, terms[2:].any(0)].tobytes()]})

@@ -1,14 +1,20 @@
+import math
 import random
+import string
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
+import xxhash
 
 from courtcast.llm import queries
 from courtcast.llm.factorization import FactorizationMachine, SparseRows, Training
-from courtcast.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from courtcast.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
+from courtcast.llm.words import scramble
 from tests.llm import made_up
+from tests.support import log_loss
 
 LABELS = "doc_id long, toxic int"
 
@@ -25,6 +31,59 @@ def test_the_machine_sums_over_all_pairs():
     assert machine.probabilities(rows) == pytest.approx(expected)
 
 
+def test_the_gradients_are_the_slopes_of_the_log_loss():
+    random = np.random.default_rng(1)
+    dense = random.normal(size=(9, 5)) * (random.random((9, 5)) < 0.5)
+    labels, parameters = random.integers(2, size=9), random.normal(scale=0.5, size=16)
+    offsets = np.append(0, np.cumsum(np.count_nonzero(dense, axis=1)))
+    rows = SparseRows(offsets, np.nonzero(dense)[1], dense[dense != 0])
+
+    def machine(values):
+        return FactorizationMachine(values[0], values[1:6], values[6:].reshape(2, 5))
+
+    def loss(values):
+        return log_loss(labels, machine(values).probabilities(rows))
+
+    slopes = [(loss(parameters + h) - loss(parameters - h)) / 2e-6 for h in 1e-6 * np.eye(16)]
+    found = np.concatenate(machine(parameters).gradients(rows, labels), axis=None)
+    assert found == pytest.approx(slopes, abs=1e-7)
+
+
+def test_scores_follow_from_damped_counts_of_words_and_stems(spark):
+    def plain_features(text):
+        words, counts = [word.decode() for word in (text or "").encode().split()], Counter()
+        for word in filter(None, (word.lower().strip(string.punctuation) for word in words)):
+            stems = [xxhash.xxh3_64_intdigest(word[:n].encode()) for n in (4, 6) if len(word) >= n]
+            hashes = scramble(np.array(stems, np.uint64)).tolist()
+            counts.update(h >> 43 for h in (xxhash.xxh3_64_intdigest(word.encode()), *hashes))
+        return {slot: math.sqrt(n / (1 + len(words) / 100)) for slot, n in counts.items()}
+
+    texts = [None, "...", "Élan, élans! (ÉLAN) it's", "a\tb\nlonger longest", made_up.prose(1, 300)]
+    features = [plain_features(text) for text in texts]
+    slots, random = sorted(set().union(*features))[::2], np.random.default_rng(2)
+    scales, weights, *factors = random.normal(scale=0.3, size=(4, len(slots)))
+    machine = FactorizationMachine(-0.5, weights, np.stack(factors))
+    values = scales * [[own.get(slot, 0) for slot in slots] for own in features]
+    pairs = np.triu(machine.factors.T @ machine.factors, 1)
+    log_odds = -0.5 + values @ weights + ((values @ pairs) * values).sum(axis=1)
+
+    model = ToxicityModel(np.array(slots), scales, machine)
+    found = sorted(score_toxicity(made_up.documents(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in found] == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
+def test_it_learns_a_pair_of_terms_that_are_neither_frequent_nor_telling(spark):
+    # Made-up words. Like a fifth of all texts, a fifth of those with either word of the pair are
+    # toxic, and over a thousand other terms are more frequent.
+    additions = ["snurly elves", *["snurly", "elves"] * 4, *["grobby " * 3] * 9, *[""] * 32]
+    rows = [(n, f"{made_up.prose(n, 200, 1000)} {additions[n % 50]}") for n in range(2500)]
+    labels = [(n, int(n % 50 == 0 or "grobby" in text)) for n, text in rows]
+    docs = made_up.documents(spark, rows)
+    model = fit_toxicity(docs, made_up.table(spark, labels[:2000], LABELS))
+    found = score_toxicity(docs.where("doc_id >= 2000"), model).select("doc_id", "predicted")
+    assert sorted(found.collect()) == labels[2000:]
+
+
 def test_it_learns_pairs_that_no_sum_of_weights_can_separate(spark):
     # Made-up jibes and groups. Each jibe hurts one group only, so no word tells anything alone.
     draw, rows, labels = random.Random(0), [], []
@@ -74,3 +133,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
     labels = made_up.stored_rows(sample_dir, "labels", "doc_id", "toxic")
     assert np.mean([found[i].predicted == toxic for i, toxic in labels if found[i].held_out]) > 0.95
+    caught = [found[i].predicted for i, toxic in labels if toxic and found[i].held_out]
+    assert np.mean(caught) >= 2 / 3
