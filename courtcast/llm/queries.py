@@ -103,15 +103,15 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return piece_layout(read_table(spark, data_dir, "documents"))
+    return checked_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
-def piece_layout(docs: DataFrame) -> DataFrame:
-    """``packed_pieces`` of any documents."""
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """``packed_pieces`` of any documents, followed by the ``ids`` themselves."""
     pieces = packing.pack_documents(docs, tokenizer_file(WORD_TOKENIZER), end_id=2)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 

@@ -1,7 +1,13 @@
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from courtcast.llm import queries
+from courtcast.llm.packing import padded_sequences
+from courtcast.llm.pii import mask_personal_data
+from courtcast.llm.tokenizer import tokenizer_file
 from tests.llm import made_up
 
 COLUMNS = [("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", "lang", "source"))]
@@ -49,6 +55,29 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert made_up.in_order(first_pieces) == ids("mixing")
 
 
+def test_masking_adds_no_column(spark):
+    docs = made_up.documents(spark, [(1, "text")])
+    assert corpus_pipeline.mask_personal_data(spark, docs, "").columns == docs.columns
+
+
+def test_a_run_ends_in_training_rows_that_spell_the_masked_documents(spark, sample_dir):
+    pieces = corpus_pipeline.run(spark, sample_dir)
+    sequences = padded_sequences(pieces, pad_id=0).select("sequence_id", "ids").collect()
+    sequences = {number: np.frombuffer(ids, "<u4") for number, ids in sequences}
+    assert {len(ids) for ids in sequences.values()} == {4096}
+
+    spelt = {}
+    for piece in pieces.drop("ids").orderBy("start").collect():
+        ids = sequences[piece.sequence_id][piece.offset :][: piece.length]
+        spelt.setdefault(piece.doc_id, []).extend(ids.tolist())
+    masked = mask_personal_data(queries.read_table(spark, sample_dir, "documents"))
+    texts = dict(masked.select("doc_id", "text").collect())
+    library = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
+    assert 0.3 < len(spelt) / len(texts) < 0.5
+    for doc_id, ids in spelt.items():
+        assert ids == library.encode(texts[doc_id], add_special_tokens=False).ids + [2]
+
+
 def test_an_empty_folder_runs_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(tmp_path, [], []))
     assert result.collect() == [] and "sequence_id" in result.columns
