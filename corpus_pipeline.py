@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from courtcast.llm import jaccard, mixing, pii, queries, toxicity
 from courtcast.llm.tokenizer import tokenizer_file
+from courtcast.session import adopt_session
 from courtcast.sources.scratch import WorkingTables
 
 
@@ -21,24 +22,40 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by five-word shingles at a similarity of 0.8.
 
-    Documents without words or without an id link with nothing and stay.
+    Documents without words or without an id link with nothing and stay. Rows that share an id stay
+    or go together, so a fully repeated row stays as often as it came.
     """
+    adopt_session(spark)
     return jaccard.drop_near_duplicates(docs, jaccard.JaccardJoin(shingle_words=5, threshold=0.8))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew. A null text stays null."""
-    return pii.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data and secrets by tags. A null text stays null.
+
+    If the documents have ``n_chars``, it is counted anew.
+    """
+    masked = pii.mask_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample so that no source, language or topic dominates. Nulls are a value of their own."""
+    """Sample half the tokens so that no source, language or topic dominates.
+
+    Nulls are a value of their own, and a value that is too scarce for its share is taken whole.
+    """
+    adopt_session(spark)
     return mixing.sample_mixture(docs, tokenizer_file(queries.WORD_TOKENIZER))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every document out in sequences of 4,096 tokens. A null text is its end id alone."""
-    return queries.piece_layout(docs)
+    """Lay every document out in sequences of 4,096 tokens. A null text is its end id alone.
+
+    The pieces carry their ``ids``, so ``packing.padded_sequences`` makes training rows of them.
+    """
+    adopt_session(spark)
+    return queries.checked_pieces(docs)
 
 
 STAGES = [
