@@ -9,7 +9,6 @@ Suffixes are sorted only as deep as the longest phrase, which is all that such s
 (Culpepper, Petri and Puglisi, "Revisiting bounded context block-sorting transformations", 2012).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,12 +57,18 @@ class BidirectionalIndex:
         longer = np.column_stack([phrases.words[parents], words])
         return Intervals(longer, counts, phrases.forward[parents] + skipped, starts)
 
-    def ngrams(self) -> Iterator[Intervals]:
-        """The distinct phrases of one word, of two and so on, grown outwards from their middle."""
-        phrases = self.root()
-        for length in range(self._depth):
-            phrases = self.extend_right(phrases) if length % 2 else self.extend_left(phrases)
-            yield phrases
+    def ngrams(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every distinct phrase, as a row of ids that boundaries pad to the depth, and its count.
+
+        Phrases grow outwards from their middle word, alternately to the right and to the left.
+        """
+        phrases, words, counts = self.root(), [], []
+        for length in range(1, self._depth + 1):
+            phrases = self.extend_left(phrases) if length % 2 else self.extend_right(phrases)
+            padding = [(0, 0), (0, self._depth - length)]
+            words.append(np.pad(phrases.words, padding, constant_values=BOUNDARY))
+            counts.append(phrases.counts)
+        return np.concatenate(words), np.concatenate(counts)
 
 
 class _Transform:

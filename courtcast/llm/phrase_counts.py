@@ -38,7 +38,8 @@ _BYTE_KINDS[list(b" \t")] = _BLANK
 _BYTE_KINDS[list(b".,;:!?\n\v\f\r")] = _STOP
 
 _BLOCKS = "bucket long, lang string, phrases binary, counts binary"
-_BUCKETS_PER_PARTITION = 4
+# A task that adds up gets between this fraction of a full bucket and this many buckets.
+_BUCKETS_PER_TASK = (1 / 4, 16)
 _PHRASES_AT_ONCE = 1 << 16
 _SUMMED_BYTES_AT_ONCE = 16 << 20
 
@@ -74,12 +75,14 @@ def count_phrases(
     lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     texts = texts_of(docs, lang.alias("lang")).drop("doc_id")
     n_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    n_buckets = max(
-        math.ceil(n_bytes / sharding.bucket_bytes),
-        _BUCKETS_PER_PARTITION * shuffle_partitions(docs),
-    )
+    n_full = max(n_bytes, 1) / sharding.bucket_bytes
+    most, fewest = (math.ceil(n_full / share) for share in _BUCKETS_PER_TASK)
+    n_tasks = min(max(shuffle_partitions(docs), fewest), most)
+    n_buckets = n_tasks * math.ceil(n_full / n_tasks)
+
     index = partial(_index_shards, depth=max_words, n_buckets=n_buckets, sharding=sharding)
-    blocks = texts.mapInArrow(index, _BLOCKS).repartition("bucket").sortWithinPartitions("bucket")
+    blocks = texts.mapInArrow(index, _BLOCKS).repartitionById(n_tasks, F.col("bucket").cast("int"))
+    blocks = blocks.sortWithinPartitions("bucket")
     add_up = partial(_add_up, min_count=min_count)
     counts = blocks.mapInArrow(add_up, "lang string, phrase string, count long")
     n_words = F.size(F.array_remove(F.split("phrase", " "), ""))
@@ -107,9 +110,11 @@ class _Lexicon:
         terms = pa.array(lang_of_word.astype(np.int64) << 32 | words.indices.to_numpy())
         terms = terms.dictionary_encode()
         lang_of, word_of = np.divmod(terms.dictionary.to_numpy(), 1 << 32)
-        self._langs, self._lang_of = langs.dictionary, lang_of
-        self._spellings = words.dictionary.take(word_of)
-        self._hashes = hash_strings(self._spellings)
+        spellings = words.dictionary.take(word_of)
+        # Each table starts with an entry for the boundary.
+        self._langs, self._lang_of = langs.dictionary, np.insert(lang_of, 0, 0)
+        self._spellings = pa.concat_arrays([pa.nulls(1, spellings.type), spellings])
+        self._hashes = np.insert(hash_strings(spellings), 0, 0)
         self._totals = np.bincount(lang_of_word, minlength=len(self._langs))
 
         opens_piece = np.zeros(len(starts) + 1, bool)
@@ -123,11 +128,10 @@ class _Lexicon:
         nothing, bounds = pa.array([b""] * len(buckets)), np.arange(len(buckets) + 1)
         return _block_batch(buckets, self._langs, nothing, self._totals, bounds)
 
-    def blocks(
-        self, ids: np.ndarray, counts: np.ndarray, n_buckets: int
-    ) -> Iterator[pa.RecordBatch]:
-        """Spell out phrases, given as rows of ids, in one block per bucket and language."""
-        terms, hashes = ids - 1, np.zeros(len(ids), np.uint64)
+    def blocks(self, index: BidirectionalIndex, n_buckets: int) -> Iterator[pa.RecordBatch]:
+        """Spell out the phrases of an index of these ids, in one block per bucket and language."""
+        terms, counts = index.ngrams()
+        hashes = np.zeros(len(terms), np.uint64)
         for column in terms.T:
             hashes = scramble(hashes + self._hashes[column])
         places = (hashes % n_buckets).view(np.int64) * len(self._langs) + self._lang_of[terms[:, 0]]
@@ -137,7 +141,7 @@ class _Lexicon:
             bounds = run_bounds(places[chosen])
             buckets, langs = np.divmod(places[chosen[bounds[:-1]]], len(self._langs))
             words = (self._spellings.take(column[chosen]) for column in terms.T)
-            phrases = pc.binary_join_element_wise(*words, b" ")
+            phrases = pc.binary_join_element_wise(*words, b" ", null_handling="skip")
             yield _block_batch(buckets, self._langs.take(langs), phrases, counts[chosen], bounds)
 
 
@@ -164,8 +168,7 @@ def _index_shards(
         boundaries = np.flatnonzero(lexicon.ids == BOUNDARY)
         cuts = boundaries[run_bounds(2 * boundaries // sharding.shard_bytes)[1:-1]]
         for shard in np.split(lexicon.ids, cuts):
-            for phrases in BidirectionalIndex(shard, depth).ngrams():
-                yield from lexicon.blocks(phrases.words, phrases.counts, n_buckets)
+            yield from lexicon.blocks(BidirectionalIndex(shard, depth), n_buckets)
 
 
 def _add_up(batches: Iterator[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
