@@ -9,8 +9,9 @@ import csv
 import io
 import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,9 +62,8 @@ def overwrite_csv(rows: DataFrame, path: str) -> None:
         draft_writer(observed).options(**_WRITING).csv(draft)
         # Read line by line, a lone column of white space would pass for a blank line.
         multiline = seen.get.get("broken") != 0 or len(rows.columns) == 1
-        layout = {"header": header.getvalue(), "multiline": multiline}
-        layout["files"] = files.count(spark, draft) + 1
-        files.write_text(spark, f"{draft}/{_MANIFEST}", json.dumps(layout))
+        manifest = _Manifest(header.getvalue(), multiline, files.size(spark, draft))
+        files.write_text(spark, f"{draft}/{_MANIFEST}", manifest.as_json())
 
     replace_output(spark, path, write)
 
@@ -95,14 +95,15 @@ def read_csv(
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     wanted = _Wanted(declared, {*optional, row_id}, synonyms or {}, from_folders)
     path = require_output(spark, path)
-    manifest = json.loads(files.read_text(spark, f"{path}/{_MANIFEST}") or "null")
+    manifest = _Manifest.of(spark, path)
     lookup = _CSV_FILES if manifest else _ALL_FILES
 
-    if manifest and manifest["files"] == files.count(spark, path):
-        headers = Headers([Header(manifest["header"], path)])
-        options = {**lookup, "multiLine": manifest["multiline"]}
+    if manifest and manifest.describes(spark, path):
+        headers = Headers([Header(manifest.header, path)])
+        options = {**lookup, "multiLine": manifest.multiline}
         rows = _read_uniform(spark, path, options, headers.distinct[0], wanted)
     else:
+        multiline |= bool(manifest and manifest.multiline)
         # Listed first, so that a file that lands just now is not read without its header.
         records = _records(spark, path, lookup, multiline)
         headers = find_headers(spark, path, lookup)
@@ -130,9 +131,30 @@ def read_csv_by_position(spark: SparkSession, path: str, names: Sequence[str]) -
     return spark.read.options(**options).csv(path, layout).select(*names)
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """What the writer of an output knows, so that no reader has to find it out."""
+
+    header: str
+    multiline: bool
+    n_bytes: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> Self | None:
+        text = files.read_text(spark, f"{path}/{_MANIFEST}")
+        return cls(**json.loads(text)) if text else None
+
+    def as_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    def describes(self, spark: SparkSession, path: str) -> bool:
+        """Whether nobody has added to the output since, as far as its size tells."""
+        return files.size(spark, path) == self.n_bytes + len(self.as_json())
+
+
 @dataclass(frozen=True)
 class _Wanted:
-    """The declared columns, and how to find them in a file whose fields are ``_0``, ``_1``, ..."""
+    """The declared columns, and how to find them under a header."""
 
     schema: StructType
     optional: Collection[str]
@@ -149,19 +171,19 @@ class _Wanted:
         return {name: names.index(name) for name in self.schema.names if name in names}
 
     def layout(self, header: Header) -> StructType:
-        """The types of a file's fields. Those that are not wanted are text."""
+        """A file's fields. Those that are not wanted are text."""
         types = {at: self.schema[name].dataType for name, at in self.positions(header).items()}
-        fields = range(len(header.headings))
-        return StructType([StructField(f"_{at}", types.get(at, StringType())) for at in fields])
+        fields = enumerate(header.field_names)
+        return StructType([StructField(name, types.get(at, StringType())) for at, name in fields])
 
     def columns(self, header: Header, record: Column | None = None) -> list[Column]:
         """The declared columns, taken from the struct ``record`` or else from a file's table."""
-        positions = self.positions(header)
+        positions, field_names = self.positions(header), header.field_names
 
         def column(field: StructField) -> Column:
             if field.name in positions:
-                source = f"_{positions[field.name]}"
-                return F.col(source) if record is None else record[source]
+                source = field_names[positions[field.name]]
+                return F.col(_quoted(source)) if record is None else record[source]
             absent = _folder_value(field.name) if field.name in self.from_folders else F.lit(None)
             return absent.cast(field.dataType)
 
@@ -171,8 +193,10 @@ class _Wanted:
 def _read_uniform(
     spark: SparkSession, path: str, options: Mapping[str, object], header: Header, wanted: _Wanted
 ) -> DataFrame:
-    """Read files of one header, parsing only the columns that the query needs."""
-    rows = spark.read.options(**_READING, **options).csv(path, wanted.layout(header))
+    """Read files of one header, which Spark checks. Only the columns in use are parsed."""
+    reader = spark.read.options(**_READING, **options)
+    is_unnamed = header.field_names != header.headings
+    rows = reader.csv(path, wanted.layout(header), enforceSchema=is_unnamed)
     return _with_origin(rows).select(*_ORIGIN, *wanted.columns(header))
 
 
@@ -207,11 +231,11 @@ def _parse_by_header(records: DataFrame, headers: Headers, wanted: _Wanted) -> D
 
     def parsed(header: Header) -> Column:
         def checked(fields: Column) -> Column:
-            row = F.when(fields["broken"].isNull(), F.struct(*wanted.columns(header, fields)))
+            row = F.when(fields["_broken"].isNull(), F.struct(*wanted.columns(header, fields)))
             return row.otherwise(refusal("a MALFORMED record"))
 
-        layout = wanted.layout(header).add("broken", StringType()).toDDL()
-        fields = F.from_csv(record, layout, {**_PARSING, "columnNameOfCorruptRecord": "broken"})
+        layout = wanted.layout(header).add("_broken", StringType()).toDDL()
+        fields = F.from_csv(record, layout, {**_PARSING, "columnNameOfCorruptRecord": "_broken"})
         return F.transform(F.array(fields), checked)
 
     is_open = record.contains('"') & record.rlike(_ENDS_WITHIN_QUOTES)

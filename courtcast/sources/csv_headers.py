@@ -36,6 +36,13 @@ class Header:
         """The column headings as they are written."""
         return next(csv.reader([self.line]))
 
+    @property
+    def field_names(self) -> list[str]:
+        """The headings or, if one is blank, repeated or like an internal name, their positions."""
+        headings = self.headings
+        usable = {heading.lower() for heading in headings if heading[:1] not in ("", "_")}
+        return headings if len(usable) == len(headings) else [f"_{n}" for n in range(len(headings))]
+
 
 @dataclass(frozen=True)
 class Headers:

@@ -84,12 +84,6 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def count(spark: SparkSession, path: str) -> int:
-    """The number of files in a folder and below it, hidden ones included."""
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file, or None if it is absent."""
     file_system, location = locate(spark, path)

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from courtcast.sources import files
+from courtcast.sources.outputs import draft_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -86,5 +87,5 @@ def _new_folder(spark: SparkSession, parent: str) -> str:
 
 
 def _write_and_scan(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", compression=compression)
+    draft_writer(rows).parquet(f"{folder}/rows", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
