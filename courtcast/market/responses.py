@@ -1,5 +1,7 @@
 """Archived raw answers of the odds feed, decoded from JSON."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,21 +14,24 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "broken",
 }
 # An object or a list under any name but those of the feed's three lists.
-_UNEXPECTED_CONTAINER = r'(?<!"bookmakers|"markets|"outcomes)"\s*:\s*[\[{]'
+_UNEXPECTED_CONTAINER = r'"(?=\s*+:\s*+[\[{])(?<!"bookmakers"|"markets"|"outcomes")'
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
     """Add ``events``: the decoded payload, or null unless it is one whole array of events."""
     # As a bare array type, Spark would take a lone object for a list of one, ignore text after the
     # array and keep half-decoded rows. Inside an object all of these mark the record as broken.
-    wrapped = F.concat(F.lit('{"events":'), "payload", F.lit(',"ended":true}'))
-    layout = f"events array<{schemas.FEED_EVENT}>, ended boolean, broken string"
+    # The payload stands between two keys that it cannot guess. Text that goes on after the array
+    # either adds a third key or parts those two.
+    keys = [uuid.uuid4().hex for _ in range(2)]
+    opening, closing = f'{{"body":{{"{keys[0]}":', f',"{keys[1]}":null}}}}'
+    wrapped = F.concat(F.lit(opening), "payload", F.lit(closing))
+    layout = f"body map<string, array<{schemas.FEED_EVENT}>>, broken string"
     decoded = responses.select("*", F.inline(F.array(F.from_json(wrapped, layout, _STRICT_JSON))))
-    # Text that goes on after the array may fit into the object or into a list, but never into both.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), "payload", F.lit("]"))) == 1
-    is_sound = F.col("ended") & F.col("broken").isNull() & is_one_value & ~_has_container_as_text()
-    events = F.when(is_sound, F.col("events"))
-    return decoded.withColumn("events", events).drop("ended", "broken")
+    is_one_value = F.map_keys("body") == F.lit(keys)
+    is_sound = F.col("broken").isNull() & is_one_value & ~_has_container_as_text()
+    events = F.when(is_sound, F.col("body")[keys[0]])
+    return decoded.withColumn("events", events).drop("body", "broken")
 
 
 def rejected_responses(decoded: DataFrame) -> DataFrame:

@@ -159,6 +159,7 @@ def test_only_one_whole_array_of_the_right_shape_is_an_answer(spark):
     # Deliberately awkward and corrupted answers, made up for the test.
     awkward = json.dumps([{**event, "home_team": 'a": {', "extra": {"id": [1]}}])
     broken = [f'{sound},"x":1', f'{sound},"ended":true}} junk', f'null,"events":{sound}']
+    broken += [f"{sound}}}}} junk", f'{sound}}},"body":{{"x":[]', f'{sound},"x":[]', f"{sound},[]"]
     broken += [json.dumps([{**event, **odd}]) for odd in ({"home_team": {"a": 1}}, {"id": [1, 2]})]
     broken += [sound.replace("-120", "NaN"), sound.replace('"H"', "[]"), f"{sound}]"]
     responses = [{"response_id": n, "payload": p} for n, p in enumerate([sound, awkward, *broken])]
