@@ -1,5 +1,6 @@
 """The rows and features that the models learn from."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,6 +13,8 @@ from courtcast.history.games import GAME_KEY
 from courtcast.market.historical import priced
 from courtcast.sources.scratch import checkpoint_folder
 
+logger = logging.getLogger(__name__)
+
 FEATURES = (*HISTORY_FEATURES, "market_prob")
 LABEL = "home_win"
 
@@ -23,6 +26,7 @@ ROW_IDS = (*ROW_KEY, "game_id")
 # seed is. It never follows the cores or the rows: equal settings give equal models on any cluster.
 MODEL_PARTITIONS_SETTING = "spark.courtcast.modelPartitions"
 _DEFAULT_MODEL_PARTITIONS = 4
+_ADVISED_PARTITION_ROWS = 1_000_000
 
 
 def require_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> None:
@@ -58,14 +62,17 @@ def learnable_count(rows: DataFrame) -> int:
     return count if 0 < wins < count else 0
 
 
-def lay_out(train: DataFrame) -> DataFrame:
+def lay_out(train: DataFrame, n_rows: int = 0) -> DataFrame:
     """Checkpoint the features and labels for iterative fits, in the set number of partitions.
 
     Rows are placed and sorted by their key, so seeded sampling draws the same ones on every run and
-    after the loss of an executor.
+    after the loss of an executor. ``n_rows`` only decides whether to warn of large partitions.
     """
     spark = train.sparkSession
     partitions = int(spark.conf.get(MODEL_PARTITIONS_SETTING, str(_DEFAULT_MODEL_PARTITIONS)))
+    if n_rows > partitions * _ADVISED_PARTITION_ROWS:
+        advice = "Trees are grown on %d rows in only %d partitions; raise %s"
+        logger.warning(advice, n_rows, partitions, MODEL_PARTITIONS_SETTING)
     placed = train.repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
     checkpoint_folder(spark)
     return placed.select(*FEATURES, LABEL).checkpoint()
