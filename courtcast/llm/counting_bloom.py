@@ -33,7 +33,7 @@ _SKETCHED_BYTES_AT_ONCE = 8 << 20
 def screened(texts: DataFrame) -> Iterator[DataFrame]:
     """``texts`` with ``is_unique``, which is true only if no other row has the same ``text``.
 
-    About 99.5% of the unique texts are cleared. The table can be read until the block ends. Should
+    Over 99% of the unique texts are cleared. The table can be read until the block ends. Should
     it be partitioned differently by then, fewer texts are cleared, but never a repeated one.
     """
     spark, n_blocks = texts.sparkSession, max(texts.count(), 1)
