@@ -9,13 +9,13 @@ import csv
 import io
 import json
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from courtcast.functions.dates import MICROSECOND_FORMAT
 from courtcast.sources import files
@@ -45,6 +45,9 @@ _VALUE = rf'(?:{_QUOTED}"[^,\r\n]*+|[^",\r\n][^,\r\n]*+)?+'
 _ENDS_WITHIN_QUOTES = rf"\A(?:{_VALUE},)*+{_QUOTED}\z"
 _RECORD = rf"(?=[^\r\n])(?:{_VALUE},)*+(?:{_QUOTED}\z|{_VALUE})"
 
+# How other tools write that a number, day or instant is missing, in lower case.
+_MISSING = ("", "na", "n/a", "#n/a", "<na>", "nat", "none", "null")
+
 # Where in the input a row was found.
 _ORIGIN = {"_file": "_metadata.file_path", "_block": "_metadata.file_block_start"}
 _MAX_BROADCAST_FILES = 500_000
@@ -82,7 +85,8 @@ def read_csv(
 
     ``path`` is a file or a tree of files, which are stacked by name in a single scan whatever their
     headers. Other columns, blank lines and empty files are skipped. A value that does not fit its
-    type is an error.
+    type is an error. In landed files, any but text may be padded or marked as missing by ``NA`` or
+    the like, and a whole number may end in ``.0``.
 
     Args:
         optional: columns that are null if a file lacks them.
@@ -101,7 +105,7 @@ def read_csv(
     if manifest and manifest.describes(spark, path):
         headers = Headers([Header(manifest.header, path)])
         options = {**lookup, "multiLine": manifest.multiline}
-        rows = _read_uniform(spark, path, options, headers.distinct[0], wanted)
+        rows = _read_uniform(spark, path, options, *headers.distinct, replace(wanted, is_own=True))
     else:
         multiline |= bool(manifest and manifest.multiline)
         # Listed first, so that a file that lands just now is not read without its header.
@@ -111,7 +115,7 @@ def read_csv(
             raise ValueError(f"{path} has no header")
         if multiline and len(headers.distinct) == 1:
             options = {**lookup, "multiLine": True}
-            rows = _read_uniform(spark, path, options, headers.distinct[0], wanted)
+            rows = _read_uniform(spark, path, options, *headers.distinct, wanted)
         else:
             rows = _parse_by_header(records, headers, wanted)
 
@@ -154,12 +158,17 @@ class _Manifest:
 
 @dataclass(frozen=True)
 class _Wanted:
-    """The declared columns, and how to find them under a header."""
+    """The declared columns, and how to find them under a header.
+
+    Attributes:
+        is_own: whether this library wrote the files, so that Spark's parser can type the values.
+    """
 
     schema: StructType
     optional: Collection[str]
     synonyms: Mapping[str, str]
     from_folders: Collection[str]
+    is_own: bool = False
 
     def positions(self, header: Header) -> dict[str, int]:
         """The field of each declared column that a file has. Of several, the first counts."""
@@ -171,8 +180,9 @@ class _Wanted:
         return {name: names.index(name) for name in self.schema.names if name in names}
 
     def layout(self, header: Header) -> StructType:
-        """A file's fields. Those that are not wanted are text."""
-        types = {at: self.schema[name].dataType for name, at in self.positions(header).items()}
+        """A file's fields. Those that are not wanted, or were written by another tool, are text."""
+        typed = self.positions(header) if self.is_own else {}
+        types = {at: self.schema[name].dataType for name, at in typed.items()}
         fields = enumerate(header.field_names)
         return StructType([StructField(name, types.get(at, StringType())) for at, name in fields])
 
@@ -183,13 +193,25 @@ class _Wanted:
         def column(field: StructField) -> Column:
             if field.name in positions:
                 source = field_names[positions[field.name]]
-                return F.col(_quoted(source)) if record is None else record[source]
+                value = F.col(_quoted(source)) if record is None else record[source]
+                return value if self.is_own else _typed(value, field)
             absent = _folder_value(field.name) if field.name in self.from_folders else F.lit(None)
             return absent.cast(field.dataType)
 
         return [column(field).alias(field.name) for field in self.schema]
 
 
+def _typed(text: Column, field: StructField) -> Column:
+    """A landed value in its declared type."""
+    if isinstance(field.dataType, StringType):
+        return text
+    value = text.try_cast(field.dataType)
+    if isinstance(field.dataType, IntegralType):
+        value = F.coalesce(value, F.regexp_replace(text, r"\.0*\s*$", "").try_cast(field.dataType))
+    problem = F.format_string("%s has a MALFORMED %s: %s", "_file", F.lit(field.name), text)
+    return F.coalesce(value, F.when(~F.lower(F.trim(text)).isin(*_MISSING), F.raise_error(problem)))
+
+
 def _read_uniform(
     spark: SparkSession, path: str, options: Mapping[str, object], header: Header, wanted: _Wanted
 ) -> DataFrame:

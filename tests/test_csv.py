@@ -1,8 +1,9 @@
 import csv
 import gzip
+import math
 import random
 import re
-from datetime import datetime
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,12 +29,6 @@ def write_file(path, headings, rows, **dialect):
         csv.writer(file, **dialect).writerows([headings, *rows])
 
 
-def as_field(value):
-    if isinstance(value, float):
-        return {"nan": "NaN", "inf": "Inf", "-inf": "-Inf"}.get(repr(value), value)
-    return value.isoformat() if isinstance(value, datetime) else value
-
-
 def tasks_with_rows(rows):
     return rows.select(F.spark_partition_id()).distinct().count()
 
@@ -83,7 +78,7 @@ def test_odds_may_be_landed_as_csv_without_ids(spark, tmp_path):
 
 def test_one_large_odds_file_is_read_by_several_tasks(spark, sample_dir, tmp_path):
     odds = Tables(spark, sample_dir).read("historical_odds").toArrow()
-    rows = [map(as_field, row.values()) for row in odds.to_pylist()]
+    rows = [row.values() for row in odds.to_pylist()]
     headings = [f" {name.upper()}" for name in odds.column_names]
     write_file(tmp_path / "historical_odds.csv", headings, rows, quoting=csv.QUOTE_NOTNULL)
     with settings(spark, SMALL_SPLITS):
@@ -113,10 +108,22 @@ def test_an_undeclared_line_break_is_an_error_and_never_a_wrong_row(spark, tmp_p
     assert [(row.id, "\n" in row.name) for row in found.collect()] == [(1, True)]
 
 
-@pytest.mark.parametrize("line", ["1", "1,a,b", "1.5,a"])
-def test_a_landed_record_must_fit_its_header(spark, tmp_path, line):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_landed_values_may_be_spelt_as_other_tools_do(spark, tmp_path, multiline):
+    lines = ["pts,line,day,note", "110.0,+150,2021-01-02,NA", " 7 ,-inf,NaT, x ", '"",N/A,null,""']
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    layout = "pts int, line double, day date, note string"
+    assert read_csv(spark, str(tmp_path / "in.csv"), layout, multiline=multiline).collect() == [
+        (110, 150.0, date(2021, 1, 2), "NA"),
+        (7, -math.inf, None, " x "),
+        (None, None, None, ""),
+    ]
+
+
+@pytest.mark.parametrize("line, fault", [("1", "record"), ("1,a,b", "record"), ("1.5,a", "id")])
+def test_a_landed_record_must_fit_its_header(spark, tmp_path, line, fault):
     (tmp_path / "in.csv").write_text(f"id,name\n0,6'7\" tall\n{line}\n")
-    with pytest.raises(Exception, match=f"in.csv has a MALFORMED record: {line}"):
+    with pytest.raises(Exception, match=f"in.csv has a MALFORMED {fault}: 1"):
         read_csv(spark, str(tmp_path / "in.csv"), PEOPLE).select("name").collect()
 
 
@@ -199,7 +206,7 @@ def test_a_history_is_collected_from_seasons_landed_as_csv(spark, odd_dir, tmp_p
             draw.shuffle(headings)
             own = [[row[name] for name in headings] for row in rows if row["season"] == season]
             path = tmp_path / f"{table}.csv" / f"season={season}" / "landed.csv"
-            write_file(path, headings, [map(as_field, row) for row in own])
+            write_file(path, headings, own)
 
     history = str(tmp_path / "history")
     tables = ["--multiline", "team_game_logs", "season_ratings"]
