@@ -67,15 +67,27 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses and keeps when all repeats of 400 bytes or more are cut."""
-    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
-    return repeats.remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
+    """What each document loses and keeps when all repeats of 400 bytes or more are cut.
+
+    Fifty words can be shorter than that, so the passages of over 50 words that a document shares
+    with another are reported as well. Rows with one ``doc_id`` get the most that any of them has.
+    """
+
+    def covered(spans: str) -> Column:
+        return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+
+    docs = _documents(spark, data_dir)
+    shared = repeats.shared_passages(docs, min_words=51).groupBy(F.col("doc_id").alias("sharer"))
+    shared = shared.agg(F.max(covered("passages")).alias("n_shared_words"))
+    cut = repeats.remove_repeats(docs, min_bytes=400).select(
         "doc_id",
         "n_bytes",
-        n_removed.alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    both = cut.join(shared, F.col("doc_id").eqNullSafe(F.col("sharer"))).drop("sharer")
+    return both.withColumn("has_repeated_passage", F.col("n_shared_words") > 0)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:

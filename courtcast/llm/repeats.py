@@ -5,6 +5,8 @@ repeat are built. Texts are cut into pieces such that equal windows lie in piece
 core, at the same distance from it (see ``anchors``). Pieces with a unique core are done with. The
 others are brought together by core, their suffixes are deep-shallow sorted, and neighbours with a
 long common prefix are the repeats. None is missed.
+
+Passages of words are found in the same way, once each word is replaced by a code of fixed width.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.llm.anchors import PieceCutter
-from courtcast.llm.batches import chunks, from_binary, gathered
+from courtcast.llm.batches import chunks, from_binary, gathered, offsets_of, texts_of, to_binary
 from courtcast.llm.deep_shallow import sort_suffixes
+from courtcast.llm.words import hash_strings, split_words
 from courtcast.sources.scratch import WorkingTables
 
 # Together these tell documents apart even if ids are null or repeated.
@@ -28,6 +31,7 @@ _PIECE_COLUMNS = [*_DOCUMENT, "core", "start", "length", "lead", "extent"]
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 # The windows per piece after each cut of a crowded core. With one, the core is the whole window.
 _FINER_PIECE_WINDOWS = (16, 1)
+_WORD_CODE_BYTES = 6
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, *, max_group: int = 512) -> DataFrame:
@@ -63,14 +67,41 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, *, max_group: int = 51
     return marked.mapInArrow(_cut_out, schema)
 
 
+def shared_passages(docs: DataFrame, min_words: int = 51, *, max_group: int = 512) -> DataFrame:
+    """Find every run of ``min_words`` words that another document has too, however it is spaced.
+
+    Returns each row's ``doc_id`` and the maximal ``passages`` that such runs cover (``start`` and
+    exclusive ``end``, in words). Words lie between ASCII white space, keep their case and are
+    compared by 48-bit hashes. A repeat within one document does not count.
+
+    A null text has no words. Rows with the same ``doc_id``, or none, and the same words are one
+    document, and each is returned. ``max_group`` is as in ``remove_repeats``.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
+    coded = texts_of(docs).mapInArrow(_code_words, "doc_id long, text binary")
+    keys = {"doc": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text", "doc_id")}
+    with WorkingTables(docs.sparkSession) as work:
+        coded, window = work.store(coded.withColumns(keys)), min_words * _WORD_CODE_BYTES
+        spans = _repeated_spans(coded.drop("doc_id"), window, max_group, work, across=True)
+        spans = work.store(_per_document(spans, "spans", "start", "length"))
+        marked = coded.join(spans, _DOCUMENT, "left").select("doc_id", "spans")
+        schema = "doc_id long, passages array<struct<start: long, end: long>>"
+        return work.keep(work.store(marked.mapInArrow(_in_words, schema)))
+
+
 def shared_stretches(
-    contexts: Sequence[bytes], leads: Sequence[int], min_bytes: int
+    contexts: Sequence[bytes],
+    leads: Sequence[int],
+    min_bytes: int,
+    owners: Sequence[int] | None = None,
 ) -> Iterator[tuple[int, int, int]]:
     """The index, offset and length of stretches that cover all windows shared by pieces of a core.
 
     Two pieces can match only where their cores are aligned, and a match that is extended leftwards
     ends where the bytes before the cores part. Sorting those bytes backwards finds all such places,
-    and only the suffixes that start at one need sorting.
+    and only the suffixes that start at one need sorting. Given ``owners``, a match counts only
+    between pieces of different ones.
     """
     order, shared = sort_suffixes([text[:lead][::-1] for text, lead in zip(contexts, leads)])
     starts = [
@@ -80,11 +111,21 @@ def shared_stretches(
         if len(contexts[member]) - leads[member] + depth >= min_bytes
     ]
     order, shared = sort_suffixes([contexts[member][offset:] for member, offset in starts])
-    for index, length in zip(order, map(max, pairwise([0, *shared, 0]))):
+    sides = [owners[starts[index][0]] for index in order] if owners else order
+    before, after = _foreign_matches(sides, shared), _foreign_matches(sides[::-1], shared[::-1])
+    for index, length in zip(order, map(max, before, reversed(after))):
         if length >= min_bytes:
             yield *starts[index], length
 
 
+def _foreign_matches(owners: list[int], shared: list[int]) -> list[int]:
+    """What each sorted suffix has in common with the nearest earlier one of another owner."""
+    matches = [0]
+    for (previous, owner), length in zip(pairwise(owners), shared):
+        matches.append(length if previous != owner else min(length, matches[-1]))
+    return matches
+
+
 def _prefix_intervals(shared: list[int]) -> Iterator[tuple[int, int, int]]:
     """Each maximal range of sorted strings with a common prefix: its length, first and end."""
     opened: list[tuple[int, int]] = []
@@ -98,31 +139,52 @@ def _prefix_intervals(shared: list[int]) -> Iterator[tuple[int, int, int]]:
 
 
 def _repeated_spans(
-    texts: DataFrame, min_bytes: int, max_group: int, work: WorkingTables
+    texts: DataFrame, min_bytes: int, max_group: int, work: WorkingTables, across: bool = False
 ) -> DataFrame:
-    """Overlapping spans, by document, ``start`` and ``length``, that cover all repeated windows."""
+    """Overlapping spans, by document, ``start`` and ``length``, that cover all repeated windows.
+
+    With ``across``, a window is repeated only if another document has it.
+    """
     schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
     pieces = work.store(texts.mapInArrow(partial(_cut_pieces, min_bytes=min_bytes), schema))
     recurring = work.store(pieces.groupBy("core").count().where("count > 1").select("core"))
     wanted = pieces.join(recurring, "core", "left_semi")
     wanted = work.store(_per_document(wanted, "pieces", "core", "start", "length", "lead"))
-    schema = "doc long, text_hash long, core long, start long, lead long, context binary"
-    contexts = texts.join(wanted, _DOCUMENT).mapInArrow(_copy_contexts, schema)
+    schema = ", ".join(f"{name} long" for name in (*_DOCUMENT, "core", "start", "lead"))
+    contexts = texts.join(wanted, _DOCUMENT).mapInArrow(_copy_contexts, f"{schema}, context binary")
+    contexts = contexts.withColumn("piece", F.col("start"))
     places = _without_crowds(contexts, min_bytes, max_group, work)
 
+    owner = F.xxhash64(*_DOCUMENT)
     distinct = places.groupBy("core", "content").agg(
-        F.count("*").alias("copies"),
+        (F.min(owner) != F.max(owner) if across else F.count("*") > 1).alias("is_repeated"),
+        F.min(owner).alias("owner"),
         F.first("lead").alias("lead"),
         F.first("context").alias("context"),
     )
     by_core = distinct.repartition("core").sortWithinPartitions("core")
+    sort = partial(_sort_groups, min_bytes=min_bytes, across=across)
     schema = "core long, content long, offset long, length long"
-    stretches = work.store(by_core.mapInArrow(partial(_sort_groups, min_bytes=min_bytes), schema))
-    found = places.join(stretches, ["core", "content"]).select(
-        *_DOCUMENT, (F.col("start") + F.col("offset")).alias("start"), "length"
+    found = places.join(work.store(by_core.mapInArrow(sort, schema)), ["core", "content"]).select(
+        *_DOCUMENT, "piece", (F.col("start") + F.col("offset")).alias("start"), "length"
     )
-    periodic = pieces.where("extent > length").select(*_DOCUMENT, "start", "extent")
-    return found.union(periodic)
+    periodic = pieces.where("extent > length")
+    if across:
+        return _in_every_period(found, periodic, min_bytes)
+    return found.drop("piece").union(periodic.select(*_DOCUMENT, "start", "extent"))
+
+
+def _in_every_period(found: DataFrame, periodic: DataFrame, min_bytes: int) -> DataFrame:
+    """Repeat the spans of a piece that stands for a row of equal ones in each of those."""
+    rows = periodic.select(
+        *_DOCUMENT,
+        F.col("start").alias("piece"),
+        (F.col("length") - min_bytes + 1).alias("period"),
+        (F.col("extent") - F.col("length")).alias("last_shift"),
+    )
+    starts = F.expr("sequence(start, start + nvl(last_shift, 0), nvl(period, 1))")
+    placed = found.join(rows, [*_DOCUMENT, "piece"], "left")
+    return placed.select(*_DOCUMENT, F.explode(starts).alias("start"), "length")
 
 
 def _without_crowds(
@@ -161,6 +223,7 @@ def _finer_pieces(pieces: DataFrame, n_windows: int, min_bytes: int) -> DataFram
 
     return pieces.withColumn("band", F.explode(bands)).select(
         *_DOCUMENT,
+        "piece",
         F.xxhash64("core", band, part(nearest, F.lit(min_bytes - n_windows + 1))).alias("core"),
         (F.col("start") + first).alias("start"),
         (lead - first).alias("lead"),
@@ -205,17 +268,20 @@ def _copy_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def _sort_groups(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+def _sort_groups(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, across: bool
+) -> Iterator[pa.RecordBatch]:
     def stretches() -> Iterator[tuple[int, int, int, int]]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for core, group in groupby(rows, itemgetter(0)):
-            _, contents, copies, leads, contexts = zip(*group)
-            for content, n_copies, context in zip(contents, copies, contexts):
-                if n_copies > 1:
+            _, contents, are_repeated, owners, leads, contexts = zip(*group)
+            for content, is_repeated, context in zip(contents, are_repeated, contexts):
+                if is_repeated:
                     yield core, content, 0, len(context)
-            if len(copies) > 1 and 1 in copies:
-                for member, offset, length in shared_stretches(contexts, leads, min_bytes):
-                    if copies[member] == 1:
+            if len(contents) > 1 and not all(are_repeated):
+                shared = shared_stretches(contexts, leads, min_bytes, owners if across else None)
+                for member, offset, length in shared:
+                    if not are_repeated[member]:
                         yield core, contents[member], offset, length
 
     found = stretches()
@@ -223,18 +289,44 @@ def _sort_groups(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[
         yield pa.record_batch(list(zip(*rows)), ["core", "content", "offset", "length"])
 
 
+def _span_edges(spans: pa.Array) -> Iterator[list[int]]:
+    """For each row, where the maximal stretches that its spans cover start and end, in turn."""
+    found = zip(*(spans.flatten().field(name).to_numpy().tolist() for name in ("start", "length")))
+    for n_found in spans.value_lengths().fill_null(0).to_pylist():
+        edges: list[int] = []
+        for start, length in sorted(islice(found, n_found)):
+            if edges and start <= edges[-1]:
+                edges[-1] = max(edges[-1], start + length)
+            else:
+                edges += start, start + length
+        yield edges
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches):
+        words = split_words(chunk["text"])
+        hashes = hash_strings(words.vocabulary).astype("<u8")[words.codes]
+        codes = hashes.view(np.uint8).reshape(-1, 8)[:, :_WORD_CODE_BYTES].ravel()
+        coded = to_binary(codes, _WORD_CODE_BYTES * offsets_of(words.counts()))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "text": coded})
+
+
+def _in_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans of coded texts as whole words. By chance, a match may reach into a neighbour's code."""
+
+    def passages(edges: list[int]) -> list[tuple[int, int]]:
+        spans = zip(edges[::2], edges[1::2])
+        return [(-(-start // _WORD_CODE_BYTES), end // _WORD_CODE_BYTES) for start, end in spans]
+
+    for batch in batches:
+        found = pa.array(list(map(passages, _span_edges(batch["spans"]))), _SPAN_TYPE)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "passages": found})
+
+
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         texts, all_spans, all_kept = chunk["text"].to_pylist(), [], []
-        found = chunk["spans"].flatten()
-        found = zip(*(found.field(name).to_numpy().tolist() for name in ("start", "length")))
-        for text, n_found in zip(texts, chunk["spans"].value_lengths().fill_null(0).to_pylist()):
-            edges: list[int] = []
-            for start, length in sorted(islice(found, n_found)):
-                if edges and start <= edges[-1]:
-                    edges[-1] = max(edges[-1], start + length)
-                else:
-                    edges += start, start + length
+        for text, edges in zip(texts, _span_edges(chunk["spans"])):
             all_spans.append(list(zip(edges[::2], edges[1::2])))
             edges = [0, *edges, len(text)]
             all_kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))

@@ -1,6 +1,6 @@
 import hashlib
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from courtcast.llm import queries
 from courtcast.llm.deep_shallow import sort_suffixes
-from courtcast.llm.repeats import remove_repeats
+from courtcast.llm.repeats import remove_repeats, shared_passages
 from tests.llm import made_up
 
 
@@ -28,6 +28,29 @@ def brute_force(rows, width):
         yield doc_id, len(text), spans.tolist(), np.frombuffer(text, np.uint8)[~removed].tobytes()
 
 
+def brute_passages(rows, width):
+    texts = [tuple((text or "").encode().split()) for _, text in rows]
+    runs = [[hash(t[at : at + width]) for at in range(len(t) - width + 1)] for t in texts]
+    holders = defaultdict(set)
+    for (doc_id, _), words, of_text in zip(rows, map(hash, texts), runs):
+        for run in of_text:
+            holders[run].add((doc_id, words))
+    for (doc_id, _), words, of_text in zip(rows, texts, runs):
+        shared = np.zeros(len(words), bool)
+        for at, run in enumerate(of_text):
+            if len(holders[run]) > 1:
+                shared[at : at + width] = True
+        edges = np.flatnonzero(np.diff(shared, prepend=False, append=False))
+        yield doc_id, edges.reshape(-1, 2).tolist()
+
+
+def assert_passages_match(spark, rows, width, **options):
+    found = shared_passages(made_up.documents(spark, rows), width, **options).collect()
+    found = [(row.doc_id, [list(span) for span in row.passages]) for row in found]
+    assert made_up.in_order(found) == made_up.in_order(brute_passages(rows, width))
+    return dict(found)
+
+
 def assert_matches_brute_force(spark, rows, width, **options):
     found = remove_repeats(made_up.documents(spark, rows), width, **options).collect()
     found = [(*row[:2], [list(span) for span in row.spans], bytes(row.kept)) for row in found]
@@ -67,15 +90,36 @@ def test_shared_passages_periodic_texts_and_odd_rows(spark):
     assert_matches_brute_force(spark, rows, 400, max_group=4)
 
 
+@pytest.mark.parametrize("width, max_group", [(9, 512), (20, 2)])
+def test_chance_passages_count_only_across_documents(spark, width, max_group):
+    draw = random.Random(width)
+    blocks = [" ".join(draw.choices("abé", k=draw.randint(1, width // 2))) for _ in range(9)]
+    pieces = [f"{block} " * times for block in blocks for times in (1, 1, 1, 2, 9)]
+    rows = [(n, "".join(draw.choices(pieces, k=draw.randrange(12)))) for n in range(30)]
+    assert_passages_match(spark, rows, width, max_group=max_group)
+
+
+def test_passages_of_short_words_periodic_texts_and_odd_rows(spark):
+    long, short, own = (made_up.prose(seed, n, 90) for seed, n in ((1, 51), (2, 50), (3, 70)))
+    texts = [f"x {long} y", "z " + long.replace(" ", " \n"), f"x {short} y", f"z {short}"]
+    texts += [f"{own} and {own}", "ha " * 20_000, "oh " + "ha " * 51, "ho " * 900]
+    texts += ["a b c " * 90, "x " + "b c a " * 17, long.upper()]
+    rows = [*enumerate(texts), *made_up.odd_documents(), (None, texts[0])]
+    found = assert_passages_match(spark, rows, 51)
+    assert [bool(found[n]) for n in range(len(texts))] == [1, 1, 0, 0, 0, 1, 1, 0, 1, 1, 0]
+
+
 def test_no_documents_give_no_rows(spark):
-    assert remove_repeats(made_up.documents(spark, [])).collect() == []
+    for search in (remove_repeats, shared_passages):
+        assert search(made_up.documents(spark, [])).collect() == []
 
 
 def test_the_query_agrees_with_counting_every_window(spark, sample_dir):
     rows = made_up.stored_rows(sample_dir, "documents", "doc_id", "text")
+    shared = [sum(end - start for start, end in spans) for _, spans in brute_passages(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(rows, 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), n, n > 0)
+        for (doc_id, size, spans, kept), n in zip(brute_force(rows, 400), shared)
     ]
     found = queries.repeated_substrings(spark, sample_dir).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
