@@ -38,6 +38,7 @@ _STREAMS = {
 # A command's parameters become its options; those without a default are required.
 _OPTIONS = {
     "data": {"help": "folder of the landed tables"},
+    "data_path": {"help": "folder of the landed tables"},
     "multiline": {
         "nargs": "+",
         "choices": list(schemas.LANDED),
@@ -160,14 +161,14 @@ def signals(spark, data, day, model, table, progress, interval=None):
     job.start(progress, interval).awaitTermination()
 
 
-def query(spark, name, data, day=None, output=None):
+def query(spark, name, data_path, day=None, output=None):
     """Run one of the ready-made queries."""
     run = plans.catalog().get(name)
     if run is None:
         raise SystemExit(f"There is no query {name}; the list command shows them all")
     if day and "day" not in inspect.signature(run).parameters:
         raise SystemExit(f"The query {name} takes no --day")
-    _deliver(run(spark, data, day=day) if day else run(spark, data), output)
+    _deliver(run(spark, data_path, day=day) if day else run(spark, data_path), output)
 
 
 _COMMANDS = (
