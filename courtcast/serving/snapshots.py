@@ -43,8 +43,9 @@ def team_snapshots(
 ) -> DataFrame:
     """Per team with a rated game before ``day``: that game, its rest since then and its measures.
 
-    Later games, and teams that are not among ``teams``, are dropped first. Only each role's last
-    few games and its games per day are then shuffled, so a long history adds nothing to sort.
+    Later games, and teams that are not among ``teams``, are dropped first, and the rest is stored
+    so that the games are paired only once. Just each role's last few games and its games per day
+    are then shuffled, so a long history adds nothing to sort.
     """
     stats = list(dict.fromkeys([*RATINGS, *(TRAILING[name].stat for name in MODEL_MEANS)]))
     past = games.where(F.col("game_date") < day)
@@ -52,6 +53,7 @@ def team_snapshots(
     sides = sides.select(*_ROLE, *GAME_ORDER, *stats)
     if teams is not None:
         sides = sides.join(teams, "team_id", "left_semi")
+    sides = materialize(sides)
     roles = _latest_form(sides).join(_latest_load(sides, options), _ROLE)
     filled = roles.withColumns({name: finite_or_zero(F.col(name)) for name in _MEASURES})
     latest = _latest(filled, ["team_id"])
