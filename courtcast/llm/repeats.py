@@ -143,7 +143,7 @@ def _repeated_spans(
 ) -> DataFrame:
     """Overlapping spans, by document, ``start`` and ``length``, that cover all repeated windows.
 
-    With ``across``, a window is repeated only if another document has it.
+    With ``across``, the texts are word codes, and a window counts only if another document has it.
     """
     schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS)
     pieces = work.store(texts.mapInArrow(partial(_cut_pieces, min_bytes=min_bytes), schema))
@@ -153,7 +153,8 @@ def _repeated_spans(
     schema = ", ".join(f"{name} long" for name in (*_DOCUMENT, "core", "start", "lead"))
     contexts = texts.join(wanted, _DOCUMENT).mapInArrow(_copy_contexts, f"{schema}, context binary")
     contexts = contexts.withColumn("piece", F.col("start"))
-    places = _without_crowds(contexts, min_bytes, max_group, work)
+    stride = _WORD_CODE_BYTES if across else 1
+    places = _without_crowds(contexts, min_bytes, max_group, stride, work)
 
     owner = F.xxhash64(*_DOCUMENT)
     distinct = places.groupBy("core", "content").agg(
@@ -165,32 +166,30 @@ def _repeated_spans(
     by_core = distinct.repartition("core").sortWithinPartitions("core")
     sort = partial(_sort_groups, min_bytes=min_bytes, across=across)
     schema = "core long, content long, offset long, length long"
-    found = places.join(work.store(by_core.mapInArrow(sort, schema)), ["core", "content"]).select(
-        *_DOCUMENT, "piece", (F.col("start") + F.col("offset")).alias("start"), "length"
-    )
-    periodic = pieces.where("extent > length")
-    if across:
-        return _in_every_period(found, periodic, min_bytes)
-    return found.drop("piece").union(periodic.select(*_DOCUMENT, "start", "extent"))
+    stretches = work.store(by_core.mapInArrow(sort, schema))
 
+    def spans_in(chosen: DataFrame, shift: Column) -> DataFrame:
+        start = (F.col("start") + F.col("offset") + shift).alias("start")
+        return chosen.join(stretches, ["core", "content"]).select(*_DOCUMENT, start, "length")
 
-def _in_every_period(found: DataFrame, periodic: DataFrame, min_bytes: int) -> DataFrame:
-    """Repeat the spans of a piece that stands for a row of equal ones in each of those."""
-    rows = periodic.select(
-        *_DOCUMENT,
-        F.col("start").alias("piece"),
-        (F.col("length") - min_bytes + 1).alias("period"),
-        (F.col("extent") - F.col("length")).alias("last_shift"),
-    )
-    starts = F.expr("sequence(start, start + nvl(last_shift, 0), nvl(period, 1))")
-    placed = found.join(rows, [*_DOCUMENT, "piece"], "left")
-    return placed.select(*_DOCUMENT, F.explode(starts).alias("start"), "length")
+    found, periodic = spans_in(places, F.lit(0)), pieces.where("extent > length")
+    if not across:
+        return found.union(periodic.select(*_DOCUMENT, "start", "extent"))
+    # A piece that stands for a row of equal ones lends its spans to each of the others.
+    period = F.col("length") - min_bytes + 1
+    shifts = F.explode(F.sequence(period, F.col("extent") - F.col("length"), period)).alias("shift")
+    repetitions = work.store(periodic.select(*_DOCUMENT, F.col("start").alias("piece"), shifts))
+    return found.union(spans_in(places.join(repetitions, [*_DOCUMENT, "piece"]), F.col("shift")))
 
 
 def _without_crowds(
-    contexts: DataFrame, min_bytes: int, max_group: int, work: WorkingTables
+    contexts: DataFrame, min_bytes: int, max_group: int, stride: int, work: WorkingTables
 ) -> DataFrame:
-    """The same windows, in pieces whose cores have no more than ``max_group`` distinct contents."""
+    """The same windows, in pieces whose cores have no more than ``max_group`` distinct contents.
+
+    Only windows that start at a multiple of ``stride`` have to stay.
+    """
+    has_wanted_window = F.pmod(-F.col("start"), stride) <= F.length("context") - min_bytes
 
     def stored(pieces: DataFrame) -> DataFrame:
         return work.store(pieces.withColumn("content", F.xxhash64("context")))
@@ -203,7 +202,8 @@ def _without_crowds(
             break
         settled.append(pending.join(crowded, "core", "left_anti"))
         pending = pending.join(crowded, "core", "left_semi")
-        pending = stored(_finer_pieces(pending, min(n_windows, min_bytes), min_bytes))
+        pending = _finer_pieces(pending, min(n_windows, min_bytes), min_bytes)
+        pending = stored(pending.where(has_wanted_window))
     return reduce(DataFrame.unionByName, settled, pending)
 
 
