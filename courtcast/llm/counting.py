@@ -1,13 +1,11 @@
 """Corpus-wide histograms of a fixed length."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from courtcast.llm.batches import from_binary, to_binary
-
 _SLICE_CELLS = 1 << 12
 
 Batches = Iterator[pa.RecordBatch]
@@ -29,13 +27,13 @@ def sum_cells(
 
     Every task sums on its own and sends slices of its totals to be added. A frequent cell therefore
     costs no more than a rare one, and exactly one histogram is collected. Amounts are integers, so
-    the totals do not depend on how the rows are partitioned.
+    the totals do not depend on how the rows are partitioned. A slice travels in the narrowest
+    integer type that holds it.
     """
     n_slices = -(-n_cells // _SLICE_CELLS)
 
-    def as_batch(numbers: np.ndarray, totals: np.ndarray) -> pa.RecordBatch:
-        packed = to_binary(totals.ravel(), np.arange(len(numbers) + 1) * _SLICE_CELLS)
-        return pa.record_batch({"slice": numbers, "totals": packed})
+    def as_batch(numbers: np.ndarray, totals: Iterable[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"slice": numbers, "totals": pa.array(map(_packed, totals))})
 
     def sum_in_task(batches: Batches) -> Batches:
         totals = np.zeros((n_slices, _SLICE_CELLS), np.int64)
@@ -48,17 +46,16 @@ def sum_cells(
     def add_up(batches: Batches) -> Batches:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            parts = from_binary(batch["totals"], "<i8")[0].reshape(-1, _SLICE_CELLS)
-            for number, part in zip(batch["slice"].to_pylist(), parts):
-                sums[number] = sums.get(number, 0) + part
+            for number, part in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[number] = sums.get(number, 0) + _unpacked(part)
         if sums:
-            yield as_batch(np.array(list(sums)), np.stack(list(sums.values())))
+            yield as_batch(np.array(list(sums)), sums.values())
 
     schema = "slice long, totals binary"
     slices = rows.mapInArrow(sum_in_task, schema).repartition("slice").mapInArrow(add_up, schema)
     histogram = np.zeros((n_slices, _SLICE_CELLS), np.int64)
     for number, totals in slices.collect():
-        histogram[number] = np.frombuffer(totals, "<i8")
+        histogram[number] = _unpacked(totals)
     return histogram.ravel()[:n_cells]
 
 
@@ -75,3 +72,12 @@ def sum_vectors(
             yield cells.ravel(), vectors.astype(np.int64).ravel()
 
     return sum_cells(rows, amounts_of, shape[0] * shape[1]).reshape(shape)
+
+
+def _packed(totals: np.ndarray) -> bytes:
+    width = np.min_scalar_type(-int(np.abs(totals).max()) - 1).itemsize
+    return totals.astype(f"<i{width}").tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"<i{len(packed) // _SLICE_CELLS}").astype(np.int64)

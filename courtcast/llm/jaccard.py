@@ -5,7 +5,8 @@
    and Kaushik, 2006). Each such shingle and size band is a bucket. A set with too few shingles
    after that one stays out of it (Xiao, Wang, Lin and Yu, 2008), and the rest is cut into tiles.
 3. In a tile, bitmaps bound the overlap of the pairs whose sizes allow a link.
-4. Only pairs whose bound reaches the threshold have their sorted shingle arrays intersected.
+4. Only pairs whose bound reaches the threshold have their sorted shingle arrays intersected. The
+   arrays of the buckets' members are stored once, so no pass goes back to the texts.
 
 For groups, steps 3 and 4 run several times. At first each set tries only its most promising partner
 outside its group, as in Boruvka's algorithm, which connects a large family of near copies with
@@ -160,9 +161,9 @@ class _Search:
     """The documents' distinct sets and buckets as working tables, and the links in given tiles."""
 
     def __init__(self, docs: DataFrame, join: JaccardJoin, work: WorkingTables):
-        self._texts, self._join, self._work = texts_of(docs), join, work
-        sign = partial(_sign, join=join, rarity=_share_rarity(self._texts, join))
-        signatures = work.store(self._texts.mapInArrow(sign, _SIGNATURES))
+        texts, self._join, self._work = texts_of(docs), join, work
+        sign = partial(_sign, join=join, rarity=_share_rarity(texts, join))
+        signatures = work.store(texts.mapInArrow(sign, _SIGNATURES))
         own = signatures.where("is_own_band").withColumnRenamed("size", "n_shingles")
         self.rows = work.store(own.select("doc_id", "fingerprint", "n_shingles"))
         self._sets = work.store(_distinct_sets(signatures))
@@ -172,6 +173,7 @@ class _Search:
             "node", F.when(F.col("doc_id").isNotNull(), F.col("node"))
         )
         self.entries = _bucket_entries(self._sets, join, work)
+        self._arrays = _shingle_arrays(texts, self.entries, join, work)
 
     def likely_links(self, labelled: DataFrame) -> DataFrame:
         """The links, found with linear work, of each entry to its best partner of another label."""
@@ -193,7 +195,8 @@ class _Search:
             pairs = pairs.groupBy("node", F.when(F.col("n_sets") == 2, F.col("parent"))).agg(best)
         else:
             pairs = pairs.dropDuplicates(["node", "parent"])
-        return _verified(self._work.store(pairs.select("node", "parent")), self._texts, self._join)
+        pairs = self._work.store(pairs.select("node", "parent"))
+        return _verified(pairs, self._arrays, self._join)
 
 
 def _share_rarity(texts: DataFrame, join: JaccardJoin) -> Broadcast:
@@ -391,16 +394,27 @@ def _propose(
         yield nodes[later], nodes[earlier], promise[chosen], tiles["n_sets"].to_numpy()[later]
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs that link, with their exact ``similarity``. Only their texts are shingled."""
-    if pairs.isEmpty():
-        return pairs.withColumn("similarity", F.lit(1.0))
+def _shingle_arrays(
+    texts: DataFrame, entries: DataFrame, join: JaccardJoin, work: WorkingTables
+) -> DataFrame:
+    """The ``doc_id`` and the sorted, non-empty ``set`` of each document that is in a bucket."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            sets = shingles.shingle_sets(chunk["text"], join.shingle_words)
+            sets = list(shingles.shingle_sets(chunk["text"], join.shingle_words))
             packed = pa.array([own.tobytes() for own in sets])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "set": packed})
+            arrays = pa.record_batch({"doc_id": chunk["doc_id"], "set": packed})
+            yield arrays.filter([len(own) > 0 for own in sets])
+
+    members = work.store(entries.select(F.col("node").alias("doc_id")).distinct())
+    wanted = texts.join(broadcast_if_small(members), "doc_id", "left_semi")
+    return work.store(wanted.mapInArrow(shingle, "doc_id long, set binary"))
+
+
+def _verified(pairs: DataFrame, arrays: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The pairs that link, with their exact ``similarity``."""
+    if pairs.isEmpty():
+        return pairs.withColumn("similarity", F.lit(1.0))
 
     def intersect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -414,9 +428,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFram
 
     # The sets meet by pair rather than by either id, so a text with many partners is no hot key.
     ends = broadcast_if_small(pairs.withColumn("doc_id", F.explode(F.array("node", "parent"))))
-    sets = texts.join(ends, "doc_id", "left_semi").mapInArrow(shingle, "doc_id long, set binary")
     sides = (F.collect_set(F.expr(f"IF(doc_id = {end}, `set`, NULL)")) for end in pairs.columns)
-    met = sets.where(F.length("set") > 0).join(ends, "doc_id").groupBy(*pairs.columns).agg(*sides)
+    met = arrays.join(ends, "doc_id").groupBy(*pairs.columns).agg(*sides)
     with_sets = met.toDF(*pairs.columns, "a", "b")
     for side in "ab":
         with_sets = with_sets.withColumn(side, F.explode(side))

@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtcast.llm import jaccard, queries, shingles
+from courtcast.llm import jaccard, joins, queries, shingles
 from courtcast.llm.jaccard import JaccardJoin, similar_groups, similar_pairs
 from courtcast.llm.tiles import map_tiles
+from tests import support
 from tests.llm import made_up
 
 
@@ -137,6 +138,22 @@ def test_editions_of_one_text_merge_without_verifying_all_their_pairs(spark, mon
     assert sum(n_verified) < 4 * len(rows)
 
 
+def test_without_broadcasts_the_texts_are_still_read_three_times_only(spark, monkeypatch):
+    rows, n_read = loose_copies(300), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_VALUES", -1)
+    docs, join = made_up.documents(spark, rows), JaccardJoin(group_size=16, rarity_cells=1 << 18)
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = similar_groups(docs.mapInArrow(counted, docs.schema), join).collect()
+    assert made_up.in_order(found) == brute_force(rows, join)
+    assert n_read.value == 3 * len(rows)
+
+
 def test_no_documents_give_no_groups(spark):
     join = JaccardJoin(rarity_cells=1 << 10)
     assert similar_groups(made_up.documents(spark, []), join).collect() == []
