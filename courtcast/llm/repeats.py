@@ -30,7 +30,7 @@ _DOCUMENT = ["doc", "text_hash"]
 _PIECE_COLUMNS = [*_DOCUMENT, "core", "start", "length", "lead", "extent"]
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 # The windows per piece after each cut of a crowded core. With one, the core is the whole window.
-_FINER_PIECE_WINDOWS = (16, 1)
+_FINER_PIECE_WINDOWS = (64, 16, 4, 1)
 _WORD_CODE_BYTES = 6
 
 
@@ -150,14 +150,16 @@ def _repeated_spans(
     recurring = work.store(pieces.groupBy("core").count().where("count > 1").select("core"))
     wanted = pieces.join(recurring, "core", "left_semi")
     wanted = work.store(_per_document(wanted, "pieces", "core", "start", "length", "lead"))
+    periodic = work.store(pieces.where("extent > length"))
+    work.release(pieces, recurring)
     schema = ", ".join(f"{name} long" for name in (*_DOCUMENT, "core", "start", "lead"))
     contexts = texts.join(wanted, _DOCUMENT).mapInArrow(_copy_contexts, f"{schema}, context binary")
     contexts = contexts.withColumn("piece", F.col("start"))
     stride = _WORD_CODE_BYTES if across else 1
-    places = _without_crowds(contexts, min_bytes, max_group, stride, work)
+    places, uncrowded = _without_crowds(contexts, min_bytes, max_group, stride, work)
 
     owner = F.xxhash64(*_DOCUMENT)
-    distinct = places.groupBy("core", "content").agg(
+    distinct = uncrowded.groupBy("core", "content").agg(
         (F.min(owner) != F.max(owner) if across else F.count("*") > 1).alias("is_repeated"),
         F.min(owner).alias("owner"),
         F.first("lead").alias("lead"),
@@ -172,7 +174,7 @@ def _repeated_spans(
         start = (F.col("start") + F.col("offset") + shift).alias("start")
         return chosen.join(stretches, ["core", "content"]).select(*_DOCUMENT, start, "length")
 
-    found, periodic = spans_in(places, F.lit(0)), pieces.where("extent > length")
+    found = spans_in(places, F.lit(0))
     if not across:
         return found.union(periodic.select(*_DOCUMENT, "start", "extent"))
     # A piece that stands for a row of equal ones lends its spans to each of the others.
@@ -184,47 +186,51 @@ def _repeated_spans(
 
 def _without_crowds(
     contexts: DataFrame, min_bytes: int, max_group: int, stride: int, work: WorkingTables
-) -> DataFrame:
-    """The same windows, in pieces whose cores have no more than ``max_group`` distinct contents.
+) -> tuple[DataFrame, DataFrame]:
+    """Cut pieces finer until no core has more than ``max_group`` distinct contents.
 
-    Only windows that start at a multiple of ``stride`` have to stay.
+    Returns the pieces of all sizes, and those of them that were not cut further. The latter hold
+    every window that starts at a multiple of ``stride``. Usually only the part of a piece at the
+    edge of a common passage stays crowded, so small steps make far fewer rows than one large one.
     """
-    has_wanted_window = F.pmod(-F.col("start"), stride) <= F.length("context") - min_bytes
 
     def stored(pieces: DataFrame) -> DataFrame:
         return work.store(pieces.withColumn("content", F.xxhash64("context")))
 
-    settled, pending = [], stored(contexts)
-    for n_windows in _FINER_PIECE_WINDOWS:
-        sizes = pending.groupBy("core").agg(F.count_distinct("content").alias("size"))
-        crowded = work.store(sizes.where(F.col("size") > max_group).select("core"))
-        if crowded.isEmpty():
+    settled, levels = [], [stored(contexts)]
+    for n_windows in (n for n in _FINER_PIECE_WINDOWS if n * stride <= min_bytes):
+        contents = levels[-1].groupBy("core").agg(F.count_distinct("content").alias("size"))
+        crowded = work.store(contents.where(F.col("size") > max_group).select("core"))
+        if crowded.count() == 0:
             break
-        settled.append(pending.join(crowded, "core", "left_anti"))
-        pending = pending.join(crowded, "core", "left_semi")
-        pending = _finer_pieces(pending, min(n_windows, min_bytes), min_bytes)
-        pending = stored(pending.where(has_wanted_window))
-    return reduce(DataFrame.unionByName, settled, pending)
+        settled.append(levels[-1].join(crowded, "core", "left_anti"))
+        pending = levels[-1].join(crowded, "core", "left_semi")
+        levels.append(stored(_finer_pieces(pending, n_windows, min_bytes, stride)))
+    return reduce(DataFrame.unionByName, levels), reduce(DataFrame.unionByName, settled, levels[-1])
 
 
-def _finer_pieces(pieces: DataFrame, n_windows: int, min_bytes: int) -> DataFrame:
+def _finer_pieces(pieces: DataFrame, n_windows: int, min_bytes: int, stride: int) -> DataFrame:
     """Group each piece's windows by their distance from the core, ``n_windows`` distances a band.
 
     All that a band's windows have in common becomes the new core, which fewer pieces share.
     """
-    lead, band = F.col("lead"), F.col("band")
-    last_window = F.length("context") - min_bytes
-    bands = F.sequence(F.floor((lead - last_window) / n_windows), F.floor(lead / n_windows))
-    nearest = lead - band * n_windows
-    first, last = F.greatest(nearest - n_windows + 1, F.lit(0)), F.least(nearest, last_window)
+
+    def aligned(offset: Column) -> Column:
+        return offset - F.pmod(F.col("start") + offset, stride)
 
     def part(offset: Column, length: Column) -> Column:
         return F.substr("context", (offset + 1).cast("int"), length.cast("int"))
 
-    return pieces.withColumn("band", F.explode(bands)).select(
+    lead, band, width = F.col("lead"), F.col("band"), n_windows * stride
+    first_window, last_window = aligned(F.lit(stride - 1)), aligned(F.length("context") - min_bytes)
+    bands = F.sequence(*(F.floor((lead - at) / width) for at in (last_window, first_window)))
+    nearest = aligned(lead) - band * width
+    first, last = F.greatest(nearest - width + stride, first_window), F.least(nearest, last_window)
+    banded = pieces.where(first_window <= last_window).withColumn("band", F.explode(bands))
+    return banded.select(
         *_DOCUMENT,
         "piece",
-        F.xxhash64("core", band, part(nearest, F.lit(min_bytes - n_windows + 1))).alias("core"),
+        F.xxhash64("core", band, part(nearest, F.lit(min_bytes - width + stride))).alias("core"),
         (F.col("start") + first).alias("start"),
         (lead - first).alias("lead"),
         part(first, last - first + min_bytes).alias("context"),
