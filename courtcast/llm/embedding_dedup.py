@@ -6,6 +6,9 @@
    bound of its estimated cosine reaches the threshold.
 4. The vectors of those pairs alone are fetched and their cosines recomputed. A tile reports link
    counts and a spanning forest, never its pairs.
+
+Near copies crowd a bucket in every table. Those that are sure to link form a family, whose inner
+pairs are counted but not compared, so a tight family of any size costs linear work.
 """
 
 import math
@@ -22,11 +25,13 @@ from pyspark.sql import functions as F
 from courtcast.llm.batches import from_binary, to_binary, to_lists
 from courtcast.llm.binary_codes import MIN_CODE_BITS, RotationCoder
 from courtcast.llm.components import connected_components, local_components
-from courtcast.llm.tiles import TILE, belongs_to_tile, deal_to_all_tiles, map_tiles, n_groups
+from courtcast.llm.tiles import TILE, belongs_to_tile, deal_to_tiles, map_tiles, n_groups
+from courtcast.llm.vector_families import tight_families
 from courtcast.sources.scratch import WorkingTables
 
 _TABLE = ["dimension", "table"]
-_SUSPECT = [*_TABLE, *TILE, "group", "class_id"]
+_BUCKET = [*_TABLE, "bucket"]
+_SUSPECT = [*_TABLE, *TILE, "group", "class_id", "family"]
 _CODES = ["codes", "factors"]
 
 
@@ -169,7 +174,9 @@ class _CodeIndex:
         deviations = coder.deviation(factors[:, 0, None], factors[None, :, 1], threshold)
         upper_bounds = coder.estimate(bits, factors) + self.search.confidence * deviations
         left, right = np.nonzero(upper_bounds >= threshold)
-        is_open = (left < right) & belongs_to_tile(tile, left, right)
+        families = tile["family"].to_numpy()
+        is_open = (left < right) & (families[left] != families[right])
+        is_open &= belongs_to_tile(tile, left, right)
         left, right = left[is_open], right[is_open]
         if len(left):
             for buckets in self._buckets(bits, n_tables=tile["table"][0].as_py()).T:
@@ -209,21 +216,57 @@ def _distinct_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _links_by_tile(classes: DataFrame, index: _CodeIndex, work: WorkingTables) -> DataFrame:
-    entries = classes.select(
-        "class_id", "dimension", *_CODES, F.posexplode("buckets").alias("table", "bucket")
-    ).withColumn("table", F.col("table").cast("long"))
+    """Rows of ``class_id``, a part of its ``n_partners``, its ``node`` and a linked ``parent``."""
     size = index.search.bucket_size
-    crowded = entries.groupBy(*_TABLE, "bucket").count().where(F.col("count") > 2 * size)
-    total = F.coalesce(n_groups(F.col("count"), size), F.lit(1))
-    entries = entries.join(work.store(crowded), [*_TABLE, "bucket"], "left")
-    dealt = deal_to_all_tiles(entries, F.xxhash64("class_id"), total).select(*_SUSPECT, *_CODES)
+    crowded = _entries(classes).groupBy(*_BUCKET).count().where(F.col("count") > 2 * size)
+    crowded = work.store(crowded)
+    crowds = _entries(classes).join(crowded, _BUCKET)
+    if crowded.isEmpty():
+        families = classes.select("class_id", F.col("class_id").alias("family")).limit(0)
+    else:
+        members = crowds.select("class_id", F.struct(*_BUCKET).alias("crowd"))
+        families = tight_families(classes, members, index.search.threshold, work)
+
+    kin = crowds.join(families, "class_id").groupBy(*_BUCKET, "family").agg(F.count("*").alias("n"))
+    largest = kin.groupBy(*_BUCKET).agg(F.max(F.struct("n", "family")).alias("main"))
+    crowded = work.store(crowded.join(largest.where(F.col("main.n") > size), _BUCKET, "left"))
+    alone = F.coalesce("family", -1 - F.col("class_id"))
+    entries = _entries(classes.join(families, "class_id", "left").withColumn("family", alone))
+    dealt = _deal(entries.join(crowded, _BUCKET, "left"), size).select(*_SUSPECT, *_CODES)
 
     tiling = {"keys": [*_TABLE, *TILE], "order": ["class_id"]}
     schema = ", ".join(f"`{name}` long" for name in _SUSPECT)
     suspects = map_tiles(dealt, index.suspects, schema, **tiling)
     details = classes.select("class_id", "node", "copies", "embedding", *_CODES)
     schema = "class_id long, n_partners long, node long, parent long"
-    return map_tiles(suspects.join(details, "class_id"), index.links, schema, **tiling)
+    compared = map_tiles(suspects.join(details, "class_id"), index.links, schema, **tiling)
+    return compared.unionByName(_links_within(classes.join(families, "class_id"), work))
+
+
+def _entries(classes: DataFrame) -> DataFrame:
+    """Each class once for every hash table, with its bucket there."""
+    entries = classes.select("*", F.posexplode("buckets").alias("table", "bucket"))
+    return entries.withColumn("table", F.col("table").cast("long"))
+
+
+def _deal(entries: DataFrame, size: int) -> DataFrame:
+    """The tiles of all pairs of a bucket but those within its ``main`` family."""
+    n_kin = F.coalesce("main.n", F.lit(0))
+    n_open = F.coalesce(n_groups(F.col("count") - n_kin, size), F.lit(1))
+    n_main, draw = n_groups(n_kin, size), F.xxhash64("class_id")
+    is_main = F.col("family") == F.col("main.family")
+    return deal_to_tiles(
+        entries.where(n_open > 0),
+        group=F.when(is_main, n_open + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_open)),
+        partners=F.sequence(F.lit(0), n_open - 1 + F.when(is_main, 0).otherwise(n_main)),
+    )
+
+
+def _links_within(members: DataFrame, work: WorkingTables) -> DataFrame:
+    sizes = F.sum("copies").alias("all_copies"), F.min("node").alias("parent")
+    families = work.store(members.groupBy("family").agg(*sizes))
+    n_partners = (F.col("all_copies") - F.col("copies")).alias("n_partners")
+    return members.join(families, "family").select("class_id", n_partners, "node", "parent")
 
 
 def _scaled(embeddings: pa.Array) -> np.ndarray:

@@ -2,9 +2,10 @@ import math
 
 import numpy as np
 
-from courtcast.llm import queries
+from courtcast.llm import embedding_dedup, queries
 from courtcast.llm.binary_codes import RotationCoder
 from courtcast.llm.embedding_dedup import CosineSearch, near_duplicate_vectors, tables_needed
+from courtcast.llm.tiles import map_tiles
 from tests.llm import made_up
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -70,6 +71,36 @@ def test_links_are_those_of_comparing_all_pairs(spark):
     assert made_up.in_order(found.collect()) == brute_force(rows)
 
 
+def test_a_tight_family_costs_linear_work_and_is_counted_exactly(spark, monkeypatch):
+    n_dealt = []
+
+    def counting(dealt, *arguments, **options):
+        n_dealt.append(dealt.count())
+        return map_tiles(dealt, *arguments, **options)
+
+    monkeypatch.setattr(embedding_dedup, "map_tiles", counting)
+    random = np.random.default_rng(1)
+    centre, others = random.normal(size=32), random.normal(size=(60, 32))
+    fringe = centre + 0.27 * random.normal(size=(8, 32))
+    for n_members in (300, 600):
+        vectors = np.vstack([centre + 0.08 * random.normal(size=(n_members, 32)), fringe, others])
+        rows = list(enumerate([*vectors.tolist(), *vectors[:5].tolist()]))
+        table = made_up.table(spark, rows, VECTORS)
+        found = near_duplicate_vectors(table, CosineSearch(bucket_size=22))
+        assert made_up.in_order(found.collect()) == brute_force(rows)
+    assert n_dealt[2] < 2.2 * n_dealt[0]
+
+
+def test_the_query_finds_all_pairs_just_above_the_threshold_and_none_below(spark, tmp_path):
+    planes = np.linalg.qr(np.random.default_rng(2).normal(size=(10_000, 64, 2))).Q
+    cosines = np.where(np.arange(10_000) % 2, 0.9495, 0.9505)[:, None]
+    partners = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
+    rows = enumerate(np.vstack([planes[..., 0], partners]).tolist())
+    folder = made_up.write_table(tmp_path, "embeddings", rows, VECTORS)
+    expected = [(n, 0, n) if n % 2 else (n, 1, n % 10_000) for n in range(20_000)]
+    assert sorted(queries.embedding_groups(spark, folder).drop("kept").collect()) == expected
+
+
 def test_no_vectors_give_no_rows(spark):
     assert near_duplicate_vectors(made_up.table(spark, [], VECTORS)).collect() == []
 
