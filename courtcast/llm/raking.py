@@ -1,21 +1,23 @@
 """Iterative proportional fitting (Deming and Stephan, 1940) of sampling probabilities.
 
-Cells and margins are tables throughout, so a dimension may have any number of values.
+Cells and margins are tables throughout, so a dimension may have any number of values. Few cells
+are swept within one task and many by aggregates and joins, with the same steps and the same result.
 """
 
-import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.sources.scratch import WorkingTables
 
-log = logging.getLogger(__name__)
-
 # Raking ends when a sweep moves no probability by more than this share of their mean.
 _SETTLED = 1e-5
-_MAX_SWEEPS = 200
+_MAX_SWEEPS = 500
+_MAX_CELLS_IN_A_TASK = 1_000_000
 # Contradictory targets would drive factors beyond all bounds.
 _MAX_FACTOR = 1e30
 
@@ -56,8 +58,20 @@ def rake(
     for name in dimensions:
         own = margins.where(F.col("dimension") == name).select("value", "target")
         cells = cells.join(own.toDF(name, f"{name}_tokens"), name)
-    probability = F.least("factor", F.lit(1.0))
     cells = work.store(cells.withColumn("factor", F.lit(mean_probability)))
+    tolerance = _SETTLED * mean_probability
+    if cells.count() > _MAX_CELLS_IN_A_TASK:
+        swept = _sweep_table(cells, dimensions, tolerance, work)
+    else:
+        sweep = partial(_sweep_in_task, dimensions=dimensions, tolerance=tolerance)
+        swept = cells.coalesce(1).mapInArrow(sweep, cells.schema)
+    return swept.select(*dimensions, F.least("factor", F.lit(1.0)).alias("probability"))
+
+
+def _sweep_table(
+    cells: DataFrame, dimensions: Sequence[str], tolerance: float, work: WorkingTables
+) -> DataFrame:
+    probability = F.least("factor", F.lit(1.0))
     for _ in range(_MAX_SWEEPS):
         swept = cells.withColumn("before", probability)
         for name in dimensions:
@@ -67,12 +81,9 @@ def rake(
             swept = swept.join(scales, name).withColumn("factor", factor).drop("scale")
         superseded, cells = cells, work.store(swept)
         work.release(superseded)
-        (moved,) = cells.agg(F.max(F.abs(probability - F.col("before")))).first()
-        if moved is None or moved <= _SETTLED * mean_probability:
+        if cells.where(F.abs(probability - F.col("before")) > tolerance).isEmpty():
             break
-    else:
-        log.warning("After %d sweeps a probability still moves by %.2g", _MAX_SWEEPS, moved)
-    return cells.select(*dimensions, probability.alias("probability"))
+    return cells
 
 
 def _scale(target: Column) -> Column:
@@ -85,3 +96,34 @@ def _scale(target: Column) -> Column:
         .when(saturated + movable < target, (target - saturated) / movable)
         .otherwise(target / (saturated + movable) / F.greatest(F.min(factor), F.lit(1.0)))
     )
+
+
+def _sweep_in_task(
+    batches: Iterator[pa.RecordBatch], dimensions: Sequence[str], tolerance: float
+) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    cells = pa.concat_batches(held)
+    tokens, factors = (cells[name].to_numpy() for name in ("tokens", "factor"))
+    margins = [
+        (cells[name].dictionary_encode().indices.to_numpy(), cells[f"{name}_tokens"].to_numpy())
+        for name in dimensions
+    ]
+
+    def scales(values: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """``_scale`` of each cell's value."""
+        parts = tokens, tokens * (factors >= 1), tokens * factors * (factors < 1)
+        supply, saturated, movable = (np.bincount(values, part)[values] for part in parts)
+        least = np.full(values.max() + 1, np.inf)
+        np.minimum.at(least, values, factors)
+        found = targets / (saturated + movable) / np.maximum(least[values], 1)
+        np.divide(targets - saturated, movable, out=found, where=saturated + movable < targets)
+        return np.where(targets >= supply, 1 / least[values], found)
+
+    for _ in range(_MAX_SWEEPS):
+        before = np.minimum(factors, 1)
+        for margin in margins:
+            factors = np.clip(factors * scales(*margin), 1 / _MAX_FACTOR, _MAX_FACTOR)
+        if np.abs(np.minimum(factors, 1) - before).max() <= tolerance:
+            break
+    yield cells.drop_columns("factor").append_column("factor", pa.array(factors))
