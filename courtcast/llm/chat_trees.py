@@ -24,9 +24,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from courtcast.llm import chat_template
-from courtcast.llm.batches import run_bounds
+from courtcast.llm.batches import run_bounds, shuffle_partitions, whole_groups
+from courtcast.llm.joins import broadcast_if_small
 from courtcast.llm.tokenizer import CachedTokenizer, SharedTokenizer
+from courtcast.sources.scratch import WorkingTables
 
+_MIN_TURNS_PER_TASK = 512
 _INTERVAL = [("start", pa.int32()), ("end", pa.int32())]
 _TURN = [*_INTERVAL, ("weight", pa.int32()), ("ancestors", pa.list_(pa.struct(_INTERVAL)))]
 _MEMBER = [("conv_id", pa.int64()), ("last_turn", pa.int32())]
@@ -130,19 +133,13 @@ def format_prefix_trees(
         F.col("conv_id").cast("long").alias("conv_id"),
         F.struct(is_unnumbered, "turn", filled("role"), filled("text")).alias("message"),
     )
-    known = rows.where("conv_id IS NOT NULL").groupBy("conv_id")
-    strays = rows.where("conv_id IS NULL").select("conv_id", F.array("message"))
-    whole = known.agg(F.sort_array(F.collect_list("message")).alias("messages")).union(strays)
-
-    path = F.transform("messages", lambda message: F.xxhash64(message["role"], message["text"]))
-    ordered = whole.withColumn("path", path).orderBy("path", "conv_id").drop("path")
     grow = partial(
         _grow_trees,
         tokenizer=SharedTokenizer(turns.sparkSession, tokenizer_path),
         max_tokens=max_tokens,
         max_conversations=max_conversations,
     )
-    return ordered.mapInArrow(grow, from_arrow_schema(_TREES))
+    return _in_path_order(rows).mapInArrow(grow, from_arrow_schema(_TREES))
 
 
 def read_prefix_trees(trees: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -156,6 +153,30 @@ def read_prefix_trees(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     return trees.drop("position_ids").mapInArrow(read, from_arrow_schema(_CONVERSATIONS))
 
 
+def _in_path_order(rows: DataFrame) -> DataFrame:
+    """Sort turns by their conversation's ``place``, which is found from ids and hashes alone."""
+    message = F.col("message")
+    content = F.xxhash64(message["role"], message["text"])
+    step = F.struct(message["is_unnumbered"], message["turn"], content.alias("content"))
+    path = F.sort_array(F.collect_list(step))["content"].alias("path")
+    with WorkingTables(rows.sparkSession) as work:
+        paths = work.store(rows.where("conv_id IS NOT NULL").groupBy("conv_id").agg(path))
+        n_tasks = min(1 + rows.count() // _MIN_TURNS_PER_TASK, shuffle_partitions(rows))
+        ranked = paths.repartitionByRange(n_tasks, "path", "conv_id")
+        ranked = ranked.sortWithinPartitions("path", "conv_id").select(
+            "conv_id",
+            F.spark_partition_id().alias("task"),
+            F.monotonically_increasing_id().alias("place"),
+        )
+        places = work.keep(work.store(ranked))
+
+    strays = rows.where("conv_id IS NULL").withColumn("task", F.hash(message))
+    placed = rows.join(broadcast_if_small(places), "conv_id")
+    placed = placed.unionByName(strays, allowMissingColumns=True).repartitionById(n_tasks, "task")
+    place = F.coalesce("place", -1 - F.monotonically_increasing_id()).alias("place")
+    return placed.sortWithinPartitions("place", "message").select("conv_id", "message", place)
+
+
 def _reach(turn: dict) -> list[dict]:
     """The intervals of a turn and its ancestors, joined where they touch."""
     earlier, start = turn["ancestors"], turn["start"]
@@ -191,12 +212,11 @@ def _grow_trees(
 def _tokenized(
     batches: Iterator[pa.RecordBatch], tokenizer: SharedTokenizer
 ) -> Iterator[tuple[int | None, list[_Message]]]:
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_AT_ONCE):
-            part = batch.slice(first, _ROWS_AT_ONCE)
-            messages = _format_messages(part["messages"].flatten(), tokenizer.local())
-            lengths = part["messages"].value_lengths().to_pylist()
-            for conv_id, length in zip(part["conv_id"].to_pylist(), lengths):
+    for batch, bounds in whole_groups(batches, ["place"]):
+        for first in range(0, len(bounds) - 1, _ROWS_AT_ONCE):
+            part = bounds[first : first + _ROWS_AT_ONCE + 1]
+            messages = _format_messages(batch["message"][part[0] : part[-1]], tokenizer.local())
+            for conv_id, length in zip(batch["conv_id"].take(part[:-1]).to_pylist(), np.diff(part)):
                 yield conv_id, list(islice(messages, length))
 
 
