@@ -108,16 +108,7 @@ def read_csv(
         rows = _read_uniform(spark, path, options, *headers.distinct, replace(wanted, is_own=True))
     else:
         multiline |= bool(manifest and manifest.multiline)
-        # Listed first, so that a file that lands just now is not read without its header.
-        records = _records(spark, path, lookup, multiline)
-        headers = find_headers(spark, path, lookup)
-        if not headers.distinct:
-            raise ValueError(f"{path} has no header")
-        if multiline and len(headers.distinct) == 1:
-            options = {**lookup, "multiLine": True}
-            rows = _read_uniform(spark, path, options, *headers.distinct, wanted)
-        else:
-            rows = _parse_by_header(records, headers, wanted)
+        rows, headers = _read_landed(spark, path, lookup, wanted, multiline)
 
     if row_id and not all(row_id in wanted.positions(header) for header in headers.distinct):
         rows = _numbered(rows, row_id)
@@ -125,14 +116,15 @@ def read_csv(
 
 
 def read_csv_by_position(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Read the leading columns as text under ``names``, whatever the header calls them."""
-    options = {**_READING, **_ALL_FILES, "multiLine": True}
-    width = len(spark.read.options(**options).csv(path).columns)
-    if width < len(names):
-        raise ValueError(f"{path} has {width} columns, too few for {list(names)}")
-    padded = [*names, *(f"_unused_{position}" for position in range(len(names), width))]
-    layout = StructType([StructField(name, StringType()) for name in padded])
-    return spark.read.options(**options).csv(path, layout).select(*names)
+    """Read the leading columns as text under ``names``, followed by each row's ``file``.
+
+    Files may differ in their headings and in how many further columns they have, and quoted values
+    may hold line breaks. A file with too few columns is an error, as is a row that does not fit its
+    own file's header.
+    """
+    wanted = _Leading(StructType([StructField(name, StringType()) for name in names]), (), {}, ())
+    rows, _ = _read_landed(spark, path, _ALL_FILES, wanted, multiline=True)
+    return rows.select(*map(_quoted, names), F.col("_file").alias("file"))
 
 
 @dataclass(frozen=True)
@@ -201,6 +193,16 @@ class _Wanted:
         return [column(field).alias(field.name) for field in self.schema]
 
 
+class _Leading(_Wanted):
+    """Columns that come first in a file, whatever its header calls them."""
+
+    def positions(self, header: Header) -> dict[str, int]:
+        names, width = self.schema.names, len(header.headings)
+        if width < len(names):
+            raise ValueError(f"{header.example} has {width} columns, too few for {names}")
+        return {name: at for at, name in enumerate(names)}
+
+
 def _typed(text: Column, field: StructField) -> Column:
     """A landed value in its declared type."""
     if isinstance(field.dataType, StringType):
@@ -212,6 +214,21 @@ def _typed(text: Column, field: StructField) -> Column:
     return F.coalesce(value, F.when(~F.lower(F.trim(text)).isin(*_MISSING), F.raise_error(problem)))
 
 
+def _read_landed(
+    spark: SparkSession, path: str, lookup: Mapping[str, object], wanted: _Wanted, multiline: bool
+) -> tuple[DataFrame, Headers]:
+    """The rows of files whose headers have to be found first, and those headers."""
+    # Listed first, so that a file that lands just now is not read without its header.
+    records = _records(spark, path, lookup, multiline)
+    headers = find_headers(spark, path, lookup)
+    if not headers.distinct:
+        raise ValueError(f"{path} has no header")
+    if multiline and len(headers.distinct) == 1:
+        options = {**lookup, "multiLine": True}
+        return _read_uniform(spark, path, options, *headers.distinct, wanted), headers
+    return _parse_by_header(records, headers, wanted), headers
+
+
 def _read_uniform(
     spark: SparkSession, path: str, options: Mapping[str, object], header: Header, wanted: _Wanted
 ) -> DataFrame:

@@ -118,13 +118,13 @@ class Tables:
 def read_injury_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read daily injury reports, each dated by the last ``yyyy-MM-dd`` in its file's path.
 
-    Their headings vary, so the first four columns are player, team, status and injury.
+    Their headings and widths vary, so the first four columns are player, team, status and injury.
     """
-    file_path = F.col("_metadata.file_path")
+    file_path = F.col("file")
     day = F.regexp_extract(file_path, r".*(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
     undated = F.raise_error(F.concat(F.lit("No report day in the path "), file_path))
     reports = read_csv_by_position(spark, path, _INJURY_COLUMNS)
-    return reports.withColumn("report_date", F.coalesce(day, undated))
+    return reports.select(*_INJURY_COLUMNS, F.coalesce(day, undated).alias("report_date"))
 
 
 def read_feed_json(spark: SparkSession, path: str) -> DataFrame:

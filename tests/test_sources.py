@@ -42,6 +42,28 @@ def test_injury_reports_are_read_by_position_and_dated_by_file_name(spark, tmp_p
     assert tuple(reports.first()) == ("P. One", "T1", "Out", "a,\nb", date(2024, 3, 15))
 
 
+def test_injury_reports_of_different_widths_are_stacked(spark, tmp_path):
+    folder = tmp_path / "injury_reports.csv"
+    folder.mkdir()
+    # Made-up players.
+    (folder / "2024-03-15.csv").write_text('Who,Club,State,Note,Since\nP. One,T1,Out,"a,\nb",May\n')
+    (folder / "2024-03-16.csv").write_text("Team,Player,,\nP. Two,T2,Probable,\nP. Two,T2,Out,x\n")
+    (folder / "2024-03-17.csv").write_text("Player,Team,Status,Injury,Position,Return\n")
+    (folder / "2024-03-18.csv").touch()
+    assert sorted(map(tuple, Tables(spark, str(tmp_path)).read("injury_reports").collect())) == [
+        ("P. One", "T1", "Out", "a,\nb", date(2024, 3, 15)),
+        ("P. Two", "T2", "Out", "x", date(2024, 3, 16)),
+        ("P. Two", "T2", "Probable", None, date(2024, 3, 16)),
+    ]
+
+    (folder / "2024-03-19.csv").write_text("Who,Club,State,Note\nP. Three,T3\n")
+    with pytest.raises(Exception, match="2024-03-19.csv has a MALFORMED record"):
+        Tables(spark, str(tmp_path)).read("injury_reports").collect()
+    (folder / "2024-03-20.csv").write_text("Who,Club\n")
+    with pytest.raises(ValueError, match="2024-03-20.csv has 2 columns, too few"):
+        Tables(spark, str(tmp_path)).read("injury_reports")
+
+
 def test_an_absent_table_may_be_empty_but_a_malformed_one_is_an_error(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     assert tables.read_or_empty("injury_reports").isEmpty()
