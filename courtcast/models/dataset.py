@@ -1,6 +1,6 @@
 """The rows and features that the models learn from."""
 
-import logging
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -13,8 +13,6 @@ from courtcast.history.games import GAME_KEY
 from courtcast.market.historical import priced
 from courtcast.sources.scratch import checkpoint_folder
 
-logger = logging.getLogger(__name__)
-
 FEATURES = (*HISTORY_FEATURES, "market_prob")
 LABEL = "home_win"
 
@@ -22,11 +20,12 @@ LABEL = "home_win"
 ROW_KEY = (*GAME_KEY, "odds_id")
 ROW_IDS = (*ROW_KEY, "game_id")
 
-# MLlib draws its samples per partition, so this setting is as much a part of a tree model as the
-# seed is. It never follows the cores or the rows: equal settings give equal models on any cluster.
+# Trees draw their samples per partition, so the layout is as much a part of a model as the seed is.
+# It follows this setting and the rows, never the cores: equal inputs give equal models anywhere.
 MODEL_PARTITIONS_SETTING = "spark.courtcast.modelPartitions"
 _DEFAULT_MODEL_PARTITIONS = 4
-_ADVISED_PARTITION_ROWS = 1_000_000
+# A task that grows trees holds one partition.
+_PARTITION_ROWS = 125_000
 
 
 def require_features(rows: DataFrame, features: Sequence[str] = FEATURES) -> None:
@@ -63,16 +62,15 @@ def learnable_count(rows: DataFrame) -> int:
 
 
 def lay_out(train: DataFrame, n_rows: int = 0) -> DataFrame:
-    """Checkpoint the features and labels for iterative fits, in the set number of partitions.
+    """Checkpoint the features and labels for iterative fits, in partitions of bounded size.
 
     Rows are placed and sorted by their key, so seeded sampling draws the same ones on every run and
-    after the loss of an executor. ``n_rows`` only decides whether to warn of large partitions.
+    after the loss of an executor. There are as many partitions as are set, or more if ``n_rows``
+    calls for them.
     """
     spark = train.sparkSession
-    partitions = int(spark.conf.get(MODEL_PARTITIONS_SETTING, str(_DEFAULT_MODEL_PARTITIONS)))
-    if n_rows > partitions * _ADVISED_PARTITION_ROWS:
-        advice = "Trees are grown on %d rows in only %d partitions; raise %s"
-        logger.warning(advice, n_rows, partitions, MODEL_PARTITIONS_SETTING)
+    fewest = int(spark.conf.get(MODEL_PARTITIONS_SETTING, str(_DEFAULT_MODEL_PARTITIONS)))
+    partitions = max(fewest, math.ceil(n_rows / _PARTITION_ROWS))
     placed = train.repartition(partitions, *ROW_KEY).sortWithinPartitions(*ROW_KEY)
     checkpoint_folder(spark)
     return placed.select(*FEATURES, LABEL).checkpoint()

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from courtcast.models import classifiers, histograms
-from courtcast.models.dataset import FEATURES, ROW_KEY
+from courtcast.models.dataset import FEATURES, LABEL, ROW_KEY, lay_out
 from courtcast.models.settings import Boosting, Forest
 from tests.support import log_loss
 
@@ -66,3 +66,8 @@ def test_a_forest_splits_only_where_that_makes_a_node_purer():
     level, leaves = histograms.purest_splits(counts, [7, 11])
     assert level == [(11, 4), (7, histograms.BINS - 1), (7, histograms.BINS - 1)]
     assert leaves[:3] == [0.25, 0.75, 1]
+
+
+def test_more_rows_get_more_partitions(spark):
+    rows = spark.range(50).selectExpr(*(f"id AS {name}" for name in (*ROW_KEY, *FEATURES, LABEL)))
+    assert [lay_out(rows, n).rdd.getNumPartitions() for n in (50, 2_000_000)] == [4, 16]
