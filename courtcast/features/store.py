@@ -1,12 +1,14 @@
 """A stored feature table that follows new and late logs without being rebuilt."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtcast.features.form import MODEL_MEASURES, form_inputs, measure_column, measure_side
 from courtcast.features.table import FEATURE_COLUMNS, RATED_GAME_COLUMNS, filled_features
 from courtcast.history.games import GAME_KEY, SIDES, load_games
-from courtcast.operators.joins import join_summary
+from courtcast.operators.joins import join_summary, sieve
 from courtcast.operators.timeline import Timeline
 from courtcast.sources import schemas
 from courtcast.sources.keyed import KeyedTable
@@ -51,10 +53,8 @@ class FeatureStore:
 
         games = stored.unionByName(new_games, allowMissingColumns=True)
         home, away = (self._measure_again(games, new_games, side) for side in SIDES)
-        # Stored, so that Spark knows its size and need not shuffle the whole table to join it.
         fresh = materialize(home.join(away, list(GAME_KEY), "full"))
-        touched = games.join(fresh, list(GAME_KEY))
-        moved = touched.where(_has_moved("home") | _has_moved("away"))
+        moved = sieve(games, fresh, GAME_KEY).join(fresh, list(GAME_KEY))
         moved = moved.withColumns({**_current_measures("home"), **_current_measures("away")})
         features = filled_features()
         change = {"change_kind": _change_kind(features), "revision": F.lit(revision)}
@@ -73,10 +73,13 @@ class FeatureStore:
         return stored.select(*FEATURE_COLUMNS, kind.alias("change_kind"))
 
     def _measure_again(self, games: DataFrame, new_games: DataFrame, side: str) -> DataFrame:
-        """One side's measures, as a struct, for the teams with a new game in that role."""
-        inputs = _sharing(games.select(*self._input_columns), new_games, f"team_id_{side}")
-        form = measure_side(Timeline.of(materialize(inputs)), side, MODEL_MEASURES).rows
-        return form.select(*GAME_KEY, F.struct(*_measures(side)).alias(f"fresh_{side}"))
+        """One side's measures, as a struct, of the games where the new ones have moved them."""
+        of_teams = sieve(games, new_games, [f"team_id_{side}"])
+        inputs = of_teams.select(*self._input_columns, F.struct(*_measures(side)).alias("stored"))
+        form = measure_side(Timeline.of(inputs), side, MODEL_MEASURES).rows
+        # A new game has no stored measures, so it always differs.
+        fresh = F.struct(*_measures(side))
+        return form.where(fresh != F.col("stored")).select(*GAME_KEY, fresh.alias(f"fresh_{side}"))
 
 
 def _inputs(history: DataFrame) -> DataFrame:
@@ -85,7 +88,8 @@ def _inputs(history: DataFrame) -> DataFrame:
 
 def _sharing(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``others``."""
-    return join_summary(rows, others.select(key).distinct(), [key], "left_semi")
+    keys = others.select(key).distinct()
+    return join_summary(sieve(rows, others, [key]), keys, [key], "left_semi")
 
 
 def _built(timeline: Timeline) -> DataFrame:
@@ -99,11 +103,6 @@ def _measures(side: str) -> list[str]:
     return [measure_column(name, side) for name in MODEL_MEASURES]
 
 
-def _has_moved(side: str) -> Column:
-    """Whether a side's fresh measures differ from the stored ones, as a new game's always do."""
-    return F.col(f"fresh_{side}") != F.struct(*_measures(side))
-
-
 def _current_measures(side: str) -> dict[str, Column]:
     """A side's fresh measures where it has them, else the stored ones."""
     fresh, names = F.col(f"fresh_{side}"), _measures(side)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_BITMAP_WORDS = 1 << 20
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "left"
@@ -18,6 +20,23 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(on), how)
 
 
+def sieve(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """All rows whose key is in ``others`` and all of a few more keys; ``left_anti`` gives the rest.
+
+    The keys are hashed into a broadcast bitmap of bounded size, so ``rows`` are not shuffled. An
+    exact join then has to move only those that are left.
+    """
+    others = others.select(*(F.col(key).cast(rows.schema[key].dataType) for key in on))
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, 64).cast("int"))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def state_before(requests: DataFrame, states: DataFrame, key: str, day: str) -> DataFrame:
     """For each distinct key and day of ``requests``, that key's latest state of an earlier day.
 

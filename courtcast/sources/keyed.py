@@ -20,6 +20,8 @@ _DEFAULT_BUCKETS = 8
 _BUCKETS_MARK = "_buckets-"
 _MAX_RUNS = 8
 _MAX_BROADCAST_KEYS = 1_000_000
+# Up to this many buckets, a file for each from every task costs less than a shuffle.
+_MAX_FILES_PER_TASK = 16
 
 
 class KeyedTable:
@@ -83,7 +85,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, whose keys must not repeat, the whole table."""
-        self._publish(rows.repartition(*self._keys), first=1)
+        self._publish(self._gathered(rows), first=1)
 
     def compact(self) -> None:
         """Merge all runs into one, after which a read is a plain scan."""
@@ -125,6 +127,10 @@ class KeyedTable:
         rows = rows.select(*self._schema.names, "_run")
         return last_per_key(rows, self._keys, [*self._newest_by, "_run"])
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows, shuffled by key only if each task would otherwise write many small files."""
+        return rows if self._n_buckets() <= _MAX_FILES_PER_TASK else rows.repartition(*self._keys)
+
     def _scan(self, runs: Sequence[Run], wanted: Collection[str] | None = None) -> DataFrame:
         """The rows of some runs, or of their ``wanted`` buckets, each with its ``_run``."""
         rows = None
@@ -139,8 +145,8 @@ class KeyedTable:
             return empty_table(self._spark, self._schema).withColumn("_run", F.lit(0))
         return rows
 
-    def _bucket(self, record: bool = False) -> Column:
-        """A row's bucket. With ``record``, a table that has not noted their number does so now."""
+    def _n_buckets(self, record: bool = False) -> int:
+        """The number of buckets. With ``record``, a table that has not noted it does so now."""
         marks = [n for n in files.names_in(self._spark, self._path) if n.startswith(_BUCKETS_MARK)]
         if marks:
             n_buckets = int(marks[0].removeprefix(_BUCKETS_MARK))
@@ -150,10 +156,14 @@ class KeyedTable:
             n_buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
         if record and not marks:
             files.touch(self._spark, f"{self._path}/{_BUCKETS_MARK}{n_buckets}")
+        return n_buckets
+
+    def _bucket(self, record: bool = False) -> Column:
         # Spark's own shuffle hash, so that a task that has reduced by key writes few buckets.
         typed_keys = (F.col(key).cast(self._schema[key].dataType) for key in self._keys)
-        return F.pmod(F.hash(*typed_keys), n_buckets).alias("bucket")
+        return F.pmod(F.hash(*typed_keys), self._n_buckets(record)).alias("bucket")
 
     def _publish(self, rows: DataFrame, label: str = "", first: int | None = None) -> None:
         bucketed = rows.select(*self._schema.names, self._bucket(record=True))
-        self._folder.publish(draft_writer(bucketed).partitionBy("bucket").parquet, label, first)
+        writer = draft_writer(bucketed).option("compression", "zstd").partitionBy("bucket")
+        self._folder.publish(writer.parquet, label, first)

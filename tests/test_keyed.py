@@ -112,3 +112,12 @@ def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, tmp_path):
     assert len(list(tmp_path.glob("*/bucket=*"))) == 40
     found = table.read(matching=spark.range(17, 18))
     assert found.collect() == [(17, "3")] and len(found.inputFiles()) == 2
+
+
+def test_replacing_a_table_of_few_buckets_shuffles_nothing(spark, tmp_path, monkeypatch):
+    written, writer = [], keyed.draft_writer
+    monkeypatch.setattr(keyed, "draft_writer", lambda rows: written.append(rows) or writer(rows))
+    table = KeyedTable(spark, str(tmp_path), PEOPLE, ["id"])
+    table.replace(spark.range(100).selectExpr("int(id) AS id", "'any' AS name"))
+    assert "Exchange" not in executed_plan(*written)
+    assert values(table.read(), "id", by="id") == list(range(100))
