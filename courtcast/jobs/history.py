@@ -50,7 +50,11 @@ class StoredGames:
 
 
 def collect_history(
-    tables: Tables, history_path: str, seasons: Sequence[str] = SEASONS, season_lag: int = 0
+    tables: Tables,
+    history_path: str,
+    seasons: Sequence[str] = SEASONS,
+    season_lag: int = 0,
+    gzip: bool = True,
 ) -> Collected:
     """Replace the CSV history with the rated regular-season logs of ``seasons``.
 
@@ -60,7 +64,7 @@ def collect_history(
     ratings = tables.read_or_empty("season_ratings")
     history, written = attach_ratings(spread(logs, "log_id"), ratings, season_lag), Observation()
     per_season = (F.count_if(F.col("season") == season).alias(season) for season in seasons)
-    overwrite_csv(history.observe(written, *per_season), history_path)
+    overwrite_csv(history.observe(written, *per_season), history_path, gzip)
 
     logged = {season: count for season, count in written.get.items() if count}
     rated = rows_per_season(ratings, seasons)

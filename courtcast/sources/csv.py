@@ -30,9 +30,10 @@ _WRITING = {
     "header": True,
     "lineSep": "\n",
     "timestampFormat": MICROSECOND_FORMAT,
-    # A file with quoted line breaks cannot be split, so each must be small enough for one task.
+    # A gzipped file, or one with quoted line breaks, cannot be split and must suit one task.
     "maxRecordsPerFile": 1_000_000,
 }
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 # A blank field is null anyway; with this marker in its place, a quoted "" stays empty text.
 _PARSING = {**_DIALECT, "nullValue": "\0null\0"}
 _READING = {**_PARSING, "header": True, "mode": "FAILFAST"}
@@ -53,7 +54,7 @@ _ORIGIN = {"_file": "_metadata.file_path", "_block": "_metadata.file_block_start
 _MAX_BROADCAST_FILES = 500_000
 
 
-def overwrite_csv(rows: DataFrame, path: str) -> None:
+def overwrite_csv(rows: DataFrame, path: str, gzip: bool = False) -> None:
     """Replace the table at ``path``. Readers see the old rows until all new ones are written."""
     spark, seen, header = rows.sparkSession, Observation(), io.StringIO()
     csv.writer(header, lineterminator="", quoting=csv.QUOTE_ALL).writerow(rows.columns)
@@ -62,7 +63,7 @@ def overwrite_csv(rows: DataFrame, path: str) -> None:
     observed = rows.observe(seen, F.expr(f"count_if({' OR '.join(breaks) or 'false'}) AS broken"))
 
     def write(draft: str) -> None:
-        draft_writer(observed).options(**_WRITING).csv(draft)
+        draft_writer(observed).options(**_WRITING, **(_GZIP if gzip else {})).csv(draft)
         # Read line by line, a lone column of white space would pass for a blank line.
         multiline = seen.get.get("broken") != 0 or len(rows.columns) == 1
         manifest = _Manifest(header.getvalue(), multiline, files.size(spark, draft))

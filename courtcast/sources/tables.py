@@ -147,12 +147,12 @@ def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a scan out by a unique key if it has fewer parts than the cluster has cores.
+    """Share a scan out by a unique key if it would leave at least half of the cores idle.
 
     This pays before costly work per row, such as writing text. A large table is left as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 from datetime import date
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +157,9 @@ def test_a_restart_finishes_only_the_remaining_deliveries(spark, deliveries, tmp
     assert values(current_history(spark, str(tmp_path)).read(), "log_id") == [9]
     assert values(upsert_history(deliveries, str(tmp_path)), "log_id") == [1, 3]
     assert attempted == ["2020", "2021", "2021", "2022"]
+
+
+def test_the_history_is_gzipped_csv_that_other_tools_read(spark, odd_dir, tmp_path):
+    report = collect_history(Tables(spark, odd_dir), str(tmp_path / "history"))
+    rows = pd.concat(map(pd.read_csv, tmp_path.glob("history/*.csv.gz")))
+    assert rows.log_id.nunique() == len(rows) == report.rows
