@@ -1,13 +1,15 @@
 """Sparse symmetric positive definite linear systems whose equations are a table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.sources.scratch import WorkingTables
 
 _MAX_ITERATIONS = 1000
+_BLOCK_ENTRIES = 8192
 
 
 def conjugate_gradients(unknowns: DataFrame, entries: DataFrame, tolerance: float) -> DataFrame:
@@ -20,7 +22,8 @@ def conjugate_gradients(unknowns: DataFrame, entries: DataFrame, tolerance: floa
         unknowns: ``system``, of which there may be only a few, a unique integer ``unknown``, and
             its equation's ``diagonal`` and ``right_side``.
         entries: the stored rest of the matrix: in the equation of ``unknown``, the factor ``value``
-            of the unknown ``other``. Entries at the same place add up.
+            of the unknown ``other``. Entries at the same place add up. The more of its unknowns
+            the entries of one ``neighbourhood`` share, the less an iteration shuffles.
     """
     state = unknowns.select(
         "system",
@@ -31,9 +34,9 @@ def conjugate_gradients(unknowns: DataFrame, entries: DataFrame, tolerance: floa
     )
     residual, scaled, image = F.col("residual"), F.col("scaled"), F.col("scaled_image")
     last_progress, steps, stored = {}, {}, state
-    with WorkingTables(unknowns.sparkSession) as work:
+    with WorkingTables(unknowns.sparkSession) as work, _in_blocks(entries, work) as matrix:
         for _ in range(_MAX_ITERATIONS):
-            superseded, stored = stored, work.store(_with_scaled_image(state, entries))
+            superseded, stored = stored, work.store(_with_scaled_image(state, *matrix))
             work.release(superseded)
             sums = stored.groupBy("system").agg(
                 F.sum(residual * residual), F.sum(residual * scaled), F.sum(image * scaled)
@@ -52,11 +55,40 @@ def conjugate_gradients(unknowns: DataFrame, entries: DataFrame, tolerance: floa
     raise ArithmeticError(f"No convergence within {_MAX_ITERATIONS} iterations")
 
 
-def _with_scaled_image(state: DataFrame, entries: DataFrame) -> DataFrame:
+@contextmanager
+def _in_blocks(entries: DataFrame, work: WorkingTables) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The entries in blocks of bounded size, and the ``slot`` of each ``other`` that a block reads.
+
+    Both are cached by their join keys, so that an iteration moves only vectors.
+    """
+    block = F.floor(F.monotonically_increasing_id() / _BLOCK_ENTRIES).alias("block")
+    ordered = entries.orderBy("neighbourhood", "unknown", "other")
+    cut = work.store(ordered.select("unknown", "other", "value", block))
+    slot = F.dense_rank().over(Window.partitionBy("block").orderBy("other")) - 1
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    partitions = max(cut.rdd.getNumPartitions(), min(cores, cut.count() // _BLOCK_ENTRIES), 1)
+    blocks = cut.repartition(partitions, "block").withColumn("slot", slot).persist()
+    slots = blocks.select("block", "slot", "other").distinct()
+    slots = slots.repartition(partitions, "other").persist()
+    try:
+        # Spark plans with a cached table's partitioning only once the table is filled.
+        slots.count()
+        yield blocks, slots
+    finally:
+        slots.unpersist()
+        blocks.unpersist()
+
+
+def _with_scaled_image(state: DataFrame, blocks: DataFrame, slots: DataFrame) -> DataFrame:
     """Add the residual ``scaled`` by the diagonal, and the product of the matrix with it."""
     state = state.withColumn("scaled", F.col("residual") / F.col("diagonal"))
-    terms = entries.join(state.select(F.col("unknown").alias("other"), "scaled"), "other")
-    rest = terms.groupBy("unknown").agg(F.sum(F.col("value") * F.col("scaled")).alias("rest"))
+    # Hinted, since a broadcast would take the whole vector through the driver in each iteration.
+    vector = state.select(F.col("unknown").alias("other"), "scaled").hint("shuffle_hash")
+    in_slots = F.sort_array(F.collect_list(F.struct("slot", "scaled")))["scaled"]
+    pieces = slots.join(vector, "other").groupBy("block").agg(in_slots.alias("piece"))
+    terms = blocks.join(pieces.hint("shuffle_hash"), "block")
+    product = F.sum(F.col("value") * F.col("piece")[F.col("slot")])
+    rest = terms.groupBy("unknown").agg(product.alias("rest")).hint("shuffle_hash")
     image = F.col("residual") + F.coalesce("rest", F.lit(0.0))
     return state.join(rest, "unknown", "left").withColumn("scaled_image", image).drop("rest")
 

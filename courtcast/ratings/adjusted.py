@@ -31,6 +31,7 @@ def opponent_adjusted_ratings(
                 F.sum(1 - 2 * F.col("side_no")).alias("home_surplus"),
                 F.sum("margin").alias("margin"),
                 F.sum("margin_home").alias("home_margin"),
+                F.xxhash64("season", F.min("league_id")).alias("neighbourhood"),
             )
         )
         # The row of a whole season stands for its home edge.
@@ -66,8 +67,9 @@ def _couplings(meetings: DataFrame, unknowns: DataFrame) -> DataFrame:
     met = (
         meetings.join(numbered, ["season", "team_id"])
         .join(numbered.toDF("season", "opponent_id", "other"), ["season", "opponent_id"])
-        .select("unknown", "other", (-F.col("games")).alias("value"))
+        .select("unknown", "other", (-F.col("games")).alias("value"), "neighbourhood")
     )
     edges = unknowns.where("is_edge").select("season", F.col("unknown").alias("other"))
     hosted = teams.join(edges, "season").select("unknown", "other", "home_surplus")
-    return met.union(hosted).union(hosted.select("other", "unknown", "home_surplus"))
+    both_ways = hosted.union(hosted.select("other", "unknown", "home_surplus"))
+    return met.union(both_ways.withColumn("neighbourhood", F.lit(None)))

@@ -5,11 +5,12 @@ import pyarrow as pa
 import pytest
 
 from courtcast.history.games import FIXTURE, GAME_ORDER
+from courtcast.operators import linear_system
 from courtcast.operators.slices import MIN_SLICE_ROWS_SETTING
 from courtcast.plans import ratings as queries
 from courtcast.ratings.adjusted import opponent_adjusted_ratings
 from courtcast.ratings.elo import EloRules, elo_ratings
-from tests.support import assert_same_rows, games_of, run_sql, settings, values
+from tests.support import assert_same_rows, executed_plan, games_of, run_sql, settings, values
 
 
 def elo_by_brute_force(data_dir):
@@ -70,3 +71,18 @@ def test_adjusted_ratings_on_sample_tables(spark, sample_dir):
 def test_no_games_give_no_ratings(spark):
     assert elo_ratings(games_of(spark)).isEmpty()
     assert opponent_adjusted_ratings(games_of(spark)).isEmpty()
+
+
+def test_the_solver_broadcasts_no_vector_and_adds_up_across_blocks(spark, monkeypatch):
+    plans, multiply = [], linear_system._with_scaled_image
+
+    def noting_multiply(*tables):
+        plans.append(executed_plan(multiply(*tables)))
+        return multiply(*tables)
+
+    monkeypatch.setattr(linear_system, "_with_scaled_image", noting_multiply)
+    monkeypatch.setattr(linear_system, "_BLOCK_ENTRIES", 2)
+    games = games_of(spark, (1, "2021-01-01", 1, 2, 110, 90), (2, "2021-01-02", 2, 1, 90, 95))
+    ratings = values(opponent_adjusted_ratings(games), "rating", "home_edge", by="team_id")
+    np.testing.assert_allclose(ratings, [(5, 7.5), (-5, 7.5)], atol=1e-9)
+    assert plans and "BroadcastExchange" not in "".join(plans)
