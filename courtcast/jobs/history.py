@@ -81,9 +81,11 @@ def collect_history(
     return report
 
 
-def export_dataset(spark: SparkSession, history_path: str, dataset_path: str) -> None:
+def export_dataset(
+    spark: SparkSession, history_path: str, dataset_path: str, gzip: bool = True
+) -> None:
     """Replace the CSV dataset with both sides of each game of the stored history."""
-    overwrite_csv(wide_games(read_history(spark, history_path)), dataset_path)
+    overwrite_csv(wide_games(read_history(spark, history_path)), dataset_path, gzip)
 
 
 def load_stored_games(

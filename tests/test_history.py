@@ -10,6 +10,7 @@ from courtcast.history.logs import read_history
 from courtcast.jobs.history import (
     collect_history,
     current_history,
+    export_dataset,
     load_stored_games,
     upsert_history,
 )
@@ -163,3 +164,12 @@ def test_the_history_is_gzipped_csv_that_other_tools_read(spark, odd_dir, tmp_pa
     report = collect_history(Tables(spark, odd_dir), str(tmp_path / "history"))
     rows = pd.concat(map(pd.read_csv, tmp_path.glob("history/*.csv.gz")))
     assert rows.log_id.nunique() == len(rows) == report.rows
+
+
+def test_the_dataset_is_gzipped_even_from_a_plain_history(spark, odd_dir, tmp_path):
+    history = str(tmp_path / "history")
+    collect_history(Tables(spark, odd_dir), history, gzip=False)
+    export_dataset(spark, history, str(tmp_path / "dataset"))
+    rows = pd.concat(map(pd.read_csv, tmp_path.glob("dataset/*.csv.gz")))
+    assert any(tmp_path.glob("history/*.csv"))
+    assert len(rows) == wide_games(read_history(spark, history)).count()
