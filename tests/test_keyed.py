@@ -121,3 +121,13 @@ def test_replacing_a_table_of_few_buckets_shuffles_nothing(spark, tmp_path, monk
     table.replace(spark.range(100).selectExpr("int(id) AS id", "'any' AS name"))
     assert "Exchange" not in executed_plan(*written)
     assert values(table.read(), "id", by="id") == list(range(100))
+
+
+def test_a_read_of_equal_runs_moves_only_the_rows_with_rivals(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, str(tmp_path), PEOPLE, ["id"])
+    for first in (0, 990, 1980):
+        table.upsert(spark.range(first, first + 1000).selectExpr("int(id) id", f"'{first}' name"))
+    moved, last = [], keyed.last_per_key
+    monkeypatch.setattr(keyed, "last_per_key", lambda *args: moved.append(args[0]) or last(*args))
+    assert values(table.read(), "name", by="id") == ["0"] * 990 + ["990"] * 990 + ["1980"] * 1000
+    assert 40 <= sum(rows.count() for rows in moved) < 50
