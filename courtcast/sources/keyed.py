@@ -66,12 +66,14 @@ class KeyedTable:
         rows = self._scan(runs, {f"bucket={bucket}" for bucket in sizes})
         return self._reduced(rows.join(keys, self._keys, "left_semi")).drop("_run")
 
-    def upsert(self, rows: DataFrame, delivery: str = "") -> None:
+    def upsert(self, rows: DataFrame, delivery: str = "", unique: bool = False) -> None:
         """Insert new keys and update known ones. ``delivery`` names the rows for ``has_delivery``.
 
-        Without ``newest_by``, delivered rows that share a key must be equal.
+        Without ``newest_by``, delivered rows that share a key must be equal. A caller that knows
+        their keys to be ``unique`` spares the shuffle that reduces them.
         """
-        self._publish(self._reduced(rows.withColumn("_run", F.lit(0))), delivery)
+        rows = self._gathered(rows) if unique else self._reduced(rows.withColumn("_run", F.lit(0)))
+        self._publish(rows, delivery)
         runs = self._folder.live()
         if len(runs) > _MAX_RUNS:
             sizes = [self._bytes(run) for run in runs]

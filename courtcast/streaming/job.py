@@ -63,15 +63,19 @@ def append_to(rows: DataFrame, path: str) -> StreamJob:
 
 
 def upsert_into(
-    rows: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame,
+    table: KeyedTable,
+    changes: Callable[[DataFrame], DataFrame] | None = None,
+    unique: bool = False,
 ) -> StreamJob:
     """Upsert each batch of a stream, or the ``changes`` that follow from it, into ``table``.
 
-    After a stop Spark repeats the last batch, so applying a batch twice must do no harm.
+    After a stop Spark repeats the last batch, so applying a batch twice must do no harm. ``unique``
+    says that no key repeats within what is upserted at once.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(changes(batch) if changes else batch)
+        table.upsert(changes(batch) if changes else batch, unique=unique)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(merge)
     return StreamJob(rows.sparkSession, writer, table.read)

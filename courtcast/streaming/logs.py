@@ -26,12 +26,18 @@ def ingest_history(logs: DataFrame, ratings: DataFrame, path: str) -> StreamJob:
 
     An unchanged redelivery adds no row, while a corrected row stands beside the original. The job
     has no state: copies are reduced before they are shuffled, and ratings are joined batch by
-    batch, where Spark splits a hot team by itself.
+    batch, where Spark splits a hot team by itself. Digests do not compress, so they are added last.
     """
     content = select_logs(logs).drop("log_id", "fetched_at")
-    content = content.withColumn("digest", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)))
-    table = KeyedTable(logs.sparkSession, path, attach_ratings(content, ratings).schema, ["digest"])
-    job = upsert_into(content, table, lambda batch: attach_ratings(batch, ratings))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*content.columns)), 256))
+    # Rebalanced for the reason that `join_summary` gives.
+    rated_once = ratings.dropDuplicates(["team_id", "season"]).hint("rebalance")
+
+    def keyed(batch: DataFrame) -> DataFrame:
+        return attach_ratings(batch.distinct(), rated_once).withColumn("digest", digest)
+
+    table = KeyedTable(logs.sparkSession, path, keyed(content).schema, ["digest"])
+    job = upsert_into(content, table, keyed, unique=True)
     return replace(job, read=lambda: table.read().drop("digest"))
 
 

@@ -1,5 +1,6 @@
 """Each job gets its rows in several batches, is restarted, and has to repeat a finished batch."""
 
+import re
 from functools import partial
 
 import pytest
@@ -8,10 +9,11 @@ from courtcast.jobs.prediction import add_history, named_slate
 from courtcast.models.forecasters import rating_forecast
 from courtcast.plans.inputs import Inputs
 from courtcast.serving.snapshots import team_snapshots
+from courtcast.sources import keyed
 from courtcast.sources.tables import Tables
 from courtcast.streaming import injuries, logs, odds
 from tests.made_up import SLATE_DAY
-from tests.support import assert_same_rows, run_sql, write_parquet
+from tests.support import assert_same_rows, executed_plan, run_sql, write_parquet
 
 
 def history_job(static):
@@ -74,3 +76,18 @@ def test_a_job_keeps_state_in_rocksdb_and_leaves_the_session_unchanged(spark, od
     assert "RocksDB" in (tmp_path / "progress" / "offsets" / "0").read_text()
     assert spark.conf.getAll == before
     assert_same_rows(job.read(), run_sql(odd_dir, "stream_odds_windows"))
+
+
+def test_ingestion_shuffles_no_digests(spark, odd_dir, tmp_path, monkeypatch):
+    plans, writer, tables = [], keyed.draft_writer, Tables(spark, odd_dir)
+
+    def noting_writer(rows):
+        plans.append(executed_plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(keyed, "draft_writer", noting_writer)
+    arriving, ratings = tables.stream("team_game_logs"), tables.read("season_ratings")
+    job = logs.ingest_history(arriving, ratings.union(ratings), str(tmp_path))
+    stored = job.catch_up(str(tmp_path / "progress"))
+    assert_same_rows(stored, run_sql(odd_dir, "stream_history_ingest"))
+    assert plans and not re.search("Exchange.*digest", "".join(plans))
