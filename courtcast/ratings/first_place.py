@@ -70,13 +70,11 @@ def first_place_chances(
     def lead_of_pools(pools: Iterator[dict]) -> list[bytes]:
         return lead((np.frombuffer(pool["best"]), unpacked(pool["ties"])) for pool in pools)
 
-    def credit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = [
-                np.mean((final_share(team) == np.frombuffer(team["best"])) / unpacked(team["ties"]))
-                for team in batch.to_pylist()
-            ]
-            yield pa.record_batch({"team_id": batch["team_id"], "first_prob": chances})
+    def credit(pool: pa.Table, leaders: pa.Table) -> pa.Table:
+        (league,) = leaders.to_pylist()
+        best, ties = np.frombuffer(league["best"]), unpacked(league["ties"])
+        chances = [np.mean((final_share(team) == best) / ties) for team in pool.to_pylist()]
+        return pa.table({"team_id": pool["team_id"], "first_prob": chances})
 
     with WorkingTables(standings.sparkSession) as work:
         contenders = work.store(_contenders(standings))
@@ -87,8 +85,11 @@ def first_place_chances(
         teams = work.store(_fold(lots, _TEAM, add_lots, ["gained"]))
         pools = _fold(teams, ["league", "pool"], lead_of_teams, ["best", "ties"])
         leagues = _fold(pools, ["league"], lead_of_pools, ["best", "ties"])
-        rated = join_summary(teams, leagues, ["league"])
-        return work.keep(work.store(rated.mapInArrow(credit, "team_id bigint, first_prob double")))
+        # A league's vectors are large, so they go to each pool once rather than to each team.
+        leaders = join_summary(contenders.select("league", "pool").distinct(), leagues, ["league"])
+        paired = teams.groupBy("league", "pool").cogroup(leaders.groupBy("league", "pool"))
+        chances = paired.applyInArrow(credit, "team_id bigint, first_prob double")
+        return work.keep(work.store(chances))
 
 
 def _contenders(standings: DataFrame) -> DataFrame:

@@ -111,3 +111,20 @@ def test_the_command_weighs_ties_and_reports_the_games_it_skips(spark, tmp_path)
 
 def test_no_games_give_no_teams(spark, tmp_path):
     assert season_projection(spark, write_tables(tmp_path, **NO_ROWS)).collect() == []
+
+
+def test_a_leagues_vectors_go_to_each_pool_and_not_to_each_team(spark, monkeypatch):
+    copies, join = [], first_place.join_summary
+
+    def counting_join(rows, summary, on):
+        if "best" in summary.columns:
+            copies.append(rows.count())
+        return join(rows, summary, on)
+
+    monkeypatch.setattr(first_place, "join_summary", counting_join)
+    level = "1L AS league_id", "2L AS games", "1L AS wins", "0L AS games_left"
+    standings = spark.range(40).selectExpr("id AS team_id", *level)
+    games = "team_id bigint, game_id bigint, is_home boolean, home_prob double"
+    chances = first_place.first_place_chances(standings, spark.createDataFrame([], games))
+    assert values(chances, "first_prob", by="team_id") == pytest.approx([1 / 40] * 40)
+    assert copies == [1]
