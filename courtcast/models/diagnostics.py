@@ -28,12 +28,18 @@ def feature_ablation(train: DataFrame, test: DataFrame) -> DataFrame:
     subsets = [[feature for feature in FEATURES if feature != name] for name in dropped]
     models = fit_logistic_models(train, subsets)
 
-    variants = F.map_from_arrays(F.lit(dropped), F.array(*(m.weight_array() for m in models)))
-    chance = win_chance(models[0].scaled_inputs(), F.col("weights"))
-    scored = test.select("*", F.explode(variants).alias("dropped_feature", "weights")).withColumns(
-        {"model_prob": chance, "train_rows": F.lit(count)}
+    variants = F.posexplode(F.array(*(model.weight_array() for model in models)))
+    chance = win_chance({name: F.col(name) for name in FEATURES}, F.col("weights"))
+    scaled = test.withColumns(models[0].scaled_inputs())
+    scored = scaled.select("*", variants.alias("variant", "weights")).withColumn("chance", chance)
+    # Every forecast is shuffled and sorted, so it carries a number in place of the labels.
+    return forecast_metrics(scored, "chance", by=["variant"]).select(
+        F.lit(dropped)[F.col("variant")].alias("dropped_feature"),
+        F.lit(count).cast("bigint").alias("train_rows"),
+        F.col("games").alias("test_rows"),
+        "log_loss",
+        "roc_auc",
     )
-    return _quality(scored, "dropped_feature")
 
 
 def compare_feature_sets(datasets: Mapping[str, DataFrame]) -> DataFrame:

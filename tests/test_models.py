@@ -330,3 +330,15 @@ def test_feature_quantiles_are_values_of_nearly_the_right_rank(spark, odd_dir):
         lowest, highest = (own < value - 1e-9).sum() + 1, (own <= value + 1e-9).sum()
         assert count == len(own) and lowest <= highest
         assert lowest - 1 <= count * pct / 100 <= highest + 1
+
+
+def test_ablation_ranks_its_forecasts_under_a_narrow_key(train, held_out, monkeypatch):
+    keys, metrics = [], diagnostics.forecast_metrics
+
+    def noting_metrics(scored, prob, by):
+        keys.extend(kind for _, kind in scored.select(*by).dtypes)
+        return metrics(scored, prob, by=by)
+
+    monkeypatch.setattr(diagnostics, "forecast_metrics", noting_metrics)
+    assert diagnostics.feature_ablation(train, held_out).count() == 15
+    assert keys == ["int"]
