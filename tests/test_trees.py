@@ -71,3 +71,45 @@ def test_a_forest_splits_only_where_that_makes_a_node_purer():
 def test_more_rows_get_more_partitions(spark):
     rows = spark.range(50).selectExpr(*(f"id AS {name}" for name in (*ROW_KEY, *FEATURES, LABEL)))
     assert [lay_out(rows, n).rdd.getNumPartitions() for n in (50, 2_000_000)] == [4, 16]
+
+
+def random_block(random, n_rows=500):
+    """Made up for the test: binned rows of five features."""
+    return {
+        "bins": random.integers(histograms.BINS, size=(5, n_rows), dtype=np.uint8),
+        "labels": random.integers(2, size=n_rows, dtype=np.uint8),
+        "tickets": random.integers(2**32, size=n_rows, dtype=np.uint32),
+        "log_odds": np.zeros(n_rows),
+    }
+
+
+def random_growth(random, depth):
+    """Trees of every unfinished depth, the oldest first."""
+    splits = [(int(random.integers(5)), int(random.integers(8, 24))) for _ in range(2**depth)]
+    return [
+        {
+            "levels": [splits[2**level : 2 ** (level + 1)] for level in range(n_levels)],
+            "features": sorted(random.permutation(5)[:4].tolist()),
+            "deal": int(random.integers(2**32)) | 1,
+        }
+        for n_levels in reversed(range(depth))
+    ]
+
+
+@pytest.mark.parametrize("depth, sampling", [(1, 1.0), (4, 0.8), (13, 0.5)])
+def test_trees_that_share_a_sweep_each_get_their_own_exact_sums(depth, sampling):
+    random = np.random.default_rng(depth)
+    blocks, growing = [random_block(random) for _ in range(2)], random_growth(random, depth)
+    expected = []
+    for tree in growing:
+        sums = np.zeros((2 ** len(tree["levels"]), 4, histograms.BINS), complex)
+        for block in blocks:
+            nodes = histograms.nodes_of(block["bins"], tree["levels"])
+            for row, ticket in enumerate(block["tickets"].tolist()):
+                if ticket * tree["deal"] % 2**32 < sampling * 2**32:
+                    bins = block["bins"][tree["features"], row]
+                    sums[nodes[row], range(4), bins] += 0.5 - block["labels"][row] + 0.25j
+        expected.append(sums)
+    found = histograms.summed_derivatives(blocks, [], growing, sampling)
+    np.testing.assert_array_equal(found, np.concatenate(expected))
+    assert not histograms.summed_derivatives([], [], growing, sampling).any()
