@@ -1,9 +1,11 @@
 from functools import partial
 from threading import Barrier
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from courtcast.jobs import training
 from courtcast.models.concurrency import side_by_side
 from courtcast.models.passes import passes, shared_passes
 from courtcast.models.validation import Folds, out_of_fold
@@ -64,3 +66,23 @@ def test_all_folds_of_a_validation_share_their_passes(spark):
     rows = spark.range(4).selectExpr("id AS row_pos", "id AS test_fold")
     out_of_fold(Folds(rows, [1, 2, 3]), fit)
     assert last_job(spark) - marks[0] <= 7
+
+
+def test_the_models_and_the_validation_of_a_training_run_share_their_passes(spark, monkeypatch):
+    all_joined = Barrier(3)
+
+    def fit(*_):
+        with passes() as total:
+            all_joined.wait()
+            for _ in range(5):
+                total(spark.sparkContext.range(4, numSlices=2), lambda own: np.array([sum(own)]))
+        raise InterruptedError
+
+    for name in ("fit_boosted", "fit_and_save", "validate_ensemble"):
+        monkeypatch.setattr(training, name, fit)
+    for name in ("load_stored_games", "merge_landed_odds", "training_set"):
+        monkeypatch.setattr(training, name, Mock())
+    before = last_job(spark)
+    with pytest.raises(InterruptedError):
+        training.train(Mock(spark=spark), "history", "model", "reports")
+    assert last_job(spark) - before <= 7
