@@ -6,7 +6,7 @@ both roles, see ``team_form``.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -122,9 +122,17 @@ def role_form(
     where the past is too short for it. Each side takes one shuffle.
     """
     timeline = Timeline.of(materialize(form_inputs(games, measures, keep, options)))
-    for side in SIDES:
-        timeline = measure_side(timeline, side, measures, options)
-    return timeline.rows
+    ordinary, hot = timeline, None
+    if "rest_days" in measures and len(measures) > 1 and not options.away_rest_by_date:
+        ordinary, hot = timeline.split(["team_id_away"], GAME_ORDER)
+    if hot is None:
+        for side in SIDES:
+            ordinary = measure_side(ordinary, side, measures, options)
+        return ordinary.rows
+    # The visitor's rest has an order of its own, for which only the hot teams' games move again.
+    parts = [measure_side(part, "away", measures, options).rows for part in (ordinary, hot)]
+    visitors = replace(timeline, rows=DataFrame.unionByName(*parts))
+    return measure_side(visitors, "home", measures, options).rows
 
 
 def measure_side(

@@ -80,12 +80,14 @@ class Timeline:
         rows: the table with the measures added so far.
         source: the table as it was given. Cuts and subtotals are read from here, so that
             chained orderings do not compute each other's windows again.
-        size: the number of rows.
+        size: the number of rows; for a part, that of the whole table.
+        even_keys: key columns under which no key is hot, if that is known.
     """
 
     rows: DataFrame
     source: DataFrame
     size: int
+    even_keys: tuple[str, ...] | None = None
 
     @classmethod
     def of(cls, stored: DataFrame) -> Timeline:
@@ -103,7 +105,8 @@ class Timeline:
         counts = {name: item for name, item in measures.items() if isinstance(item, RunningCount)}
         lookbacks = {name: item for name, item in measures.items() if name not in counts}
         depth = max((item.depth for item in lookbacks.values()), default=0)
-        slices = find_slices(self.source, self.size, keys, order, overlap=depth)
+        is_even = tuple(keys) == self.even_keys
+        slices = None if is_even else find_slices(self.source, self.size, keys, order, depth)
 
         rows, source, groups = self.rows.withColumn(IS_COPY, F.lit(False)), self.source, keys
         if slices:
@@ -122,6 +125,21 @@ class Timeline:
             rows = _add_earlier_slices(rows, source, slices, counts)
         return replace(self, rows=rows.drop(SLICE, IS_COPY, _DAY))
 
+    def split(self, keys: Sequence[str], order: Sequence[str]) -> tuple[Timeline, Timeline | None]:
+        """The rows of the ordinary keys, and those of the hot ones if there are any.
+
+        Slices differ from one ordering to the next, so a table that has some is shuffled anew for
+        each. Apart from the hot keys, the others stay where their first shuffle put them.
+        """
+        slices = find_slices(self.source, self.size, keys, order)
+        if slices is None:
+            return replace(self, even_keys=tuple(keys)), None
+        ordinary, hot = (
+            replace(self, rows=self.rows.where(is_own), source=self.source.where(is_own))
+            for is_own in (~slices.is_hot, slices.is_hot)
+        )
+        return replace(ordinary, even_keys=tuple(keys)), hot
+
     def derive(self, columns: Mapping[str, Column], drop: Sequence[str] = ()) -> Timeline:
         """Combine measures into further columns, and ``drop`` those that only served for that."""
         return replace(self, rows=self.rows.withColumns(dict(columns)).drop(*drop))
