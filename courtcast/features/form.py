@@ -7,15 +7,17 @@ both roles, see ``team_form``.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtcast.features.box_score import effective_field_goals, logged
-from courtcast.history.games import GAME_COLUMNS, GAME_ORDER, SIDES, stat_column
-from courtcast.history.logs import RATINGS
+from courtcast.history.games import GAME_COLUMNS, GAME_ORDER, OWN_SEASON, SIDES, stat_column
+from courtcast.history.logs import RATINGS, attach_ratings
 from courtcast.operators.timeline import (
+    Lookup,
     Measure,
     RunningCount,
     Timeline,
@@ -90,6 +92,22 @@ def measured(measure: str, side: str) -> Column:
     return F.col(measure_column(measure, side))
 
 
+def unrated(measures: Sequence[str]) -> list[str]:
+    """Those of ``measures`` that need no ratings."""
+    return [name for name in measures if name not in TRAILING or TRAILING[name].stat not in RATINGS]
+
+
+def rating_lookup(
+    ratings: DataFrame, season_lag: int = 0, suffix: str = "", season_column: str = "season"
+) -> Lookup:
+    """``attach_ratings`` for a timeline whose key is the team."""
+
+    def join(rows: DataFrame, table: DataFrame, within: Sequence[str]) -> DataFrame:
+        return attach_ratings(rows, table, season_lag, suffix, season_column, within)
+
+    return Lookup(ratings.withColumn(f"team_id{suffix}", F.col("team_id")), join)
+
+
 def form_inputs(
     games: DataFrame,
     measures: Sequence[str],
@@ -115,30 +133,38 @@ def role_form(
     measures: Sequence[str] = MODEL_MEASURES,
     keep: Sequence[str] = GAME_COLUMNS,
     options: FormOptions = FormOptions(),
+    ratings: DataFrame | None = None,
 ) -> DataFrame:
     """The columns ``keep`` of ``games`` with ``home_<measure>`` and ``away_<measure>``.
 
     ``measures`` are ``rest_days``, ``games_last7`` or keys of ``TRAILING``. A measure is null
-    where the past is too short for it. Each side takes one shuffle.
+    where the past is too short for it. Each side takes one shuffle. Given ``ratings``, games
+    loaded with ``own_seasons`` are rated in it, which moves far less than rating them beforehand.
     """
-    timeline = Timeline.of(materialize(form_inputs(games, measures, keep, options)))
+    if ratings is None:
+        inputs = form_inputs(games, measures, keep, options)
+    else:
+        inputs = form_inputs(games, unrated(measures), [*keep, *OWN_SEASON.values()], options)
+    timeline = Timeline.of(materialize(inputs))
+    with_side = partial(measure_side, measures=measures, options=options, ratings=ratings)
     ordinary, hot = timeline, None
     if "rest_days" in measures and len(measures) > 1 and not options.away_rest_by_date:
         ordinary, hot = timeline.split(["team_id_away"], GAME_ORDER)
     if hot is None:
-        for side in SIDES:
-            ordinary = measure_side(ordinary, side, measures, options)
-        return ordinary.rows
+        return with_side(with_side(ordinary, "home"), "away").rows
     # The visitor's rest has an order of its own, for which only the hot teams' games move again.
-    parts = [measure_side(part, "away", measures, options).rows for part in (ordinary, hot)]
-    visitors = replace(timeline, rows=DataFrame.unionByName(*parts))
-    return measure_side(visitors, "home", measures, options).rows
+    visitors = with_side(ordinary, "away").rows.unionByName(with_side(hot, "away").rows)
+    return with_side(replace(timeline, rows=visitors), "home").rows
 
 
 def measure_side(
-    timeline: Timeline, side: str, measures: Sequence[str], options: FormOptions = FormOptions()
+    timeline: Timeline,
+    side: str,
+    measures: Sequence[str],
+    options: FormOptions = FormOptions(),
+    ratings: DataFrame | None = None,
 ) -> Timeline:
-    """Add one side's measures to a timeline over ``form_inputs``."""
+    """Add one side's measures to a timeline over ``form_inputs``, and its ``ratings`` if given."""
     team = [f"team_id_{side}"]
     rest = {f"{side}_rest_days": days_since_previous("game_date")}
     rest_in_game_order = side == "home" or options.away_rest_by_date
@@ -154,8 +180,11 @@ def measure_side(
         elif rest_in_game_order:
             in_game_order |= rest
 
-    if in_game_order:
-        timeline = timeline.measure(team, GAME_ORDER, in_game_order)
+    lookup = None
+    if ratings is not None:
+        lookup = rating_lookup(ratings, suffix=f"_{side}", season_column=OWN_SEASON[side])
+    if in_game_order or lookup:
+        timeline = timeline.measure(team, GAME_ORDER, in_game_order, lookup)
     if "games_last7" in measures:
         density = {f"{side}_games_last7": _schedule_density(options)}
         timeline = timeline.derive(density, drop=list(_schedule_counts(options)))

@@ -1,46 +1,96 @@
 """The history features from only what was known on the morning of each game."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtcast.features.differences import HISTORY_FEATURES
-from courtcast.features.form import MODEL_MEANS, MODEL_MEASURES, WEEK, form_inputs, measure_column
-from courtcast.features.table import RATED_GAME_COLUMNS, filled_features
+from courtcast.features.form import (
+    MODEL_MEANS,
+    MODEL_MEASURES,
+    WEEK,
+    form_inputs,
+    measure_column,
+    rating_lookup,
+    unrated,
+)
+from courtcast.features.table import filled_features
 from courtcast.features.team_form import own_means
-from courtcast.history.games import APPEARANCE_ORDER, GAME_COLUMNS, SIDES, appearances
-from courtcast.history.logs import attach_ratings
+from courtcast.history.games import APPEARANCE_ORDER, GAME_COLUMNS, MEETING, appearances
+from courtcast.history.logs import RATINGS
 from courtcast.operators.timeline import RunningCount, Timeline, days_since_previous
 from courtcast.sources.scratch import materialize
 
+_KNOWN = (*RATINGS, *MODEL_MEASURES)
+
 
 def point_in_time_features(games: DataFrame, ratings: DataFrame) -> DataFrame:
     """The columns of ``game_features``, free of anything learned on or after a game's day.
 
     ``games`` come without ratings and get the previous season's. Form, rest and workload cover the
-    team's own games of earlier days, at home and away.
+    team's own games of earlier days, at home and away. Unless its team is hot, a side is shuffled
+    twice: to its team for ratings and form, and back to its opponent.
     """
-    for side in SIDES:
-        games = attach_ratings(games, ratings, season_lag=1, suffix=f"_{side}")
-    games = materialize(form_inputs(games, MODEL_MEANS, RATED_GAME_COLUMNS))
-    mornings = _morning_form(games)
-    for side in SIDES:
-        of_side = mornings.select(
-            F.col("team_id").alias(f"team_id_{side}"),
-            "game_date",
-            *(F.col(name).alias(measure_column(name, side)) for name in MODEL_MEASURES),
-        )
-        games = games.join(of_side, [f"team_id_{side}", "game_date"], "left")
-    return games.withColumns(filled_features()).select(*GAME_COLUMNS, *HISTORY_FEATURES)
-
-
-def _morning_form(games: DataFrame) -> DataFrame:
-    """Per team and game day, the measures of its first game that day, whose past is all earlier."""
-    played = appearances(games, ["pts", "reb", "tov", "efg", "off_rating", "def_rating"])
+    games = materialize(form_inputs(games, unrated(MODEL_MEANS)))
+    played = appearances(games, ["pts", "reb", "tov", "efg"])
+    ordinary, hot = Timeline.of(played).split(["team_id"], APPEARANCE_ORDER)
+    sides = _ordinary_mornings(ordinary, ratings)
+    if hot is not None:
+        sides = sides.unionByName(_hot_mornings(hot, ratings))
+    return _paired(sides).withColumns(filled_features()).select(*GAME_COLUMNS, *HISTORY_FEATURES)
+
+
+def _ordinary_mornings(played: Timeline, ratings: DataFrame) -> DataFrame:
+    """Rated appearances with their ``morning``, which a day's first game hands on to the others."""
+    form = _first_games(played, ratings)
+    team = Window.partitionBy("team_id").orderBy(*APPEARANCE_ORDER)
+    so_far = team.rowsBetween(Window.unboundedPreceding, 0)
+    return form.withColumn("morning", F.last("morning", ignorenulls=True).over(so_far))
+
+
+def _hot_mornings(played: Timeline, ratings: DataFrame) -> DataFrame:
+    """The same by a join, because one day of a hot team may span several slices."""
+    form = materialize(_first_games(played, ratings))
+    mornings = form.select("team_id", "game_date", "morning").dropna()
+    return form.drop("morning").join(mornings, ["team_id", "game_date"], "left")
+
+
+def _first_games(played: Timeline, ratings: DataFrame) -> DataFrame:
+    """Rated appearances. A team's first of a day, whose past is all earlier, has a ``morning``."""
     measures = {
         **own_means(MODEL_MEANS),
         "rest_days": days_since_previous("game_date"),
-        "games_since_week_ago": RunningCount(days=WEEK + 1),
+        "games_last7": RunningCount(days=WEEK + 1),
     }
-    form = Timeline.of(played).measure(["team_id"], APPEARANCE_ORDER, measures).rows
-    first_of_day = form.where(~F.col("rest_days").eqNullSafe(0))
-    return first_of_day.withColumn("games_last7", F.col("games_since_week_ago") - 1)
+    lookup = rating_lookup(ratings, season_lag=1)
+    form = played.measure(["team_id"], APPEARANCE_ORDER, measures, lookup).rows
+    is_first = F.col("team_id").isNotNull() & ~F.col("rest_days").eqNullSafe(0)
+    return form.withColumn("games_last7", F.col("games_last7") - 1).select(
+        *(name for name in GAME_COLUMNS if name not in ("team_id_home", "team_id_away")),
+        *("side_no", "team_id", "opponent_id", *RATINGS),
+        F.when(is_first, F.struct(*MODEL_MEASURES)).alias("morning"),
+    )
+
+
+def _paired(sides: DataFrame) -> DataFrame:
+    """Each home appearance with both sides' ratings and measures.
+
+    The rows lie by ``MEETING``, as a join with the odds needs them.
+    """
+    at_home = F.col("side_no") == 0
+    team, opponent = F.col("team_id"), F.col("opponent_id")
+    shared = [*MEETING, "season"]
+    narrow = sides.select(
+        "game_date",
+        F.when(at_home, team).otherwise(opponent).alias("team_id_home"),
+        F.when(at_home, opponent).otherwise(team).alias("team_id_away"),
+        "season",
+        "side_no",
+        *(F.when(at_home, F.col(name)).alias(name) for name in GAME_COLUMNS if name not in shared),
+        *RATINGS,
+        "morning.*",
+    )
+    visitor_first = Window.partitionBy(*shared).orderBy(F.desc("side_no"))
+    so_far = visitor_first.rowsBetween(Window.unboundedPreceding, 0)
+    home = {measure_column(name, "home"): F.col(name) for name in _KNOWN}
+    away = {measure_column(name, "away"): F.first(name).over(so_far) for name in _KNOWN}
+    return narrow.repartition(*MEETING).withColumns({**home, **away}).where(at_home)

@@ -10,13 +10,19 @@ from courtcast.features.box_score import four_factors, rating_differences
 from courtcast.features.differences import HISTORY_FEATURES, differences, history_features
 from courtcast.features.form import MODEL_MEASURES, FormOptions, measure_column, measured, role_form
 from courtcast.functions.numbers import finite_or_zero
-from courtcast.history.games import FIXTURE, GAME_COLUMNS, SIDES, stat_column
+from courtcast.history.games import FIXTURE, GAME_COLUMNS, OWN_SEASON, SIDES, stat_column
 from courtcast.history.logs import RATINGS
 
 RATED_GAME_COLUMNS = (
     *GAME_COLUMNS,
     *(stat_column(rating, side) for side in SIDES for rating in RATINGS),
 )
+# All that the history features need of a game besides its ratings.
+LOGGED_GAME_COLUMNS = (
+    *GAME_COLUMNS,
+    OWN_SEASON["away"],
+    *(stat_column(stat, side) for side in SIDES for stat in "pts fgm fga fg3m reb tov".split()),
+)
 FEATURE_COLUMNS = (*FIXTURE, "home_win", *HISTORY_FEATURES)
 
 
@@ -25,9 +31,15 @@ def filled_features() -> dict[str, Column]:
     return {name: finite_or_zero(value) for name, value in history_features(measured).items()}
 
 
-def game_features(games: DataFrame, options: FormOptions = FormOptions()) -> DataFrame:
-    """Each game's ids, outcomes and history features, none of them missing."""
-    form = role_form(games, MODEL_MEASURES, RATED_GAME_COLUMNS, options)
+def game_features(
+    games: DataFrame, options: FormOptions = FormOptions(), ratings: DataFrame | None = None
+) -> DataFrame:
+    """Each game's ids, outcomes and history features, none of them missing.
+
+    The games either have both sides' ratings or, as in ``role_form``, get them from ``ratings``.
+    """
+    keep = RATED_GAME_COLUMNS if ratings is None else GAME_COLUMNS
+    form = role_form(games, MODEL_MEASURES, keep, options, ratings)
     return form.withColumns(filled_features()).select(*GAME_COLUMNS, *HISTORY_FEATURES)
 
 

@@ -15,10 +15,13 @@ SIDES = ("home", "away")
 GAME_KEY = ("log_id_home", "log_id_away")
 GAME_IDS = (*GAME_KEY, "game_id")
 GAME_ORDER = ("game_date", "game_id", *GAME_KEY)
-FIXTURE = (*GAME_IDS, "game_date", "team_id_home", "team_id_away")
+MEETING = ("game_date", "team_id_home", "team_id_away")
+FIXTURE = (*GAME_IDS, *MEETING)
 OUTCOMES = ("total_points", "margin_home", "home_win")
 GAME_COLUMNS = (*FIXTURE, "season", "league_id", *OUTCOMES)
 APPEARANCE_ORDER = (*GAME_ORDER, "side_no")
+# The season of each side's own log row, by which it is rated. The two need not agree.
+OWN_SEASON = {"home": "season", "away": "season_away"}
 
 # A total at or beyond these bounds is taken for a recording error.
 PLAUSIBLE_TOTAL = (150, 300)
@@ -49,24 +52,31 @@ def undated_rows(rows: DataFrame) -> DataFrame:
     return rows.where(parse_day(F.col("game_date")).isNull())
 
 
-def pair_games(history: DataFrame) -> DataFrame:
+def pair_games(history: DataFrame, own_seasons: bool = False) -> DataFrame:
     """Join each dated home row to the away rows of its game and add the outcomes.
 
     A lone side gives no game and a repeated side gives one per copy. Day, season and league are
-    the home row's. Ratings are carried if the history has them. Works on streams too.
+    the home row's. Ratings are carried if the history has them; ``own_seasons`` keeps the columns
+    ``OWN_SEASON``, so that they can be added later. Works on streams too.
     """
     home, away = dated_rows(history.where(is_home())), dated_rows(history.where(is_away()))
     stats = ["team_id", *(name for name in (*BOX_SCORE, *RATINGS) if name in history.columns)]
     shared = ["game_id", "game_date", "season", "league_id"]
     home = home.selectExpr(*shared, *_suffixed(["log_id", *stats], "home"))
-    away = away.selectExpr("game_id", *_suffixed(["log_id", *stats], "away"))
+    away = away.selectExpr("game_id", *_suffixed(["log_id", *stats, "season"], "away"))
     sided = [f"{name}_{side}" for side in SIDES for name in stats]
+    if own_seasons:
+        sided.append(OWN_SEASON["away"])
     return home.join(away, "game_id").select(*GAME_KEY, *shared, *sided).withColumns(outcomes())
 
 
-def load_games(history: DataFrame, plausible_total: tuple[int, int] = PLAUSIBLE_TOTAL) -> DataFrame:
+def load_games(
+    history: DataFrame,
+    plausible_total: tuple[int, int] = PLAUSIBLE_TOTAL,
+    own_seasons: bool = False,
+) -> DataFrame:
     """The paired games with a plausible score, on which every feature and report is built."""
-    return pair_games(history).where(is_plausible(plausible_total))
+    return pair_games(history, own_seasons).where(is_plausible(plausible_total))
 
 
 def wide_games(history: DataFrame) -> DataFrame:

@@ -34,23 +34,36 @@ def select_logs(logs: DataFrame, seasons: Sequence[str] = SEASONS) -> DataFrame:
 
 
 def attach_ratings(
-    rows: DataFrame, ratings: DataFrame, season_lag: int = 0, suffix: str = ""
+    rows: DataFrame,
+    ratings: DataFrame,
+    season_lag: int = 0,
+    suffix: str = "",
+    season_column: str = "season",
+    within: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add each team's ratings, which are one row per team and season; unusable ones are null.
 
     A season's ratings describe all of it, so they reveal games that a row has yet to see.
     ``season_lag=1`` takes the previous season's instead. A ``suffix`` such as ``_home`` applies to
     the ``team_id`` column and to the added ones.
+
+    Given ``within``, further columns that must match, both tables are shuffled by the team and by
+    those alone. A window over the same columns then needs no shuffle of its own.
     """
-    season = earlier_season(F.col("season"), season_lag) if season_lag else F.col("season")
+    season = F.col(season_column)
+    season = earlier_season(season, season_lag) if season_lag else season
     keys = {"team_id": F.col(f"team_id{suffix}"), "season": season}
+    keys |= {name: F.col(name) for name in within or ()}
     usable = ratings.select(
         *(F.col(key).alias(f"_rated_{key}") for key in keys),
         F.nullif("team_name", F.lit("")).alias(f"rating_team_name{suffix}"),
         *(finite_or_null(F.col(name)).alias(name + suffix) for name in RATINGS),
     )
-    matches = [value == F.col(f"_rated_{key}") for key, value in keys.items()]
-    return rows.join(usable, matches, "left").drop(*(f"_rated_{key}" for key in keys))
+    matches = {key: value == F.col(f"_rated_{key}") for key, value in keys.items()}
+    if within is not None:
+        # Spark shuffles by every equality of a join, but not by a range.
+        matches["season"] = season.between(F.col("_rated_season"), F.col("_rated_season"))
+    return rows.join(usable, [*matches.values()], "left").drop(*(f"_rated_{key}" for key in keys))
 
 
 def rows_per_season(rows: DataFrame, seasons: Sequence[str]) -> dict[str, int]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from courtcast.functions.dates import parse_day
 from courtcast.functions.numbers import finite_or_null
 from courtcast.functions.odds import fair_probability, implied_probability, market_probability
-from courtcast.history.games import GAME_KEY, SIDES
+from courtcast.history.games import GAME_KEY, MEETING, SIDES
 from courtcast.operators.joins import join_summary
 from courtcast.operators.latest import last_per_key
 from courtcast.operators.quantiles import describe_exactly
@@ -24,11 +24,7 @@ _MATCH = ["game_date", "home_team_name", "away_team_name"]
 def name_teams(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Add both sides' full names in lower case; null for a team that is not listed."""
     for side in SIDES:
-        names = teams.select(
-            F.col("team_id").alias(f"team_id_{side}"),
-            F.lower("full_name").alias(f"{side}_team_name"),
-        )
-        games = games.join(names, f"team_id_{side}", "left")
+        games = games.join(_side_names(teams, side), f"team_id_{side}", "left")
     return games
 
 
@@ -60,6 +56,7 @@ def merge_odds(
     aliases: DataFrame,
     devig: bool = False,
     dedup: bool = False,
+    keep_unquoted: bool = True,
 ) -> DataFrame:
     """Add to each game its team names, ``odds_id``, lines and ``market_prob``; nulls if unquoted.
 
@@ -67,16 +64,21 @@ def merge_odds(
         devig: remove the bookmaker's margin from ``market_prob``, which needs both moneylines.
         dedup: use only a game's last landed quote that gives a probability. By default each
             quote gives a row.
+        keep_unquoted: if false, games without a quote give no row. The teams are then looked up
+            for the narrow quotes, and the games are shuffled once at most.
     """
     home, away = F.col("moneyline_home"), F.col("moneyline_away")
     chance = fair_probability(home, away) if devig else market_probability(home)
     quotes = resolve_odds(odds, aliases)
-    named = name_teams(games, teams)
+    join = join_summary if dedup else DataFrame.join
     if dedup:
-        last_usable = last_per_key(quotes.where(chance.isNotNull()), _MATCH, ["odds_id"])
-        merged = join_summary(named, last_usable, _MATCH)
+        quotes = last_per_key(quotes.where(chance.isNotNull()), _MATCH, ["odds_id"])
+    if keep_unquoted:
+        merged = join(name_teams(games, teams), quotes, _MATCH, "left")
     else:
-        merged = named.join(quotes, _MATCH, "left")
+        for side in SIDES:
+            quotes = quotes.join(_side_names(teams, side), f"{side}_team_name")
+        merged = games.join(quotes, list(MEETING))
     return merged.select(
         *games.columns,
         "home_team_name",
@@ -167,3 +169,9 @@ def market_summary(merged: DataFrame) -> DataFrame:
     """The exact distribution of the market's home-win probability, in one row."""
     names = {name: f"{name}_prob" for name in ("mean", "std", "min", "max")}
     return describe_exactly(merged, "market_prob").withColumnsRenamed({"count": "games", **names})
+
+
+def _side_names(teams: DataFrame, side: str) -> DataFrame:
+    return teams.select(
+        F.col("team_id").alias(f"team_id_{side}"), F.lower("full_name").alias(f"{side}_team_name")
+    )

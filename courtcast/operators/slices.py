@@ -5,6 +5,7 @@ with the whole table. As in a range-partitioned sort, cut points are estimated f
 They only decide where a row is processed: every row is kept and no result depends on them.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -81,6 +82,12 @@ class Slices:
             .withColumn(IS_COPY, F.col(IS_COPY) > 0)
         )
 
+    def repeat(self, table: DataFrame) -> DataFrame:
+        """Another table with these keys, and its rows of a hot key once for every ``SLICE``."""
+        last = max(json.loads(mark)["targets"][-1] for mark in self.marks)
+        every = F.sequence(F.lit(0), F.when(self.is_hot, last).otherwise(0))
+        return table.withColumn(SLICE, F.explode(every))
+
     def _constant(self, marks: Sequence[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(marks)}]"), self.marks_type, _EXACT_JSON)
 

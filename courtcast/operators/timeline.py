@@ -48,6 +48,28 @@ class RunningCount:
 Measure = Lookback | RunningCount
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, to be joined where the windows' shuffle puts the rows.
+
+    Attributes:
+        table: has the key columns.
+        join: given the rows, the table and the columns that must match besides the keys, adds the
+            table's values to the rows.
+    """
+
+    table: DataFrame
+    join: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+
+    def added_to(self, rows: DataFrame, slices: Slices | None) -> DataFrame:
+        """The joined rows. They must have been assigned to ``slices``, if there are any."""
+        if slices is None:
+            return self.join(rows, self.table, [])
+        # Hot keys are known by their hashes, which differ between types.
+        typed = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in slices.keys}
+        return self.join(rows, slices.repeat(self.table.withColumns(typed)), [SLICE])
+
+
 def previous(column: str) -> Lookback:
     """The value on the row before; null on a key's first row."""
     return Lookback(1, lambda window: F.lag(column).over(window))
@@ -95,12 +117,16 @@ class Timeline:
         return cls(stored, stored, stored.count())
 
     def measure(
-        self, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+        self,
+        keys: Sequence[str],
+        order: Sequence[str],
+        measures: Mapping[str, Measure],
+        lookup: Lookup | None = None,
     ) -> Timeline:
         """Add a column per measure with one shuffle.
 
         ``order`` is ascending and must be unique within a key. Keys, order and weights must be
-        columns of the source.
+        columns of the source. The columns of a ``lookup`` are added first and can be measured.
         """
         counts = {name: item for name, item in measures.items() if isinstance(item, RunningCount)}
         lookbacks = {name: item for name, item in measures.items() if name not in counts}
@@ -111,6 +137,8 @@ class Timeline:
         rows, source, groups = self.rows.withColumn(IS_COPY, F.lit(False)), self.source, keys
         if slices:
             rows, groups = slices.assign(self.rows), [*keys, SLICE]
+        if lookup:
+            rows = lookup.added_to(rows, slices)
         if any(item.days for item in counts.values()):
             rows, source = (item.withColumn(_DAY, F.unix_date(order[0])) for item in (rows, source))
             order = [_DAY, *order[1:]]

@@ -40,18 +40,18 @@ class Inputs(Tables):
         collect_history(self, path)
         return path
 
-    def games(self) -> DataFrame:
+    def games(self, own_seasons: bool = False) -> DataFrame:
         """The games without ratings."""
-        return load_games(self.logs())
+        return load_games(self.logs(), own_seasons=own_seasons)
 
     def rated_games(self) -> DataFrame:
         """The games with both sides' ratings."""
         return load_games(self.history())
 
-    def with_odds(self, games: DataFrame) -> DataFrame:
+    def with_odds(self, games: DataFrame, keep_unquoted: bool = True) -> DataFrame:
         """``games`` merged with the historical odds."""
-        lookups = self.read("teams"), self.read("team_aliases")
-        return merge_odds(games, self.read("historical_odds"), *lookups)
+        tables = map(self.read, ("historical_odds", "teams", "team_aliases"))
+        return merge_odds(games, *tables, keep_unquoted=keep_unquoted)
 
     def priced_games(self) -> DataFrame:
         """The rows of the training set without its history features."""
@@ -62,14 +62,20 @@ class Inputs(Tables):
         _, test = split_rows(self.priced_games())
         return cut_folds(test.select(*ROW_IDS, "game_date", LABEL, "market_prob"))
 
-    def training_set(self, split_date: date = SPLIT_DATE) -> DataFrame:
-        """The priced games with all model features."""
-        return training_set(self.with_odds(game_features(self.rated_games())), split_date)
-
-    def stored_training_set(self, extra: Sequence[str] = ()) -> DataFrame:
+    def training_set(
+        self, split_date: date = SPLIT_DATE, games: DataFrame | None = None
+    ) -> DataFrame:
+        """The priced games with all model features. ``games`` saves pairing the logs again."""
+        games = self.games(own_seasons=True) if games is None else games
+        features = game_features(games, ratings=self.read("season_ratings"))
+        return training_set(self.with_odds(features, keep_unquoted=False), split_date)
+
+    def stored_training_set(
+        self, extra: Sequence[str] = (), games: DataFrame | None = None
+    ) -> DataFrame:
         """What a model needs of the training set, and ``extra``, stored for repeated passes."""
         columns = [*ROW_IDS, "game_date", "data_split", LABEL, *FEATURES, *extra]
-        return materialize(self.training_set().select(*columns))
+        return materialize(self.training_set(games=games).select(*columns))
 
     def rating_edges(self) -> DataFrame:
         """The edges of the fixed rating forecast, which needs no windowed feature."""

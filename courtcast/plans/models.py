@@ -8,7 +8,7 @@ from courtcast.betting import backtest, dashboard
 from courtcast.defaults import SPLIT_DATE
 from courtcast.features.form import role_form
 from courtcast.features.point_in_time import point_in_time_features
-from courtcast.features.table import RATED_GAME_COLUMNS
+from courtcast.features.table import LOGGED_GAME_COLUMNS, RATED_GAME_COLUMNS
 from courtcast.jobs import training
 from courtcast.jobs.reports import publish_reports
 from courtcast.market.historical import priced
@@ -147,9 +147,11 @@ def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's held-out quality with the standard and the point-in-time features."""
     inputs = Inputs(spark, data_dir)
-    standard = inputs.stored_training_set()
-    features = point_in_time_features(inputs.games(), inputs.read("season_ratings"))
-    leak_free = dataset.training_set(inputs.with_odds(features)).select(*standard.columns)
+    games = materialize(inputs.games(own_seasons=True).select(*LOGGED_GAME_COLUMNS))
+    standard = inputs.stored_training_set(games=games)
+    features = point_in_time_features(games, inputs.read("season_ratings"))
+    merged = inputs.with_odds(features, keep_unquoted=False)
+    leak_free = dataset.training_set(merged).select(*standard.columns)
     return diagnostics.compare_feature_sets(
         {"standard": standard, "point_in_time": materialize(leak_free)}
     )

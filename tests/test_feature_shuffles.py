@@ -6,6 +6,7 @@ import pytest
 
 from courtcast.features.table import FEATURE_COLUMNS, game_features
 from courtcast.operators.slices import MIN_SLICE_ROWS_SETTING
+from courtcast.plans import catalog
 from courtcast.plans.inputs import Inputs
 from tests.support import assert_same_rows, executed_plan, run_sql, settings
 
@@ -30,3 +31,25 @@ def test_only_hot_visitors_move_again_for_their_rest(spark, odd_dir, as_if_large
     assert "team_id_away, _slice" in keys
     assert "team_id_away" in keys and "Union" in executed_plan(features)
     assert_same_rows(features, run_sql(odd_dir, "feature_table"))
+
+
+def test_a_training_set_moves_no_games_just_for_ratings_or_names(spark, odd_dir, as_if_large):
+    rows = catalog()["training_set"](spark, odd_dir)
+    keys = shuffles(rows)
+    assert {"_rated_team_id", "_rated_team_id, _rated__slice"} <= set(keys)
+    assert keys.count("game_date, team_id_home, team_id_away") == 2
+    assert_same_rows(rows, run_sql(odd_dir, "training_set"))
+
+
+def test_point_in_time_features_meet_their_odds_where_they_lie(spark, odd_dir, as_if_large):
+    features = catalog()["point_in_time_features"](spark, odd_dir)
+    keys = shuffles(Inputs(spark, odd_dir).with_odds(features, keep_unquoted=False))
+    assert keys.count("game_date, team_id_home, team_id_away") == 2
+    assert not [key for key in keys if key.startswith(("team_id_home", "team_id_away"))]
+    assert_same_rows(features, run_sql(odd_dir, "point_in_time_features"))
+
+
+def test_leaving_out_unquoted_games_changes_no_other_row(spark, odd_dir):
+    inputs = Inputs(spark, odd_dir)
+    quoted = inputs.with_odds(inputs.games()).where("odds_id IS NOT NULL")
+    assert_same_rows(inputs.with_odds(inputs.games(), keep_unquoted=False), quoted, tolerance=0)
