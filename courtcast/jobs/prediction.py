@@ -18,6 +18,7 @@ from courtcast.market.cache import cached_odds
 from courtcast.market.live import closing_probabilities, usable_polls
 from courtcast.models.classifiers import load_model, score, training_mean
 from courtcast.models.forecasters import Forecaster
+from courtcast.operators.joins import sieve
 from courtcast.serving import slate
 from courtcast.serving.injuries import injury_scores
 from courtcast.serving.report import forecast_slate
@@ -63,21 +64,25 @@ def settle_past_signals(
     reports_path: str,
     first_day: date = SPLIT_DATE,
     rules: BetRules = BetRules(),
+    has_form: bool = False,
 ) -> DataFrame:
     """The signal that ``predict`` gives on each scoreboard day, settled against the rated games.
 
     All days are replayed in one job. Each game shows the closing probability beside the one that
     was bet at, and a summary of home and away bets is stored as the report ``live_bets``.
+    ``has_form`` says that the games are stored with ``SNAPSHOT_FORM``, which saves measuring it.
     """
     scoreboard = tables.read("scoreboard").where(F.col("game_date") >= first_day)
     announced = slate.announced_games(scoreboard).drop("source_pos")
-    games = replay_features(announced, role_form(played, SNAPSHOT_FORM, RATED_GAME_COLUMNS))
+    form = played if has_form else role_form(played, SNAPSHOT_FORM, RATED_GAME_COLUMNS)
+    games = replay_features(announced, form, is_stored=has_form)
     events = tables.read_or_empty("odds_events")
     polls = usable_polls(events, utc_day(F.col("fetched_at")).alias("game_date"))
     games = slate.with_live_odds(slate.with_names(games, tables.read("teams")), polls)
     games = materialize(games.join(closing_probabilities(events), "event_id", "left"))
 
-    bets = settlement.settle(settlement.live_signals(games, forecaster, rules), played).select(
+    results = sieve(played, games.where("has_odds"), ["game_id"])
+    bets = settlement.settle(settlement.live_signals(games, forecaster, rules), results).select(
         *("game_date", "game_id", "odds_pos", "home_moneyline", "away_moneyline"),
         *("fair_home_prob", "close_prob", "margin_home", "model_prob", "edge"),
         *("bet_signal", "outcome", "profit"),

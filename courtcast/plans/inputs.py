@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from courtcast.betting.edges import market_edges
 from courtcast.defaults import SPLIT_DATE
 from courtcast.features.differences import difference
-from courtcast.features.form import measured, role_form
+from courtcast.features.form import MODEL_MEASURES, measure_column, measured, role_form
 from courtcast.features.table import RATED_GAME_COLUMNS, game_features
 from courtcast.functions.numbers import finite_or_zero
-from courtcast.history.games import load_games
-from courtcast.history.logs import attach_ratings, select_logs
+from courtcast.history.games import FIXTURE, SIDES, load_games
+from courtcast.history.logs import RATINGS, attach_ratings, select_logs
 from courtcast.jobs.history import collect_history
 from courtcast.market.historical import merge_odds, priced
 from courtcast.models.dataset import FEATURES, LABEL, ROW_IDS, split_rows, training_set, with_split
@@ -77,6 +77,21 @@ class Inputs(Tables):
         columns = [*ROW_IDS, "game_date", "data_split", LABEL, *FEATURES, *extra]
         return materialize(self.training_set(games=games).select(*columns))
 
+    def stored_train_rows(self, features: DataFrame) -> DataFrame:
+        """Just the train rows of ``stored_training_set``, from the games' history features."""
+        earlier = features.where(features.game_date < SPLIT_DATE)
+        train = training_set(self.with_odds(earlier, keep_unquoted=False))
+        return materialize(train.select(*ROW_IDS, LABEL, *FEATURES))
+
+    def stored_form(self) -> DataFrame:
+        """The rated games with the measures of both features and snapshots, stored for the two."""
+        games, ratings = self.games(own_seasons=True), self.read("season_ratings")
+        keep = [*FIXTURE, "margin_home", LABEL]
+        form = role_form(games, MODEL_MEASURES, keep, ratings=ratings)
+        measures = [*RATINGS, *MODEL_MEASURES]
+        sided = [measure_column(name, side) for side in SIDES for name in measures]
+        return materialize(form.select(*keep, *sided))
+
     def rating_edges(self) -> DataFrame:
         """The edges of the fixed rating forecast, which needs no windowed feature."""
         power_diff = finite_or_zero(difference("net_rating", measured))

@@ -82,9 +82,11 @@ def settle_live_bets(
 ) -> DataFrame:
     """The saved ensemble's live signals on every scoreboard day, settled against final scores."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
-    saved = fit_and_save(split_rows(inputs.stored_training_set())[0], f"{folder}/model", settings)
+    form = inputs.stored_form()
+    train = inputs.stored_train_rows(form.withColumns(filled_features()))
+    saved = fit_and_save(train, f"{folder}/model", settings)
     forecaster = partial(score, saved and load_model(spark, f"{folder}/model"))
-    return prediction.settle_past_signals(inputs, inputs.rated_games(), forecaster, folder)
+    return prediction.settle_past_signals(inputs, form, forecaster, folder, has_form=True)
 
 
 def slate_replay(spark: SparkSession, data_dir: str) -> DataFrame:

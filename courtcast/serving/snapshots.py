@@ -23,7 +23,7 @@ from courtcast.features.table import RATED_GAME_COLUMNS
 from courtcast.functions.numbers import finite_or_zero
 from courtcast.history.games import GAME_KEY, GAME_ORDER, appearances
 from courtcast.history.logs import RATINGS
-from courtcast.operators.joins import join_summary, state_before
+from courtcast.operators.joins import join_summary, sieve, state_before
 from courtcast.operators.latest import last_per_key
 from courtcast.serving.slate import SLATE_TEAM
 from courtcast.sources.scratch import materialize
@@ -99,12 +99,17 @@ def history_gaps(slate: DataFrame, games: DataFrame, day: date) -> DataFrame:
     )
 
 
-def replay_features(announced: DataFrame, form: DataFrame) -> DataFrame:
-    """``with_features`` for the games of all days at once, each as of its own morning."""
+def replay_features(announced: DataFrame, form: DataFrame, is_stored: bool = False) -> DataFrame:
+    """``with_features`` for the games of all days at once, each as of its own morning.
+
+    A ``form`` that ``is_stored`` is scanned once more, which saves sorting its earlier years.
+    """
     # Of all a team's games before the first announced day only the last matters, so they are
     # filed under that day's eve and reduced to one before the shuffle.
     eve = announced.agg(F.date_sub(F.min("game_date"), 1)).first()[0]
     sides = _sides(form).withColumn("game_date", F.greatest("last_game_date", F.lit(eve)))
+    if is_stored:
+        sides = _without_outdated(sides, eve)
     daily = _latest(sides, ["team_id", "game_date"]).drop("side", "last_game_id", *GAME_KEY)
     teams = F.explode(F.array(*SLATE_TEAM.values())).alias("team_id")
     snapshots = state_before(announced.select(teams, "game_date"), daily, "team_id", "game_date")
@@ -183,6 +188,15 @@ def _sides(form: DataFrame) -> DataFrame:
     )
 
 
+def _without_outdated(sides: DataFrame, eve: date | None) -> DataFrame:
+    """Drop, without a shuffle, nearly all sides before their team's last day up to ``eve``."""
+    day = F.least("last_game_date", F.date_add(F.lit(eve), 1))
+    dated = sides.withColumn("_day", day)
+    periods = dated.groupBy("team_id", F.col("_day") > F.lit(eve))
+    last_days = periods.agg(F.max("_day").alias("_day"))
+    return sieve(dated, last_days, ["team_id", "_day"]).drop("_day")
+
+
 def _latest(sides: DataFrame, keys: list[str]) -> DataFrame:
     """The last side per key in game order; the home side if a team met itself."""
     order = ["last_game_date", "last_game_id", *GAME_KEY, F.col("side") == "home"]
