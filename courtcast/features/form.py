@@ -7,6 +7,7 @@ both roles, see ``team_form``.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
@@ -134,18 +135,34 @@ def role_form(
     keep: Sequence[str] = GAME_COLUMNS,
     options: FormOptions = FormOptions(),
     ratings: DataFrame | None = None,
+    before: date | None = None,
 ) -> DataFrame:
     """The columns ``keep`` of ``games`` with ``home_<measure>`` and ``away_<measure>``.
 
     ``measures`` are ``rest_days``, ``games_last7`` or keys of ``TRAILING``. A measure is null
     where the past is too short for it. Each side takes one shuffle. Given ``ratings``, games
     loaded with ``own_seasons`` are rated in it, which moves far less than rating them beforehand.
+    Given ``before``, only earlier games are returned, with the values that they have among all.
     """
     if ratings is None:
         inputs = form_inputs(games, measures, keep, options)
     else:
         inputs = form_inputs(games, unrated(measures), [*keep, *OWN_SEASON.values()], options)
-    timeline = Timeline.of(materialize(inputs))
+    stored = materialize(inputs)
+    if before is None:
+        return _both_sides(Timeline.of(stored), measures, options, ratings)
+    is_earlier = F.col("game_date") < before
+    # Only the visitor's rest sees later games, and of each opponent's just the day of the last.
+    pairings = stored.where(~is_earlier).groupBy("team_id_home", "team_id_away")
+    last_meetings = pairings.agg(F.max("game_date").alias("game_date"))
+    needed = stored.where(is_earlier).unionByName(last_meetings, allowMissingColumns=True)
+    timeline = Timeline.of(materialize(needed))
+    return _both_sides(timeline, measures, options, ratings).where(is_earlier)
+
+
+def _both_sides(
+    timeline: Timeline, measures: Sequence[str], options: FormOptions, ratings: DataFrame | None
+) -> DataFrame:
     with_side = partial(measure_side, measures=measures, options=options, ratings=ratings)
     ordinary, hot = timeline, None
     if "rest_days" in measures and len(measures) > 1 and not options.away_rest_by_date:

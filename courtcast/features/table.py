@@ -4,6 +4,8 @@ Five of the features rest on whole-season ratings and one on the visitor's rest
 they see later games. ``point_in_time`` builds the same features without that leak.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 
 from courtcast.features.box_score import four_factors, rating_differences
@@ -32,14 +34,18 @@ def filled_features() -> dict[str, Column]:
 
 
 def game_features(
-    games: DataFrame, options: FormOptions = FormOptions(), ratings: DataFrame | None = None
+    games: DataFrame,
+    options: FormOptions = FormOptions(),
+    ratings: DataFrame | None = None,
+    before: date | None = None,
 ) -> DataFrame:
     """Each game's ids, outcomes and history features, none of them missing.
 
     The games either have both sides' ratings or, as in ``role_form``, get them from ``ratings``.
+    Given ``before``, only the rows of earlier games are returned.
     """
     keep = RATED_GAME_COLUMNS if ratings is None else GAME_COLUMNS
-    form = role_form(games, MODEL_MEASURES, keep, options, ratings)
+    form = role_form(games, MODEL_MEASURES, keep, options, ratings, before)
     return form.withColumns(filled_features()).select(*GAME_COLUMNS, *HISTORY_FEATURES)
 
 

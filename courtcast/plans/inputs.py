@@ -77,8 +77,11 @@ class Inputs(Tables):
         columns = [*ROW_IDS, "game_date", "data_split", LABEL, *FEATURES, *extra]
         return materialize(self.training_set(games=games).select(*columns))
 
-    def stored_train_rows(self, features: DataFrame) -> DataFrame:
-        """Just the train rows of ``stored_training_set``, from the games' history features."""
+    def stored_train_rows(self, features: DataFrame | None = None) -> DataFrame:
+        """Just the train rows of ``stored_training_set``. ``features`` saves building them."""
+        if features is None:
+            games, ratings = self.games(own_seasons=True), self.read("season_ratings")
+            features = game_features(games, ratings=ratings, before=SPLIT_DATE)
         earlier = features.where(features.game_date < SPLIT_DATE)
         train = training_set(self.with_odds(earlier, keep_unquoted=False))
         return materialize(train.select(*ROW_IDS, LABEL, *FEATURES))

@@ -12,7 +12,7 @@ from courtcast.jobs import prediction
 from courtcast.jobs.training import fit_and_save
 from courtcast.market.live import polls_of_day
 from courtcast.models.classifiers import load_model, score
-from courtcast.models.dataset import split_rows
+from courtcast.models.concurrency import side_by_side
 from courtcast.models.forecasters import Forecaster, rating_forecast
 from courtcast.models.settings import Ensemble
 from courtcast.plans.inputs import Inputs
@@ -72,9 +72,14 @@ def predict_slate(
     """The prediction job for a day, after storing the history and the ensemble that it loads."""
     inputs, folder = Inputs(spark, data_dir), scratch_folder(spark)
     model_path, cache_path = f"{folder}/model", f"{folder}/odds"
-    if fit_and_save(split_rows(inputs.stored_training_set())[0], model_path, settings) is None:
+    steps = [
+        lambda: fit_and_save(inputs.stored_train_rows(), model_path, settings),
+        inputs.store_history,
+    ]
+    model, history_path = side_by_side(spark, steps)
+    if model is None:
         return _forecast(spark, data_dir, day, partial(score, None))
-    return prediction.predict(inputs, day, inputs.store_history(), model_path, cache_path)
+    return prediction.predict(inputs, day, history_path, model_path, cache_path)
 
 
 def settle_live_bets(
