@@ -14,6 +14,7 @@ from courtcast.history.games import GAME_KEY, MEETING, SIDES
 from courtcast.operators.joins import join_summary
 from courtcast.operators.latest import last_per_key
 from courtcast.operators.quantiles import describe_exactly
+from courtcast.sources.scratch import materialize
 
 LINES = ("moneyline_home", "moneyline_away", "home_spread", "total_line")
 ALL_SEASONS = "all"
@@ -40,13 +41,33 @@ def resolve_odds(odds: DataFrame, aliases: DataFrame) -> DataFrame:
             .withColumn(f"{side}_team_name", F.coalesce("_name", side))
             .drop("_alias", "_name")
         )
-    return odds.select(
-        "odds_id",
-        parse_day(F.col("game_date")).alias("game_date"),
-        "home_team_name",
-        "away_team_name",
-        *(finite_or_null(F.col(line)).alias(line) for line in LINES),
+    return _quotes(odds)
+
+
+def identify_odds(odds: DataFrame, teams: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The rows of ``resolve_odds`` that name listed teams, with both sides' ``team_id``.
+
+    Aliases and teams are joined with each other first, so the quotes take one join per side.
+    """
+    listed = teams.select(F.col("team_id").alias("_id"), F.lower("full_name").alias("_name"))
+    known = aliases.select("alias", "full_name")
+    by_alias = listed.join(known, F.col("_name") == F.col("full_name")).select(
+        "_id", "_name", F.col("alias").alias("_spelling"), F.lit(True).alias("_any_case")
+    )
+    by_name = (
+        listed.join(known, F.lower("_name") == F.col("alias"), "left")
+        .where(F.col("full_name").isNull())
+        .select("_id", "_name", F.lower("_name"), F.lit(False))
     )
+    spellings = materialize(by_alias.union(by_name))
+    for side in SIDES:
+        is_meant = F.col("_any_case") | (F.col(side) == F.col("_name"))
+        odds = (
+            odds.join(spellings, (F.lower(side) == F.col("_spelling")) & is_meant)
+            .withColumnsRenamed({"_id": f"team_id_{side}", "_name": f"{side}_team_name"})
+            .drop("_spelling", "_any_case")
+        )
+    return _quotes(odds, "team_id_home", "team_id_away")
 
 
 def merge_odds(
@@ -75,10 +96,12 @@ def merge_odds(
         quotes = last_per_key(quotes.where(chance.isNotNull()), _MATCH, ["odds_id"])
     if keep_unquoted:
         merged = join(name_teams(games, teams), quotes, _MATCH, "left")
-    else:
+    elif dedup:
         for side in SIDES:
             quotes = quotes.join(_side_names(teams, side), f"{side}_team_name")
         merged = games.join(quotes, list(MEETING))
+    else:
+        merged = games.join(identify_odds(odds, teams, aliases), list(MEETING))
     return merged.select(
         *games.columns,
         "home_team_name",
@@ -171,6 +194,17 @@ def market_summary(merged: DataFrame) -> DataFrame:
     return describe_exactly(merged, "market_prob").withColumnsRenamed({"count": "games", **names})
 
 
+def _quotes(named: DataFrame, *extra: str) -> DataFrame:
+    return named.select(
+        "odds_id",
+        parse_day(F.col("game_date")).alias("game_date"),
+        "home_team_name",
+        "away_team_name",
+        *(finite_or_null(F.col(line)).alias(line) for line in LINES),
+        *extra,
+    )
+
+
 def _side_names(teams: DataFrame, side: str) -> DataFrame:
     return teams.select(
         F.col("team_id").alias(f"team_id_{side}"), F.lower("full_name").alias(f"{side}_team_name")
