@@ -113,3 +113,19 @@ def test_trees_that_share_a_sweep_each_get_their_own_exact_sums(depth, sampling)
     found = histograms.summed_derivatives(blocks, [], growing, sampling)
     np.testing.assert_array_equal(found, np.concatenate(expected))
     assert not histograms.summed_derivatives([], [], growing, sampling).any()
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 1003])
+def test_stacked_trees_score_exactly_as_one_tree_after_another(n_rows):
+    random = np.random.default_rng(n_rows)
+
+    def tree(depth):
+        splits = random.integers([5, histograms.BINS], size=(2**depth, 2)).tolist()
+        levels = [splits[2**level : 2 ** (level + 1)] for level in range(depth)]
+        return levels, random.normal(size=2**depth).tolist()
+
+    bins, trees = random_block(random, n_rows)["bins"], [*map(tree, [6] * 40 + [1, 9, 9, 4])]
+    stacks = histograms.stacked(trees)
+    assert len(stacks) == 6
+    expected = histograms.add_trees(np.zeros(n_rows), bins, trees)
+    np.testing.assert_array_equal(histograms.summed_leaves(bins, stacks), expected)
