@@ -6,14 +6,14 @@ cannot share them between models.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from operator import add
 
 import numpy as np
 import pandas as pd
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasOutputCol
-from pyspark.ml.stat import Summarizer
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from courtcast.functions.numbers import sigmoid
 from courtcast.models import newton
 from courtcast.models.dataset import FEATURES, LABEL
+from courtcast.models.passes import stages_to_sum
 from courtcast.models.scaling import moments, scaled_features
 
 
@@ -69,30 +70,41 @@ def fit_logistic_models(train: DataFrame, subsets: Sequence[Sequence[str]]) -> l
     means, deviations = train.agg(*moments()).first()
     factors = np.array([[name in subset for name in FEATURES] for subset in subsets]) / deviations
     searches = [newton.start_search(np.zeros(len(FEATURES) + 1)) for _ in subsets]
-    for _ in range(newton.MAX_STEPS):
-        trials = [search["weights"] for search in searches]
-        if all(search["settled"] for search in searches):
-            scaling = {"inputCols": list(FEATURES), "means": means, "deviations": deviations}
-            return [LogisticModel(**scaling, weights=weights) for weights in trials]
-        totals = _summed_terms(train, means, factors, trials)
-        searches = [newton.advance(search, terms) for search, terms in zip(searches, totals)]
+    blocks = _centred_blocks(train, means).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(newton.MAX_STEPS):
+            trials = [search["weights"] for search in searches]
+            if all(search["settled"] for search in searches):
+                scaling = {"inputCols": list(FEATURES), "means": means, "deviations": deviations}
+                return [LogisticModel(**scaling, weights=weights) for weights in trials]
+            totals = _summed_terms(blocks, factors, trials)
+            searches = [newton.advance(search, terms) for search, terms in zip(searches, totals)]
+    finally:
+        blocks.unpersist()
     raise ArithmeticError(f"No convergence within {newton.MAX_STEPS} steps")
 
 
-def _summed_terms(
-    train: DataFrame, means: Sequence[float], factors: np.ndarray, trials: Sequence[np.ndarray]
-) -> np.ndarray:
-    """Each model's loss terms at its trial weights, summed over all rows without moving any."""
+def _centred_blocks(train: DataFrame, means: Sequence[float]) -> RDD:
+    """The rows as matrices of centred features and the label, so that no pass converts them."""
+    centre = np.append(means, 0.0)
 
-    def sum_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            centred, labels = rows[list(FEATURES)].to_numpy() - means, rows[LABEL].to_numpy()
-            terms = [
-                newton.loss_terms(newton.with_intercept(centred * factor), labels, weights)
-                for factor, weights in zip(factors, trials)
-            ]
-            yield pd.DataFrame({"terms": [np.concatenate(terms)]})
-
-    partial_sums = train.select(*FEATURES, LABEL).mapInPandas(sum_batches, "terms array<double>")
-    total = partial_sums.agg(Summarizer.sum(array_to_vector(F.col("terms")))).first()[0]
-    return total.toArray().reshape(len(trials), -1)
+            yield pd.DataFrame({"block": [(rows.to_numpy(float) - centre).T.tobytes()]})
+
+    packed = train.select(*FEATURES, LABEL).mapInPandas(pack, "block binary")
+    return packed.rdd.map(lambda row: np.frombuffer(row.block).reshape(len(centre), -1).T)
+
+
+def _summed_terms(blocks: RDD, factors: np.ndarray, trials: Sequence[np.ndarray]) -> np.ndarray:
+    """Each model's loss terms at its trial weights, summed over all rows without moving any."""
+
+    def of_block(block: np.ndarray) -> np.ndarray:
+        centred, labels = block[:, :-1], block[:, -1]
+        terms = [
+            newton.loss_terms(newton.with_intercept(centred * factor), labels, weights)
+            for factor, weights in zip(factors, trials)
+        ]
+        return np.array(terms)
+
+    return blocks.map(of_block).treeReduce(add, stages_to_sum(blocks.getNumPartitions()))

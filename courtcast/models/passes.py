@@ -82,6 +82,11 @@ def passes() -> Iterator[Callable[[RDD, Share], np.ndarray]]:
         convoy.leave()
 
 
+def stages_to_sum(n_tasks: int) -> int:
+    """The depth of the tree that adds up the sums of so many tasks."""
+    return max(math.ceil(math.log(n_tasks, _FAN_IN)), 1)
+
+
 def _totals(requests: Sequence[tuple[RDD, Share]]) -> list[np.ndarray]:
     """Each request's sum, all from one job."""
     tables, shares = zip(*requests)
@@ -94,6 +99,6 @@ def _totals(requests: Sequence[tuple[RDD, Share]]) -> list[np.ndarray]:
         return {**left, **right, **{own: left[own] + right[own] for own in left if own in right}}
 
     stacked = tables[0].context.union(list(tables)) if len(tables) > 1 else tables[0]
-    stages = max(math.ceil(math.log(len(owners), _FAN_IN)), 1)
+    stages = stages_to_sum(len(owners))
     sums = stacked.mapPartitionsWithIndex(of_partition).treeReduce(added, stages)
     return [sums[number] for number in range(len(tables))]
