@@ -128,7 +128,7 @@ def feature_importance(
     spark: SparkSession, data_dir: str, settings: Boosting = STANDALONE_BOOSTING
 ) -> DataFrame:
     """The 14 features ranked by their share of split gain in the boosted model."""
-    train, _ = split_rows(Inputs(spark, data_dir).stored_training_set())
+    train = Inputs(spark, data_dir).stored_train_rows()
     return classifiers.feature_importance(spark, classifiers.fit_boosted(train, settings))
 
 
